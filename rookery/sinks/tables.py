@@ -1,0 +1,9 @@
+"""Parquet tables."""
+
+from pyspark.sql import DataFrame
+
+
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `df` and return the written table."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
