@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # The characters that separate words. Vertical tab and Unicode spaces do not.
 WHITE_SPACE = " \t\n\r\f"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def words(text: Column) -> Column:

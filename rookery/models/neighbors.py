@@ -157,7 +157,8 @@ def _search_cells(vectors: DataFrame, top: int, tile: int) -> DataFrame:
     def spread(players: DataFrame, into_one: str, into_all: str) -> GroupedData:
         placed = players.withColumn(into_one, F.pmod(F.xxhash64("player"), F.col(f"n_{into_one}s")))
         copies = placed.withColumn(into_all, F.explode(F.sequence(F.lit(0), F.col(f"n_{into_all}s") - 1)))
-        return copies.groupBy("cell", "row", "column")
+        # Both sides come from one table; `toDF` gives each its own columns.
+        return copies.toDF(*copies.columns).groupBy("cell", "row", "column")
 
     tiles = spread(tiled, "row", "column").cogroup(spread(tiled.where(is_member), "column", "row"))
     return tiles.applyInPandas(lambda searchers, members: _closest(searchers, members, top), _PAIRS)

@@ -96,10 +96,11 @@ def approx_frequent_tokens(lines: DataFrame, share: float = 0.001, error: float
             F.count("*").alias("n_tokens"),
         )
     )
-    merged = partial.agg(
+    # With a constant key, an input without tokens gives no row instead of a sketch without a type.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("n_tokens").alias("n_tokens"),
-    ).where("n_tokens > 0")
+    )
     estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", counters))
     tokens = merged.select(estimates.alias("token", "n"), "n_tokens")
     return tokens.where(F.col("n") >= F.col("n_tokens") * threshold)

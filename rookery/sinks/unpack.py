@@ -6,17 +6,16 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions.text import BYTE_ORDER_MARK
 from rookery.operators.assembly import with_sections
 from rookery.operators.ordering import BLOCK_ROWS
 from rookery.sources.pgn import EVENT_OPENING
 from rookery.storage import files
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
 
 def _shielded(text: Column) -> Column:
     """Put an empty line before text whose start a reader would take for a mark and consume."""
-    at_risk = text.startswith(_BYTE_ORDER_MARK) | text.startswith(EVENT_OPENING + "[")
+    at_risk = text.startswith(BYTE_ORDER_MARK) | text.startswith(EVENT_OPENING + "[")
     return F.when(at_risk, F.concat(F.lit("\r"), text)).otherwise(text)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.pgn import split_games
-from rookery.functions.text import count_line_feeds, unify_line_ends
+from rookery.functions.text import BYTE_ORDER_MARK, count_line_feeds, unify_line_ends
 from rookery.operators.assembly import keep_games
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games
@@ -19,6 +19,8 @@ from rookery.sources.text import Paths, number_in_file, read_text
 
 EVENT_OPENING = '[Event "'
 _SEPARATOR = "\n" + EVENT_OPENING
+# By default Spark skips a file that is a week older than the newest one, as a copied file may be.
+_ANY_AGE = "36500d"
 
 
 def scan_game_texts(spark: SparkSession, path: Paths) -> DataFrame:
@@ -48,17 +50,23 @@ def scan_game_tags(spark: SparkSession, path: Paths, columns: Sequence[str]) ->
     This is the fast way into the reports. It never sees the `[Event "` that it cuts at, so it
     offers neither `event` nor `movetext`, and a tag glued directly onto those characters counts.
     """
+    if {"event", "movetext"} & set(columns):
+        raise ValueError("event and movetext need the whole text of a game: use scan_games")
     return _tags(read_text(spark, path, _SEPARATOR), columns)
 
 
 def watch_game_tags(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """`scan_game_tags` as a stream of the files that appear under `path`, however old they are."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _tags(reader.text(path, lineSep=_SEPARATOR, recursiveFileLookup=True), columns)
+    """Stream some tag columns of the games in the uploads that appear under `path`.
+
+    A stream cannot number its records, so each upload is read in one piece. That suits the small
+    files that uploads are; archive files that are large or still growing belong in `GameAssembly`.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    uploads = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    text = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
+    return _tags(uploads.select(text.alias("value")), columns)
 
 
 def _tags(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    if {"event", "movetext"} & set(columns):
-        raise ValueError("event and movetext need the whole text of a game: use scan_games")
     pieces = records.select(F.explode(split_games(F.col("value"))).alias("pgn"))
     return parse_games(pieces, columns=columns).select(*columns).dropna(how="all")

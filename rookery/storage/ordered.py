@@ -11,7 +11,9 @@ _MAX_PARTS = 100_000
 
 def write_ordered(ordered: DataFrame, path: str) -> None:
     """Write a sorted DataFrame so that its order is kept."""
-    ordered.coalesce(_MAX_PARTS).write.parquet(path)
+    if int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTS:
+        raise ValueError(f"an ordered table needs spark.sql.shuffle.partitions of at most {_MAX_PARTS}")
+    ordered.write.parquet(path)
 
 
 def read_ordered(spark: SparkSession, *paths: str) -> DataFrame:

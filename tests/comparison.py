@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from rookery.sources.tables import SCHEMAS
 
@@ -50,9 +49,13 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, tables: Path) -> int:
-    """The same column names, types and rows as the SQL statement gives. Returns the row count."""
-    actual, expected = result.toArrow(), connect(tables).sql(statement).to_arrow_table()
+def assert_matches_sql(actual: pa.Table, statement: str, tables: Path) -> None:
+    """The same column names, types and rows as the SQL statement gives."""
+    expected = connect(tables).sql(statement).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(_rows(actual), _rows(expected))
-    return len(actual)
+
+
+def select(tables: Path, statement: str) -> list[tuple]:
+    """The rows of a SQL statement over the tables in a folder."""
+    return connect(tables).sql(statement).fetchall()

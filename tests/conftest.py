@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from rookery.session import build_session
+from rookery.sources.tables import SCHEMAS
+from tests.builders import write_rows
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +44,22 @@ def set_conf(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> Path:
+    return OddTables(seed=1).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, [])
+    return folder
+
+
+@pytest.fixture(params=["sample", "odd"])
+def tables(request, data_dir, odd_tables) -> Path:
+    """Run a test on the sample tables and on the odd ones."""
+    return data_dir / "sf0.01" if request.param == "sample" else odd_tables
