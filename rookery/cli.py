@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from rookery.jobs import exports, ingest, legacy, reports, suite, uploads
 from rookery.queries.catalog import QUERIES
 from rookery.session import build_session
 from rookery.storage.files import require_new
+from rookery.storage.scratch import scratch_space
 from rookery.streaming import assembly, counts, deliveries, revisions, sessions
 from rookery.streaming.job import StreamingJob
 
@@ -37,6 +39,8 @@ BATCH_JOBS = {
     "export-pgn": exports.export_pgn,
     "export-moves": exports.export_moves,
     "sort-by-length": exports.sort_by_length,
+    "unpack-archive": exports.unpack_archive,
+    "unpack-uploads": exports.unpack_uploads,
 }
 
 STREAMING_JOBS = {
@@ -113,8 +117,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
     action, source, output = (options.pop(name) for name in ("action", "input", "output"))
+    running = SparkSession.getActiveSession()
     try:
-        action(build_session(), source, output, **options)
+        with nullcontext(running) if running else build_session() as spark, scratch_space(spark):
+            action(spark, source, output, **options)
     except (FileExistsError, AnalysisException) as error:
         print(f"rookery: {error}", file=sys.stderr)
         return 1

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from rookery.functions.text import WHITE_SPACE, first_match
 
-_COMMENT = r"\{[^}]*+\}?"
-_MOVE = rf"[A-Za-z](?<![^{WHITE_SPACE}].)(?:[^{WHITE_SPACE}]*[^{WHITE_SPACE}!?])?"
-_RESULT_AT_END = rf"(1-0|0-1|1/2-1/2|\*)[{WHITE_SPACE}]*+\z"
+_COMMENT = r"\{[^}]*+\}?+"
+_SPACE = f"[{WHITE_SPACE}]*+"
+_IN_TOKEN = f"[^{WHITE_SPACE}{{]"
+# Everything up to the next move: white space, comments, and tokens that start with a non-letter.
+_FILLER = f"{_SPACE}(?:(?:{_COMMENT}|[^A-Za-z]{_IN_TOKEN}*+){_SPACE})*+"
+_NEXT_MOVE = rf"\G{_FILLER}({_IN_TOKEN}*[^{WHITE_SPACE}{{!?])"
+_RESULT_AT_END = rf"(1-0|0-1|1/2-1/2|\*){_SPACE}\z"
 
 
 def moves_of(movetext: Column) -> Column:
@@ -18,7 +22,12 @@ def moves_of(movetext: Column) -> Column:
 
     Comments are skipped; one that is never closed runs to the end of the text.
     """
-    return F.regexp_extract_all(F.regexp_replace(movetext, _COMMENT, " "), F.lit(_MOVE), 0)
+    return F.regexp_extract_all(movetext, F.lit(_NEXT_MOVE), 1)
+
+
+def opening_moves(movetext: Column, depth: int) -> Column:
+    """The first `depth` of `moves_of`, however far into the text they stand."""
+    return moves_of(F.regexp_extract(movetext, rf"\A(?:{_FILLER}{_IN_TOKEN}++){{0,{depth}}}+", 0))
 
 
 def opening_line(moves: Column, depth: Column | int) -> Column:
@@ -41,4 +50,4 @@ def closing_result(movetext: Column) -> Column:
 def closing_reason(movetext: Column) -> Column:
     """The comment just before the closing result, less a leading `White ` or `Black `."""
     comment = r"\{(?:White |Black )?([^{}]*+)\}"
-    return first_match(movetext, rf"{comment}[{WHITE_SPACE}]*+{_RESULT_AT_END}", 1)
+    return first_match(movetext, comment + _SPACE + _RESULT_AT_END, 1)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import are_two_players
 from rookery.graph.pools import name_groups
 from rookery.operators.games import player_sides
-from rookery.operators.joins import attach_key_total, find_hot_keys, salted_join
-from rookery.storage.scratch import Steps, store
+from rookery.operators.joins import find_hot_keys, salted_join
+from rookery.storage.scratch import LoopState, store
 
 
 def player_communities(games: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
@@ -50,53 +50,75 @@ def player_communities(games: DataFrame, levels: int = 3, sweeps: int = 4) -> Da
 
 def _louvain(links: DataFrame, levels: int, sweeps: int) -> DataFrame:
     """The `group` of every linked `node`, after up to `levels` levels."""
-    links = store(links.select("node", "other", "weight"), "level")
-    hot = find_hot_keys(links, ["node"])
-    groups = _move_nodes(links, hot, sweeps)
-    if levels == 1 or groups.where(F.col("node") != F.col("group")).isEmpty():
-        return groups
-    for end in ("node", "other"):
-        links = salted_join(links, groups.toDF(end, f"{end}_group"), end, hot)
-    merged = links.groupBy("node_group", "other_group").sum("weight").toDF("node", "other", "weight")
-    above = _louvain(merged, levels - 1, sweeps).toDF("group", "top")
-    resolved = salted_join(groups, above, "group", find_hot_keys(groups, ["group"]))
-    return resolved.select("node", F.col("top").alias("group"))
-
-
-def _move_nodes(links: DataFrame, hot: list[str], sweeps: int) -> DataFrame:
-    """Start each `node` in a `group` of its own and let all move at once, up to `sweeps` times."""
-    volumes = store(links.groupBy("node").agg(F.sum("weight").alias("volume")), "volumes")
-    total = float(volumes.agg(F.sum("volume")).first()[0] or 1)
-    outward = salted_join(links.where(F.col("node") != F.col("other")), volumes, "node", hot)
-
-    steps = Steps("groups", keep=1)
-    state = volumes.withColumn("group", F.col("node"))
+    level = _Level(store(links.select("node", "other", "weight"), "level"))
     for sweep in range(sweeps):
-        choices = steps.store(_best_groups(outward, state, hot, total))
-        # Moves go only up or only down the order of the names' hashes, or nodes would swap for ever.
-        is_allowed = (F.xxhash64("best") > F.xxhash64("own")) == (sweep % 2 == 0)
-        group = F.when(is_allowed, F.col("best")).otherwise(F.col("own"))
-        state = choices.select("node", "volume", group.alias("group"))
-        if choices.where(F.col("best") != F.col("own")).isEmpty():
+        if not level.move_nodes(upwards=sweep % 2 == 0):
             break
-    return state.drop("volume")
-
-
-def _best_groups(links: DataFrame, state: DataFrame, hot: list[str], total: float) -> DataFrame:
-    """Each node's `own` group and the `best` one: that to which its ties most exceed chance."""
-    to_groups = salted_join(links, state.select(F.col("node").alias("other"), "group"), "other", hot)
-    ties = (
-        to_groups.select("node", "volume", "group", "weight", F.lit(0).alias("own_volume"))
-        .unionByName(state.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")}))
-        .groupBy("node", "volume", "group")
-        .agg(F.sum("weight").alias("weight"), F.sum("own_volume").alias("own_volume"))
-    )
-    group_volumes = state.groupBy("group").agg(F.sum("volume").alias("group_volume"))
-    by_chance = F.col("volume") / total * (F.col("group_volume") - F.col("own_volume"))
-    is_own = F.col("own_volume") > 0
-    merit = F.struct(F.col("weight") - by_chance, is_own, F.xxhash64("group"))
-    return (
-        attach_key_total(ties, group_volumes, ["group"])
-        .groupBy("node", "volume")
-        .agg(F.max_by("group", is_own).alias("own"), F.max_by("group", merit).alias("best"))
-    )
+    groups = level.nodes.select("node", "group")
+    if levels == 1 or not level.has_moved:
+        return groups
+    above = _louvain(level.links_between_groups(), levels - 1, sweeps).toDF("group", "top")
+    return salted_join(groups, above, "group", level.hot_groups()).select("node", F.col("top").alias("group"))
+
+
+class _Level:
+    """One graph, and its `nodes` with their `volume` (the weight of their links) and `group`."""
+
+    def __init__(self, links: DataFrame):
+        volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"))
+        alone = volumes.withColumns({"group": F.col("node"), "is_content": F.lit(False)})
+        self._state = LoopState(alone, "groups", total=F.sum("volume"), is_settled=F.bool_and("is_content"))
+        self._links = links
+        self._hot_nodes = find_hot_keys(links, ["node"], self._state.measured["total"] or 0)
+        self.has_moved = False
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self._state.table.drop("is_content")
+
+    def hot_groups(self) -> list[str]:
+        return find_hot_keys(self.nodes, ["group"], self._state.measured["rows"])
+
+    def move_nodes(self, upwards: bool) -> bool:
+        """Let all nodes move at once to their best group. Returns whether any has a better one.
+
+        Only moves up, or only down, the order of the groups' hashes are made. Otherwise neighbours
+        would swap places for ever.
+        """
+        if not self._state.measured["rows"]:
+            return False
+        own, best = F.col("own"), F.col("best")
+        group = F.when((F.xxhash64(best) > F.xxhash64(own)) == upwards, best).otherwise(own)
+        choices = self._best_groups().withColumns({"group": group, "is_content": best == own})
+        self._state.advance(choices.drop("own", "best"))
+        self.has_moved |= not self._state.measured["is_settled"]
+        return not self._state.measured["is_settled"]
+
+    def _best_groups(self) -> DataFrame:
+        """Each node's `own` group and the `best` one: that to which its ties most exceed chance."""
+        volumes = self.nodes.groupBy("group").agg(F.sum("volume").alias("group_volume"))
+        nodes = salted_join(self.nodes, volumes, "group", self.hot_groups())
+        others = nodes.select(F.col("node").alias("other"), "group", "group_volume")
+        outward = self._links.where(F.col("node") != F.col("other"))
+        outward = salted_join(outward, self.nodes.drop("group"), "node", self._hot_nodes)
+        ties = (
+            salted_join(outward, others, "other", self._hot_nodes)
+            .select(*nodes.columns, "weight", F.lit(0).alias("own_volume"))
+            .unionByName(nodes.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")}))
+            .groupBy(*nodes.columns)
+            .agg(F.sum("weight").alias("weight"), F.sum("own_volume").alias("own_volume"))
+        )
+        others_volume = F.col("group_volume") - F.col("own_volume")
+        by_chance = F.col("volume") / self._state.measured["total"] * others_volume
+        is_own = F.col("own_volume") > 0
+        merit = F.struct(F.col("weight") - by_chance, is_own, F.xxhash64("group"))
+        return ties.groupBy("node", "volume").agg(
+            F.max_by("group", is_own).alias("own"), F.max_by("group", merit).alias("best")
+        )
+
+    def links_between_groups(self) -> DataFrame:
+        """The graph of the next level, in which links inside a group have become loops."""
+        links, groups = self._links, self.nodes.select("node", "group")
+        for end in ("node", "other"):
+            links = salted_join(links, groups.toDF(end, f"{end}_group"), end, self._hot_nodes)
+        return links.groupBy("node_group", "other_group").sum("weight").toDF("node", "other", "weight")

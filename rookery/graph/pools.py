@@ -1,13 +1,11 @@
 """Connected components of the graph of who played whom."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.games import pairings, player_sides
 from rookery.operators.joins import attach_key_total, find_hot_keys, salted_join
-from rookery.storage.scratch import Steps, store
+from rookery.storage.scratch import LoopState, store
 
 
 def name_groups(members: DataFrame, output: str) -> DataFrame:
@@ -20,23 +18,20 @@ def name_groups(members: DataFrame, output: str) -> DataFrame:
 def player_pools(games: DataFrame) -> DataFrame:
     """The closed `pool` of each player: everyone linked to them by a chain of games.
 
-    Rates and ratings cannot be compared between pools. They are found by randomised contraction
-    (Boegeholz, Brand and Todor, 2020): every node takes the name of the neighbour with the lowest
-    hash, until no link is left. That takes a logarithmic number of steps however long the chains.
+    Rates and ratings cannot be compared between pools. They are found by randomised contraction:
+    every node takes the name with the lowest hash in its neighbourhood, until no link is left. The
+    expected number of steps is logarithmic, however long the chains are.
     """
-    steps = Steps("links", keep=1)
-    links = steps.store(pairings(games).select("player_a", "player_b").toDF("a", "b").distinct())
+    links = LoopState(pairings(games).select("player_a", "player_b").toDF("a", "b").distinct(), "links")
     merges = []
-    for seed in itertools.count():
-        if links.isEmpty():
-            break
-        hubs = find_hot_keys(links, ["a", "b"])
-        parents = store(_lowest_neighbours(links, seed), "parents")
+    while n_links := links.measured["rows"]:
+        hubs = find_hot_keys(links.table, ["a", "b"], n_links)
+        parents = store(_lowest_neighbours(links.table), "parents")
         merges.append((parents, hubs))
-        links = steps.store(_links_between(links, parents, hubs))
+        links.advance(_links_between(links.table, parents, hubs))
 
     # Resolve from the smallest graph back to the largest, so that each is joined only once.
-    groups = links.toDF("node", "group")
+    groups = links.table.toDF("node", "group")
     for parents, hubs in reversed(merges):
         above = salted_join(parents, groups.toDF("parent", "group"), "parent", hubs, "left")
         groups = above.select("node", F.coalesce("group", "parent").alias("group"))
@@ -45,9 +40,9 @@ def player_pools(games: DataFrame) -> DataFrame:
     return name_groups(members.withColumn("group", F.coalesce("group", "player")), "pool")
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
     """For each `node`, as `parent`, the one with the lowest hash among itself and its neighbours."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab")
+    a, b = (F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("name")) for end in "ab")
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").getField("name").alias("parent"))
 

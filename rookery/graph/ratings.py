@@ -9,7 +9,7 @@ from rookery.functions.calendar import month_number
 from rookery.functions.chess import expected_score
 from rookery.operators.games import finished_games, pairings
 from rookery.operators.joins import find_hot_keys, salted_join
-from rookery.storage.scratch import Steps, store
+from rookery.storage.scratch import LoopState, store
 
 START_RATING = 1500.0
 # A game moves a rating by at most K_FACTOR, and a month by at most MONTHLY_LIMIT.
@@ -50,12 +50,11 @@ def rating_replay(games: DataFrame) -> DataFrame:
     months = sorted(row.month for row in records.select("month").distinct().collect())
     hubs = find_hot_keys(records, _PAIR)
 
-    steps = Steps("ratings", keep=1)
     start = F.lit(START_RATING)
     players = records.select(F.explode(F.array(*_PAIR)).alias("player")).distinct()
-    ratings = steps.store(
-        players.withColumns({"played": F.lit(0).cast("bigint"), "rating": start, "peak_rating": start})
-    )
+    newcomer = {"played": F.lit(0).cast("bigint"), "rating": start, "peak_rating": start}
+    ratings = LoopState(players.withColumns(newcomer), "ratings")
+
     surplus = F.col("points") - F.col("n_games") * expected_score(F.col("lead"))
     gain = F.least(F.lit(K_FACTOR), MONTHLY_LIMIT / F.sum("n_games")) * F.sum("surplus")
     rating = F.max("rating") + F.zeroifnull(gain)
@@ -65,11 +64,12 @@ def rating_replay(games: DataFrame) -> DataFrame:
         F.greatest(F.max("peak_rating"), rating).alias("peak_rating"),
     ]
     for current in months:
-        met = _with_lead(records.where(F.col("month") == current), ratings.select("player", "rating"), hubs)
+        levels = ratings.table.select("player", "rating")
+        met = _with_lead(records.where(F.col("month") == current), levels, hubs)
         results = _per_player(met, "surplus", surplus, -surplus)
-        entries = ratings.unionByName(results, allowMissingColumns=True)
-        ratings = steps.store(entries.groupBy("player").agg(*updates))
-    return ratings.withColumnRenamed("played", "n_games")
+        entries = ratings.table.unionByName(results, allowMissingColumns=True)
+        ratings.advance(entries.groupBy("player").agg(*updates))
+    return ratings.table.withColumnRenamed("played", "n_games")
 
 
 def player_strength_fit(games: DataFrame, tolerance: float = 0.0009) -> DataFrame:
@@ -84,26 +84,25 @@ def player_strength_fit(games: DataFrame, tolerance: float = 0.0009) -> DataFram
     hubs = find_hot_keys(records, _PAIR)
     n_games, points, strength, gradient = map(F.col, ("n_games", "points", "strength", "gradient"))
 
-    steps = Steps("strengths", keep=1)
-    totals = _per_player(records, "points", points, n_games - points).groupBy("player")
-    state = steps.store(
-        totals.agg(F.sum(n_games).alias("n_games"), F.sum(points).alias("points")).withColumns(
-            {"strength": F.lit(0.0), "anchor": F.lit(0.0), "gradient": points - n_games / 2}
-        )
-    )
     # 1 + n_games / 2 bounds the curvature, so a plain step to `target` never overshoots.
     target = strength + gradient / (1 + n_games / 2)
-    advance = target - F.col("anchor")
+    stride = target - F.col("last_target")
     surplus = points - n_games / (1 + F.exp(-F.col("lead")))
+
+    players = _per_player(records, "points", points, n_games - points).groupBy("player")
+    start = players.agg(F.sum(n_games).alias("n_games"), F.sum(points).alias("points")).withColumns(
+        {"strength": F.lit(0.0), "last_target": F.lit(0.0), "gradient": points - n_games / 2}
+    )
+    misfit, climb = F.max(F.abs(gradient) / (1 + n_games)), F.sum(gradient * stride)
+    fit = LoopState(start, "strengths", misfit=misfit, climb=climb)
+    sums = [F.sum(name).alias(name) for name in start.columns if name != "player"]
     streak = 0
-    while True:
-        misfit, climb = state.agg(F.max(F.abs(gradient) / (1 + n_games)), F.sum(gradient * advance)).first()
-        if misfit is None or misfit <= tolerance:
-            return state.select("player", "n_games", "points", "strength")
-        streak = streak + 1 if climb > 0 else 0
-        moved = state.withColumns({"strength": target + advance * (streak / (streak + 3)), "anchor": target})
+    while fit.measured["rows"] and fit.measured["misfit"] > tolerance:
+        streak = streak + 1 if fit.measured["climb"] > 0 else 0
+        momentum = streak / (streak + 3)
+        moved = fit.table.withColumns({"strength": target + stride * momentum, "last_target": target})
         met = _with_lead(records, moved.select("player", "strength"), hubs)
         pulls = _per_player(met, "gradient", surplus, -surplus).drop("n_games")
         entries = moved.withColumn("gradient", -strength).unionByName(pulls, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in state.columns if name != "player"]
-        state = steps.store(entries.groupBy("player").agg(*sums))
+        fit.advance(entries.groupBy("player").agg(*sums))
+    return fit.table.select("player", "n_games", "points", "strength")

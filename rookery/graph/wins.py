@@ -1,13 +1,14 @@
 """The directed graph of who beat whom."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import WHITE_WIN, are_two_players, is_decisive
 from rookery.operators.joins import find_hot_keys, salted_join
-from rookery.storage.scratch import Steps, store
+from rookery.storage.scratch import LoopState, store
+
+# Chains of wins in a real archive are hardly ever longer than this.
+USUAL_DEPTH = 10
 
 
 def _defeats(games: DataFrame) -> DataFrame:
@@ -39,48 +40,69 @@ def win_graph_rank(games: DataFrame, iterations: int = 20, damping: float = 0.85
     players = _players(defeats)
     even_share = 1 / max(players.count(), 1)
 
-    steps = Steps("ranks", keep=1)
-    ranks = players.withColumn("score", F.lit(even_share))
+    unbeaten = F.sum(F.when(F.col("losses") == 0, F.col("score")))
+    ranks = LoopState(players.withColumn("score", F.lit(even_share)), "ranks", unbeaten=unbeaten)
+    stake = [F.col("player").alias("loser"), F.try_divide("score", "losses").alias("stake")]
+    credit = [F.col("winner").alias("player"), (damping * F.col("n") * F.col("stake")).alias("score")]
+    sums = [F.sum(name).alias(name) for name in ("wins", "losses", "score")]
     for _ in range(iterations):
-        stakes = ranks.select(F.col("player").alias("loser"), F.try_divide("score", "losses").alias("stake"))
-        credits = salted_join(defeats, stakes, "loser", hubs).select(
-            F.col("winner").alias("player"), (F.col("n") * F.col("stake")).alias("credit")
-        )
-        unbeaten = ranks.where("losses = 0").agg(F.sum("score")).scalar()
-        received = F.zeroifnull("credit") + F.coalesce(unbeaten, F.lit(0.0)) * even_share
-        score = (1 - damping) * even_share + damping * received
-        ranks = steps.store(
-            players.unionByName(credits, allowMissingColumns=True)
-            .groupBy("player")
-            .agg(*(F.sum(name).alias(name) for name in ("wins", "losses", "credit")))
-            .select("player", "wins", "losses", score.alias("score"))
-        )
-    return ranks.select("player", "wins", "score")
+        for_all = (1 - damping + damping * (ranks.measured["unbeaten"] or 0)) * even_share
+        won = salted_join(defeats, ranks.table.select(*stake), "loser", hubs).select(*credit)
+        entries = players.withColumn("score", F.lit(for_all)).unionByName(won, allowMissingColumns=True)
+        ranks.advance(entries.groupBy("player").agg(*sums))
+    return ranks.table.select("player", "wins", "score")
 
 
 def win_chain_distance(games: DataFrame) -> DataFrame:
     """How many wins lead from each player to the champion, who is the player with the most wins.
 
     `via` is the first name among the beaten players who are one win closer. Both it and `distance`
-    are null if no chain of any length exists. The search is breadth-first.
+    are null if no chain of any length exists.
     """
     defeats = _defeats(games)
-    hubs = find_hot_keys(defeats, ["loser"])
+    hubs = find_hot_keys(defeats, ["winner", "loser"])
     players = _players(defeats)
-    champion = players.orderBy(F.desc("wins"), "player").limit(1)
+    champion = players.orderBy(F.desc("wins"), "player").limit(1).select("player")
+    reached = _search(defeats.drop("n"), champion, hubs)
 
-    steps = Steps("reached", keep=1)
-    reached = steps.store(
-        champion.select("player", F.lit(0).alias("distance"), F.lit(None).cast("string").alias("via"))
+    beaten = salted_join(defeats, reached.toDF("loser", "distance"), "loser", hubs)
+    closest = beaten.groupBy(F.col("winner").alias("player")).agg(
+        F.min_by("loser", F.struct("distance", "loser")).alias("closest")
     )
-    for distance in itertools.count(1):
-        frontier = reached.where(F.col("distance") == distance - 1).select(F.col("player").alias("loser"))
-        if frontier.isEmpty():
-            break
-        found = (
-            salted_join(defeats, frontier, "loser", hubs)
-            .groupBy(F.col("winner").alias("player"))
-            .agg(F.lit(distance).alias("distance"), F.min("loser").alias("via"))
-        )
-        reached = steps.store(reached.unionByName(found.join(reached, "player", "left_anti")))
-    return players.select("player").join(reached, "player", "left")
+    via = F.when(F.col("distance") > 0, F.col("closest")).alias("via")
+    everyone = players.join(reached, "player", "left").join(closest, "player", "left")
+    return everyone.select("player", "distance", via)
+
+
+def _search(chains: DataFrame, start: DataFrame, hubs: list[str]) -> DataFrame:
+    """Breadth-first search for the `distance` of each `player` who has a chain of wins to `start`.
+
+    `chains` links the two ends of chains of exactly `stride` wins, so a step covers that many levels.
+    In an unusually deep graph the stride doubles for as long as that does not inflate the table.
+    """
+    reached = LoopState(start.withColumn("distance", F.lit(0)), "reached", farthest=F.max("distance"))
+    covered, stride = 0, 1
+    while reached.measured["farthest"] == covered:
+        frontier = reached.table.where(F.col("distance") > covered - stride).toDF("loser", "distance")
+        is_deep = covered >= USUAL_DEPTH
+        if is_deep:
+            settled = reached.table.select(F.col("player").alias("winner"))
+            chains = store(salted_join(chains, settled, "winner", hubs, "left_anti"), "chains")
+            hubs = find_hot_keys(chains, ["winner", "loser"])
+        found = salted_join(chains, frontier, "loser", hubs).select("winner", F.col("distance") + stride)
+        reached.advance(reached.table.union(found).groupBy("player").agg(F.min("distance").alias("distance")))
+        covered += stride
+        if is_deep and (doubled := _doubled(chains, hubs)) is not None:
+            chains, stride = doubled, stride * 2
+    return reached.table
+
+
+def _doubled(chains: DataFrame, hubs: list[str]) -> DataFrame | None:
+    """The chains of twice the length, or None if there would be more of them than of these."""
+    middles = _players(chains.withColumn("n", F.lit(1).cast("bigint")))
+    growth = middles.agg(F.sum((F.col("wins") - 1.0) * F.col("losses"))).first()[0]
+    if growth is None or growth > 0:
+        return None
+    first = chains.withColumnRenamed("loser", "middle")
+    second = chains.withColumnRenamed("winner", "middle")
+    return salted_join(first, second, "middle", hubs).select("winner", "loser").distinct()

@@ -1 +1 @@
-"""Batch jobs from an input path to an output path. Each also returns its result as a DataFrame."""
+"""Batch jobs from an input path to an output path. Most also return their result as a DataFrame."""

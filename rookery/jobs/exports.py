@@ -7,8 +7,8 @@ from rookery.operators.ordering import sort_numeric_key
 from rookery.plans import moves, stored_reports
 from rookery.sinks.pgn import write_pgn
 from rookery.sinks.reports import write_reports_by
-from rookery.sinks.tables import write_table
-from rookery.storage.files import require_new
+from rookery.sinks.unpack import unpack_files, unpack_lines
+from rookery.storage.files import require_new, write_table
 from rookery.storage.ordered import read_ordered, write_ordered
 from rookery.storage.scratch import checkpoint
 
@@ -31,6 +31,18 @@ def sort_by_length(spark: SparkSession, games: str, output: str) -> DataFrame:
     return read_ordered(spark, output).drop("folder")
 
 
+def unpack_archive(spark: SparkSession, pgn_lines: str, output: str) -> None:
+    """Write a table of archive lines as text, one folder of numbered parts per file."""
+    require_new(spark, output)
+    unpack_lines(spark.read.parquet(pgn_lines), output)
+
+
+def unpack_uploads(spark: SparkSession, pgn_files: str, output: str) -> None:
+    """Write a table of uploads as a folder of plain and gzip files."""
+    require_new(spark, output)
+    unpack_files(spark.read.parquet(pgn_files), output)
+
+
 def merge_reports(spark: SparkSession, report_lines: str, output: str) -> DataFrame:
     """Add up the count reports in a table of report lines, and write one report per subject."""
     require_new(spark, output)

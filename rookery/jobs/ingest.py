@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.games import parse_games, with_rejection_reason
-from rookery.sinks.tables import write_table
 from rookery.sources.pgn import scan_game_texts
-from rookery.storage.files import require_new
+from rookery.storage.files import require_new, write_table
 
 
 def write_games(texts: DataFrame, output: str) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import opening_family
 from rookery.operators.aggregates import count_by_key, top_per_group, with_share
 from rookery.operators.games import coded_games, player_sides
-from rookery.sinks.tables import write_table
-from rookery.storage.files import require_new
+from rookery.storage.files import require_new, write_table
 
 FAMILY_PRIOR = 10
 CODE_PRIOR = 30

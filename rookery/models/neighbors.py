@@ -24,7 +24,7 @@ MAX_CELLS = 4096
 CELL_REFINEMENTS = 2
 SAMPLE_PLAYERS = 256
 # A cell of any size is searched in tiles of about this many searchers by this many members.
-TILE_PLAYERS = 4096
+TILE_PLAYERS = 2048
 
 # Tasks get this module's few helpers with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +53,7 @@ def _unit_vectors(games: DataFrame, min_games: int) -> DataFrame:
     """Each regular `player`'s counts as a sparse vector of length 1: `codes` and their `weights`."""
     sides = player_sides(coded_games(games)).withColumn("code", opening_index(F.col("eco")))
     players = count_by_key(sides, ["player", "code"]).groupBy("player").agg(
-        F.collect_list(F.struct("code", "n")).alias("counts"),
+        F.sort_array(F.collect_list(F.struct("code", "n"))).alias("counts"),
         F.sqrt(F.sum(F.pow("n", 2))).alias("length"),
         F.sum("n").alias("n_games"),
     )
@@ -81,8 +81,10 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFram
 
     @F.pandas_udf("array<int>")
     def nearest_cells(codes: pd.Series, weights: pd.Series) -> pd.Series:
-        order = np.argsort(-_matrix(codes, weights) @ centres.T, axis=1, kind="stable")
-        return pd.Series(list(order[:, :count].astype(np.int32)), dtype=object)
+        nearest = []
+        for block in np.array_split(_matrix(codes, weights), len(codes) // TILE_PLAYERS + 1):
+            nearest.extend(np.argsort(-block @ centres.T, axis=1, kind="stable")[:, :count].astype(np.int32))
+        return pd.Series(nearest, dtype=object)
 
     return vectors.withColumn("cells", nearest_cells("codes", "weights"))
 
@@ -146,19 +148,24 @@ def _probes_needed(vectors: DataFrame, centres: np.ndarray, top: int, recall: fl
 
 def _search_cells(vectors: DataFrame, top: int, tile: int) -> DataFrame:
     """Each player's best matches in each tile of the cells that they look in."""
-    visits = vectors.select("player", "codes", "weights", F.posexplode("cells").alias("rank", "cell"))
-    is_member = F.col("rank") == 0
+    searchers = vectors.select("player", "codes", "weights", F.explode("cells").alias("cell"))
+    # Players with the same vector are interchangeable, so nobody needs more than `top` others of them.
+    members = top_per_group(vectors, ["codes", "weights"], ["player"], top + 1)
+    members = checkpoint(members.select("player", "codes", "weights", F.get("cells", 0).alias("cell")))
+    n_tiles = F.ceil(F.count("*") / tile)
+    n_rows = searchers.groupBy("cell").agg(n_tiles.alias("n_rows"))
     # One row per cell, so at most MAX_CELLS.
-    tiling = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / tile).alias("n_rows"), F.ceil(F.count_if(is_member) / tile).alias("n_columns")
+    tiling = F.broadcast(n_rows.join(members.groupBy("cell").agg(n_tiles.alias("n_columns")), "cell"))
+
+    tiles = _spread(searchers.join(tiling, "cell"), "row", "column").cogroup(
+        _spread(members.join(tiling, "cell"), "column", "row")
     )
-    tiled = visits.join(F.broadcast(tiling.where("n_columns > 0")), "cell")
+    return tiles.applyInPandas(lambda left, right: _closest(left, right, top), _PAIRS)
 
-    def spread(players: DataFrame, into_one: str, into_all: str) -> GroupedData:
-        placed = players.withColumn(into_one, F.pmod(F.xxhash64("player"), F.col(f"n_{into_one}s")))
-        copies = placed.withColumn(into_all, F.explode(F.sequence(F.lit(0), F.col(f"n_{into_all}s") - 1)))
-        # Both sides come from one table; `toDF` gives each its own columns.
-        return copies.toDF(*copies.columns).groupBy("cell", "row", "column")
 
-    tiles = spread(tiled, "row", "column").cogroup(spread(tiled.where(is_member), "column", "row"))
-    return tiles.applyInPandas(lambda searchers, members: _closest(searchers, members, top), _PAIRS)
+def _spread(players: DataFrame, into_one: str, into_all: str) -> GroupedData:
+    """Group by tile, putting each player into one row and all its columns, or the reverse."""
+    placed = players.withColumn(into_one, F.pmod(F.xxhash64("player"), F.col(f"n_{into_one}s")))
+    copies = placed.withColumn(into_all, F.explode(F.sequence(F.lit(0), F.col(f"n_{into_all}s") - 1)))
+    # Searchers and members come from one table; `toDF` gives each side columns of its own.
+    return copies.toDF(*copies.columns).groupBy("cell", "row", "column")

@@ -7,7 +7,7 @@ most often carry. A game gets the code of the longest line of the book that it s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.moves import moves_of, opening_line
+from rookery.functions.moves import opening_line, opening_moves
 from rookery.operators.aggregates import count_by_key
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import coded_games
@@ -19,7 +19,7 @@ BOOK_DEPTH = 12
 
 def _with_opening(games: DataFrame) -> DataFrame:
     """The games that have a move, with their first moves as `opening`."""
-    opening = opening_line(moves_of(F.col("movetext")), BOOK_DEPTH)
+    opening = F.array_join(opening_moves(F.col("movetext"), BOOK_DEPTH), " ")
     return with_costly_columns(games, {"opening": opening}).where(F.col("opening") != "")
 
 

@@ -12,6 +12,8 @@ def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
     repeats every regular expression. It cannot do that with the output of a one-row generator.
     """
+    if not columns:
+        return df
     kept = [name for name in df.columns if name not in columns]
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select(*kept, F.inline(F.array(row)))

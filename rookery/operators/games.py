@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import chess
+from rookery.functions.moves import opening_moves
 from rookery.functions.pgn import GAME_COLUMNS, game_column
 from rookery.operators.columns import with_costly_columns
 
@@ -61,6 +62,16 @@ def rated_games(games: DataFrame) -> DataFrame:
     return games.where((F.col("white_elo") > 0) & (F.col("black_elo") > 0))
 
 
+def opening_positions(games: DataFrame, depth: int, from_depth: int = 1) -> DataFrame:
+    """A row for each `depth` up to the given one that a game reaches, with its opening `moves`.
+
+    Games without a move give no row.
+    """
+    opened = with_costly_columns(games, {"moves": opening_moves(F.col("movetext"), depth)})
+    depths = F.sequence(F.lit(from_depth), F.size("moves"))
+    return opened.where(F.size("moves") > 0).withColumn("depth", F.explode(depths))
+
+
 def pairings(games: DataFrame) -> DataFrame:
     """The games between two different players, whoever had White.
 

@@ -49,15 +49,20 @@ def attach_key_total(
     return hot.unionByName(cold).select(*df.columns, *measures)
 
 
-def find_hot_keys(df: DataFrame, cols: Sequence[str], min_rows: int = HOT_ROWS) -> list:
-    """The values that occur at least `min_rows` times in `cols`; at most the `HOT_KEYS` commonest."""
+def find_hot_keys(df: DataFrame, cols: Sequence[str], n_rows: int | None = None) -> list:
+    """The values that occur `HOT_ROWS` times or more in `cols`; at most the `HOT_KEYS` commonest.
+
+    If the number of rows is known to be too small for that, nothing is read.
+    """
+    if n_rows is not None and n_rows * len(cols) < HOT_ROWS:
+        return []
     counts = df.select(F.explode(F.array(*cols)).alias("key")).groupBy("key").count()
-    hot = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "key").limit(HOT_KEYS)
+    hot = counts.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"), "key").limit(HOT_KEYS)
     return [row.key for row in hot.collect()]
 
 
 def salted_join(df: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join distinct rows to a `lookup` with one row per key, spreading each `hot` key over many tasks.
+    """Join distinct rows to a `lookup` with few rows per key, spreading each `hot` key over many tasks.
 
     This suits loops, which find their hot keys once and then join many times. `how` is `inner` or
     one of the left joins.

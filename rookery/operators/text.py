@@ -50,10 +50,10 @@ def extract_tags(
     return with_costly_columns(df, values)
 
 
-def clean_names(df: DataFrame, col: str, tag: str, output: str = "player") -> DataFrame:
-    """Add the name in a line as `output`: trimmed, less every `<tag> `, quote and bracket.
+def clean_names(df: DataFrame, col: str, tag: str) -> DataFrame:
+    """Add the name in a line as `player`: trimmed, less every `<tag> `, quote and bracket.
 
     This is the loose reading of the legacy reports; it does not check that the line is a tag line.
     """
     untagged = F.replace(trim_blanks(F.col(col)), F.lit(f"{tag} "))
-    return df.withColumn(output, F.translate(untagged, '"[]', ""))
+    return df.withColumn("player", F.translate(untagged, '"[]', ""))

@@ -50,7 +50,7 @@ def tag_census(lines: DataFrame) -> DataFrame:
     """Per `tag`: its lines, files, distinct values and empty values, and its commonest value."""
     tags = filter_regex(lines, "value", _TAG_LINE).select(
         "file_name",
-        F.regexp_extract("value", _TAG_LINE, 1).alias("tag"),
+        F.substr(F.substring_index("value", " ", 1), F.lit(2)).alias("tag"),
         F.regexp_extract("value", _TAG_LINE, 2).alias("value"),
     )
     by_value_or_file = tags.groupingSets(

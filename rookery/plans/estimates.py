@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import chess
-from rookery.functions.moves import moves_of, opening_line
-from rookery.operators.columns import with_costly_columns
-from rookery.operators.games import finished_games, rated_games
+from rookery.operators.games import finished_games, opening_positions, rated_games
 from rookery.operators.text import tokenize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
@@ -45,12 +43,9 @@ def approx_active_players(games: DataFrame) -> DataFrame:
 
 def approx_opening_variety(games: DataFrame, depth: int = 20) -> DataFrame:
     """Per `depth`: the games that reach it, and an estimate of their distinct lines up to there."""
-    played = with_costly_columns(games, {"moves": moves_of(F.col("movetext"))})
-    reached = F.sequence(F.lit(1), F.least(F.size("moves"), F.lit(depth)))
-    lines = F.hll_sketch_agg(F.xxhash64(opening_line(F.col("moves"), F.col("depth"))), HLL_BITS)
+    lines = F.hll_sketch_agg(F.xxhash64(F.slice("moves", 1, "depth")), HLL_BITS)
     return (
-        played.where(F.size("moves") > 0)
-        .withColumn("depth", F.explode(reached))
+        opening_positions(games, depth)
         .groupBy("depth")
         .agg(F.count("*").alias("n_games"), F.hll_sketch_estimate(lines).alias("n_lines"))
     )

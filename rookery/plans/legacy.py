@@ -20,7 +20,7 @@ from rookery.operators.ordering import carry_forward
 from rookery.operators.rates import RATES, round_half_up
 from rookery.operators.text import clean_names, extract_tags, split_lines, tokenize_delimited
 from rookery.plans import reports
-from rookery.storage.scratch import checkpoint
+from rookery.storage.scratch import store
 
 # The forms in which the legacy reports recognise a tag, anywhere in a line. Group 1 is the value.
 LEGACY_PATTERNS = {
@@ -43,10 +43,10 @@ def _legacy_tags(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
 
 
 def _credit_results(events: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Make a game of each result and the latest keys of its file, which start out empty."""
-    events = checkpoint(events.select("file_name", *order_by, "white", "black", "result"))
+    """Make a game of each result and the latest names of its file, which are null at its start."""
+    events = store(events.select("file_name", *order_by, "white", "black", "result"), "legacy-lines")
     carried = carry_forward(events, ["white", "black"], ["file_name"], order_by)
-    return carried.where(F.col("result").isNotNull()).fillna("", ["white", "black"])
+    return carried.where(F.col("result").isNotNull())
 
 
 def result_counts_compat(lines: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def ply_distribution_compat(lines: DataFrame) -> DataFrame:
 def player_rates_compat(lines: DataFrame, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
     """Rates per `key` in which a name that is not all letters and spaces is overlooked.
 
-    Its games go to the last player of that colour in the same `file_name`.
+    Its games go to the last player of that colour in the same `file_name`, or to the empty key.
     """
     white, black = F.col("white"), F.col("black")
     events = _legacy_tags(lines, ["White", "Black", "Result"]).withColumns(
@@ -81,7 +81,7 @@ def player_rates_compat(lines: DataFrame, order_by: Sequence[str] = ("line_no",)
             "result": F.when(white.isNull() & black.isNull(), F.col("result")),
         }
     )
-    sides = player_outcomes(_credit_results(events, order_by)).withColumnRenamed("player", "key")
+    sides = player_outcomes(_credit_results(events, order_by).fillna("")).withColumnRenamed("player", "key")
     return reports.rates_over_all_games(tally_scores(sides, ["key"])).select("key", *RATES)
 
 
@@ -94,17 +94,19 @@ def player_rates_finished_compat(
     and not for Black. And each rate replaces its count in the denominator of the next one.
     """
     lines = filter_contains(split_lines(records, "value"), "line", ["White ", "Black ", "Result"])
-    named = clean_names(clean_names(lines, "line", "White", "white"), "line", "Black", "black")
     line, matched = F.col("line"), F.col("matched")
-    result = first_contained(line, [BLACK_WIN, WHITE_WIN, DRAW])
-    events = named.withColumns(
+    events = lines.withColumns(
         {
-            "white": F.when(matched == "White ", F.concat("white", F.lit(" white"))),
-            "black": F.when(matched == "Black ", F.concat("black", F.lit(" Black"))),
-            "result": F.when(line.contains("Result"), result),
+            "white": F.when(matched == "White ", line),
+            "black": F.when(matched == "Black ", line),
+            "result": F.when(line.contains("Result"), first_contained(line, [BLACK_WIN, WHITE_WIN, DRAW])),
         }
     )
-    sides = player_scores(_credit_results(events, [*order_by, "pos"]))
+    # Most lines with `White ` are movetext that is never credited, so names are cleaned afterwards.
+    games = _credit_results(events, [*order_by, "pos"])
+    for color, tag, label in (("white", "White", " white"), ("black", "Black", " Black")):
+        games = clean_names(games, color, tag).withColumn(color, F.concat("player", F.lit(label)))
+    sides = player_scores(games.fillna(""))
     credited = F.when(F.col("result") == DRAW, F.col("white")).otherwise(F.col("player"))
     tally = tally_scores(sides.withColumn("key", credited), ["key"])
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import outcome_counts, white_score
-from rookery.functions.moves import moves_of, opening_line
+from rookery.functions.moves import opening_line
 from rookery.operators.aggregates import count_by_key, top_per_group, with_share
-from rookery.operators.columns import with_costly_columns
-from rookery.operators.games import coded_games, finished_games
+from rookery.operators.games import coded_games, finished_games, opening_positions
 from rookery.storage.scratch import checkpoint
 
 
@@ -54,11 +53,8 @@ def opening_tree(games: DataFrame, depth: int = 12, min_games: int = 3) -> DataF
 
     `branch_share` is the part of the games one move earlier that went on with this line.
     """
-    opened = with_costly_columns(finished_games(games), {"moves": moves_of(F.col("movetext"))})
-    reached = F.sequence(F.lit(0), F.least(F.size("moves"), F.lit(depth)))
     nodes = (
-        opened.where(F.size("moves") > 0)
-        .withColumn("depth", F.explode(reached))
+        opening_positions(finished_games(games), depth, from_depth=0)
         .groupBy(opening_line(F.col("moves"), F.col("depth")).alias("line"), "depth")
         .agg(F.count("*").alias("n_games"), *outcome_counts(F.col("result")))
         .where(F.col("n_games") >= min_games)

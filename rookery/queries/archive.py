@@ -20,8 +20,8 @@ def scan_games(spark: SparkSession, tables: str) -> DataFrame:
     return write_games(texts, scratch_path(spark, "games"))
 
 
-SCAN_GAMES_SQL = rf"""
-SELECT file_name, first_line, tags['Event'] AS event, tags['Site'] AS site,
+TYPED_COLUMNS = rf"""
+    file_name, first_line, tags['Event'] AS event, tags['Site'] AS site,
     {sql.whole_number("tags['FICSGamesDBGameNo']", "BIGINT")} AS game_no, white, black,
     {sql.whole_number("tags['WhiteElo']")} AS white_elo,
     {sql.whole_number("tags['BlackElo']")} AS black_elo,
@@ -31,8 +31,8 @@ SELECT file_name, first_line, tags['Event'] AS event, tags['Site'] AS site,
     CASE WHEN regexp_full_match(tags['Date'], '\d\d\d\d\.\d\d\.\d\d') AND tags['Date'] > '0001'
         THEN try_strptime(tags['Date'], '%Y.%m.%d')::DATE END AS game_date,
     tags['Time'] AS game_time, tags['WhiteClock'] AS white_clock, tags['BlackClock'] AS black_clock,
-    tags['ECO'] AS eco, ply_count, result, movetext
-FROM {sql.ARCHIVE_GAMES}"""
+    tags['ECO'] AS eco, ply_count, result, movetext"""
+SCAN_GAMES_SQL = f"SELECT {TYPED_COLUMNS} FROM {sql.ARCHIVE_GAMES}"
 
 
 def split_malformed(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rookery.functions.text import lines_of
 from rookery.jobs import uploads as jobs
+from rookery.jobs.ingest import load_games
 from rookery.queries import sql_parts as sql
+from rookery.queries.archive import TYPED_COLUMNS
 from rookery.queries.text_files import upload_folder
 from rookery.sinks.unpack import original_name, unpack_files
 from rookery.sources import text
@@ -44,6 +46,15 @@ FROM (SELECT *, string_split(content, '}}') AS cut FROM {sql.UPLOADS}),
 WHERE record_no < len(cut) OR value <> ''"""
 
 
+def scan_upload_games(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse the folder of uploads into a typed table of games, write it and return it."""
+    games = load_games(spark, upload_folder(spark, tables), scratch_path(spark, "games"))
+    return _under_original_names(games)
+
+
+SCAN_UPLOAD_GAMES_SQL = f"SELECT {TYPED_COLUMNS} FROM {sql.UPLOAD_GAMES}"
+
+
 def incremental_file_load(spark: SparkSession, tables: str) -> DataFrame:
     """The ledger after loading the uploads made before 2023, then the rest, then nothing new."""
     uploads = read_table(spark, tables, "pgn_files")

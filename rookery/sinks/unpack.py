@@ -1,6 +1,7 @@
 """Turn tables that hold raw text back into the text files that they stand for."""
 
 import gzip
+import uuid
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from rookery.operators.ordering import BLOCK_ROWS
 from rookery.sources.pgn import EVENT_OPENING
 from rookery.storage import files
 
+# The dot of a suffix, other than `.gz`, that means something special to Hadoop's readers.
+_MISLEADING_DOT = r"\.(?!gz\z)(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)\z)"
+
 
 def _shielded(text: Column) -> Column:
     """Put an empty line before text whose start a reader would take for a mark and consume."""
@@ -27,30 +31,36 @@ def unpack_texts(df: DataFrame, col: str, path: str) -> None:
 def unpack_lines(lines: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> None:
     """Write rows of `file_name`, `line_no` and `value` as one folder per file.
 
-    A large file is written by many tasks, in numbered parts that are cut between games.
+    A large file is written by many tasks, in numbered parts that are cut between games. A name
+    that is not ASCII is replaced by its `stored_name`.
     """
     sections = with_sections(lines, block_rows).repartitionByRange("file_name", "section")
-    ordered = sections.sortWithinPartitions("file_name", "line_no")
+    name = F.col("file_name")
+    portable = F.when(F.length(name) == F.octet_length(name), name).otherwise(stored_name(name))
+    ordered = sections.withColumn("file_name", portable).sortWithinPartitions("file_name", "line_no")
     texts = ordered.select("file_name", _shielded(F.col("value")).alias("value"))
     texts.write.partitionBy("file_name").text(path)
 
 
 def stored_name(file_name: Column) -> Column:
-    """A name that every file system accepts and no reader skips as hidden: the URL-encoded one."""
+    """An ASCII name that every file system accepts and no reader skips or takes for an archive.
+
+    It is the URL-encoded name, with `~` before one that would be hidden.
+    """
     encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, r"\A_", "%5F"), r"\A\.", "%2E")
+    return F.regexp_replace(F.regexp_replace(encoded, _MISLEADING_DOT, "%2E"), r"\A(?![^_.])", "~")
 
 
 def original_name(stored: Column) -> Column:
     """The inverse of `stored_name`."""
-    return F.url_decode(stored)
+    return F.url_decode(F.replace(stored, F.lit("~")))
 
 
 def unpack_files(uploads: DataFrame, folder: str) -> None:
     """Add a file to `folder` for each row of `file_name` and `content`, under its `stored_name`.
 
     Names that end in `.gz` are compressed. Spark's writers cannot choose file names, so each task
-    writes its files itself; a retried task writes the same bytes again.
+    writes its files itself. A file gets its name only when complete, so a task can be retried.
     """
     files.make_folder(uploads.sparkSession, folder)
     uri = files.qualified(uploads.sparkSession, folder)
@@ -58,8 +68,10 @@ def unpack_files(uploads: DataFrame, folder: str) -> None:
     def write_files(rows):
         file_system, root = FileSystem.from_uri(uri)
         for name, content in rows:
-            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream:
                 stream.write(gzip.compress(content, mtime=0) if name.endswith(".gz") else content)
+            file_system.move(draft, f"{root}/{name}")
 
     named = uploads.select(stored_name(F.col("file_name")), F.col("content").cast("binary"))
     named.foreachPartition(write_files)

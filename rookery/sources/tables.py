@@ -1,4 +1,13 @@
-"""The archive's Parquet tables, kept side by side in one folder as `<name>.parquet`."""
+"""The archive's Parquet tables, kept side by side in one folder as `<name>.parquet`.
+
+- `games`: one typed row per game. Any column may be null, and rows may repeat.
+- `pgn_lines`: the large archive files, one row per line. `line_no` is unique in a file and may have
+  gaps; `value` holds no line break.
+- `pgn_files`: small uploads, one row per file. A name that ends in `.gz` stands for a compressed file.
+- `game_feed`: the server's log, one row per delivery of a game. `sent_at` dates the game's version.
+- `report_lines`: earlier text reports, one row per line.
+- `documents`: plain texts for the word count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

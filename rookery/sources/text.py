@@ -4,6 +4,7 @@ Folders are read with their sub-folders. A byte-order mark that opens a file is
 files are split between tasks, and no result depends on where.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ def file_name_of(uri: Column) -> Column:
 
 def list_files(spark: SparkSession, path: Paths) -> DataFrame:
     """`uri` and `file_name` of every file under `path`, empty ones too. None is opened."""
-    uris = [(uri,) for uri in read_text(spark, path).inputFiles()]
-    files = spark.createDataFrame(uris, "uri string")
+    # Joined in the JVM, because `inputFiles()` would fetch the names with one call each.
+    listing = read_text(spark, path)._jdf.inputFiles()
+    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", listing)
+    files = spark.createDataFrame(pa.table({"uri": pa.array(filter(None, uris.split("\n")), pa.string())}))
     return files.withColumn("file_name", file_name_of(F.col("uri")))
 
 
@@ -51,11 +54,11 @@ def with_positions(scanned: DataFrame, parted: bool = False) -> DataFrame:
     )
     if not parted:
         return rows
-    folder_and_number = r"\A(.*)/[^/0-9]*+([0-9]*+)"
+    name = F.substring_index("file", "/", -1)
     return rows.withColumns(
         {
-            "file": F.regexp_extract("file", folder_and_number, 1),
-            "part": F.regexp_extract("file", folder_and_number, 2).try_cast("bigint"),
+            "file": F.left("file", F.length("file") - F.length(name)),
+            "part": F.regexp_extract(name, "[0-9]+", 0).try_cast("bigint"),
         }
     )
 

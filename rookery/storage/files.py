@@ -4,7 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -61,6 +61,12 @@ def set_aside(spark: SparkSession, path: str) -> None:
         move(spark, path, f"{parent}/.replaced-{uuid.uuid4().hex}-{name}")
 
 
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write `df` as Parquet to a new path and return the written table."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -1,18 +1,22 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from rookery.storage.files import OwnedFolder
+from rookery.session import default_settings, is_local
+from rookery.storage.files import OwnedFolder, write_table
 
 _SETUP_LOCK = threading.Lock()
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,15 +25,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _local_folder(context.master))
+        in_use = context.getCheckpointDir()
+        if in_use is None or (configured and urlparse(configured).path not in in_use):
+            context.setCheckpointDir(configured or _local_folder(spark))
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="rookery-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -46,6 +51,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_folder(spark, label).path}/{label}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep all intermediate results of the block in one new folder, and delete that at its end."""
+    parent = posixpath.dirname(shared_folder(spark))
+    folder = OwnedFolder(spark, parent, "run")
+    spark.sparkContext.setCheckpointDir(folder.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setCheckpointDir(parent)
+        folder.remove()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once, for results that several later steps read."""
     shared_folder(df.sparkSession)
@@ -54,37 +72,41 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache `df` for the length of the block."""
+    """Cache `df` for the length of the block, in as few partitions as its size calls for."""
+    with default_settings(df.sparkSession, _MERGE_CACHED_PARTITIONS):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 
 
-class Steps:
-    """Stores the successive states of a loop as Parquet tables.
+def store(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Write `df` to the shared folder and return the written table."""
+    return write_table(df, scratch_path(df.sparkSession, label), *partition_by)
+
+
+class LoopState:
+    """The state of a loop, written as a Parquet table in each step in place of the one before.
 
     A checkpoint would carry Spark's size estimate along, and that estimate multiplies with every
     join. A written table has its true size, so Spark broadcasts a state only while it is small.
-    With `keep`, only that many of the newest states stay readable.
+
+    `measures` are aggregates that are taken during each write, and then stand in `measured`.
     """
 
-    def __init__(self, label: str, keep: int | None = None):
+    def __init__(self, start: DataFrame, label: str, **measures: Column):
         self._label = label
-        self._keep = keep
-        self._folders: deque[OwnedFolder] = deque()
-
-    def store(self, df: DataFrame, *partition_by: str) -> DataFrame:
-        """Write `df` and return the written table."""
-        spark = df.sparkSession
-        folder = scratch_folder(spark, self._label)
-        df.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
-        self._folders.append(folder)
-        if self._keep is not None and len(self._folders) > self._keep:
-            self._folders.popleft().remove()
-        return spark.read.schema(df.schema).parquet(folder.path)
-
-
-def store(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Write `df` to the shared folder and return the written table."""
-    return Steps(label).store(df, *partition_by)
+        self._measures = {"rows": F.count("*"), **measures}
+        self._folder: OwnedFolder | None = None
+        self.advance(start)
+
+    def advance(self, df: DataFrame) -> None:
+        """Make `df`, which may be derived from the current `table`, the new one."""
+        observation = Observation()
+        observed = df.observe(observation, *(value.alias(name) for name, value in self._measures.items()))
+        previous, self._folder = self._folder, scratch_folder(df.sparkSession, self._label)
+        self.table = write_table(observed, f"{self._folder.path}/table")
+        self.measured = observation.get
+        if previous:
+            previous.remove()

@@ -70,23 +70,16 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Readers lay
     these changes over the newest snapshot. Every `compact_every` batches they are folded into a new
-    snapshot, provided that they have grown to `compact_share` of the old one.
+    snapshot, provided that rereading them in each batch has come to cost as much as that rewrite.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 16,
-        compact_share: float = 0.1,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
     ):
         self.keys = list(keys)
         self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self.changes = BatchTable(spark, f"{path}/changes", schema)
         self._compact_every = compact_every
-        self._compact_share = compact_share
 
     def seed(self, rows: DataFrame) -> None:
         """Give a new table its starting rows, whose keys may repeat or be null."""
@@ -98,8 +91,8 @@ class KeyedTable:
         self.changes.write(batch_id, rows)
         snapshot_ids, change_ids = self._live_batches(batch_id + 1)
         if change_ids and len(change_ids) % self._compact_every == 0:
-            changed = self.changes.read_batches(change_ids).count()
-            if changed >= self._compact_share * self.snapshots.read_batches(snapshot_ids).count():
+            reread = self.changes.read_batches(change_ids).count() * len(change_ids)
+            if reread >= self.snapshots.read_batches(snapshot_ids).count():
                 self.snapshots.write(batch_id, self.read(batch_id + 1).hint("rebalance"))
 
     def add(self, batch_id: int, counts: DataFrame) -> None:
@@ -133,10 +126,15 @@ class KeyedTable:
         columns = self.changes.columns
         if not change_ids:
             return snapshot.select(columns)
-        newest = top_per_group(changes, self.keys, [F.desc("batch")], 1).select(columns)
+        newest = changes
+        if len(change_ids) > 1:
+            newest = top_per_group(changes, self.keys, [F.desc("batch")], 1).drop("position")
         if not snapshot_ids:
-            return newest
-        return snapshot.join(changes, self.keys, "left_anti").select(columns).union(newest)
+            return newest.select(columns)
+        changed = changes.select(self.keys)
+        if matching is None:
+            changed = broadcast_if_small(changed)
+        return snapshot.join(changed, self.keys, "left_anti").unionByName(newest).select(columns)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a repeated batch needs, for the operator to delete."""

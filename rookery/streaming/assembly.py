@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rookery.functions.pgn import game_schema
 from rookery.operators.assembly import assemble_pieces, keep_games
 from rookery.operators.games import parse_games
+from rookery.operators.joins import broadcast_if_small
 from rookery.sources.tables import watch_table
 from rookery.storage.scratch import cached
 from rookery.storage.tables import BatchTable, KeyedTable
@@ -35,6 +36,7 @@ class GameAssembly(StreamingJob):
         lines = batch.unionByName(waiting.toDF("file_name", "line_no", "value"))
         with cached(assemble_pieces(lines)) as pieces:
             last = pieces.groupBy("file_name").agg(F.max("first_line").alias("first_line"))
+            last = broadcast_if_small(last)
             closed = pieces.join(last, last.columns, "left_anti")
             self.open_games.upsert(batch_id, pieces.join(last, last.columns, "left_semi"))
             self.games.write(batch_id, parse_games(keep_games(closed)))

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rookery.session import default_settings, listing_settings
+from rookery.session import default_settings, is_local, listing_settings
 from rookery.sources.tables import watch_table
 from rookery.storage.scratch import cached
 
@@ -47,7 +47,11 @@ class StreamingJob(ABC):
     def start(self, source: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint, and stop once caught up or else poll `every` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, {**_STATE_SETTINGS, **listing_settings(self.spark)}):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # There is a state store per shuffle partition, and one machine has no use for 200.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return (
                 self.watch(source)
                 .writeStream.outputMode(self.output_mode)
@@ -59,12 +63,14 @@ class StreamingJob(ABC):
 
     def run(self, source: str, every: str | None = None) -> None:
         """`start`, and wait until the stream ends."""
-        self.start(source, every).awaitTermination()
+        with default_settings(self.spark, listing_settings(self.spark)):
+            self.start(source, every).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # State is saved only if the batch is computed, even when all its writes are skipped.
-            batch.count()
+            if self.output_mode != "append":
+                # An aggregation saves its state only when computed, and a repeat may skip all writes.
+                batch.write.format("noop").mode("append").save()
             self.store(batch, batch_id)
 
 

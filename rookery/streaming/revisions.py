@@ -15,7 +15,6 @@ from rookery.operators.aggregates import count_by_key, tally_scores, top_per_gro
 from rookery.operators.games import parse_games, player_outcomes, split_malformed
 from rookery.plans import reports
 from rookery.sources.tables import SCHEMAS
-from rookery.storage.scratch import cached
 from rookery.storage.tables import BatchTable, KeyedTable
 from rookery.streaming.job import FeedJob
 
@@ -24,13 +23,16 @@ _GAME_TAGS = ("white", "black", "result")
 
 
 class CurrentGames:
-    """A stored table with some `columns` of the current version of each game."""
+    """A stored table of the current version of each game.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str]):
-        self._parsed = [name for name in columns if name != "game_no"]
-        self._required = ["game_no", "sent_at", *required]
-        schema = f"{game_schema(('game_no', *self._parsed))}, sent_at timestamp, delivery_id bigint"
-        self.table = KeyedTable(spark, path, schema, ["game_no"])
+    It has the tag columns that are `required` of a usable delivery, and any further `columns`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, required: Sequence[str], columns: Sequence[str] = ()):
+        self._required = list(required)
+        self._optional = [name for name in columns if name not in ("game_no", *required)]
+        schema = game_schema(("game_no", *required, *self._optional))
+        self.table = KeyedTable(spark, path, f"{schema}, sent_at timestamp, delivery_id bigint", ["game_no"])
 
     def seed(self, games: DataFrame) -> None:
         """Start from a copy of `games`. Any delivery is newer than these rows."""
@@ -38,17 +40,19 @@ class CurrentGames:
         self.table.seed(games.withColumns(unversioned))
 
     def sort_out(self, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The usable deliveries, parsed, and the others with the `reason` why not."""
-        return split_malformed(parse_games(deliveries, columns=self._parsed), self._required)
-
-    def merge(self, usable: DataFrame, batch_id: int) -> DataFrame:
-        """Store those deliveries that are newer than the table's version, and return them."""
-        newest = top_per_group(usable, ["game_no"], [F.desc(name) for name in _VERSION], 1)
-        with cached(newest):
-            stored = self.table.read(batch_id, matching=newest).dropna(subset="delivery_id")
-            versions = stored.select("game_no", F.struct(*_VERSION).alias("stored_version"))
-            is_newer = F.col("stored_version").isNull() | (F.struct(*_VERSION) > F.col("stored_version"))
-            self.table.upsert(batch_id, newest.join(versions, "game_no", "left").where(is_newer))
+        """The usable deliveries, and the others with the `reason` why not."""
+        parsed = parse_games(deliveries, columns=self._required)
+        return split_malformed(parsed, ["game_no", "sent_at", *self._required])
+
+    def merge(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
+        """Store the usable deliveries that are newer than the table's version, and return them."""
+        usable, _ = self.sort_out(deliveries)
+        stored = self.table.read(batch_id, deliveries, where=F.col("delivery_id").isNotNull())
+        versions = usable.unionByName(stored.select("game_no", *_VERSION), allowMissingColumns=True)
+        # Only deliveries have text, so a stored version comes before a replay of itself.
+        is_delivery = F.col("pgn").isNotNull()
+        newest = top_per_group(versions, ["game_no"], [*map(F.desc, _VERSION), is_delivery], 1)
+        self.table.upsert(batch_id, parse_games(newest.where(is_delivery), columns=self._optional))
         return self.table.changes.read_batches([batch_id])
 
     def replaced_by(self, winners: DataFrame, batch_id: int) -> DataFrame:
@@ -67,7 +71,7 @@ class GameUpserts(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.games = CurrentGames(spark, f"{path}/games", GAME_COLUMNS, _GAME_TAGS)
+        self.games = CurrentGames(spark, f"{path}/games", _GAME_TAGS, GAME_COLUMNS)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", f"{SCHEMAS['game_feed']}, reason string")
 
     def seed(self, games: DataFrame) -> None:
@@ -75,9 +79,9 @@ class GameUpserts(FeedJob):
         self.games.seed(games)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        usable, unusable = self.games.sort_out(batch)
+        _, unusable = self.games.sort_out(batch)
         self.quarantine.write(batch_id, unusable)
-        self.games.merge(usable, batch_id)
+        self.games.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.games.table.read()
@@ -88,7 +92,7 @@ class PlayerTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.games = CurrentGames(spark, f"{path}/games", _GAME_TAGS, _GAME_TAGS)
+        self.games = CurrentGames(spark, f"{path}/games", _GAME_TAGS)
         schema = "player string, color string, n_games bigint, wins bigint, losses bigint, draws bigint"
         self.totals = KeyedTable(spark, f"{path}/totals", schema, reports.SIDE)
 
@@ -98,7 +102,7 @@ class PlayerTotals(FeedJob):
         self.totals.seed(self._tally(self.games.table.read(before=0)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        winners = self.games.merge(self.games.sort_out(batch)[0], batch_id)
+        winners = self.games.merge(batch, batch_id)
         replaced = self.games.replaced_by(winners, batch_id)
         change = _net_change(self._tally(winners), self._tally(replaced), reports.SIDE)
         self.totals.add(batch_id, change)
@@ -116,11 +120,11 @@ class LiveResultShare(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.games = CurrentGames(spark, f"{path}/games", ["result"], ["result"])
+        self.games = CurrentGames(spark, f"{path}/games", ["result"])
         self.shares = BatchTable(spark, f"{path}/shares", "outcome string, n bigint, share double")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        winners = self.games.merge(self.games.sort_out(batch)[0], batch_id)
+        winners = self.games.merge(batch, batch_id)
         replaced = self.games.replaced_by(winners, batch_id)
         change = _net_change(reports.result_tally(winners), reports.result_tally(replaced), ["outcome"])
         summands = self.shares.read_latest(batch_id).drop("share").unionByName(change)

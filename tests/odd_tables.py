@@ -34,7 +34,7 @@ BROKEN_LINES = [
     *[f'{BOM}[Result "1-0"]', 'x\x85[Result "0-1"]', '[Result "1-"]0"]', "Result 1-0 0-1 } White won Result 1-0"],
 ]
 FILE_NAMES = ["a.pgn", "club night.pgn", "tournée.pgn.gz", "50%+more.pgn", "_hidden.pgn", ".dot.pgn.gz"]
-FILE_NAMES += ["10:30 [a]*{b}.txt", "in/folder.pgn", "x=1", "007", "7", "A.PGN"]
+FILE_NAMES += ["10:30 [a]*{b}.txt", "in/folder.pgn", "x=1", "007", "7", "A.PGN", "b.GZ", "c.bz2", ""]
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -81,7 +81,7 @@ class OddTables:
 
     def pgn_lines(self) -> list[dict]:
         rows = []
-        for name in [*FILE_NAMES, ""]:
+        for name in FILE_NAMES:
             line_no = self._pick([0, 0, -70_000, 2**40])
             for line in self._file_lines(self._pick([1, 4, 40])):
                 line_no += self._pick([1, 1, 1, 1, 5, 30_000])

@@ -20,7 +20,7 @@ MEETINGS = f"{sql.PLAYER_SIDES} WHERE opponent NOT IN ('', '?', player)"
 @pytest.fixture
 def salted(monkeypatch):
     """Treat even players with a few dozen opponents as hubs whose joins are salted."""
-    monkeypatch.setattr(joins.find_hot_keys, "__defaults__", (30,))
+    monkeypatch.setattr(joins, "HOT_ROWS", 30)
 
 
 def test_rating_replay(spark, tables):
@@ -98,8 +98,12 @@ def test_win_chain_distance(spark, tables):
     assert_same_rows(graph.win_chain_distance(spark, str(tables)).collect(), chains_by_brute_force(victories))
 
 
-def test_a_long_chain_of_wins_is_followed_to_its_end(spark):
-    victories = [(f"p{number + 1}", f"p{number}") for number in range(25)] + [("p0", "outsider")] * 2
+@pytest.mark.parametrize(("length", "width"), [(600, 1), (14, 3)])
+def test_long_chains_of_wins_are_followed_to_their_end(spark, length, width):
+    tiers = [[f"p{tier}-{place}" for place in range(width)] for tier in range(length)]
+    victories = [pair for low, high in itertools.pairwise(tiers) for pair in itertools.product(high, low)]
+    victories += [("p0-0", "outsider")] * 9 + [("branch", "p12-0"), ("twig", "branch"), ("twig", "p13-0")]
+    victories += [("p300-0", "p250-0"), ("ring-a", "ring-b"), ("ring-b", "ring-a")]
     distances = wins.win_chain_distance(games_between(spark, [(*pair, "1-0") for pair in victories]))
     assert_same_rows(distances.collect(), chains_by_brute_force(victories))
 

@@ -82,9 +82,10 @@ def test_attach_key_total_is_whole_and_balanced(skewed):
     assert largest_partition_share(joined) < 0.2
 
 
-def test_salted_join_is_whole_and_balanced(skewed):
+def test_salted_join_is_whole_and_balanced(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 100)
     lookup = aggregates.count_by_key(skewed.where("key < 500"), ["key"])
-    hot = joins.find_hot_keys(skewed, ["key"], min_rows=100)
+    hot = joins.find_hot_keys(skewed, ["key"])
     assert hot == [0]
     joined = joins.salted_join(skewed, lookup, "key", hot, "left")
     assert_same_rows(joined.collect(), skewed.join(lookup, "key", "left").collect())

@@ -6,6 +6,7 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from rookery.session import default_settings
 from rookery.storage import scratch
@@ -41,14 +42,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_a_loop_keeps_only_its_newest_state(spark, rows):
-    steps = scratch.Steps("doubling", keep=1)
-    state = rows(("a", 1))
+    state = scratch.LoopState(rows(("a", 1)), "doubling", most=F.max("n"))
     for _ in range(3):
-        state = steps.store(state.selectExpr("key", "n * 2 AS n"))
-    assert state.first().n == 8
+        state.advance(state.table.selectExpr("key", "n * 2 AS n"))
+    assert state.table.first().n == 8 and state.measured == {"rows": 1, "most": 8}
     assert len(list(Path(urlparse(scratch.shared_folder(spark)).path).glob("doubling-*"))) == 1
 
 
+def test_a_scratch_space_removes_only_what_was_made_in_it(spark, rows):
+    kept = scratch.store(rows(("a", 1)), "kept")
+    with scratch.scratch_space(spark):
+        [part] = scratch.store(kept, "passing").inputFiles()
+    assert not Path(urlparse(part).path).exists()
+    assert scratch.checkpoint(kept).count() == 1
+
+
 def test_default_settings_yield_to_the_user_and_are_undone(spark, set_conf):
     set_conf("rookery.test.chosen", "mine")
     with default_settings(spark, {"rookery.test.chosen": "theirs", "rookery.test.open": "theirs"}):
