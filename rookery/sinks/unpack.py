@@ -1,6 +1,7 @@
 """Turn tables that hold raw text back into the text files that they stand for."""
 
 import gzip
+import re
 import uuid
 
 from pyarrow.fs import FileSystem
@@ -63,7 +64,8 @@ def unpack_files(uploads: DataFrame, folder: str) -> None:
     writes its files itself. A file gets its name only when complete, so a task can be retried.
     """
     files.make_folder(uploads.sparkSession, folder)
-    uri = files.qualified(uploads.sparkSession, folder)
+    # Arrow knows S3 under another scheme than Hadoop does.
+    uri = re.sub(r"\As3a:", "s3:", files.qualified(uploads.sparkSession, folder))
 
     def write_files(rows):
         file_system, root = FileSystem.from_uri(uri)

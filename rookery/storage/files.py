@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a wildcard path."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as a full URI, resolved as Spark would resolve it."""
     file_system, location = _locate(spark, path)

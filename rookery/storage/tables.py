@@ -82,9 +82,12 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows, whose keys may repeat or be null."""
-        if not self.snapshots.batch_ids():
-            self.snapshots.write(SEED_BATCH, rows)
+        """Give a new table its starting rows, whose keys may repeat or be null. A repeat is ignored."""
+        if self.snapshots.batch_ids():
+            return
+        if self.changes.batch_ids():
+            raise FileExistsError(f"too late for starting rows: {self.changes.path} already has batches")
+        self.snapshots.write(SEED_BATCH, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch of changed rows: one per key, and no key null."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookery.session import default_settings, is_local, listing_settings
 from rookery.sources.tables import watch_table
+from rookery.storage import files
 from rookery.storage.scratch import cached
 
 # State grows with the number of words or players, so it is kept off the heap.
@@ -46,6 +47,12 @@ class StreamingJob(ABC):
 
     def start(self, source: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint, and stop once caught up or else poll `every` interval."""
+        checkpoint = f"{self.path}/_checkpoint"
+        batches = f"{self.path}/{{*,*/*}}/batch=[0-9]*"
+        if not files.exists(self.spark, checkpoint) and files.any_match(self.spark, batches):
+            # Batch ids would start again at 0, and new batches would pass for repeats of old ones.
+            raise FileExistsError(f"{self.path} has stored batches but no checkpoint")
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         settings = dict(_STATE_SETTINGS)
         if is_local(self.spark):
@@ -55,7 +62,7 @@ class StreamingJob(ABC):
             return (
                 self.watch(source)
                 .writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.path}/_checkpoint")
+                .option("checkpointLocation", checkpoint)
                 .trigger(**trigger)
                 .foreachBatch(self._process)
                 .start()

@@ -88,7 +88,10 @@ class GameUpserts(FeedJob):
 
 
 class PlayerTotals(FeedJob):
-    """Keep games, wins, losses and draws per player and colour current as the feed revises games."""
+    """Keep games, wins, losses and draws per player and colour current as the feed revises games.
+
+    A batch adds the tally of its new versions and subtracts that of the rows which they replace.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

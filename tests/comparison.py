@@ -1,14 +1,21 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from rookery.sources.tables import SCHEMAS
 
 
+def runs(query: str, table_sets: Sequence[str] = ("sample", "odd")):
+    """Mark a test to be given the `result` of a named query on each set of tables."""
+    return pytest.mark.parametrize(("query", "table_set"), [(query, name) for name in table_sets])
+
+
 def connect(tables: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -1,10 +1,14 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, the sets of tables, and the results of named queries on them."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
+from rookery.queries.catalog import QUERIES
 from rookery.session import build_session
 from rookery.sources.tables import SCHEMAS
 from tests.builders import write_rows
@@ -59,7 +63,39 @@ def empty_tables(tmp_path_factory) -> Path:
     return folder
 
 
-@pytest.fixture(params=["sample", "odd"])
-def tables(request, data_dir, odd_tables) -> Path:
-    """Run a test on the sample tables and on the odd ones."""
-    return data_dir / "sf0.01" if request.param == "sample" else odd_tables
+@pytest.fixture(scope="session")
+def table_sets(data_dir, odd_tables, empty_tables) -> dict[str, Path]:
+    samples = {"sample": data_dir / "sf0.01", "large": data_dir / "sf0.1"}
+    return {**samples, "odd": odd_tables, "empty": empty_tables}
+
+
+@pytest.fixture
+def tables(table_sets, table_set) -> Path:
+    """The folder of the test's `table_set` parameter."""
+    return table_sets[table_set]
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, table_sets):
+    """The queries of a module's selected tests, run side by side: one alone leaves most cores idle."""
+
+    def run(query, table_set):
+        return QUERIES[query](spark, str(table_sets[table_set])).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["table_set"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query, table_set) -> pa.Table:
+    """What the test's `query` parameter returns on its `table_set`."""
+    return running_queries[query, table_set].result()
+
+
+@pytest.fixture
+def found(result) -> list[Row]:
+    """`result` as rows."""
+    return [Row(**values) for values in result.to_pylist()]

@@ -11,30 +11,59 @@ from pathlib import Path
 from tests.builders import write_rows
 
 BOM = "\N{BYTE ORDER MARK}"
-NAMES = [
-    *["ann", "bob", "cy"] * 5,
-    *["", "?", " ? ", "Ann", " ann", "ANN\t", "dee_7", "White Knight", "Black Swan", "a [TD]", "x}y"],
-    *[r"say \"hi\"", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "ZOË", "\N{MAHJONG TILE RED DRAGON}", "ｚ"],
-    *["Result 0-1", "one\N{LINE SEPARATOR}two", "ann white"],
-]
-RESULTS = [*["1-0", "0-1", "1/2-1/2"] * 6, "*", "*", "", "unknown", "0-0", "½-½", "1-0 ", "1-0 ff", "DRAW"]
+NAMES = ["ann", "bob", "cy"] * 5
+NAMES += ["", "?", " ? ", "Ann", " ann", "ANN\t", "dee_7", "White Knight", "Black Swan", "a [TD]", "x}y"]
+NAMES += [r"say \"hi\"", "Zoë", "Zoe\N{COMBINING DIAERESIS}", "ZOË", "\N{MAHJONG TILE RED DRAGON}", "ｚ"]
+NAMES += ["Result 0-1", "one\N{LINE SEPARATOR}two", "ann white"]
+
+RESULTS = ["1-0", "0-1", "1/2-1/2"] * 6 + ["*", "*", "", "unknown", "0-0", "½-½", "1-0 ", "1-0 ff", "DRAW"]
+
 NUMBERS = ["40", "40", "9", "009", "0", "", "+7", "-3", " 5", "٣", "1e2", "2147483647", "2147483648"]
 NUMBERS += ["0" * 30 + "12", "9" * 19]
+
 DATES = ["2021.03.04", "2024.02.29", "2023.02.29", "????.??.??", "2022.??.??", "0000.01.01", "2021.3.4", ""]
 TIMES = ["10:00:00", "10:00:00", "00:00:00", "23:59:59", "24:00:00", "9:00:00", "10:00:00\n", "10:60:00"]
+CODES = ["A00", "B22", "E99"] * 4 + [f"C{code}" for code in range(10, 22)] + ["?", "a00", "F00", "A00\n"]
+
 TOKENS = ["e4", "e4", "e5", "e5", "Nf3!?", "O-O", "exd8=Q+", "Qh5#", "$2", "2.", "3.d4", "a!b?", "é4", "b!!"]
-TOKENS += ["{good}", "{a {b} c}", "Kd1{x}Kd2", "}", "\f", "\vRa1", "\N{NO-BREAK SPACE}Bb2", "{White plans 1-0}"]
-ENDINGS = ["{White resigns} 0-1", "{Black resigns}1-0 ", "{Black White flag} 1-0", "{} *", "{agreed}\t1/2-1/2"]
-ENDINGS += ["1-0", "x1-0", "{never closed 1-0", "{mate} 1-0 $1", "{White } 0-1", "1-0\v", ""]
+TOKENS += ["{good}", "{a {b} c}", "Kd1{x}Kd2", "}", "\f", "\vRa1", "\xa0Bb2", "{White plans 1-0}"]
+
+ENDINGS = ["{White resigns} 0-1", "{Black resigns}1-0 ", "{Black White flag} 1-0", "{} *"]
+ENDINGS += ["{agreed}\t1/2-1/2", "1-0", "x1-0", "{never closed 1-0", "{mate} 1-0 $1", "{White } 0-1"]
+ENDINGS += ["1-0\v", ""]
+
 BROKEN_LINES = [
-    *["", "", "% remark", "[Event ", '[Event "cut', "[Event x]", '[EventDate "2021.01.01"]', '"]', 'x"]'],
-    *[' [Result "1-0"]', '[Result "0-1"]\\', '[Result "1-0', '[Result "1-0"] [ECO "A00"]', '[result "1-0"]'],
-    *['[White "eve"] [Black "fay"] [Result "0-1"]', '[White "a"b"]', '[White "tail\\"]', '[Black  "two"]'],
-    *['[Event [Result "0-1"]', '[Event "[White "glued"]', 'n[Result "*"]/[Result "1-0"]', '[My_Tag9 ""]'],
-    *[f'{BOM}[Result "1-0"]', 'x\x85[Result "0-1"]', '[Result "1-"]0"]', "Result 1-0 0-1 } White won Result 1-0"],
+    "",
+    "",
+    "% remark",
+    "[Event ",
+    '[Event "cut',
+    "[Event x]",
+    '[EventDate "2021.01.01"]',
+    '"]',
+    'x"]',
+    ' [Result "1-0"]',
+    '[Result "0-1"]\\',
+    '[Result "1-0',
+    '[Result "1-0"] [ECO "A00"]',
+    '[result "1-0"]',
+    '[White "eve"] [Black "fay"] [Result "0-1"]',
+    '[White "a"b"]',
+    '[White "tail\\"]',
+    '[Black  "two"]',
+    '[Event [Result "0-1"]',
+    '[Event "[White "glued"]',
+    'n[Result "*"]/[Result "1-0"]',
+    '[My_Tag9 ""]',
+    f'{BOM}[Result "1-0"]',
+    'x\x85[Result "0-1"]',
+    '[Result "1-"]0"]',
+    "Result 1-0 0-1 } White won Result 1-0",
 ]
+
 FILE_NAMES = ["a.pgn", "club night.pgn", "tournée.pgn.gz", "50%+more.pgn", "_hidden.pgn", ".dot.pgn.gz"]
 FILE_NAMES += ["10:30 [a]*{b}.txt", "in/folder.pgn", "x=1", "007", "7", "A.PGN", "b.GZ", "c.bz2", ""]
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
 
@@ -50,7 +79,8 @@ class OddTables:
 
     def _movetext(self) -> str:
         opening = ["1.", "e4", "e5", "2.", "Nf3", *["a3", "a6"] * 6][: self._pick([0, 2, 3, 5, 17])]
-        return " ".join([*opening, *self._random.choices(TOKENS, k=self._pick([0, 2, 9])), self._pick(ENDINGS)])
+        rest = self._random.choices(TOKENS, k=self._pick([0, 2, 9]))
+        return " ".join([*opening, *rest, self._pick(ENDINGS)])
 
     def _game_lines(self) -> list[str]:
         values = {
@@ -93,9 +123,10 @@ class OddTables:
     def pgn_files(self) -> list[dict]:
         contents = {name: self._text(self._pick([1, 3, 20])) for name in FILE_NAMES}
         contents |= {f"single-{index}.pgn": line for index, line in enumerate(BROKEN_LINES)}
-        contents |= {"empty.gz": "", "mark.pgn": BOM, "marks.pgn": BOM * 2, "blank.pgn": "\r\n\r", "ends": "}\n\n}}"}
-        contents["copy.pgn"] = contents["a.pgn"]
-        moments = [datetime(2023, 1, 1, tzinfo=UTC) + timedelta(microseconds=step) for step in (-1, 0, 10**12)]
+        contents |= {"empty.gz": "", "mark.pgn": BOM, "marks.pgn": BOM * 2, "blank.pgn": "\r\n\r"}
+        contents |= {"ends": "}\n\n}}", "copy.pgn": contents["a.pgn"]}
+        new_year = datetime(2023, 1, 1, tzinfo=UTC)
+        moments = [new_year + timedelta(microseconds=step) for step in (-1, 0, 10**12)]
         return [
             {"file_name": name, "uploaded_at": self._pick(moments), "content": content}
             for name, content in contents.items()
@@ -118,17 +149,21 @@ class OddTables:
             "game_time": TIMES,
             "white_clock": ["0:01:00.000"],
             "black_clock": ["0:05:00.000"],
-            "eco": [*["A00", "B22", "E99"] * 4, *(f"C{code}" for code in range(10, 22)), "?", "a00", "F00", "A00\n"],
+            "eco": CODES,
             "ply_count": [0, 1, 2, 3, 9, 37, 118, -1, 2**31 - 1],
             "result": RESULTS,
             "movetext": ["", " ", "1-0\n", *(self._movetext() for _ in range(60))],
         }
         rows = [{name: self._or_null(self._pick(pool)) for name, pool in values.items()} for _ in range(700)]
-        renumbered = [{**row, "game_no": self._or_null(999), "result": self._pick(RESULTS)} for row in rows[:40]]
+        renumbered = [
+            {**row, "game_no": self._or_null(999), "result": self._pick(RESULTS)} for row in rows[:40]
+        ]
         return [*rows, *renumbered, *rows[20:60], *rows[:3] * 30, {}, {}]
 
     def game_feed(self) -> list[dict]:
-        offsets = [timedelta(minutes=30 * step, microseconds=tick) for step in range(40) for tick in (0, 0, 1)]
+        offsets = [
+            timedelta(minutes=30 * step, microseconds=tick) for step in range(40) for tick in (0, 0, 1)
+        ]
         delays = [timedelta(hours=hours) for hours in (-50, 0, 0, 0, 1, 2, 2, 30)] + [timedelta(0, 7200, 1)]
         messages = [
             {
@@ -140,12 +175,18 @@ class OddTables:
         ]
         deliveries = self._random.choices([*messages, {"pgn": ""}, {}], k=400)
         return [
-            {**message, "delivery_id": number, "received_at": (message.get("sent_at") or START) + self._pick(delays)}
+            {
+                **message,
+                "delivery_id": number,
+                "received_at": (message.get("sent_at") or START) + self._pick(delays),
+            }
             for number, message in enumerate(deliveries)
         ]
 
     def report_lines(self) -> list[dict]:
-        keys = ["ann white", "ann black", "ann Black", "ann White", " white", "white", "", "48", "0048", "Zoë white"]
+        keys = ["ann white", "ann black", "ann Black", "ann White", " white", "white"]
+        keys += ["", "48", "0048", "Zoë white"]
+        tabs = ["\t"] * 9 + [" "]
         measures = {
             "count": ["5", "0", "007", "9999999999", "99999999999", "-3", "5 ", "5\x85"],
             "share": ["5 0.62", "5 1", "5.0 1", "5  1", "5 0,62"],
@@ -161,7 +202,7 @@ class OddTables:
                 "layout": layout,
                 "written_at": START + timedelta(days=report_id * 7 % 3),
                 "line_no": line_no * 3,
-                "value": self._pick(keys) + self._pick(["\t"] * 9 + [" "]) + self._pick([*measures[layout], ""]),
+                "value": self._pick(keys) + self._pick(tabs) + self._pick([*measures[layout], ""]),
             }
             for report_id in range(12)
             for line_no, layout in enumerate(self._random.choices(list(measures), k=90))
@@ -169,7 +210,7 @@ class OddTables:
         return [*rows, {**rows[0], "subject": "nothing", "layout": "count", "line_no": 1, "value": "key\t0"}]
 
     def documents(self) -> list[dict]:
-        texts = [f"{BOM}a b", "a b  a", "A\tb,", "", None, "a\vb a\N{NO-BREAK SPACE}b", "x\r\ny\rz\f\n", "a b  a"]
+        texts = [f"{BOM}a b", "a b  a", "A\tb,", "", None, "a\vb a\xa0b", "x\r\ny\rz\f\n", "a b  a"]
         texts += [" ".join(self._random.choices([*NAMES, *TOKENS], k=30)) for _ in range(20)]
         return [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
 

@@ -10,17 +10,15 @@ from rookery.queries import sql_parts as sql
 from tests.builders import write_rows
 from tests.comparison import select
 
-
-@pytest.fixture(params=["large", "odd"])
-def tables(request, data_dir, odd_tables):
-    """Sketches are exact on few values, so these tests take the largest sample."""
-    return data_dir / "sf0.1" if request.param == "large" else odd_tables
+# Sketches are exact on few values, so these tests take the largest sample.
+on_tables = pytest.mark.parametrize("table_set", ["large", "odd"])
 
 
 def about(count):
     return pytest.approx(count, rel=0.05, abs=3)
 
 
+@on_tables
 def test_active_players(spark, tables):
     exact = select(
         tables,
@@ -36,13 +34,18 @@ def test_active_players(spark, tables):
     assert found == [(period, n, about(players), about(pairs)) for period, n, players, pairs in exact]
 
 
+@on_tables
 def test_opening_variety(spark, tables):
     games = [moves or [] for (moves,) in select(tables, f"SELECT {sql.MOVES}[:20] FROM games")]
-    lines = {depth: [tuple(moves[:depth]) for moves in games if len(moves) >= depth] for depth in range(1, 21)}
+    lines = defaultdict(list)
+    for moves in games:
+        for depth in range(1, len(moves) + 1):
+            lines[depth].append(tuple(moves[:depth]))
     found = sorted(map(tuple, estimates.approx_opening_variety(spark, str(tables)).collect()))
-    assert found == [(depth, len(played), about(len(set(played)))) for depth, played in lines.items() if played]
+    assert found == [(depth, len(played), about(len(set(played)))) for depth, played in lines.items()]
 
 
+@on_tables
 def test_length_quantiles(spark, tables):
     bands = dict(
         select(
@@ -52,16 +55,18 @@ def test_length_quantiles(spark, tables):
         )
     )
     quantiles = defaultdict(list)
-    for band, percent, n_games, length in sorted(estimates.approx_length_quantiles(spark, str(tables)).collect()):
+    found = estimates.approx_length_quantiles(spark, str(tables)).collect()
+    for band, percent, n_games, length in sorted(found):
         lengths = bands[band]
         assert n_games == len(lengths) and length in lengths
         assert sum(other < length for other in lengths) <= (percent + 1) / 100 * n_games + 1
         assert sum(other <= length for other in lengths) >= (percent - 1) / 100 * n_games - 1
         quantiles[band].append(length)
     assert quantiles.keys() == bands.keys()
-    assert all(len(found) == 6 and found == sorted(found) for found in quantiles.values())
+    assert all(len(values) == 6 and values == sorted(values) for values in quantiles.values())
 
 
+@on_tables
 def test_frequent_tokens(spark, tables, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 2**20)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -87,6 +92,7 @@ def assert_fair_sample(found, tables):
         assert margin == pytest.approx(1.96 * math.sqrt(share * (1 - share) / size))
 
 
+@on_tables
 def test_the_sample_is_fair_and_does_not_depend_on_partitioning(spark, tables, set_conf):
     found = estimates.sampled_result_share(spark, str(tables)).collect()
     assert_fair_sample(found, tables)

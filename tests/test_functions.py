@@ -61,6 +61,7 @@ def test_very_long_texts_do_not_exhaust_the_regex_stack(check):
     check(pgn.movetext, {'[Round "1"]\n' * 50_000 + "1. e4": "1. e4"})
     endless = "{note} 1. $2 " * 50_000 + "e4 1-0"
     check(moves.moves_of, {endless: ["e4"]})
+    check(lambda movetext: moves.opening_moves(movetext, 12), {endless: ["e4"]})
     check(moves.closing_result, {endless: "1-0"})
 
 
@@ -82,11 +83,18 @@ def test_moves_skip_numbers_marks_and_comments(check):
         None: None,
     }
     check(moves.moves_of, cases)
+    openings = {movetext: played and played[:2] for movetext, played in cases.items()}
+    check(lambda movetext: moves.opening_moves(movetext, 2), openings)
 
 
 def test_closing_result_and_reason(check):
     check(moves.closing_result, {"e4 1-0 \n": "1-0", "*": "*", "{x}1-0": None, "1-0 e4": None})
-    cases = {"{a} {White resigns} 0-1": "resigns", "{}*": "", "{mate} 1-0 $1": None, "{white flag}1-0": "white flag"}
+    cases = {
+        "{a} {White resigns} 0-1": "resigns",
+        "{white flag}1-0": "white flag",
+        "{}*": "",
+        "{mate} 1-0 $1": None,
+    }
     check(moves.closing_reason, cases)
 
 

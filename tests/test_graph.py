@@ -9,10 +9,9 @@ import pytest
 
 from rookery.graph import communities, pools, ratings, wins
 from rookery.operators import joins
-from rookery.queries import graph
 from rookery.queries import sql_parts as sql
 from tests.builders import games_between
-from tests.comparison import assert_same_rows, select
+from tests.comparison import assert_same_rows, runs, select
 
 MEETINGS = f"{sql.PLAYER_SIDES} WHERE opponent NOT IN ('', '?', player)"
 
@@ -23,7 +22,8 @@ def salted(monkeypatch):
     monkeypatch.setattr(joins, "HOT_ROWS", 30)
 
 
-def test_rating_replay(spark, tables):
+@runs("rating_replay")
+def test_rating_replay(found, tables):
     sides = select(
         tables,
         f"""SELECT date_trunc('month', game_date), player, opponent, score
@@ -39,7 +39,7 @@ def test_rating_replay(spark, tables):
             rating[player] += min(20, 400 / len(values)) * sum(values)
             peak[player] = max(peak[player], rating[player])
     expected = [(player, n, rating[player], peak[player]) for player, n in n_games.items()]
-    assert_same_rows(graph.rating_replay(spark, str(tables)).collect(), expected)
+    assert_same_rows(found, expected)
 
 
 def assert_strengths_explain(fit, sides):
@@ -54,9 +54,10 @@ def assert_strengths_explain(fit, sides):
         assert abs(points[player] - expected[player] - strength[player]) <= 0.001 * (1 + n)
 
 
-def test_strengths_explain_all_results(spark, tables):
+@runs("player_strength_fit")
+def test_strengths_explain_all_results(found, tables):
     sides = select(tables, f"SELECT player, opponent, score FROM {MEETINGS} AND score IS NOT NULL")
-    assert_strengths_explain(graph.player_strength_fit(spark, str(tables)).collect(), sides)
+    assert_strengths_explain(found, sides)
 
 
 def test_an_unbeaten_hub_has_a_finite_strength(spark, salted):
@@ -66,7 +67,8 @@ def test_an_unbeaten_hub_has_a_finite_strength(spark, salted):
     assert_strengths_explain(fit.collect(), sides)
 
 
-def test_win_graph_rank(spark, tables):
+@runs("win_graph_rank")
+def test_win_graph_rank(found, tables):
     victories = select(tables, f"SELECT player, opponent FROM {MEETINGS} AND score = 1")
     won, lost = (Counter(names) for names in zip(*victories))
     players = won.keys() | lost.keys()
@@ -77,7 +79,7 @@ def test_win_graph_rank(spark, tables):
             received[winner] += score[loser] / lost[loser]
         score = {name: 0.15 / len(players) + 0.85 * received[name] for name in players}
     expected = [(name, won[name], score[name]) for name in players]
-    assert_same_rows(graph.win_graph_rank(spark, str(tables)).collect(), expected)
+    assert_same_rows(found, expected)
 
 
 def chains_by_brute_force(victories):
@@ -93,9 +95,10 @@ def chains_by_brute_force(victories):
     return [(name, *reached.get(name, (None, None))) for name in set(itertools.chain(*victories))]
 
 
-def test_win_chain_distance(spark, tables):
+@runs("win_chain_distance")
+def test_win_chain_distance(found, tables):
     victories = select(tables, f"SELECT player, opponent FROM {MEETINGS} AND score = 1")
-    assert_same_rows(graph.win_chain_distance(spark, str(tables)).collect(), chains_by_brute_force(victories))
+    assert_same_rows(found, chains_by_brute_force(victories))
 
 
 @pytest.mark.parametrize(("length", "width"), [(600, 1), (14, 3)])
@@ -108,20 +111,22 @@ def test_long_chains_of_wins_are_followed_to_their_end(spark, length, width):
     assert_same_rows(distances.collect(), chains_by_brute_force(victories))
 
 
-def test_player_pools(spark, tables):
+@runs("player_pools")
+def test_player_pools(found, tables):
     pool_of = {name: {name} for (name,) in select(tables, f"SELECT player FROM {sql.PLAYER_SIDES}")}
     for player, opponent in select(tables, f"SELECT DISTINCT player, opponent FROM {MEETINGS}"):
         merged = pool_of[player] | pool_of[opponent]
         pool_of.update(dict.fromkeys(merged, merged))
     expected = [(name, min(pool), len(pool)) for name, pool in pool_of.items()]
-    assert_same_rows(graph.player_pools(spark, str(tables)).collect(), expected)
+    assert_same_rows(found, expected)
 
 
 def test_pools_of_a_long_chain_a_star_and_a_loner(spark, salted):
     chain = [(f"c{number:03}", f"c{number + 1:03}", None) for number in range(200)]
     star = [("hub", f"s{number}", "*") for number in range(50)]
-    found = pools.player_pools(games_between(spark, [*chain, *star, ("solo", "solo", "1-0"), ("solo", "?", "*")]))
-    assert Counter(row[1:] for row in found.collect()) == {("c000", 201): 201, ("hub", 51): 51, ("solo", 1): 1}
+    loner = [("solo", "solo", "1-0"), ("solo", "?", "*")]
+    found = pools.player_pools(games_between(spark, [*chain, *star, *loner])).collect()
+    assert Counter(row[1:] for row in found) == {("c000", 201): 201, ("hub", 51): 51, ("solo", 1): 1}
 
 
 def test_clubs_are_found_although_a_hub_plays_a_third_of_all_games(spark, salted):
@@ -141,9 +146,10 @@ def test_clubs_are_found_although_a_hub_plays_a_third_of_all_games(spark, salted
     assert [row.player for row in found if row.is_hub] == ["hub"]
 
 
-def test_communities_hold_everyone_once_and_more_games_than_chance(spark, tables):
-    found = graph.player_communities(spark, str(tables)).collect()
-    assert_same_rows([row[:1] for row in found], select(tables, f"SELECT DISTINCT player FROM {sql.PLAYER_SIDES}"))
+@runs("player_communities")
+def test_communities_hold_everyone_once_and_more_games_than_chance(found, tables):
+    everyone = select(tables, f"SELECT DISTINCT player FROM {sql.PLAYER_SIDES}")
+    assert_same_rows([row[:1] for row in found], everyone)
     circle = {row.player: row.community for row in found if not row.is_hub}
     meetings = select(tables, f"SELECT player, opponent FROM {MEETINGS}")
     ends = [(circle[a], circle[b]) for a, b in meetings if a in circle and b in circle]

@@ -6,22 +6,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from rookery.models import forecast, length, neighbors, opening_codes, outcome, styles
-from rookery.queries import models
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table
 from tests.builders import frame
-from tests.comparison import assert_same_rows, select
+from tests.comparison import assert_same_rows, runs, select
 
 EARLY = "game_date < DATE '2023-07-01'"
 RATED = f"games WHERE {sql.FINISHED} AND white_elo > 0 AND black_elo > 0"
-
-
-@pytest.fixture(params=["large", "odd"])
-def tables(request, data_dir, odd_tables):
-    return data_dir / "sf0.1" if request.param == "large" else odd_tables
+TABLE_SETS = ("large", "odd")
 
 
 @pytest.fixture
@@ -30,28 +24,28 @@ def is_learnable(tables, odd_tables) -> bool:
     return tables != odd_tables
 
 
-def test_outcome_prediction(spark, tables, is_learnable):
-    scored = models.outcome_prediction(spark, str(tables)).collect()
+@runs("outcome_prediction", ("sample", *TABLE_SETS))
+def test_outcome_prediction(found, tables, is_learnable):
     held_out = select(tables, f"SELECT game_no, white_elo, black_elo, result FROM {RATED} AND NOT {EARLY}")
-    assert_same_rows([row[:4] for row in scored], held_out)
-    assert all(min(row[4:]) > 0 and math.isclose(sum(row[4:]), 1) for row in scored)
+    assert_same_rows([row[:4] for row in found], held_out)
+    assert all(min(row[4:]) > 0 and math.isclose(sum(row[4:]), 1) for row in found)
     if is_learnable:
         seen = Counter(dict(select(tables, f"SELECT result, count(*) FROM {RATED} AND {EARLY} GROUP BY 1")))
         column = {"1-0": "p_white", "1/2-1/2": "p_draw", "0-1": "p_black"}
-        loss = -sum(math.log(row[column[row.result]]) for row in scored)
-        assert loss <= 0.9 * -sum(math.log(seen[row.result] / seen.total()) for row in scored)
+        loss = -sum(math.log(row[column[row.result]]) for row in found)
+        assert loss <= 0.9 * -sum(math.log(seen[row.result] / seen.total()) for row in found)
 
 
-def test_length_prediction(spark, tables, is_learnable):
+@runs("game_length_prediction", ("sample", *TABLE_SETS))
+def test_length_prediction(found, tables, is_learnable):
     measured = f"{RATED} AND ply_count BETWEEN 0 AND 1000"
-    scored = models.game_length_prediction(spark, str(tables)).collect()
     held_out = select(tables, f"SELECT game_no, time_control, ply_count FROM {measured} AND NOT {EARLY}")
-    assert_same_rows([row[:3] for row in scored], held_out)
-    assert all(0 <= row.predicted_ply < math.inf for row in scored)
+    assert_same_rows([row[:3] for row in found], held_out)
+    assert all(0 <= row.predicted_ply < math.inf for row in found)
     if is_learnable:
         [(mean,)] = select(tables, f"SELECT avg(ply_count) FROM {measured} AND {EARLY}")
-        error = sum((row.ply_count - row.predicted_ply) ** 2 for row in scored)
-        assert error <= 0.96 * sum((row.ply_count - mean) ** 2 for row in scored)
+        error = sum((row.ply_count - row.predicted_ply) ** 2 for row in found)
+        assert error <= 0.96 * sum((row.ply_count - mean) ** 2 for row in found)
 
 
 @pytest.mark.parametrize("model", [outcome, length])
@@ -64,16 +58,16 @@ def test_a_saved_model_predicts_games_that_have_not_been_played(spark, data_dir,
     assert_same_rows(before.collect(), after.drop(*known_afterwards).collect())
 
 
-def test_opening_code_prediction(spark, tables, is_learnable):
+@runs("opening_code_prediction", TABLE_SETS)
+def test_opening_code_prediction(found, tables, is_learnable):
     played = f"games WHERE len({sql.MOVES}) > 0"
     is_training = f"coalesce({sql.VALID_ECO} AND {EARLY}, false)"
-    scored = models.opening_code_prediction(spark, str(tables)).collect()
     held_out = select(tables, f"SELECT game_no, eco FROM {played} AND NOT {is_training}")
-    assert_same_rows([row[:2] for row in scored], held_out)
-    assert {row[2:] for row in scored} <= set(select(tables, f"SELECT eco FROM {played} AND {is_training}"))
+    assert_same_rows([row[:2] for row in found], held_out)
+    assert {row[2:] for row in found} <= set(select(tables, f"SELECT eco FROM {played} AND {is_training}"))
     if is_learnable:
         valid = {eco for (eco,) in select(tables, f"SELECT eco FROM games WHERE {sql.VALID_ECO}")}
-        assert np.mean([row.eco == row.predicted_eco for row in scored if row.eco in valid]) >= 0.8
+        assert np.mean([row.eco == row.predicted_eco for row in found if row.eco in valid]) >= 0.8
 
 
 def test_the_longest_known_line_decides_the_code(spark, tmp_path):
@@ -86,21 +80,22 @@ def test_the_longest_known_line_decides_the_code(spark, tmp_path):
     assert dict(predicted.select("movetext", "predicted_eco").collect()) == expected
 
     opening_codes.fit(training.limit(0), str(tmp_path / "empty"))
-    assert [row.predicted_eco for row in opening_codes.predict(games, str(tmp_path / "empty")).collect()] == [None] * 3
+    unknown = opening_codes.predict(games, str(tmp_path / "empty"))
+    assert [row.predicted_eco for row in unknown.collect()] == [None] * 3
 
 
-def test_computer_detection(spark, tables, is_learnable):
-    scored = models.computer_player_detection(spark, str(tables)).collect()
+@runs("computer_player_detection", TABLE_SETS)
+def test_computer_detection(found, tables, is_learnable):
     new_players = select(
         tables,
         f"""SELECT player, count(*), bool_or(if(color = 'white', white_is_comp, black_is_comp) IS TRUE)
         FROM {sql.PLAYER_SIDES} WHERE game_date IS NOT NULL
         GROUP BY 1 HAVING min(game_date) >= DATE '2023-01-01'""",
     )
-    assert_same_rows([row[:3] for row in scored], new_players)
-    assert all(0 <= row.p_comp <= 1 for row in scored)
+    assert_same_rows([row[:3] for row in found], new_players)
+    assert all(0 <= row.p_comp <= 1 for row in found)
     if is_learnable:
-        computers, people = ([row.p_comp for row in scored if row.is_comp == kind] for kind in (True, False))
+        computers, people = ([row.p_comp for row in found if row.is_comp == kind] for kind in (True, False))
         assert np.mean(np.sign(np.subtract.outer(computers, people)) + 1) / 2 >= 0.75
 
 
@@ -110,10 +105,11 @@ def opening_counts(tables, min_games: int, where: str = "true") -> pd.DataFrame:
     return counts[counts.sum(axis=1) >= min_games]
 
 
-def test_style_clusters_beat_grouping_by_favourite_family(spark, tables):
+@runs("player_style_clusters", TABLE_SETS)
+def test_style_clusters_beat_grouping_by_favourite_family(result, tables):
     families = opening_counts(tables, 10).T.groupby(lambda eco: eco[0]).sum().T
     shares = families.div(families.sum(axis=1), axis=0).reindex(columns=list("ABCDE"), fill_value=0)
-    found = models.player_style_clusters(spark, str(tables)).toPandas().set_index("player")
+    found = result.to_pandas().set_index("player")
     assert sorted(found.index) == sorted(shares.index) and set(found.cluster) <= set(range(5))
     found = found.loc[shares.index]
 
@@ -125,43 +121,51 @@ def test_style_clusters_beat_grouping_by_favourite_family(spark, tables):
     assert sum(found.distance**2) <= sum(distances(shares.idxmax(axis=1)) ** 2) + 1e-9
 
 
-def test_opening_forecast(spark, tables, is_learnable):
+@runs("opening_forecast", TABLE_SETS)
+def test_opening_forecast(found, tables, is_learnable):
     lists = defaultdict(list)
-    for player, position, eco in sorted(models.opening_forecast(spark, str(tables)).collect()):
+    for player, position, eco in sorted(found):
         lists[player].append(eco)
         assert position == len(lists[player])
     popularity = opening_counts(tables, 0, EARLY).sum()
     assert sorted(lists) == sorted(opening_counts(tables, 10, EARLY).index)
-    assert all(len(set(codes)) == len(codes) == 5 and set(codes) <= set(popularity.index) for codes in lists.values())
+    for codes in lists.values():
+        assert len(set(codes)) == len(codes) == 5 and set(codes) <= set(popularity.index)
     if is_learnable:
-        later = opening_counts(tables, 0, f"NOT {EARLY}").reindex(lists, columns=popularity.index, fill_value=0)
+        later = opening_counts(tables, 0, f"NOT {EARLY}")
+        later = later.reindex(lists, columns=popularity.index, fill_value=0)
         covered = sum(later.loc[player, codes].sum() for player, codes in lists.items())
         assert covered >= 1.1 * later[popularity.nlargest(5).index].sum().sum()
 
 
 def test_a_narrow_repertoire_is_filled_up_with_what_others_play(spark, tmp_path):
-    games = [{"white": "ann", "eco": "E99"}] * 10 + [{"white": "bob", "eco": eco} for eco in ("A01", "A01", "A02")]
+    games = [{"white": "ann", "eco": "E99"}] * 10
+    games += [{"white": "bob", "eco": eco} for eco in ("A01", "A01", "A02")]
     forecast.fit(frame(spark, "games", games), str(tmp_path / "model"))
     expected = [("ann", 1, "E99"), ("ann", 2, "A01"), ("ann", 3, "A02")]
     assert_same_rows(forecast.predict(spark, str(tmp_path / "model")).collect(), expected)
 
 
-def test_similar_repertoires_against_all_pairs(spark, tables):
+@runs("similar_repertoires", ("sample", *TABLE_SETS))
+def test_similar_repertoires_against_all_pairs(result, tables):
     counts = opening_counts(tables, 20)
     vectors = counts.div(np.linalg.norm(counts, axis=1), axis=0)
     cosines = vectors @ vectors.T * (1 - np.eye(len(vectors)))
-    found = models.similar_repertoires(spark, str(tables)).toPandas()
+    found = result.to_pandas()
     hits = 0
     for player, rows in found.sort_values("position").groupby("player"):
         assert list(rows.position) == list(range(1, len(rows) + 1)) and len(rows) <= 5
-        assert rows.neighbor.is_unique and rows.similarity.is_monotonic_decreasing and min(rows.similarity) > 0
+        assert rows.neighbor.is_unique
+        assert rows.similarity.is_monotonic_decreasing and min(rows.similarity) > 0
         np.testing.assert_allclose(rows.similarity, cosines.loc[player, rows.neighbor])
         hits += sum((cosines.loc[player] > similarity + 1e-9).sum() < 5 for similarity in rows.similarity)
     assert hits >= 0.9 * (cosines > 0).sum().clip(upper=5).sum()
 
 
 def test_a_crowd_with_one_repertoire_is_searched_in_tiles(spark):
-    games = [{"white": f"p{number}", "eco": "A00"} for number in range(60)] + [{"white": "odd", "eco": "B00"}]
-    found = neighbors.similar_repertoires(frame(spark, "games", games), min_games=1, tile=16)
-    assert found.where(F.col("player") != F.col("neighbor")).select("player", "neighbor").distinct().count() == 300
-    assert found.count() == 300
+    games = [{"white": f"p{number}", "eco": "A00"} for number in range(60)]
+    games.append({"white": "loner", "eco": "B00"})
+    found = neighbors.similar_repertoires(frame(spark, "games", games), min_games=1, tile=4)
+    pairs = found.select("player", "neighbor").collect()
+    assert len(pairs) == len(set(pairs)) == 60 * 5
+    assert all(player != neighbor for player, neighbor in pairs)

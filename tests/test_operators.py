@@ -30,7 +30,8 @@ def skewed(spark, set_conf):
 @pytest.mark.parametrize("current", [True, False])
 def test_carry_forward_crosses_blocks_but_not_partitions(spark, current):
     chance = random.Random(3)
-    rows = [(file, n, chance.choice([None] * 12 + ["", str(n)])) for file in ("a", "b", None) for n in range(-40, 90)]
+    places = itertools.product(("a", "b", None), range(-40, 90))
+    rows = [(file, n, chance.choice([None] * 12 + ["", str(n)])) for file, n in places]
     expected = []
     for _, lines in itertools.groupby(rows, key=lambda row: row[0]):
         latest = None
@@ -106,7 +107,8 @@ def test_count_matches_gives_zero_for_no_rows(spark):
 
 def test_rates_of_nothing_are_null(spark):
     counts = spark.createDataFrame([(0, 0, 0), (1, 1, 2)], "wins int, losses int, draws int")
-    assert_same_rows(rates.counts_to_rates(counts).select(*rates.RATES).collect(), [[None] * 3, [0.25, 0.25, 0.5]])
+    divided = rates.counts_to_rates(counts).select(*rates.RATES)
+    assert_same_rows(divided.collect(), [[None] * 3, [0.25, 0.25, 0.5]])
 
 
 def test_delimiters_are_taken_literally(spark):

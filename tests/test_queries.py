@@ -1,44 +1,20 @@
-"""Every query that has a SQL statement returns just what that statement does."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every query returns just what its SQL statement does, and copes with empty tables."""
 
 import pytest
 
 from rookery.queries.catalog import QUERIES, sql_of
 from tests.comparison import assert_matches_sql
 
-CASES = [
-    (tables, name)
-    for tables in ("sample", "odd", "empty")
-    for name in QUERIES
-    if sql_of(name) or tables == "empty"
-]
-
-
-@pytest.fixture(scope="module")
-def folders(data_dir, odd_tables, empty_tables):
-    return {"sample": data_dir / "sf0.01", "odd": odd_tables, "empty": empty_tables}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases, run side by side: one small query leaves most cores idle."""
-
-    def run(tables, name):
-        return QUERIES[name](spark, str(folders[tables])).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("query", [name for name in QUERIES if sql_of(name)])
+@pytest.mark.parametrize("table_set", ["sample", "odd"])
+def test_query_matches_its_sql(query, result, tables):
+    assert len(result) > 0
+    assert_matches_sql(result, sql_of(query), tables)
 
 
-@pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query(results, folders, tables, name):
-    result = results[tables, name].result()
-    if sql_of(name):
-        assert_matches_sql(result, sql_of(name), folders[tables])
-    if name == "sampled_result_share":
-        assert len(result) == 3
-    else:
-        assert (len(result) == 0) == (tables == "empty")
+@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("table_set", ["empty"])
+def test_empty_tables_give_an_empty_result(query, result):
+    lists_every_outcome = query == "sampled_result_share"
+    assert len(result) == (3 if lists_every_outcome else 0)

@@ -39,7 +39,9 @@ def games(spark, data_dir, set_conf):
         (reports.player_rates_finished, ["white", "black", "result"]),
     ],
 )
-def test_a_report_reads_text_once_and_only_its_columns_of_a_table(spark, archive, tmp_path, games, report, columns):
+def test_a_report_reads_text_once_and_only_its_columns_of_a_table(
+    spark, archive, tmp_path, games, report, columns
+):
     before = bytes_read(spark)
     plan = final_plan(report(scan_game_tags(spark, archive, columns)))
     assert bytes_read(spark) - before == (tmp_path / "games.pgn").stat().st_size

@@ -118,7 +118,8 @@ def test_a_missing_input_ends_the_process_with_status_1(tmp_path):
 
 def test_a_named_query_is_written_as_parquet(spark, odd_tables, tmp_path):
     assert main(["query", "head_to_head", str(odd_tables), str(tmp_path / "out")]) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")).toArrow(), sql_of("head_to_head"), odd_tables)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_matches_sql(written.toArrow(), sql_of("head_to_head"), odd_tables)
 
 
 @pytest.mark.parametrize("arguments", [[], ["query"], ["stream-game-upserts"]])
@@ -128,7 +129,8 @@ def test_help(arguments):
 
 
 def test_legacy_names_do_not_cross_files(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"part-0": game_text(), "part-1": game_text("a_1", "b_2", "2", "0-1")})
+    overlooked_names = game_text("a_1", "b_2", result="0-1")
+    folder = write_files(tmp_path / "in", {"part-9": game_text(), "part-10": overlooked_names})
     separate = legacy.player_rates_compat(spark, folder, str(tmp_path / "separate"))
     assert {row.key: row.win_rate for row in separate.collect()} == {"ann white": 1, "bob black": 0, "": 0.5}
     parted = legacy.player_rates_compat(spark, folder, str(tmp_path / "parted"), parted=True)

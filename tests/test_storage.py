@@ -60,7 +60,8 @@ def test_a_scratch_space_removes_only_what_was_made_in_it(spark, rows):
 def test_default_settings_yield_to_the_user_and_are_undone(spark, set_conf):
     set_conf("rookery.test.chosen", "mine")
     with default_settings(spark, {"rookery.test.chosen": "theirs", "rookery.test.open": "theirs"}):
-        assert (spark.conf.get("rookery.test.chosen"), spark.conf.get("rookery.test.open")) == ("mine", "theirs")
+        assert spark.conf.get("rookery.test.chosen") == "mine"
+        assert spark.conf.get("rookery.test.open") == "theirs"
     assert spark.conf.get("rookery.test.open", None) is None
 
 

@@ -22,7 +22,8 @@ def test_games_survive_a_round_trip_through_pgn(spark, data_dir, tmp_path):
     assert main(["export-pgn", table, str(tmp_path / "pgn")]) == 1
     loaded = ingest.load_games(spark, str(tmp_path / "pgn"), str(tmp_path / "games"))
     defaults = {"event": "?", "white_is_comp": False, "black_is_comp": False}
-    original = spark.read.parquet(table).fillna(defaults).withColumn("movetext", F.nullif("movetext", F.lit("")))
+    original = spark.read.parquet(table).fillna(defaults)
+    original = original.withColumn("movetext", F.nullif("movetext", F.lit("")))
     assert_same_rows(loaded.select(*GAME_COLUMNS).collect(), original.select(*GAME_COLUMNS).collect())
 
 
@@ -30,7 +31,8 @@ def test_rejected_games_keep_their_text_and_reason(spark, tmp_path):
     bad = game_text(white=None, ply_count="many")
     folder = write_files(tmp_path / "in", {"a.pgn": game_text() + bad})
     assert main(["check-games", folder, str(tmp_path / "out")]) == 0
-    valid, rejected = (spark.read.parquet(str(tmp_path / f"out/status={name}")) for name in ("valid", "rejected"))
+    valid = spark.read.parquet(str(tmp_path / "out/status=valid"))
+    rejected = spark.read.parquet(str(tmp_path / "out/status=rejected"))
     assert_same_rows(valid.select("first_line", "white", "ply_count").collect(), [(1, "ann", 2)])
     quarantined = rejected.select("first_line", "reason", "pgn").collect()
     assert_same_rows(quarantined, [(9, "white,ply_count", bad.rstrip())])
@@ -53,7 +55,8 @@ def test_merged_reports_are_written_per_subject_in_key_order(spark, data_dir, tm
     merged = exports.merge_reports(spark, table, str(tmp_path / "out")).collect()
     for subject in {row.subject for row in merged}:
         entries = sorted((row.report_key.encode(), row.n) for row in merged if row.subject == subject)
-        assert part_lines(tmp_path / f"out/subject={subject}") == [f"{key.decode()}\t{n}" for key, n in entries]
+        lines = [f"{key.decode()}\t{n}" for key, n in entries]
+        assert part_lines(tmp_path / f"out/subject={subject}") == lines
 
 
 def test_a_restarted_suite_redoes_only_the_half_written_report(spark, odd_tables, tmp_path):
@@ -116,7 +119,8 @@ def test_refiling_keeps_games_whole_and_replaces_its_output(spark, tmp_path):
         counts = uploads.refile_uploads(spark, folder, str(tmp_path / "out"))
         assert_same_rows(counts.collect(), [("unknown", "White", 1, 6), ("2021", "Black", 2, 8)])
     assert part_lines(current / "game_year=unknown/outcome=White") == game_text().splitlines()
-    assert part_lines(current / "game_year=2021/outcome=Black") == ['[Event "?"]', *headless.splitlines(), ""] * 2
+    headed = ['[Event "?"]', *headless.splitlines(), ""]
+    assert part_lines(current / "game_year=2021/outcome=Black") == headed * 2
     assert main(["result-counts", str(tmp_path / "out"), str(tmp_path / "report")]) == 0
     assert part_lines(tmp_path / "report") == ["Black\t2", "White\t1"]
 
