@@ -69,7 +69,7 @@ class _Level:
         alone = volumes.withColumns({"group": F.col("node"), "is_content": F.lit(False)})
         self._state = LoopState(alone, "groups", total=F.sum("volume"), is_settled=F.bool_and("is_content"))
         self._links = links
-        self._hot_nodes = find_hot_keys(links, ["node"], self._state.measured["total"] or 0)
+        self._hot_nodes = find_hot_keys(links, ["node"])
         self.has_moved = False
 
     @property

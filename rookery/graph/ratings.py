@@ -1,14 +1,12 @@
-"""Player strength from results alone."""
+"""Elo ratings from results alone."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.calendar import month_number
 from rookery.functions.chess import expected_score
-from rookery.operators.games import finished_games, pairings
-from rookery.operators.joins import find_hot_keys, salted_join
+from rookery.graph.records import PAIR, for_both_players, pair_records, with_lead
+from rookery.operators.joins import find_hot_keys
 from rookery.storage.scratch import LoopState, store
 
 START_RATING = 1500.0
@@ -16,46 +14,27 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 MONTHLY_LIMIT = 400.0
 
-_PAIR = ("player_a", "player_b")
-
-
-def _records(games: DataFrame, *by: Column) -> DataFrame:
-    """`n_games` and the `points` of `player_a`, per pair of players who finished a game."""
-    pairs = pairings(finished_games(games)).groupBy(*_PAIR, *by)
-    return pairs.agg(F.count("*").alias("n_games"), F.sum("a_score").alias("points"))
-
-
-def _with_lead(records: DataFrame, levels: DataFrame, hubs: Sequence[str]) -> DataFrame:
-    """Add `lead`: how far `player_a` is above `player_b` in a table of players and their level."""
-    for end in _PAIR:
-        records = salted_join(records, levels.toDF(end, f"{end}_level"), end, hubs)
-    return records.withColumn("lead", F.col("player_a_level") - F.col("player_b_level"))
-
-
-def _per_player(records: DataFrame, name: str, for_a: Column, for_b: Column) -> DataFrame:
-    """Two rows per record: each `player` with `n_games` and their own value of `name`."""
-    both = F.stack(F.lit(2), "player_a", for_a, "player_b", for_b)
-    return records.select(both.alias("player", name), "n_games")
-
 
 def rating_replay(games: DataFrame) -> DataFrame:
-    """Replay all results month by month under the Elo system, ignoring the stored ratings.
+    """Replay all results month by month, ignoring the stored ratings.
 
     All games of a month use the ratings at its start. Gives each player's `n_games`, final `rating`
     and `peak_rating`.
     """
     month = month_number(F.col("game_date")).alias("month")
-    monthly = _records(games.dropna(subset="game_date"), month).hint("rebalance", "month")
+    monthly = pair_records(games.dropna(subset="game_date"), month).hint("rebalance", "month")
     records = store(monthly, "monthly-records", "month")
     months = sorted(row.month for row in records.select("month").distinct().collect())
-    hubs = find_hot_keys(records, _PAIR)
+    hubs = find_hot_keys(records, PAIR)
 
     start = F.lit(START_RATING)
-    players = records.select(F.explode(F.array(*_PAIR)).alias("player")).distinct()
+    players = records.select(F.explode(F.array(*PAIR)).alias("player")).distinct()
     newcomer = {"played": F.lit(0).cast("bigint"), "rating": start, "peak_rating": start}
     ratings = LoopState(players.withColumns(newcomer), "ratings")
 
     surplus = F.col("points") - F.col("n_games") * expected_score(F.col("lead"))
+    results = for_both_players(surplus=(surplus, -surplus))
+    # A player's old row and their results of the month are merged by one aggregation.
     gain = F.least(F.lit(K_FACTOR), MONTHLY_LIMIT / F.sum("n_games")) * F.sum("surplus")
     rating = F.max("rating") + F.zeroifnull(gain)
     updates = [
@@ -65,44 +44,7 @@ def rating_replay(games: DataFrame) -> DataFrame:
     ]
     for current in months:
         levels = ratings.table.select("player", "rating")
-        met = _with_lead(records.where(F.col("month") == current), levels, hubs)
-        results = _per_player(met, "surplus", surplus, -surplus)
-        entries = ratings.table.unionByName(results, allowMissingColumns=True)
+        met = with_lead(records.where(F.col("month") == current), levels, hubs)
+        entries = ratings.table.unionByName(met.select(results), allowMissingColumns=True)
         ratings.advance(entries.groupBy("player").agg(*updates))
     return ratings.table.withColumnRenamed("played", "n_games")
-
-
-def player_strength_fit(games: DataFrame, tolerance: float = 0.0009) -> DataFrame:
-    """Fit a Bradley-Terry `strength` per player, so that results are corrected for opposition.
-
-    A player's expected score is the logistic of their lead in strength. With a standard normal
-    prior, the best fit is the one in which each player's points less their expected points equal
-    their strength. It is found by Nesterov's accelerated gradient ascent with adaptive restarts,
-    which goes on until that holds for everyone to within `tolerance` times (1 + `n_games`).
-    """
-    records = store(_records(games), "records")
-    hubs = find_hot_keys(records, _PAIR)
-    n_games, points, strength, gradient = map(F.col, ("n_games", "points", "strength", "gradient"))
-
-    # 1 + n_games / 2 bounds the curvature, so a plain step to `target` never overshoots.
-    target = strength + gradient / (1 + n_games / 2)
-    stride = target - F.col("last_target")
-    surplus = points - n_games / (1 + F.exp(-F.col("lead")))
-
-    players = _per_player(records, "points", points, n_games - points).groupBy("player")
-    start = players.agg(F.sum(n_games).alias("n_games"), F.sum(points).alias("points")).withColumns(
-        {"strength": F.lit(0.0), "last_target": F.lit(0.0), "gradient": points - n_games / 2}
-    )
-    misfit, climb = F.max(F.abs(gradient) / (1 + n_games)), F.sum(gradient * stride)
-    fit = LoopState(start, "strengths", misfit=misfit, climb=climb)
-    sums = [F.sum(name).alias(name) for name in start.columns if name != "player"]
-    streak = 0
-    while fit.measured["rows"] and fit.measured["misfit"] > tolerance:
-        streak = streak + 1 if fit.measured["climb"] > 0 else 0
-        momentum = streak / (streak + 3)
-        moved = fit.table.withColumns({"strength": target + stride * momentum, "last_target": target})
-        met = _with_lead(records, moved.select("player", "strength"), hubs)
-        pulls = _per_player(met, "gradient", surplus, -surplus).drop("n_games")
-        entries = moved.withColumn("gradient", -strength).unionByName(pulls, allowMissingColumns=True)
-        fit.advance(entries.groupBy("player").agg(*sums))
-    return fit.table.select("player", "n_games", "points", "strength")

@@ -20,9 +20,10 @@ from rookery.operators.games import (
     split_malformed,
 )
 from rookery.operators.joins import attach_key_total, attach_total
-from rookery.operators.ordering import carry_forward, longest_runs, sort_numeric_key, sort_text_key
+from rookery.operators.ordering import carry_forward, sort_numeric_key, sort_text_key
 from rookery.operators.rates import counts_to_rates, format_decimals, round_half_even, round_half_up
 from rookery.operators.reports import parse_report_lines, render_report
+from rookery.operators.runs import longest_runs
 from rookery.operators.text import clean_names, extract_tags, split_lines, tokenize, tokenize_delimited
 
 __all__ = [

@@ -4,17 +4,16 @@ Lines are rows of `file_name`, `line_no` and `value`; `line_no` may have gaps. A
 every line that starts with `[Event `, and each piece that has a tag line is a game.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.pgn import GAME_START, has_tag_line
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.joins import broadcast_if_small
-from rookery.operators.ordering import BLOCK_ROWS, rows_so_far
-from rookery.storage.scratch import checkpoint
+from rookery.operators.ordering import BLOCK_ROWS, carry_between_blocks, rows_so_far
 
 
-def _start_line():
+def _start_line() -> Column:
     return F.when(F.col("value").startswith(GAME_START), F.col("line_no"))
 
 
@@ -26,8 +25,8 @@ def with_sections(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     keys = ["file_name", "_block"]
     blocked = lines.withColumn("_block", F.floor(F.col("line_no") / block_rows))
     blocks = blocked.groupBy(*keys).agg(F.min(_start_line()).alias("_own"))
-    earlier = F.max("_own").over(rows_so_far(["file_name"], ["_block"], current=False))
-    cuts = broadcast_if_small(checkpoint(blocks.withColumn("_earlier", earlier)))
+    blocks = blocks.withColumn("_earlier", F.col("_own"))
+    cuts = broadcast_if_small(carry_between_blocks(blocks, ["_earlier"], ["file_name"], "_block"))
     section = F.when(F.col("line_no") >= F.col("_own"), F.col("_own")).otherwise(F.col("_earlier"))
     return blocked.join(cuts, keys).select(*lines.columns, section.alias("section"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_KEYS = 1000
-HOT_ROWS = 100_000
+HOT_ROWS = 10_000
 SALTS = 256
 
 
@@ -50,14 +50,15 @@ def attach_key_total(
 
 
 def find_hot_keys(df: DataFrame, cols: Sequence[str], n_rows: int | None = None) -> list:
-    """The values that occur `HOT_ROWS` times or more in `cols`; at most the `HOT_KEYS` commonest.
+    """The values that fill at least 1/`HOT_KEYS` of `cols`, and `HOT_ROWS` places, in a stored table.
 
-    If the number of rows is known to be too small for that, nothing is read.
+    So there are at most `HOT_KEYS`. Passing the number of rows saves counting them.
     """
-    if n_rows is not None and n_rows * len(cols) < HOT_ROWS:
+    n_places = len(cols) * (df.count() if n_rows is None else n_rows)
+    if n_places < HOT_ROWS:
         return []
     counts = df.select(F.explode(F.array(*cols)).alias("key")).groupBy("key").count()
-    hot = counts.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"), "key").limit(HOT_KEYS)
+    hot = counts.where(F.col("count") >= max(HOT_ROWS, n_places / HOT_KEYS))
     return [row.key for row in hot.collect()]
 
 

@@ -4,7 +4,7 @@ A plain window sends a whole file or a whole player to one task. These operators
 consecutive rows instead, and pass only one summary row per block along the sequence.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from rookery.operators.joins import broadcast_if_small
 from rookery.storage.scratch import checkpoint
 
 BLOCK_ROWS = 50_000
+MAX_WINDOW_ROWS = 50_000
 
 
 def rows_so_far(
@@ -23,6 +24,16 @@ def rows_so_far(
     return window.rowsBetween(Window.unboundedPreceding, 0 if current else -1)
 
 
+def with_range_blocks(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Add `block`, which rises with `order_by` and cuts the rows into ranges of about equal size.
+
+    Even a mass of identical rows is shared out. The borders come from a sample, so checkpoint the
+    result before reading it twice.
+    """
+    ranged = df.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*order_by, "_copy")
+    return ranged.withColumn("block", F.spark_partition_id()).drop("_copy")
+
+
 def carry_forward(
     df: DataFrame,
     cols: Sequence[str],
@@ -39,19 +50,50 @@ def carry_forward(
     """
     if block is None:
         block = F.struct(*order_by[:-1], F.floor(F.col(order_by[-1]) / BLOCK_ROWS))
-    rows = df.withColumns({"_block": block, "_is_row": F.lit(True)})
+    rows = df.withColumn("_block", block)
     keys = [*partition_by, "_block"]
+    seeds = carry_between_blocks(_closing_values(rows, cols, keys, order_by), cols, partition_by, "_block")
+    return _fill_from_seeds(rows, seeds, cols, keys, order_by, current).select(*df.columns)
+
 
+def carry_between_blocks(
+    blocks: DataFrame, cols: Sequence[str], partition_by: Sequence[str], order_by: str
+) -> DataFrame:
+    """Given one row per block, replace `cols` by their latest values in the blocks before it.
+
+    Huge or very sparsely numbered input has too many blocks for one window. They are then grouped
+    into ranges, and the same is done once more between those.
+    """
+    blocks = checkpoint(blocks)
+    if blocks.count() <= MAX_WINDOW_ROWS:
+        return _fill(blocks, cols, rows_so_far(partition_by, [order_by], current=False))
+    ranged = checkpoint(with_range_blocks(blocks, [*partition_by, order_by]))
+    keys = [*partition_by, "block"]
+    closing = _closing_values(ranged, cols, keys, [order_by])
+    seeds = _fill(closing, cols, rows_so_far(partition_by, ["block"], current=False))
+    return _fill_from_seeds(ranged, seeds, cols, keys, [order_by], current=False).select(*blocks.columns)
+
+
+def _closing_values(
+    rows: DataFrame, cols: Sequence[str], keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
     place = F.struct(*order_by)
-    closing = rows.groupBy(*keys).agg(
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in cols)
-    )
-    earlier_blocks = rows_so_far(partition_by, ["_block"], current=False)
-    seeds = _fill(closing, cols, earlier_blocks).withColumn("_is_row", F.lit(False))
+    latest = [F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in cols]
+    return rows.groupBy(*keys).agg(*latest)
 
-    seeded = rows.unionByName(seeds, allowMissingColumns=True)
-    filled = _fill(seeded, cols, rows_so_far(keys, ["_is_row", *order_by], current))
-    return filled.where("_is_row").select(*df.columns)
+
+def _fill_from_seeds(
+    rows: DataFrame,
+    seeds: DataFrame,
+    cols: Sequence[str],
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    current: bool,
+) -> DataFrame:
+    """Fill each block, after putting before it a seed row with the values that reach it."""
+    seeded = rows.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    seed_first = rows_so_far(keys, [F.asc_nulls_first("_is_row"), *order_by], current)
+    return _fill(seeded, cols, seed_first).where("_is_row")
 
 
 def _fill(df: DataFrame, cols: Sequence[str], window: WindowSpec) -> DataFrame:
@@ -79,41 +121,6 @@ def number_rows(
     return df.join(offsets, keys, "left").select(*df.columns, number.alias(output))
 
 
-def longest_runs(
-    df: DataFrame, key: str, order_by: Sequence[Column | str], conditions: Mapping[str, Column]
-) -> DataFrame:
-    """Per `key`, its number of rows `n` and the longest run of rows that meet each condition.
-
-    Rows that tie in `order_by` must agree in all conditions. Blocks are ranges of about equal size
-    whatever the data, so even a mass of identical rows is shared out.
-    """
-    ranged = df.withColumn("_copy", F.monotonically_increasing_id())
-    ranged = ranged.repartitionByRange(key, *order_by, "_copy")
-    in_block = rows_so_far([key, "_block"], order_by)
-    rows = ranged.withColumn("_block", F.spark_partition_id())
-    rows = rows.withColumn("_at", F.row_number().over(in_block))
-
-    summaries = []
-    for name, condition in conditions.items():
-        break_at = F.when(~condition, F.col("_at"))
-        rows = rows.withColumn(name, F.col("_at") - F.coalesce(F.max(break_at).over(in_block), F.lit(0)))
-        summaries += [
-            F.max(name).alias(name),
-            F.coalesce(F.min(break_at) - 1, F.count("*")).alias(f"{name}_opening"),
-            F.max(break_at).alias(f"{name}_last_break"),
-        ]
-    blocks = rows.groupBy(key, "_block").agg(F.count("*").alias("n"), *summaries)
-
-    earlier = rows_so_far([key], ["_block"], current=False)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    for name in conditions:
-        last_break = F.max(F.col("_before") + F.col(f"{name}_last_break")).over(earlier)
-        continued = F.col("_before") + F.col(f"{name}_opening") - F.coalesce(last_break, F.lit(0))
-        blocks = blocks.withColumn(name, F.greatest(name, continued))
-    longest = [F.max(name).alias(name) for name in conditions]
-    return blocks.groupBy(key).agg(F.sum("n").alias("n"), *longest)
-
-
 def sort_text_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Sort by the UTF-8 bytes of `key`, so that `118` precedes `37`.
 

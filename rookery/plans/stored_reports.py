@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import with_group_share
 from rookery.operators.filters import filter_equals, filter_regex
-from rookery.operators.ordering import carry_forward
+from rookery.operators.ordering import carry_forward, with_range_blocks
 from rookery.operators.reports import parse_report_lines
 from rookery.storage.scratch import checkpoint
 
@@ -45,10 +45,7 @@ def report_rate_history(lines: DataFrame) -> DataFrame:
         )
         .agg(*(F.min_by(name, "line_no").alias(name) for name in ("written_at", "win_rate")))
     )
-    # Ranges of equal size serve as blocks, so a player in every report is still shared out.
-    ranged = entries.repartitionByRange(*series, *order).withColumn("range", F.spark_partition_id())
     previous = {"previous_report_id": F.col("report_id"), "previous_win_rate": F.col("win_rate")}
-    history = carry_forward(
-        checkpoint(ranged).withColumns(previous), list(previous), series, order, F.col("range"), current=False
-    )
+    blocked = checkpoint(with_range_blocks(entries, [*series, *order])).withColumns(previous)
+    history = carry_forward(blocked, list(previous), series, order, F.col("block"), current=False)
     return history.select("report_id", *series, "win_rate", *previous)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rookery.functions.calendar import is_time_of_day, month_number, month_start
 from rookery.operators.aggregates import SCORE_COUNTS, tally_scores
 from rookery.operators.games import finished_games, player_sides
-from rookery.operators.ordering import longest_runs
 from rookery.operators.rates import RATES, counts_to_rates
+from rookery.operators.runs import longest_runs
 
 
 def _timed(games: DataFrame) -> DataFrame:
@@ -82,9 +82,9 @@ def cohort_retention(games: DataFrame) -> DataFrame:
     """Of the players who began in each month (`cohort`), how many played `months_since` later."""
     careers = (
         player_sides(games.dropna(subset="game_date"))
-        .select("player", month_number(F.col("game_date")).alias("month"))
-        .distinct()
-        .withColumn("first_month", F.min("month").over(Window.partitionBy("player")))
+        .groupBy("player")
+        .agg(F.collect_set(month_number(F.col("game_date"))).alias("months"))
+        .select(F.array_min("months").alias("first_month"), F.explode("months").alias("month"))
     )
     active = careers.groupBy(
         month_start(F.col("first_month")).alias("cohort"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.graph import communities, pools, ratings, wins
+from rookery.graph import communities, pools, ratings, strength, wins
 from rookery.sources.tables import read_table
 
 
@@ -13,7 +13,7 @@ def rating_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 def player_strength_fit(spark: SparkSession, tables: str) -> DataFrame:
     """One strength per player that explains all results, corrected for opposition."""
-    return ratings.player_strength_fit(read_table(spark, tables, "games"))
+    return strength.player_strength_fit(read_table(spark, tables, "games"))
 
 
 def win_graph_rank(spark: SparkSession, tables: str) -> DataFrame:

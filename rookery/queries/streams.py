@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rookery.queries import sql_parts as sql
 from rookery.queries.reports import WORD_COUNT_SQL
+from rookery.sinks.unpack import unpack_files
 from rookery.sources.tables import read_table
 from rookery.storage.scratch import scratch_path
 from rookery.streaming.assembly import GameAssembly
 from rookery.streaming.counts import LivePlayerRates, LivePlyDistribution, LiveWordCount
 from rookery.streaming.deliveries import FirstDeliveries, HourlyOutcomes
 from rookery.streaming.job import FeedJob
-from rookery.streaming.replay import replay_table, replay_uploads
+from rookery.streaming.replay import replay
 from rookery.streaming.revisions import GameUpserts, LiveResultShare, PlayerTotals
 from rookery.streaming.sessions import PlayerSessions
 
@@ -19,7 +20,7 @@ _IS_NEWEST = "row_number() OVER (PARTITION BY game_no ORDER BY sent_at DESC, del
 
 
 def _replay_feed(job: FeedJob, tables: str) -> DataFrame:
-    return replay_table(job, read_table(job.spark, tables, "game_feed"), F.unix_micros("received_at"))
+    return replay(job, read_table(job.spark, tables, "game_feed"), F.unix_micros("received_at"))
 
 
 def feed_upsert_games(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,7 +116,7 @@ GROUP BY player, session"""
 def stream_player_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Live finished-game rates per player and colour as files arrive in a watched folder."""
     job = LivePlayerRates(spark, scratch_path(spark, "rates"))
-    return replay_uploads(job, read_table(spark, tables, "pgn_files"))
+    return replay(job, read_table(spark, tables, "pgn_files"), F.unix_micros("uploaded_at"), unpack_files)
 
 
 STREAM_PLAYER_RATES_SQL = f"""
@@ -129,7 +130,7 @@ FROM (
 def stream_ply_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """The live distribution of game lengths as archive lines arrive."""
     job = LivePlyDistribution(spark, scratch_path(spark, "lengths"))
-    return replay_table(job, read_table(spark, tables, "pgn_lines"), F.col("line_no"))
+    return replay(job, read_table(spark, tables, "pgn_lines"), F.col("line_no"))
 
 
 STREAM_PLY_DISTRIBUTION_SQL = f"""
@@ -141,7 +142,7 @@ FROM pgn_lines WHERE ply_count IS NOT NULL GROUP BY 1"""
 def stream_game_assembly(spark: SparkSession, tables: str) -> DataFrame:
     """The games assembled from archive files that grow in batches which end anywhere."""
     job = GameAssembly(spark, scratch_path(spark, "games"))
-    games = replay_table(job, read_table(spark, tables, "pgn_lines"), F.col("line_no"))
+    games = replay(job, read_table(spark, tables, "pgn_lines"), F.col("line_no"))
     return games.select("file_name", "first_line", "white", "black", "ply_count", "result")
 
 
@@ -152,7 +153,7 @@ SELECT file_name, first_line, white, black, ply_count, result FROM {sql.ARCHIVE_
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Live word counts as documents arrive."""
     job = LiveWordCount(spark, scratch_path(spark, "words"))
-    return replay_table(job, read_table(spark, tables, "documents"), F.col("doc_id"))
+    return replay(job, read_table(spark, tables, "documents"), F.col("doc_id"))
 
 
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL

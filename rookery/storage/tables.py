@@ -113,7 +113,7 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows. Two filters narrow them down before anything is shuffled.
 
-        `matching` keeps the keys that occur in it, and should be stored or cached. `where` must
+        `matching` keeps the keys that occur in it, and should be cheap to read. `where` must
         hold for a key's current row if it holds for any older one.
         """
         snapshot_ids, change_ids = self._live_batches(before)
@@ -134,9 +134,7 @@ class KeyedTable:
             newest = top_per_group(changes, self.keys, [F.desc("batch")], 1).drop("position")
         if not snapshot_ids:
             return newest.select(columns)
-        changed = changes.select(self.keys)
-        if matching is None:
-            changed = broadcast_if_small(changed)
+        changed = broadcast_if_small(changes.select(self.keys))
         return snapshot.join(changed, self.keys, "left_anti").unionByName(newest).select(columns)
 
     def superseded_folders(self) -> list[str]:

@@ -74,10 +74,12 @@ class StreamingJob(ABC):
             self.start(source, every).awaitTermination()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output_mode == "append":
+            self.store(batch, batch_id)
+            return
         with cached(batch):
-            if self.output_mode != "append":
-                # An aggregation saves its state only when computed, and a repeat may skip all writes.
-                batch.write.format("noop").mode("append").save()
+            # An aggregation saves its state only when computed, and a repeat may skip all its writes.
+            batch.write.format("noop").mode("append").save()
             self.store(batch, batch_id)
 
 

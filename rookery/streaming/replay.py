@@ -1,46 +1,38 @@
-"""Backfills: feed a stored table to a streaming job as if its rows arrived over time.
+"""Backfills: feed a stored table to a streaming job as if its rows arrived over time."""
 
-The rows are cut into batches of about equal size along an arrival order. The job catches up after
-each one and stops, so every batch but the first resumes from the job's checkpoint.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.sinks.unpack import unpack_files
-from rookery.storage import files
 from rookery.storage.scratch import scratch_folder
 from rookery.streaming.job import StreamingJob
 
-BATCHES = 3
 
+def _append_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, mode="append")
 
-def _with_batch(rows: DataFrame, arrival: Column, batches: int) -> DataFrame:
-    fractions = [index / batches for index in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    return rows.withColumn("batch", sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0)))
-
-
-def replay_table(job: StreamingJob, rows: DataFrame, arrival: Column, batches: int = BATCHES) -> DataFrame:
-    """Deliver `rows` as Parquet files, in order of the number `arrival`. Returns the job's result."""
-    workspace = scratch_folder(job.spark, "replay")
-    waiting, inbox = f"{workspace.path}/waiting", f"{workspace.path}/inbox"
-    _with_batch(rows, arrival, batches).write.partitionBy("batch").parquet(waiting)
-    files.make_folder(job.spark, inbox)
-    for batch in range(batches):
-        if files.exists(job.spark, f"{waiting}/batch={batch}"):
-            files.move(job.spark, f"{waiting}/batch={batch}", f"{inbox}/{batch}")
-            job.run(inbox)
-    workspace.remove()
-    return job.result()
 
+def replay(
+    job: StreamingJob,
+    rows: DataFrame,
+    arrival: Column,
+    deliver: Callable[[DataFrame, str], None] = _append_parquet,
+    batches: int = 3,
+) -> DataFrame:
+    """Run `job` over `rows` in order of the non-null number `arrival`, and return its result.
 
-def replay_uploads(job: StreamingJob, uploads: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Deliver `uploads` as text files, in order of `uploaded_at`. Returns the job's result."""
-    inbox = scratch_folder(job.spark, "replay")
-    batched = _with_batch(uploads, F.unix_micros("uploaded_at"), batches)
-    for batch in range(batches):
-        unpack_files(batched.where(F.col("batch") == batch), inbox.path)
+    The rows are cut into batches of about equal size, which `deliver` adds to a watched folder. The
+    job catches up after each and stops, so every batch but the first resumes from its checkpoint.
+    """
+    fractions = [(index + 1) / batches for index in range(batches)]
+    ends = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
+    inbox = scratch_folder(job.spark, "inbox")
+    for end in sorted(set(ends[:-1])):
+        deliver(rows.where(arrival <= end), inbox.path)
         job.run(inbox.path)
+        rows = rows.where(arrival > end)
+    deliver(rows, inbox.path)
+    job.run(inbox.path)
     inbox.remove()
     return job.result()

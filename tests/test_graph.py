@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from rookery.graph import communities, pools, ratings, wins
+from rookery.graph import communities, pools, wins
+from rookery.graph.strength import player_strength_fit
 from rookery.operators import joins
 from rookery.queries import sql_parts as sql
 from tests.builders import games_between
@@ -60,9 +61,11 @@ def test_strengths_explain_all_results(found, tables):
     assert_strengths_explain(found, sides)
 
 
-def test_an_unbeaten_hub_has_a_finite_strength(spark, salted):
+@pytest.mark.parametrize("first_step", [0.7, 50])
+def test_an_unbeaten_hub_has_a_finite_strength_even_after_a_wild_step(spark, salted, monkeypatch, first_step):
+    monkeypatch.setattr("rookery.graph.strength._FIRST_STEP", first_step)
     beaten = [f"p{number % 40}" for number in range(400)]
-    fit = ratings.player_strength_fit(games_between(spark, [("hub", name, "1-0") for name in beaten]))
+    fit = player_strength_fit(games_between(spark, [("hub", name, "1-0") for name in beaten]))
     sides = [side for name in beaten for side in (("hub", name, 1.0), (name, "hub", 0.0))]
     assert_strengths_explain(fit.collect(), sides)
 

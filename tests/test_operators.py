@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.operators import aggregates, assembly, filters, games, joins, ordering, rates, text
+from rookery.operators import aggregates, assembly, filters, games, joins, ordering, rates, runs, text
 from rookery.queries.archive import SCAN_GAMES_SQL
 from rookery.sources.tables import read_table
 from tests.builders import games_between
@@ -27,8 +27,15 @@ def skewed(spark, set_conf):
     return spark.range(8000, numPartitions=8).withColumn("key", F.col("id") % 2 * (F.col("id") % 1000))
 
 
+@pytest.fixture(params=[20, 10**6])
+def window_limit(request, monkeypatch, set_conf):
+    """With the low limit, the blocks of one file are themselves cut into blocks."""
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", request.param)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.mark.parametrize("current", [True, False])
-def test_carry_forward_crosses_blocks_but_not_partitions(spark, current):
+def test_carry_forward_crosses_blocks_but_not_partitions(spark, window_limit, current):
     chance = random.Random(3)
     places = itertools.product(("a", "b", None), range(-40, 90))
     rows = [(file, n, chance.choice([None] * 12 + ["", str(n)])) for file, n in places]
@@ -51,13 +58,13 @@ def test_longest_runs_join_up_across_blocks(spark, set_conf):
     forms["mixed"] = "".join(chance.choices("WL", [9, 1], k=300))
     rows = [(key, n, letter) for key, form in forms.items() for n, letter in enumerate(form)]
     df = spark.createDataFrame([*rows, *[("copies", 0, "W")] * 200], "key string, at int, letter string")
-    runs = ordering.longest_runs(df, "key", ["at"], {"wins": F.col("letter") == "W"})
+    longest = runs.longest_runs(df, "key", ["at"], {"wins": F.col("letter") == "W"})
     expected = [(key, len(form), max(map(len, form.split("L")))) for key, form in forms.items()]
-    assert_same_rows(runs.collect(), [*expected, ("copies", 200, 200)])
+    assert_same_rows(longest.collect(), [*expected, ("copies", 200, 200)])
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 10**15])
-def test_games_do_not_depend_on_the_block_size(spark, odd_tables, block_rows):
+def test_games_do_not_depend_on_the_block_size(spark, odd_tables, window_limit, block_rows):
     texts = assembly.assemble_games(read_table(spark, str(odd_tables), "pgn_lines"), block_rows)
     assert_matches_sql(games.parse_games(texts).drop("pgn").toArrow(), SCAN_GAMES_SQL, odd_tables)
 

@@ -87,6 +87,21 @@ def test_report_lines(spark, archive, tmp_path, set_conf, command):
     assert sorted(row.report_key for row in read_back) == [line.split("\t")[0] for line in expected]
 
 
+def test_ties_round_to_even_and_lengths_sort_as_text(spark, tmp_path):
+    lengths = {"1-0": (181, 39, 65, 89, 37), "0-1": (118, 58, 164)}
+    text = "".join(game_text(ply_count=n, result=result) for result in lengths for n in lengths[result])
+    # Text saved by a word processor, with a backslash at the end of every line.
+    folder = write_files(tmp_path / "in", {"a.pgn": text.replace("\n", "\\\n")})
+    expected = {
+        "result-share": ["Black\t3 0.38", "White\t5 0.62"],
+        "ply-distribution": [f"{n}\t12.5%" for n in (118, 164, 181, 37, 39, 58, 65, 89)],
+        "result-counts-compat": [],
+    }
+    for command, lines in expected.items():
+        assert main([command, folder, str(tmp_path / command)]) == 0
+        assert part_lines(tmp_path / command) == lines
+
+
 def test_word_count(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": "a b  a\r\n\r\n", "b.gz": 'A\tb, "q"', "empty": ""})
     assert main(["word-count", folder, str(tmp_path / "out")]) == 0
