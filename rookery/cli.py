@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from rookery.jobs import exports, ingest, legacy, reports, suite, uploads
+from rookery.jobs import exports, ingest, legacy, models, reports, suite, uploads
 from rookery.queries.catalog import QUERIES
 from rookery.session import build_session
 from rookery.storage.files import require_new
@@ -41,6 +41,8 @@ BATCH_JOBS = {
     "sort-by-length": exports.sort_by_length,
     "unpack-archive": exports.unpack_archive,
     "unpack-uploads": exports.unpack_uploads,
+    "fit-model": models.fit_model,
+    "apply-model": models.apply_model,
 }
 
 STREAMING_JOBS = {
@@ -62,6 +64,8 @@ _OPTIONS = {
     "histogram": {"metavar": "PATH", "help": "also write the games per length to this folder"},
     "parted": {"action": "store_true", "help": "take each folder for one file in numbered parts"},
     "run": {"type": int, "help": "the number under which the ledger records this run"},
+    "kind": {"choices": list(models.KINDS), "required": True, "help": "what the model predicts"},
+    "model": {"metavar": "PATH", "required": True, "help": "where fit-model saved the model"},
 }
 
 
@@ -71,12 +75,16 @@ def _run_stream(
     source: str,
     output: str,
     every: str | None,
+    export: str | None,
     games: str | None = None,
 ) -> None:
+    require_new(spark, export)
     job = job_type(spark, output)
     if games:
         job.seed(spark.read.parquet(games))
     job.run(source, every)
+    if export:
+        job.result().write.parquet(export)
 
 
 def _run_query(name: str, spark: SparkSession, tables: str, output: str) -> None:
@@ -99,11 +107,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in BATCH_JOBS.items():
         command = _add_command(commands, name, job, job)
-        for option in _OPTIONS.keys() & inspect.signature(job).parameters:
+        for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     for name, job_type in STREAMING_JOBS.items():
         command = _add_command(commands, name, job_type, partial(_run_stream, job_type))
-        command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+        ending = command.add_mutually_exclusive_group()
+        ending.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+        ending.add_argument("--export", metavar="PATH", help="once caught up, copy the result here")
         if hasattr(job_type, "seed"):
             command.add_argument("--games", metavar="PATH", help="games table to start from")
     query = commands.add_parser("query", help="Write a named query over a folder of tables as Parquet.")

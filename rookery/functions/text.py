@@ -23,7 +23,8 @@ def lines_of(text: Column) -> Column:
 
 def unify_line_ends(text: Column) -> Column:
     """Turn every CRLF and lone CR into LF."""
-    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.when(text.contains("\r"), unified).otherwise(text)
 
 
 def on_one_line(text: Column) -> Column:
@@ -33,7 +34,7 @@ def on_one_line(text: Column) -> Column:
 
 def count_line_feeds(text: Column) -> Column:
     """The number of LF characters in `text`."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return F.array_size(F.split(text, "\n")) - 1
 
 
 def trim_blanks(text: Column) -> Column:

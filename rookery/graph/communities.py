@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import are_two_players
 from rookery.graph.pools import name_groups
-from rookery.operators.games import player_sides
 from rookery.operators.joins import find_hot_keys, salted_join
+from rookery.operators.sides import player_sides
 from rookery.storage.scratch import LoopState, store
 
 

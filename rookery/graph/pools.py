@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.games import pairings, player_sides
 from rookery.operators.joins import attach_key_total, find_hot_keys, salted_join
+from rookery.operators.sides import pairings, player_sides
 from rookery.storage.scratch import LoopState, store
 
 

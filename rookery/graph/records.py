@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.games import finished_games, pairings
+from rookery.operators.games import finished_games
 from rookery.operators.joins import salted_join
+from rookery.operators.sides import pairings
 
 PAIR = ("player_a", "player_b")
 

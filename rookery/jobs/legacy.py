@@ -7,15 +7,12 @@ for one file stored in numbered parts, and they carry over from part to part as
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.jobs.reports import publish
+from rookery.operators.scan_order import with_splits
 from rookery.plans import legacy
-from rookery.sources.text import POSITION, scan_lines, scan_records, with_positions
+from rookery.sources.text import scan_lines, scan_records
 from rookery.storage.files import require_new
 
 
-def _in_file_order(scanned: DataFrame, parted: bool) -> DataFrame:
-    return with_positions(scanned, parted).withColumnRenamed("file", "file_name")
-
-
 def result_counts_compat(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Report the legacy outcome counts, which lose real draws."""
     require_new(spark, output)
@@ -39,8 +36,8 @@ def player_rates_compat(
 ) -> DataFrame:
     """Report the legacy player rates, which credit unusual names to the previous player."""
     require_new(spark, output)
-    lines = _in_file_order(scan_lines(spark, source), parted)
-    return publish(legacy.player_rates_compat(lines, POSITION), "rates", output)
+    lines = with_splits(scan_lines(spark, source))
+    return publish(legacy.player_rates_compat(lines, parted), "rates", output)
 
 
 def player_rates_finished_compat(
@@ -48,5 +45,5 @@ def player_rates_finished_compat(
 ) -> DataFrame:
     """Report the legacy finished-game rates, with doubled draws and shifting denominators."""
     require_new(spark, output)
-    records = _in_file_order(scan_records(spark, source, "}"), parted)
-    return publish(legacy.player_rates_finished_compat(records, POSITION), "rates_tabbed", output)
+    records = with_splits(scan_records(spark, source, "}"))
+    return publish(legacy.player_rates_finished_compat(records, parted), "rates_tabbed", output)

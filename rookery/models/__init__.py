@@ -1 +1 @@
-"""Learned models. Each module has `fit`, which saves a model to a new path, and `predict`, which loads it."""
+"""Learned models. A module's `fit` saves its model to a new path, and its `predict` loads it."""

@@ -12,7 +12,7 @@ from rookery.functions.moves import closing_reason
 from rookery.models.features import TYPICAL_RATING, as_vector, examples, rating_units
 from rookery.models.length import MAX_PLY, TYPICAL_PLY
 from rookery.operators.aggregates import score_counts
-from rookery.operators.games import player_sides
+from rookery.operators.sides import player_sides
 
 
 def summarize_players(games: DataFrame) -> DataFrame:

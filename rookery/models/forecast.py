@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import opening_family
 from rookery.operators.aggregates import count_by_key, top_per_group, with_share
-from rookery.operators.games import coded_games, player_sides
+from rookery.operators.games import coded_games
+from rookery.operators.sides import player_sides
 from rookery.storage.files import require_new, write_table
 
 FAMILY_PRIOR = 10
@@ -27,7 +28,13 @@ def fit(games: DataFrame, path: str) -> None:
     shares.withColumn("family_share", F.sum("share").over(family)).write.parquet(f"{path}/codes")
 
 
-def predict(spark: SparkSession, path: str, top: int = 5, min_games: int = 10) -> DataFrame:
+def predict(games: DataFrame, path: str) -> DataFrame:
+    """The `likely_openings` of the players who appear in `games`, such as tomorrow's pairings."""
+    players = player_sides(games).select("player").distinct()
+    return likely_openings(games.sparkSession, path).join(players, "player", "left_semi")
+
+
+def likely_openings(spark: SparkSession, path: str, top: int = 5, min_games: int = 10) -> DataFrame:
     """The `top` codes, by `position`, of each player with `min_games` games in the model."""
     counts, codes = spark.read.parquet(f"{path}/players"), spark.read.parquet(f"{path}/codes")
     family = opening_family(F.col("eco"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.chess import N_OPENING_CODES, opening_index
 from rookery.operators.aggregates import count_by_key, top_per_group
-from rookery.operators.games import coded_games, player_sides
+from rookery.operators.games import coded_games
+from rookery.operators.sides import player_sides
 from rookery.storage.scratch import checkpoint
 
 MAX_CELLS = 4096

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import OPENING_FAMILIES, opening_family
-from rookery.operators.games import coded_games, player_sides
+from rookery.operators.games import coded_games
+from rookery.operators.sides import player_sides
 
 SHARES = tuple(f"share_{family.lower()}" for family in OPENING_FAMILIES)
 

@@ -10,20 +10,13 @@ from rookery.operators.aggregates import (
 )
 from rookery.operators.assembly import assemble_games
 from rookery.operators.filters import filter_contains, filter_equals, filter_regex
-from rookery.operators.games import (
-    classify_result,
-    games_played,
-    parse_games,
-    player_keys,
-    player_outcomes,
-    player_scores,
-    split_malformed,
-)
+from rookery.operators.games import classify_result, parse_games, split_malformed
 from rookery.operators.joins import attach_key_total, attach_total
 from rookery.operators.ordering import carry_forward, sort_numeric_key, sort_text_key
 from rookery.operators.rates import counts_to_rates, format_decimals, round_half_even, round_half_up
 from rookery.operators.reports import parse_report_lines, render_report
 from rookery.operators.runs import longest_runs
+from rookery.operators.sides import games_played, player_keys, player_outcomes, player_scores
 from rookery.operators.text import clean_names, extract_tags, split_lines, tokenize, tokenize_delimited
 
 __all__ = [

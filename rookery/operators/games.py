@@ -1,4 +1,4 @@
-"""Operators over tables of games and over their sides. A side is one player's half of a game."""
+"""Operators that parse, label, select and check games."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -13,15 +13,6 @@ from rookery.operators.columns import with_costly_columns
 
 REPORT_FIELDS = ("white", "black", "ply_count", "result")
 
-# Columns of a side, and the columns of the game they come from for White and for Black.
-_SIDE_COLUMNS = {
-    "player": ("white", "black"),
-    "opponent": ("black", "white"),
-    "elo": ("white_elo", "black_elo"),
-    "opponent_elo": ("black_elo", "white_elo"),
-    "is_comp": ("white_is_comp", "black_is_comp"),
-}
-
 
 def parse_games(df: DataFrame, col: str = "pgn", columns: Sequence[str] = GAME_COLUMNS) -> DataFrame:
     """Add typed columns of the games table, read from the text of one game per row.
@@ -72,72 +63,6 @@ def opening_positions(games: DataFrame, depth: int, from_depth: int = 1) -> Data
     return opened.where(F.size("moves") > 0).withColumn("depth", F.explode(depths))
 
 
-def pairings(games: DataFrame) -> DataFrame:
-    """The games between two different players, whoever had White.
-
-    Adds the names in byte order as `player_a` and `player_b`, and `a_score` (null if unfinished).
-    """
-    white, black = F.col("white"), F.col("black")
-    points = chess.white_score(F.col("result"))
-    return games.where(chess.are_two_players(white, black)).withColumns(
-        {
-            "player_a": F.least(white, black),
-            "player_b": F.greatest(white, black),
-            "a_score": F.when(white < black, points).otherwise(1 - points),
-        }
-    )
-
-
-def both_sides(games: DataFrame) -> DataFrame:
-    """Two rows per game, adding `color`, `score` (null if unfinished), `player` and `opponent`.
-
-    `elo`, `opponent_elo` and `is_comp` are added too if the games have the columns for them.
-    """
-    is_white = F.col("color") == "white"
-    columns = {
-        name: F.when(is_white, F.col(for_white)).otherwise(F.col(for_black))
-        for name, (for_white, for_black) in _SIDE_COLUMNS.items()
-        if {for_white, for_black} <= set(games.columns)
-    }
-    points = chess.white_score(F.col("result"))
-    columns["score"] = F.when(is_white, points).otherwise(1 - points)
-    return games.withColumn("color", F.explode(F.lit(["white", "black"]))).withColumns(columns)
-
-
-def player_sides(games: DataFrame) -> DataFrame:
-    """The sides that belong to a player: those whose name is not null, empty or `?`."""
-    return both_sides(games).where(chess.is_player(F.col("player")))
-
-
-def player_outcomes(games: DataFrame) -> DataFrame:
-    """The named sides of games with a countable result, adding `win`, `loss` and `draw` as 1 or 0.
-
-    All three are 0 in an unfinished game. Any name counts, even an empty one.
-    """
-    sides = both_sides(games.where(chess.is_countable(F.col("result"))))
-    flags = {
-        name: F.col("score").eqNullSafe(points).cast("int")
-        for name, points in (("win", 1.0), ("loss", 0.0), ("draw", 0.5))
-    }
-    return sides.where(F.col("player").isNotNull()).withColumns(flags)
-
-
-def player_scores(games: DataFrame) -> DataFrame:
-    """The named sides of finished games, each with a `score` of 1, 0.5 or 0."""
-    return both_sides(finished_games(games)).where(F.col("player").isNotNull())
-
-
-def games_played(games: DataFrame) -> DataFrame:
-    """`games` per `player` and `color`, unfinished ones included."""
-    return player_outcomes(games).groupBy("player", "color").agg(F.count("*").alias("games"))
-
-
-def player_keys(df: DataFrame, black_label: str = "black") -> DataFrame:
-    """Add `key`, under which reports list a side: `player`, a space and the colour."""
-    label = F.when(F.col("color") == "black", black_label).otherwise(F.col("color"))
-    return df.withColumn("key", F.concat("player", F.lit(" "), label))
-
-
 def with_rejection_reason(games: DataFrame, required: Sequence[str] = REPORT_FIELDS) -> DataFrame:
     """Add `reason`: the required columns that are null, joined by commas; null if there is none."""
     lacking = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in required))

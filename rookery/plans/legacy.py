@@ -15,9 +15,11 @@ from rookery.functions.text import first_contained
 from rookery.operators.aggregates import count_by_key, tally_scores
 from rookery.operators.assembly import assemble_games
 from rookery.operators.filters import filter_contains, filter_equals
-from rookery.operators.games import parse_games, player_keys, player_outcomes, player_scores
+from rookery.operators.games import parse_games
 from rookery.operators.ordering import carry_forward
 from rookery.operators.rates import RATES, round_half_up
+from rookery.operators.scan_order import carry_forward_scanned
+from rookery.operators.sides import player_keys, player_outcomes, player_scores
 from rookery.operators.text import clean_names, extract_tags, split_lines, tokenize_delimited
 from rookery.plans import reports
 from rookery.storage.scratch import store
@@ -42,11 +44,14 @@ def _legacy_tags(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
     return found.withColumns({tag.lower(): F.replace(tag, F.lit('"]')) for tag in tags})
 
 
-def _credit_results(events: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _credit_results(events: DataFrame, parted: bool) -> DataFrame:
     """Make a game of each result and the latest names of its file, which are null at its start."""
-    events = store(events.select("file_name", *order_by, "white", "black", "result"), "legacy-lines")
-    carried = carry_forward(events, ["white", "black"], ["file_name"], order_by)
-    return carried.where(F.col("result").isNotNull())
+    names, has_result = ["white", "black"], F.col("result").isNotNull()
+    if "split_start" in events.columns:
+        scanned = events.select("path", "split_start", *names, "result")
+        return carry_forward_scanned(scanned, names, has_result, parted)
+    numbered = store(events.select("file_name", "line_no", *names, "result"), "legacy-lines")
+    return carry_forward(numbered, names, ["file_name"], ["line_no"]).where(has_result)
 
 
 def result_counts_compat(lines: DataFrame) -> DataFrame:
@@ -68,10 +73,11 @@ def ply_distribution_compat(lines: DataFrame) -> DataFrame:
     return reports.with_percent(count_by_key(lengths, ["ply_key"])).drop("n")
 
 
-def player_rates_compat(lines: DataFrame, order_by: Sequence[str] = ("line_no",)) -> DataFrame:
+def player_rates_compat(lines: DataFrame, parted: bool = False) -> DataFrame:
     """Rates per `key` in which a name that is not all letters and spaces is overlooked.
 
-    Its games go to the last player of that colour in the same `file_name`, or to the empty key.
+    Its games go to the last player of that colour in the same file, or to the empty key. `lines` is a
+    table of numbered lines or a scan `with_splits`; for `parted` see `carry_forward_scanned`.
     """
     white, black = F.col("white"), F.col("black")
     events = _legacy_tags(lines, ["White", "Black", "Result"]).withColumns(
@@ -81,17 +87,15 @@ def player_rates_compat(lines: DataFrame, order_by: Sequence[str] = ("line_no",)
             "result": F.when(white.isNull() & black.isNull(), F.col("result")),
         }
     )
-    sides = player_outcomes(_credit_results(events, order_by).fillna("")).withColumnRenamed("player", "key")
+    sides = player_outcomes(_credit_results(events, parted).fillna("")).withColumnRenamed("player", "key")
     return reports.rates_over_all_games(tally_scores(sides, ["key"])).select("key", *RATES)
 
 
-def player_rates_finished_compat(
-    records: DataFrame, order_by: Sequence[str] = ("record_no",)
-) -> DataFrame:
-    """Finished-game rates per `key`, from records that end at `}`, with three faults.
+def player_rates_finished_compat(records: DataFrame, parted: bool = False) -> DataFrame:
+    """Finished-game rates per `key`, from a scan `with_splits` of records that end at `}`.
 
-    Any line that contains `White ` or `Black ` is taken for a name. A draw counts twice for White
-    and not for Black. And each rate replaces its count in the denominator of the next one.
+    They have three faults. Any line that contains `White ` or `Black ` is taken for a name. A draw counts
+    twice for White and not for Black. And each rate replaces its count in the next one's denominator.
     """
     lines = filter_contains(split_lines(records, "value"), "line", ["White ", "Black ", "Result"])
     line, matched = F.col("line"), F.col("matched")
@@ -103,7 +107,7 @@ def player_rates_finished_compat(
         }
     )
     # Most lines with `White ` are movetext that is never credited, so names are cleaned afterwards.
-    games = _credit_results(events, [*order_by, "pos"])
+    games = _credit_results(events, parted)
     for color, tag, label in (("white", "White", " white"), ("black", "Black", " Black")):
         games = clean_names(games, color, tag).withColumn(color, F.concat("player", F.lit(label)))
     sides = player_scores(games.fillna(""))

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 from rookery.operators.aggregates import score_counts, top_per_group
-from rookery.operators.games import (
-    coded_games,
-    finished_games,
-    games_played,
-    pairings,
-    player_outcomes,
-    player_sides,
-)
+from rookery.operators.games import coded_games, finished_games
 from rookery.operators.joins import attach_key_total
+from rookery.operators.sides import games_played, pairings, player_outcomes, player_sides
 from rookery.plans.reports import SIDE
 from rookery.storage.scratch import store
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import count_by_key, tally_scores, with_share
-from rookery.operators.games import classify_result, player_outcomes, player_scores
+from rookery.operators.games import classify_result
 from rookery.operators.rates import RATES, counts_to_rates, round_half_even, round_half_up
+from rookery.operators.sides import player_outcomes, player_scores
 from rookery.operators.text import tokenize
 
 SIDE = ("player", "color")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rookery.functions.calendar import is_time_of_day, month_number, month_start
 from rookery.operators.aggregates import SCORE_COUNTS, tally_scores
-from rookery.operators.games import finished_games, player_sides
+from rookery.operators.games import finished_games
 from rookery.operators.rates import RATES, counts_to_rates
 from rookery.operators.runs import longest_runs
+from rookery.operators.sides import player_sides
 
 
 def _timed(games: DataFrame) -> DataFrame:

@@ -52,7 +52,10 @@ FROM (
 
 
 def archive_search(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the lines with a promotion, with a player or result keyword, or with just a result."""
+    """Grep the archive three ways at once: for promotions, for keywords, and for bare result lines.
+
+    Each hit names its file and line, so that an odd number in a report can be traced to the text.
+    """
     lines = read_table(spark, tables, "pgn_lines")
     return archive.search_lines(lines, PROMOTION, KEYWORDS, PLAIN_RESULT_LINES)
 
@@ -70,7 +73,10 @@ SELECT * FROM (
 
 
 def tag_census(spark: SparkSession, tables: str) -> DataFrame:
-    """Which tags the archive uses, and how often and how variously they are filled."""
+    """An inventory of the archive's tags.
+
+    It shows which tags are worth a column of the games table, and which are mostly empty or constant.
+    """
     return archive.tag_census(read_table(spark, tables, "pgn_lines"))
 
 
@@ -87,7 +93,10 @@ FROM (SELECT *, count(*) OVER (PARTITION BY tag, content) AS n FROM tags) GROUP
 
 
 def carry_forward(spark: SparkSession, tables: str) -> DataFrame:
-    """Every result line with the latest White and Black names before it in its file."""
+    """Who each Result line would be credited to by a reader that just remembers the last names it saw.
+
+    Where a game lacks a name, this shows the earlier player who would get its result.
+    """
     return archive.name_result_lines(read_table(spark, tables, "pgn_lines"))
 
 

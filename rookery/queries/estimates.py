@@ -8,26 +8,26 @@ from rookery.sources.tables import read_table
 
 
 def approx_active_players(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimates of distinct players and pairings per month, per year and overall."""
+    """Monthly, yearly and all-time activity: games, and sketched counts of players and pairings."""
     return estimates.approx_active_players(read_table(spark, tables, "games"))
 
 
 def approx_opening_variety(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimates of how many different games exist after each of the first 20 half-moves."""
+    """How fast games diverge: a sketched count of the distinct lines at each depth up to 20."""
     return estimates.approx_opening_variety(read_table(spark, tables, "games"))
 
 
 def approx_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimates of the quantiles of game length at each level of play."""
+    """Whether stronger players play longer: sketched length percentiles per 200 rating points."""
     return estimates.approx_length_quantiles(read_table(spark, tables, "games"))
 
 
 def approx_frequent_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    """The tokens that make up a thousandth of the raw archive, with estimated counts."""
+    """A quick profile of the raw text: every token that makes up a thousandth of it, from a sketch."""
     return estimates.approx_frequent_tokens(read_table(spark, tables, "pgn_lines"))
 
 
 def sampled_result_share(spark: SparkSession, tables: str) -> DataFrame:
-    """Outcome shares with margins of error, from a repeatable random tenth of the games."""
+    """A poll of one game in ten: outcome shares with 95 percent margins, the same on every run."""
     place = F.struct("_metadata.file_name", "_metadata.row_index")
     return estimates.sampled_result_share(read_table(spark, tables, "games"), row_id=place)

@@ -8,7 +8,10 @@ from rookery.sources.tables import read_table
 
 
 def outcome_share_cube(spark: SparkSession, tables: str) -> DataFrame:
-    """Outcome counts and shares for every combination of year, time control and computers."""
+    """Outcome shares sliced by year, clock and number of computers, with all subtotals.
+
+    A dashboard can answer any filter on those three from this table alone.
+    """
     return outcomes.outcome_share_cube(read_table(spark, tables, "games"))
 
 
@@ -26,7 +29,7 @@ FROM (
 
 
 def rating_gap_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """White's actual score beside the one that the rating difference predicts."""
+    """A calibration table for the ratings: White's real and Elo-expected score per 50 points of lead."""
     return outcomes.rating_gap_outcomes(read_table(spark, tables, "games"))
 
 
@@ -38,7 +41,10 @@ FROM games WHERE {sql.FINISHED} AND white_elo > 0 AND black_elo > 0 GROUP BY 1""
 
 
 def ending_reasons(spark: SparkSession, tables: str) -> DataFrame:
-    """How games end, by the closing comment of their movetext."""
+    """The mix of resignations, mates, flag falls and so on behind each result.
+
+    The tags do not record this, so it is taken from the server's last comment.
+    """
     return outcomes.ending_reasons(read_table(spark, tables, "games"))
 
 
@@ -53,7 +59,7 @@ GROUP BY 1, 2"""
 
 
 def length_by_time_control(spark: SparkSession, tables: str) -> DataFrame:
-    """The exact mean, spread and quantiles of game length per time control."""
+    """Whether slower clocks make longer games: exact length statistics for each time control."""
     return lengths.length_by_time_control(read_table(spark, tables, "games"))
 
 
@@ -72,7 +78,7 @@ GROUP BY 1"""
 
 
 def ply_survival(spark: SparkSession, tables: str) -> DataFrame:
-    """The length histogram per outcome, with the share of games that last at least that long."""
+    """Survival curves of won, lost and drawn games, to compare how long each kind goes on."""
     return lengths.ply_survival(read_table(spark, tables, "games"))
 
 
@@ -87,7 +93,7 @@ WINDOW longest_first AS (PARTITION BY outcome ORDER BY ply_count DESC)"""
 
 
 def opening_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """How each opening turns out: wins, draws, White's score and mean length."""
+    """A scorecard per opening code, to see which openings favour which side."""
     return openings.opening_outcomes(read_table(spark, tables, "games"))
 
 
@@ -99,7 +105,7 @@ FROM games WHERE {sql.FINISHED} AND {sql.VALID_ECO} GROUP BY 1"""
 
 
 def opening_trends(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten most played openings of each month, and how their share moved."""
+    """Opening fashions: a top ten for every month, with each entry's share then and a month earlier."""
     return openings.opening_trends(read_table(spark, tables, "games"))
 
 
@@ -117,7 +123,10 @@ FROM ranked WHERE position <= 10"""
 
 
 def opening_tree(spark: SparkSession, tables: str) -> DataFrame:
-    """An opening explorer: how often each sequence of first moves was played and how it scored."""
+    """The table behind a move-by-move opening browser, twelve half-moves deep.
+
+    Lines seen in fewer than three games are left out, as their results say nothing.
+    """
     return openings.opening_tree(read_table(spark, tables, "games"))
 
 
@@ -132,7 +141,7 @@ WHERE len(moves) >= depth GROUP BY 1, 2 HAVING count(*) >= 3"""
 
 
 def move_sequence_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """The three-move patterns that recur anywhere in games."""
+    """Move trigrams seen at least five times, to find stock manoeuvres at any stage of a game."""
     return moves.move_sequence_counts(read_table(spark, tables, "games"))
 
 

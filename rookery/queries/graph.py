@@ -7,30 +7,30 @@ from rookery.sources.tables import read_table
 
 
 def rating_replay(spark: SparkSession, tables: str) -> DataFrame:
-    """Every player's Elo rating, recomputed month by month from results alone."""
+    """Elo ratings rebuilt from scratch, which also covers the players whom the server left unrated."""
     return ratings.rating_replay(read_table(spark, tables, "games"))
 
 
 def player_strength_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """One strength per player that explains all results, corrected for opposition."""
+    """A fairer measure than the win rate: a strength that accounts for how good the opponents were."""
     return strength.player_strength_fit(read_table(spark, tables, "games"))
 
 
 def win_graph_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """Players ranked by whom they beat, with credit flowing from losers to winners."""
+    """PageRank over wins, in which beating a successful player is worth more than beating a weak one."""
     return wins.win_graph_rank(read_table(spark, tables, "games"))
 
 
 def win_chain_distance(spark: SparkSession, tables: str) -> DataFrame:
-    """How many wins separate each player from beating the most frequent winner."""
+    """The shortest chain of 'I beat someone who beat …' from each player to the top winner."""
     return wins.win_chain_distance(read_table(spark, tables, "games"))
 
 
 def player_pools(spark: SparkSession, tables: str) -> DataFrame:
-    """The closed pools of players, between which rates and ratings cannot be compared."""
+    """The islands of the player graph. Two ratings are comparable only on the same island."""
     return pools.player_pools(read_table(spark, tables, "games"))
 
 
 def player_communities(spark: SparkSession, tables: str) -> DataFrame:
-    """Circles of players who mostly meet each other, despite hubs who meet everyone."""
+    """Likely clubs and groups of friends, inferred from who keeps playing whom."""
     return communities.player_communities(read_table(spark, tables, "games"))

@@ -25,7 +25,7 @@ _CREDITED = """
 
 
 def result_counts_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The legacy outcome counts of the raw archive, which lose real draws."""
+    """Outcome counts as the legacy report gave them, in which `Draw` is really the unfinished games."""
     return run_on_texts(jobs.result_counts_compat, spark, tables, "pgn_lines", "value")
 
 
@@ -38,7 +38,7 @@ GROUP BY 1"""
 
 
 def result_share_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The legacy outcome shares of the raw archive, which count lines and not games."""
+    """Outcome shares as the legacy report gave them, with every Result line taken for a game."""
     return run_on_texts(jobs.result_share_compat, spark, tables, "pgn_lines", "value")
 
 
@@ -49,7 +49,7 @@ FROM (SELECT {_RESULT_VALUE} AS result FROM pgn_lines) WHERE result IS NOT NULL
 
 
 def ply_distribution_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The legacy length distribution of the raw archive, keyed on the digits as written."""
+    """Length percentages as the legacy report gave them, with `009` and `9` listed apart."""
     return run_on_texts(jobs.ply_distribution_compat, spark, tables, "pgn_lines", "value")
 
 
@@ -60,7 +60,7 @@ FROM pgn_lines WHERE regexp_matches(value, {_PLY_COUNT}) GROUP BY 1"""
 
 
 def player_rates_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The legacy player rates, which credit games under unusual names to the previous player."""
+    """Player rates as the legacy report gave them, blind to names with digits, accents or commas."""
     return run_on_archive(jobs.player_rates_compat, spark, tables, parted=True)
 
 
@@ -79,7 +79,7 @@ FROM (
 
 
 def player_rates_finished_compat(spark: SparkSession, tables: str) -> DataFrame:
-    """The legacy finished-game rates, with doubled draws for White and shifting denominators."""
+    """Finished-game rates as the legacy report gave them, which can sum to well over 1."""
     return run_on_archive(jobs.player_rates_finished_compat, spark, tables, parted=True)
 
 
@@ -108,7 +108,7 @@ FROM (
 
 
 def legacy_rates_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's legacy rates beside the corrected ones, to show whose are wrong."""
+    """Old and corrected player rates in one table, to tell who was misreported and by how much."""
     return reconcile_rates(read_table(spark, tables, "pgn_lines"))
 
 
@@ -124,7 +124,10 @@ FULL JOIN ({PLAYER_RATES_COMPAT_SQL}) AS l USING (key)"""
 
 
 def count_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Per file, the lines that each legacy pattern finds, to spot files that distort the reports."""
+    """How many name, result and length lines the legacy patterns find in each file.
+
+    In a clean file the four counts are equal. A file in which they differ skews the legacy reports.
+    """
     return legacy_matches_per_file(read_table(spark, tables, "pgn_lines"))
 
 

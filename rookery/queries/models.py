@@ -21,7 +21,7 @@ def _is_early() -> Column:
 
 
 def outcome_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """The chances of each outcome in the held-out games, from what is known before they start."""
+    """Pre-game odds for the held-out games, beside their real results for checking."""
     games = rated_games(finished_games(read_table(spark, tables, "games")))
     model = scratch_path(spark, "outcome-model")
     outcome.fit(games.where(_is_early()), model)
@@ -31,7 +31,7 @@ def outcome_prediction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def game_length_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """The expected length of the held-out games, from what is known before they start."""
+    """A pre-game estimate of length for the held-out games, beside their real lengths for checking."""
     games = length.measured_games(read_table(spark, tables, "games"))
     model = scratch_path(spark, "length-model")
     length.fit(games.where(_is_early()), model)
@@ -40,7 +40,7 @@ def game_length_prediction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def opening_code_prediction(spark: SparkSession, tables: str) -> DataFrame:
-    """An opening code, from the moves alone, for the games that lack one or are held out."""
+    """Fill in missing opening codes from the moves. Held-out games are coded too, for checking."""
     games = read_table(spark, tables, "games")
     is_training = (_is_early() & is_opening_code(F.col("eco"))).eqNullSafe(True)
     model = scratch_path(spark, "opening-book")
@@ -49,7 +49,7 @@ def opening_code_prediction(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def computer_player_detection(spark: SparkSession, tables: str) -> DataFrame:
-    """The chance that each new player is a computer, learned from the players before them."""
+    """A score for how much each recent account plays like an engine, to pick accounts for review."""
     players = checkpoint(computers.summarize_players(read_table(spark, tables, "games")))
     is_known = F.col("first_date") < HELD_OUT_PLAYERS
     model = scratch_path(spark, "computer-model")
@@ -58,7 +58,7 @@ def computer_player_detection(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def player_style_clusters(spark: SparkSession, tables: str) -> DataFrame:
-    """The regular players grouped into five styles by the opening families that they play."""
+    """A segmentation of the regulars into five kinds by their taste in openings."""
     shares = checkpoint(styles.family_shares(read_table(spark, tables, "games")))
     model = scratch_path(spark, "style-model")
     styles.fit(shares, model)
@@ -66,12 +66,12 @@ def player_style_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def opening_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The five openings that each regular player is most likely to play next."""
+    """Five openings to expect from each regular, blending their own habits with everyone's."""
     model = scratch_path(spark, "forecast-model")
     forecast.fit(read_table(spark, tables, "games").where(_is_early()), model)
-    return forecast.predict(spark, model)
+    return forecast.likely_openings(spark, model)
 
 
 def similar_repertoires(spark: SparkSession, tables: str) -> DataFrame:
-    """For each regular player, the five with the most similar choice of openings."""
+    """Sparring partners: for each regular, up to five others who open most like them."""
     return neighbors.similar_repertoires(read_table(spark, tables, "games"))

@@ -8,7 +8,10 @@ from rookery.sources.tables import read_table
 
 
 def player_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per side of each game, with its outcome and the player's total for that colour."""
+    """The games from the players' point of view, two rows each, as a base for any per-player statistic.
+
+    Every row carries the denominator of that player's rates.
+    """
     return players.outcomes_with_totals(read_table(spark, tables, "games"))
 
 
@@ -20,7 +23,7 @@ FROM {sql.sides("games")} WHERE player IS NOT NULL AND {sql.COUNTABLE}"""
 
 
 def player_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    """One career summary per player, across both colours."""
+    """What a player's profile page shows: record, score by colour, opponents, peak rating and dates."""
     return players.player_profiles(read_table(spark, tables, "games"))
 
 
@@ -34,7 +37,7 @@ FROM {sql.PLAYER_SIDES} GROUP BY 1"""
 
 
 def monthly_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten best-scoring regular players of each month."""
+    """A top ten by mean score for every month. It takes five finished games to be listed."""
     return players.monthly_leaderboard(read_table(spark, tables, "games"))
 
 
@@ -50,7 +53,7 @@ WHERE n_games >= 5 QUALIFY position <= 10"""
 
 
 def head_to_head(spark: SparkSession, tables: str) -> DataFrame:
-    """The record of every pair of players who met."""
+    """Rivalries: wins, draws and the latest meeting for any two players who have faced each other."""
     return players.head_to_head(read_table(spark, tables, "games"))
 
 
@@ -63,7 +66,7 @@ FROM {sql.PLAYER_SIDES} WHERE player < opponent AND opponent <> '?' GROUP BY 1,
 
 
 def player_repertoire(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's three most played openings per colour, and how they score with them."""
+    """What to prepare against a player: their three favourite openings with White and with Black."""
     return players.player_repertoire(read_table(spark, tables, "games"))
 
 
@@ -77,7 +80,7 @@ GROUP BY player, color, eco QUALIFY position <= 3"""
 
 
 def player_streaks(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's longest winning, losing and unbeaten runs."""
+    """Personal records for games won, lost and not lost in a row."""
     return timelines.player_streaks(read_table(spark, tables, "games"))
 
 
@@ -94,7 +97,7 @@ FROM (
 
 
 def rolling_player_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's rates over the last 30 days, for every day on which they played."""
+    """Current form: a 30-day moving win, loss and draw rate along each player's career."""
     return timelines.rolling_player_rates(read_table(spark, tables, "games"))
 
 
@@ -109,7 +112,7 @@ WINDOW recent AS (PARTITION BY player ORDER BY game_date RANGE INTERVAL 29 DAY P
 
 
 def month_end_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """A monthly rating list that carries each player's last known rating through idle months."""
+    """A gapless rating history per player and month, fit for charts and for joins on the month."""
     return timelines.month_end_ratings(read_table(spark, tables, "games"))
 
 
@@ -130,7 +133,7 @@ FROM (
 
 
 def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
-    """How many players are still active in each month after their first game."""
+    """Whether newcomers stay: the share of each month's new players who are seen again in later months."""
     return timelines.cohort_retention(read_table(spark, tables, "games"))
 
 

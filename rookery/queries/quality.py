@@ -8,7 +8,7 @@ from rookery.sources.tables import read_table
 
 
 def game_consistency_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """The games whose tags contradict their movetext or each other, with each fault."""
+    """A worklist of suspect games: odd or contradicted results, wrong lengths and self-play."""
     return quality.game_consistency_audit(read_table(spark, tables, "games"))
 
 
@@ -31,7 +31,7 @@ SELECT * FROM (
 
 
 def repeated_games(spark: SparkSession, tables: str) -> DataFrame:
-    """The games that are stored more than once, even under other numbers or with other comments."""
+    """Duplicates by content, whatever their number or comments. The reports count every copy."""
     return quality.repeated_games(read_table(spark, tables, "games"))
 
 
@@ -46,7 +46,10 @@ GROUP BY ALL HAVING count(*) > 1"""
 
 
 def player_name_variants(spark: SparkSession, tables: str) -> DataFrame:
-    """The spellings that split one player over several report rows, each with the main one."""
+    """An alias table that takes `ann `, `Ann` and the like to their commonest spelling.
+
+    The reports match names exactly, so without it one person's games are scattered.
+    """
     return quality.player_name_variants(read_table(spark, tables, "games"))
 
 

@@ -6,7 +6,7 @@ They show the intermediate rows behind a report, which helps to trace a surprisi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators import aggregates, filters, games, joins, ordering, rates, reports, text
+from rookery.operators import aggregates, filters, games, joins, ordering, rates, reports, sides, text
 from rookery.plans.legacy import LEGACY_DELIMITERS
 from rookery.plans.reports import SIDE, player_rates, ply_counts, result_tally
 from rookery.queries import sql_parts as sql
@@ -25,8 +25,8 @@ _REPORTED_RATES = f"""(
     FROM {_TALLY} WHERE wins + losses + draws > 0)"""
 
 
-def _sides(spark: SparkSession, tables: str) -> DataFrame:
-    return games.player_outcomes(read_table(spark, tables, "games"))
+def _outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    return sides.player_outcomes(read_table(spark, tables, "games"))
 
 
 def filter_regex(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,7 +122,7 @@ SELECT game_no, result, {sql.OUTCOME} AS outcome FROM games WHERE {sql.COUNTABLE
 
 def player_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The points of each side of every finished game."""
-    return games.player_scores(read_table(spark, tables, "games")).select("game_no", *SIDE, "score")
+    return sides.player_scores(read_table(spark, tables, "games")).select("game_no", *SIDE, "score")
 
 
 PLAYER_SCORES_SQL = f"SELECT game_no, player, color, score FROM {_SIDES} WHERE {sql.FINISHED}"
@@ -130,7 +130,7 @@ PLAYER_SCORES_SQL = f"SELECT game_no, player, color, score FROM {_SIDES} WHERE {
 
 def games_played(spark: SparkSession, tables: str) -> DataFrame:
     """The games of each player in each colour, unfinished ones included."""
-    return games.games_played(read_table(spark, tables, "games"))
+    return sides.games_played(read_table(spark, tables, "games"))
 
 
 GAMES_PLAYED_SQL = f"SELECT player, color, n_games AS games FROM {_TALLY}"
@@ -138,7 +138,7 @@ GAMES_PLAYED_SQL = f"SELECT player, color, n_games AS games FROM {_TALLY}"
 
 def player_keys(spark: SparkSession, tables: str) -> DataFrame:
     """The key under which the reports list each player and colour."""
-    return games.player_keys(games_played(spark, tables))
+    return sides.player_keys(games_played(spark, tables))
 
 
 PLAYER_KEYS_SQL = f"SELECT *, player || ' ' || color AS key FROM ({GAMES_PLAYED_SQL})"
@@ -164,7 +164,7 @@ FROM games GROUP BY 1"""
 
 def tally_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The games, wins, losses and draws behind each player's rates."""
-    return aggregates.tally_scores(_sides(spark, tables), SIDE)
+    return aggregates.tally_scores(_outcomes(spark, tables), SIDE)
 
 
 TALLY_SCORES_SQL = f"SELECT * FROM {_TALLY}"
@@ -172,7 +172,7 @@ TALLY_SCORES_SQL = f"SELECT * FROM {_TALLY}"
 
 def sum_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Each player's wins, losses and draws in both colours, summed as one vector per side."""
-    vectors = _sides(spark, tables).withColumn("record", F.array("win", "loss", "draw"))
+    vectors = _outcomes(spark, tables).withColumn("record", F.array("win", "loss", "draw"))
     counts = [F.get("record", index).alias(name) for index, name in enumerate(aggregates.SCORE_COUNTS)]
     return aggregates.sum_vectors(vectors, ["player"], "record").select("player", *counts)
 
@@ -194,7 +194,7 @@ FROM games WHERE {sql.COUNTABLE} GROUP BY 1"""
 
 def attach_key_total(spark: SparkSession, tables: str) -> DataFrame:
     """How often each player had each result in each colour, beside all their games in it."""
-    counts = checkpoint(aggregates.count_by_key(_sides(spark, tables), [*SIDE, "result"]))
+    counts = checkpoint(aggregates.count_by_key(_outcomes(spark, tables), [*SIDE, "result"]))
     return joins.attach_key_total(counts, counts.groupBy(*SIDE).agg(F.sum("n").alias("games")), SIDE)
 
 

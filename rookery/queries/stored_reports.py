@@ -56,7 +56,7 @@ GROUP BY 1, 2"""
 
 
 def report_rate_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's reported win rate beside the one in the report before."""
+    """A time series of published win rates: each with the one published before it, to spot jumps."""
     return stored_reports.report_rate_history(read_table(spark, tables, "report_lines"))
 
 

@@ -94,7 +94,7 @@ QUALIFY row_number() OVER (PARTITION BY game_no, sent_at, pgn ORDER BY received_
 
 
 def stream_player_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Each player's live games, grouped into playing sessions."""
+    """When each player was at the board: runs of their games with no pause above half an hour."""
     return _replay_feed(PlayerSessions(spark, scratch_path(spark, "sessions")), tables)
 
 

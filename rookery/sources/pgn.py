@@ -15,6 +15,7 @@ from rookery.functions.text import BYTE_ORDER_MARK, count_line_feeds, unify_line
 from rookery.operators.assembly import keep_games
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games
+from rookery.operators.scan_order import with_splits
 from rookery.sources.text import Paths, number_in_file, read_text
 
 EVENT_OPENING = '[Event "'
@@ -25,12 +26,12 @@ _ANY_AGE = "36500d"
 
 def scan_game_texts(spark: SparkSession, path: Paths) -> DataFrame:
     """`file_name`, `first_line` and `pgn` of every game. `pgn` is its lines joined by LF."""
-    text = unify_line_ends(F.concat("value", F.lit("\n")))
-    pieces = read_text(spark, path, _SEPARATOR).select(
-        "_metadata", F.posexplode(split_games(text)).alias("piece", "pgn")
-    )
+    records = with_splits(read_text(spark, path, _SEPARATOR))
+    texts = records.withColumn("value", unify_line_ends(F.concat("value", F.lit("\n"))))
+    piece = F.posexplode(split_games(F.col("value"))).alias("piece", "pgn")
+    pieces = texts.select("path", "split_start", piece)
     # Each piece stands in once for each of its lines, so that numbering rows numbers lines.
-    line = F.explode(F.sequence(F.lit(1), count_line_feeds(F.col("pgn"))))
+    line = F.explode(F.sequence(F.lit(1), count_line_feeds(F.col("pgn")), F.lit(1)))
     numbered = number_in_file(pieces.withColumn("line", line), "first_line").where("line = 1")
 
     follows_separator = (F.col("piece") == 0) & (F.col("first_line") > 1)

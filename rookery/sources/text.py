@@ -8,14 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.ordering import number_rows
+from rookery.operators.scan_order import number_scanned, with_splits
 from rookery.session import default_settings, listing_settings
 
 Paths = str | list[str]
 
-# The columns by which `with_positions` orders the rows of a file.
-POSITION = ("part", "split_start", "counter")
-
 
 def read_text(spark: SparkSession, path: Paths, delimiter: str | None = None) -> DataFrame:
     """One `value` per line or, with `delimiter`, per record that ends at it."""
@@ -39,52 +36,17 @@ def list_files(spark: SparkSession, path: Paths) -> DataFrame:
     return files.withColumn("file_name", file_name_of(F.col("uri")))
 
 
-def with_positions(scanned: DataFrame, parted: bool = False) -> DataFrame:
-    """Add `file` and the `POSITION` columns to rows that come straight from `read_text`.
-
-    With `parted`, each folder stands for one file, stored in parts numbered as in `part-00007`.
-    """
-    rows = scanned.withColumns(
-        {
-            "file": F.col("_metadata.file_path"),
-            "part": F.lit(0),
-            "split_start": F.col("_metadata.file_block_start"),
-            "counter": F.monotonically_increasing_id(),
-        }
-    )
-    if not parted:
-        return rows
-    name = F.substring_index("file", "/", -1)
-    return rows.withColumns(
-        {
-            "file": F.left("file", F.length("file") - F.length(name)),
-            "part": F.regexp_extract(name, "[0-9]+", 0).try_cast("bigint"),
-        }
-    )
-
-
-def number_in_file(scanned: DataFrame, output: str) -> DataFrame:
-    """Add `file_name`, and as `output` each row's number within its file, counted from 1.
-
-    The files are read twice and their rows are not shuffled.
-    """
-    _pin_split_size(scanned.sparkSession)
-    numbered = number_rows(with_positions(scanned), ["file"], ["split_start"], "counter", output)
-    return numbered.select(file_name_of(F.col("file")).alias("file_name"), output, *scanned.columns)
-
-
-def _pin_split_size(spark: SparkSession) -> None:
-    """Spark sizes splits by the cores alive at each read. Freeze that, so two reads cut alike."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        cores = str(spark.sparkContext.defaultParallelism)
-        spark.conf.set(setting, spark.conf.get("spark.sql.leafNodeDefaultParallelism", cores))
+def number_in_file(rows: DataFrame, output: str) -> DataFrame:
+    """Replace the columns of `with_splits` by `file_name` and each row's number, as `output`."""
+    others = rows.drop("path", "split_start").columns
+    numbered = number_scanned(rows, output)
+    return numbered.select(file_name_of(F.col("path")).alias("file_name"), output, *others)
 
 
 def scan_lines(spark: SparkSession, path: Paths, ordered: bool = False) -> DataFrame:
     """One `value` per line, which ends at LF, CRLF or CR. `ordered` adds `file_name`, `line_no`."""
     lines = read_text(spark, path)
-    return number_in_file(lines, "line_no") if ordered else lines
+    return number_in_file(with_splits(lines), "line_no") if ordered else lines
 
 
 def scan_records(
@@ -95,4 +57,4 @@ def scan_records(
     The delimiter is removed. Text after the last one is a record only if there is any.
     """
     records = read_text(spark, path, delimiter)
-    return number_in_file(records, "record_no") if ordered else records
+    return number_in_file(with_splits(records), "record_no") if ordered else records

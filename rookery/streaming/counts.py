@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators.aggregates import tally_scores
-from rookery.operators.games import parse_games, player_scores
+from rookery.operators.games import parse_games
+from rookery.operators.sides import player_scores
 from rookery.plans import reports
 from rookery.sources.pgn import watch_game_tags
 from rookery.sources.tables import watch_table

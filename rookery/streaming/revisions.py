@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rookery.functions.pgn import GAME_COLUMNS, game_schema
 from rookery.operators.aggregates import count_by_key, tally_scores, top_per_group
-from rookery.operators.games import parse_games, player_outcomes, split_malformed
+from rookery.operators.games import parse_games, split_malformed
+from rookery.operators.sides import player_outcomes
 from rookery.plans import reports
 from rookery.sources.tables import SCHEMAS
 from rookery.storage.tables import BatchTable, KeyedTable

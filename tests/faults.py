@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+from pyspark.sql import SparkSession
+
 from rookery.storage.files import SUCCESS_MARKER
 from rookery.storage.tables import BatchTable
 
@@ -26,3 +28,11 @@ def crash_in_write(number: int) -> Iterator[None]:
 
     with mock.patch.object(BatchTable, "write", autospec=True, side_effect=write_until_crash) as patched:
         yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks of a local session, as if its executor had died."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

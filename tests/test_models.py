@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rookery.cli import main
+from rookery.jobs.models import KINDS
 from rookery.models import forecast, length, neighbors, opening_codes, outcome, styles
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table
@@ -58,6 +60,15 @@ def test_a_saved_model_predicts_games_that_have_not_been_played(spark, data_dir,
     assert_same_rows(before.collect(), after.drop(*known_afterwards).collect())
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_a_model_fitted_by_one_command_is_applied_by_another(spark, data_dir, tmp_path, kind):
+    earlier, later = (str(data_dir / scale / "games.parquet") for scale in ("sf0.01", "sf0.001"))
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    assert main(["fit-model", earlier, model, "--kind", kind]) == 0
+    assert main(["apply-model", later, output, "--kind", kind, "--model", model]) == 0
+    assert spark.read.parquet(output).count() > 0
+
+
 @runs("opening_code_prediction", TABLE_SETS)
 def test_opening_code_prediction(found, tables, is_learnable):
     played = f"games WHERE len({sql.MOVES}) > 0"
@@ -143,7 +154,7 @@ def test_a_narrow_repertoire_is_filled_up_with_what_others_play(spark, tmp_path)
     games += [{"white": "bob", "eco": eco} for eco in ("A01", "A01", "A02")]
     forecast.fit(frame(spark, "games", games), str(tmp_path / "model"))
     expected = [("ann", 1, "E99"), ("ann", 2, "A01"), ("ann", 3, "A02")]
-    assert_same_rows(forecast.predict(spark, str(tmp_path / "model")).collect(), expected)
+    assert_same_rows(forecast.likely_openings(spark, str(tmp_path / "model")).collect(), expected)
 
 
 @runs("similar_repertoires", ("sample", *TABLE_SETS))

@@ -153,9 +153,11 @@ def test_legacy_names_do_not_cross_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["player_rates_compat", "player_rates_finished_compat"])
-def test_legacy_names_carry_over_splits_and_parts(spark, odd_tables, set_conf, name):
+def test_legacy_names_carry_over_batches_splits_and_parts(spark, odd_tables, set_conf, name):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.files.maxPartitionBytes", 500)
+    set_conf("spark.sql.files.openCostInBytes", 1)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     result = getattr(legacy_queries, name)(spark, str(odd_tables))
     assert_matches_sql(result.toArrow(), sql_of(name), odd_tables)
 
