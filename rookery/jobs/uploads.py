@@ -59,6 +59,7 @@ class UploadLoader:
 
     def _complete(self, batch_id: int) -> None:
         claims = self.claims.read_batches([batch_id])
+        # Readers take their paths as a list. It is about `files_per_batch` long, however many are new.
         paths = [_literal_path(row.uri) for row in claims.select("uri").collect()]
         self.games.write(batch_id, scan_games(self.spark, paths))
         held = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rookery.functions.chess import opening_family
 from rookery.operators.aggregates import count_by_key, top_per_group, with_share
 from rookery.operators.games import coded_games
+from rookery.operators.joins import attach_total
 from rookery.operators.sides import player_sides
 from rookery.storage.files import require_new, write_table
 
@@ -40,9 +41,9 @@ def likely_openings(spark: SparkSession, path: str, top: int = 5, min_games: int
     family = opening_family(F.col("eco"))
     # Codes that a player never played rank by popularity, so only each family's best can qualify.
     best = top_per_group(codes.withColumn("family", family), ["family"], [F.desc("share"), "eco"], top)
-    popular = F.lit([row.eco for row in best.collect()]).cast("array<string>")
     regulars = count_by_key(counts, ["player"], weight="n").where(F.col("n") >= min_games)
-    untried = regulars.select("player", F.explode(popular).alias("eco"), F.lit(0).alias("n"))
+    regulars = attach_total(regulars, best.agg(F.collect_list("eco").alias("popular")))
+    untried = regulars.select("player", F.explode("popular").alias("eco"), F.lit(0).alias("n"))
     candidates = count_by_key(counts.unionByName(untried).repartition("player"), ["player", "eco"], "n")
 
     n_games = F.sum("n").over(Window.partitionBy("player"))

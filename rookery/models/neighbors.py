@@ -91,7 +91,7 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFram
 
 
 def _cell_centres(vectors: DataFrame, n_cells: int) -> np.ndarray:
-    """Spherical k-means, started from random players."""
+    """Spherical k-means, started from random players. Only sums per cell and code leave the cluster."""
     seeds = _sample(vectors, n_cells, "centres")
     centres = _matrix(seeds.codes, seeds.weights)
     for _ in range(CELL_REFINEMENTS):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.operators import aggregates, assembly, filters, games, joins, ordering, rates, runs, text
+from rookery.operators import aggregates, assembly, filters, games, joins, ordering, rates, runs, sides, text
 from rookery.queries.archive import SCAN_GAMES_SQL
 from rookery.sources.tables import read_table
 from tests.builders import games_between
@@ -135,6 +135,11 @@ def test_split_malformed_puts_each_game_on_one_side(spark):
     assert [row.reason for row in rejected.collect()] == ["white,result"]
 
 
+def test_the_label_of_black_keys_can_be_chosen(spark):
+    keyed = sides.player_keys(sides.player_scores(games_between(spark, [("ann", "", "1-0")])), "Black")
+    assert dict(keyed.select("key", "score").collect()) == {"ann white": 1, " Black": 0}
+
+
 def test_classify_result_rejects_an_unknown_rule(spark):
     with pytest.raises(ValueError, match="star_as_draw"):
         games.classify_result(games_between(spark, []), "guess")
