@@ -16,12 +16,11 @@ from rookery.operators.assembly import keep_games
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games
 from rookery.operators.scan_order import with_splits
+from rookery.sources.tables import folder_watcher
 from rookery.sources.text import Paths, number_in_file, read_text
 
 EVENT_OPENING = '[Event "'
 _SEPARATOR = "\n" + EVENT_OPENING
-# By default Spark skips a file that is a week older than the newest one, as a copied file may be.
-_ANY_AGE = "36500d"
 
 
 def scan_game_texts(spark: SparkSession, path: Paths) -> DataFrame:
@@ -62,8 +61,7 @@ def watch_game_tags(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     A stream cannot number its records, so each upload is read in one piece. That suits the small
     files that uploads are; archive files that are large or still growing belong in `GameAssembly`.
     """
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    uploads = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    uploads = folder_watcher(spark).text(path, wholetext=True)
     text = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
     return _tags(uploads.select(text.alias("value")), columns)
 

@@ -10,6 +10,7 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from rookery.functions.pgn import game_schema
 
@@ -38,6 +39,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def folder_watcher(spark: SparkSession) -> DataStreamReader:
+    """A reader of every new file in a folder and its sub-folders, however old its date is.
+
+    By default Spark skips a file that is a week older than the newest one, as a copied file may be.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Stream the Parquet files that appear under `path`, which have the columns of table `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
+    return folder_watcher(spark).schema(SCHEMAS[name]).parquet(path)

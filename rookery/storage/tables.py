@@ -13,11 +13,14 @@ from pyspark.sql.types import StructType
 
 from rookery.operators.aggregates import top_per_group
 from rookery.operators.joins import broadcast_if_small
+from rookery.session import default_settings
 from rookery.storage import files
 from rookery.storage.scratch import cached
 
 # The id under which a table's starting rows are stored. Streams count their batches from 0.
 SEED_BATCH = -1
+# Spark's default timestamp encoding has no statistics, so a filter on time could skip no file.
+_PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class BatchTable:
@@ -47,7 +50,8 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is already finished."""
-        files.write_once(self.spark, self.folder(batch_id), rows.select(self.columns).write.parquet)
+        with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
+            files.write_once(self.spark, self.folder(batch_id), rows.select(self.columns).write.parquet)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some finished batches, with the column `batch`."""
