@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -123,13 +123,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """A session of the command's own, cleaned up and stopped at the end, unless one is running."""
+    if running := SparkSession.getActiveSession():
+        yield running
+    else:
+        with build_session() as spark, scratch_space(spark):
+            yield spark
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = vars(build_parser().parse_args(argv))
     action, source, output = (options.pop(name) for name in ("action", "input", "output"))
-    running = SparkSession.getActiveSession()
     try:
-        with nullcontext(running) if running else build_session() as spark, scratch_space(spark):
+        with _session() as spark:
             action(spark, source, output, **options)
     except (FileExistsError, AnalysisException) as error:
         print(f"rookery: {error}", file=sys.stderr)

@@ -53,7 +53,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Keep all intermediate results of the block in one new folder, and delete that at its end."""
+    """Keep all intermediate results of the block in one new folder, and delete that at its end.
+
+    This applies to the whole application, so no other thread's work may outlast the block.
+    """
     parent = posixpath.dirname(shared_folder(spark))
     folder = OwnedFolder(spark, parent, "run")
     spark.sparkContext.setCheckpointDir(folder.path)

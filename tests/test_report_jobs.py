@@ -12,6 +12,7 @@ from rookery.queries import legacy as legacy_queries
 from rookery.queries.catalog import sql_of
 from rookery.sinks.reports import write_report
 from rookery.sources.reports import scan_report
+from rookery.storage.scratch import shared_folder
 from tests.builders import TELLING_GAMES, game_text, part_lines, write_files
 from tests.comparison import assert_matches_sql
 
@@ -131,6 +132,12 @@ def test_a_missing_input_ends_the_process_with_status_1(tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_command_leaves_the_scratch_folder_of_a_running_session_alone(spark, archive, tmp_path):
+    before = shared_folder(spark)
+    assert main(["result-counts", archive, str(tmp_path / "out")]) == 0
+    assert shared_folder(spark) == before
+
+
 def test_a_named_query_is_written_as_parquet(spark, odd_tables, tmp_path):
     assert main(["query", "head_to_head", str(odd_tables), str(tmp_path / "out")]) == 0
     written = spark.read.parquet(str(tmp_path / "out"))
