@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.joins import attach_key_total, find_hot_keys, salted_join
+from rookery.graph.components import connected_components
+from rookery.operators.joins import attach_key_total
 from rookery.operators.sides import pairings, player_sides
-from rookery.storage.scratch import LoopState, store
+from rookery.storage.scratch import Workspace, store
 
 
 def name_groups(members: DataFrame, output: str) -> DataFrame:
@@ -18,40 +19,10 @@ def name_groups(members: DataFrame, output: str) -> DataFrame:
 def player_pools(games: DataFrame) -> DataFrame:
     """The closed `pool` of each player: everyone linked to them by a chain of games.
 
-    Rates and ratings cannot be compared between pools. They are found by randomised contraction:
-    every node takes the name with the lowest hash in its neighbourhood, until no link is left. The
-    expected number of steps is logarithmic, however long the chains are.
+    Rates and ratings cannot be compared between pools.
     """
-    links = LoopState(pairings(games).select("player_a", "player_b").toDF("a", "b").distinct(), "links")
-    merges = []
-    while n_links := links.measured["rows"]:
-        hubs = find_hot_keys(links.table, ["a", "b"], n_links)
-        parents = store(_lowest_neighbours(links.table), "parents")
-        merges.append((parents, hubs))
-        links.advance(_links_between(links.table, parents, hubs))
-
-    # Resolve from the smallest graph back to the largest, so that each is joined only once.
-    groups = links.table.toDF("node", "group")
-    for parents, hubs in reversed(merges):
-        above = salted_join(parents, groups.toDF("parent", "group"), "parent", hubs, "left")
-        groups = above.select("node", F.coalesce("group", "parent").alias("group"))
-    players = player_sides(games).select("player").distinct()
-    members = players.join(groups.toDF("player", "group"), "player", "left")
-    return name_groups(members.withColumn("group", F.coalesce("group", "player")), "pool")
-
-
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    """For each `node`, as `parent`, the one with the lowest hash among itself and its neighbours."""
-    a, b = (F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("name")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer").getField("name").alias("parent"))
-
-
-def _links_between(links: DataFrame, parents: DataFrame, hubs: list[str]) -> DataFrame:
-    """The distinct links that remain between different parents."""
-    for end in "ab":
-        links = salted_join(links, parents.toDF(end, f"parent_{end}"), end, hubs)
-    between = links.where(F.col("parent_a") != F.col("parent_b"))
-    return between.select(
-        F.least("parent_a", "parent_b").alias("a"), F.greatest("parent_a", "parent_b").alias("b")
-    ).distinct()
+    with Workspace(games.sparkSession, "pools") as work:
+        groups = connected_components(pairings(games).select("player_a", "player_b").distinct(), work)
+        players = player_sides(games).select("player").distinct()
+        members = players.join(groups.toDF("player", "group"), "player", "left")
+        return name_groups(members.withColumn("group", F.coalesce("group", "player")), "pool")

@@ -11,6 +11,8 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_KEYS = 1000
 HOT_ROWS = 10_000
 SALTS = 256
+ROWS_PER_SALT = 1000
+MAX_SALTS = 4096
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -31,22 +33,27 @@ def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
 
 
 def attach_key_total(
-    df: DataFrame, totals: DataFrame, keys: Sequence[str], hot_keys: int = HOT_KEYS
+    df: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
 ) -> DataFrame:
     """Give every row the columns of its key's row in `totals`. Null keys match each other.
 
-    `totals` has one row per key, and its first other column tells how heavy that key is in `df`.
-    The `hot_keys` heaviest are broadcast, so their rows are never shuffled. That leaves a shuffle
-    join in which no key holds more than 1/`hot_keys` of the weight. Unmatched rows are dropped.
+    `totals` has one row per key, and its first other column counts that key's rows in `df`. The
+    `hot_keys` heaviest are salted, so no task gets more than 1/`hot_keys` of the rows from one key.
+    `df` is read once. Its unmatched rows are dropped unless `how` is `left`.
     """
     measures = [name for name in totals.columns if name not in keys]
     twins = {key: f"_total_{key}" for key in keys}
-    totals = totals.withColumnsRenamed(twins)
     same_key = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in twins.items()))
-    heaviest = F.broadcast(totals.orderBy(F.desc(measures[0]), *twins.values()).limit(hot_keys))
-    hot = df.join(heaviest, same_key)
-    cold = df.join(heaviest, same_key, "left_anti").join(totals, same_key)
-    return hot.unionByName(cold).select(*df.columns, *measures)
+    n_salts = F.least(F.greatest(F.ceil(F.col(measures[0]) / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
+    totals = totals.withColumnsRenamed(twins).withColumn("_salts", n_salts)
+    heavy = totals.where("_salts > 1").select("_salts", *twins.values())
+    heaviest = F.broadcast(heavy.orderBy(F.desc("_salts"), *twins.values()).limit(hot_keys))
+    # Unlike a hash of the row, the partition spreads equal rows; unlike rand(), it is the same in a retry.
+    salt = F.pmod(F.spark_partition_id(), F.coalesce("_salts", F.lit(1)))
+    spread = df.join(heaviest, same_key, "left").select(*df.columns, salt.alias("_salt"))
+    copies = totals.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    joined = spread.join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
+    return joined.select(*df.columns, *measures)
 
 
 def find_hot_keys(df: DataFrame, cols: Sequence[str], n_rows: int | None = None) -> list:

@@ -5,11 +5,12 @@ import posixpath
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.session import default_settings, is_local
@@ -17,6 +18,7 @@ from rookery.storage.files import OwnedFolder, write_table
 
 _SETUP_LOCK = threading.Lock()
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,6 +91,30 @@ def store(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, label), *partition_by)
 
 
+class Workspace:
+    """A job's intermediate tables, which are deleted when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = scratch_folder(spark, label)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Write `df`, free the shuffle files that led to it, and return the written table."""
+        with default_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+            return write_table(df, f"{self._folder.path}/{label}-{uuid.uuid4().hex}")
+
+    def measure(self, df: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, Row]:
+        """Like `store`, with the number of `rows` and other aggregates taken during the write."""
+        observation = Observation()
+        aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
+        return self.store(df.observe(observation, *aggregates), label), Row(**observation.get)
+
+
 class LoopState:
     """The state of a loop, written as a Parquet table in each step in place of the one before.
 
