@@ -155,13 +155,15 @@ class Vocabulary:
     def _cut_at_words(self, texts: pa.StringArray) -> pa.ListArray:
         """Chunks that tokenise alone as they do in their text.
 
-        A cut is made before a space or line feed, unless white space or an added token may follow it.
+        A cut is made before a space or line feed, unless it ends its text, or white space or an added
+        token may follow it.
         """
         data, offsets = utf8_bytes(texts)
         opens_word = np.ones(256, bool)
         opens_word[[*WHITE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & opens_word[data[1:]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return as_lists(np.searchsorted(cuts, offsets), from_bytes(data, cuts, pa.string()))
