@@ -71,15 +71,18 @@ def signed_lines(texts: DataFrame) -> DataFrame:
     digested = worded.withColumn("digest", F.xxhash64("words"))
     features = digested.select("row_id", "line_no", "digest", F.explode(F.array_distinct("words")).alias("word"))
     half = BITS // 2
-    votes = [F.expr(f"sum(hash >>> {bit} & {1 << half | 1}) AS votes_{bit}") for bit in range(half)]
-    hashed = features.withColumn("hash", F.xxhash64("word"))
-    tallies = hashed.groupBy("row_id", "line_no", "digest").agg(F.count("*").alias("voters"), *votes)
-    majorities = (
-        f"if(2 * (votes_{bit % half} >>> {bit - bit % half} & {2**half - 1}) > voters, 1L << {bit}, 0L)"
-        for bit in range(BITS)
-    )
-    signature = F.expr(" | ".join(majorities))
-    return tallies.select(F.struct("row_id", "line_no").alias("place"), "digest", signature.alias("signature"))
+    both = 1 << half | 1
+    votes = [F.expr(f"sum(hash >>> {bit} & {both})") for bit in range(half)]
+    # With this head start, a count carries into bit 30 of its half just when it is a majority.
+    head_start = F.expr(f"({2**30 - 1} - count(*) div 2) * {both}")
+    tallies = features.withColumn("hash", F.xxhash64("word")).groupBy("row_id", "line_no", "digest")
+
+    def append(signature: Column, tally: Column) -> Column:
+        return F.shiftleft(signature, 1).bitwiseOR(F.shiftright(tally + F.col("head_start"), 30).bitwiseAND(both))
+
+    counted = tallies.agg(F.array(*reversed(votes)).alias("votes"), head_start.alias("head_start"))
+    signature = F.aggregate("votes", F.lit(0).cast("long"), append)
+    return counted.select(F.struct("row_id", "line_no").alias("place"), "digest", signature.alias("signature"))
 
 
 def pigeonhole_masks(max_distance: int, n_signatures: int) -> list[int]:
