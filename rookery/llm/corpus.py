@@ -55,7 +55,12 @@ class NumberedDocuments:
 
     def joined(self, results: DataFrame) -> DataFrame:
         """Every input row as the struct `doc`, beside its row of `results` if it has one."""
-        return self._rows.select("row_id", "doc").join(results, "row_id", "left")
+        return join_by_row(self._rows.select("row_id", "doc"), results, "left")
+
+
+def join_by_row(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow results to texts on `row_id`. The texts stream past a hash table, unsorted and unspilled."""
+    return texts.join(results.hint("shuffle_hash"), "row_id", how)
 
 
 def document_columns(rows: DataFrame, **added: Column) -> DataFrame:

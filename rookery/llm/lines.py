@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.graph.components import merge_groups
-from rookery.llm.corpus import NumberedDocuments, document_columns, folded_words, let
+from rookery.llm.corpus import NumberedDocuments, document_columns, folded_words, join_by_row, let
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace, store
@@ -123,7 +123,7 @@ def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame) -
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), F.lit(0x100000))), 8, "0")
 
-    fetched = texts.join(wanted, "row_id").select(F.inline(let(F.split("text", "\n"), fetch)))
+    fetched = join_by_row(texts, wanted).select(F.inline(let(F.split("text", "\n"), fetch)))
     spelled = F.decode(F.unhex(F.array_join(F.transform(folded_words("line"), code_point), "")), "UTF-32")
     return fetched.select("signature", F.col("first").alias("place"), spelled.alias("spelled"))
 

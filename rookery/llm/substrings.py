@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.batches import row_slices
-from rookery.llm.corpus import NumberedDocuments, document_columns, let, shard_count, words_of
+from rookery.llm.corpus import NumberedDocuments, document_columns, join_by_row, let, shard_count, words_of
 from rookery.llm.passages import HITS_SCHEMA, RUNS_SCHEMA, anchor_runs, match_shard
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.joins import attach_key_total
@@ -86,7 +86,7 @@ def _cut_stretches(texts: DataFrame, suspects: DataFrame, window: int) -> DataFr
     The edges of a very common passage give one anchor any number of different stretches. The runs of
     such a hot anchor are split into single windows, each routed by its own hash.
     """
-    worded = with_costly_columns(texts.join(suspects, "row_id"), {"words": words_of("text")})
+    worded = with_costly_columns(join_by_row(texts, suspects), {"words": words_of("text")})
     runs = worded.select("row_id", "doc_id", "words", F.inline("runs"))
     is_hot, last = F.col("is_hot"), F.col("start") + F.col("n_windows") - 1
     starts = F.when(is_hot, F.sequence("start", last)).otherwise(F.array("start"))
