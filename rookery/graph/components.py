@@ -1,11 +1,15 @@
 """Connected components of any graph that is given as a table of links."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace
 
+TASK_LINKS = 100_000
+
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Each linked `node` with its `group`: one node of its component, the same for all of them.
@@ -17,27 +21,31 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     the chains are, and the links of a hub are spread over many tasks.
     """
     links, measured = work.measure(links.toDF("a", "b").where("a <> b"), "links")
-    merges = []
+    steps = []
     while measured.rows:
-        merges.append(work.store(_lowest_neighbours(links, seed=len(merges)), "parents"))
-        links, measured = work.measure(_links_between(links, merges[-1]), "links")
-    if not merges:
+        # The graph shrinks fast, and late steps would spend their time on starting empty tasks.
+        n_tasks = math.ceil(measured.rows / TASK_LINKS)
+        links = links.coalesce(n_tasks)
+        parents = work.store(_lowest_neighbours(links, seed=len(steps)).coalesce(n_tasks), "parents")
+        steps.append((parents.select("node", F.col("parent").alias("group")), n_tasks))
+        links, measured = work.measure(_links_between(links, parents).coalesce(n_tasks), "links")
+    if not steps:
         return links.toDF("node", "group")
 
     # Resolve from the smallest graph back to the largest, so that each is joined only once.
-    steps = [parents.select("node", F.col("parent").alias("group")) for parents in merges]
-    groups = steps.pop()
-    for step in reversed(steps):
-        groups = work.store(_regrouped(step, groups), "groups")
+    groups, _ = steps.pop()
+    for step, n_tasks in reversed(steps):
+        groups = work.store(regroup(step.coalesce(n_tasks), groups).coalesce(n_tasks), "groups")
     return groups
 
 
 def merge_groups(members: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
     """The stored table `members`, with one value of `group` for all groups that `links` connect."""
-    return work.store(_regrouped(members, connected_components(links, work)), "members")
+    return work.store(regroup(members, connected_components(links, work)), "members")
 
 
-def _regrouped(members: DataFrame, new_groups: DataFrame) -> DataFrame:
+def regroup(members: DataFrame, new_groups: DataFrame) -> DataFrame:
+    """Replace the `group` of stored `members` where a table of old and new groups lists it."""
     moved = members.groupBy("group").count().join(new_groups.toDF("group", "new_group"), "group")
     both = attach_key_total(members, moved, ["group"], "left")
     return both.withColumn("group", F.coalesce("new_group", "group")).select(members.columns)
