@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import folded_words
@@ -12,10 +12,10 @@ from rookery.storage.scratch import Workspace
 
 MAX_LABELS = 20_000
 MAX_MARKERS = 500
-# A marker occurs in this many and this share of the defective examples, and almost only in those.
-MARKER_MIN_DOCS = 5
-MARKER_MIN_SHARE = 0.02
-MARKER_PRECISION = 0.9
+# A marker occurs in this many and this share of the defective examples, and mostly in those.
+MARKER_MIN_DOCS = 3
+MARKER_MIN_SHARE = 0.005
+MARKER_PRECISION = 0.75
 RIDGE = 0.3
 TOLERANCE = 1e-8
 
@@ -31,8 +31,8 @@ class DefectModel:
 
     def log_odds(self) -> Column:
         """The log-odds of the defect, on a row from `with_features`."""
-        terms = (weight * value for weight, value in zip(self.weights, _feature_values(self.markers)))
-        return sum(terms, F.lit(self.intercept))
+        features = _feature_values(_count_markers(self.markers))
+        return sum((weight * value for weight, value in zip(self.weights, features)), F.lit(self.intercept))
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> dict[str, DefectModel]:
@@ -81,12 +81,15 @@ def _count_chars(text: Column, char_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{char_class}+", ""))
 
 
-def _feature_values(markers: tuple[str, ...]) -> list[Column]:
-    def share(part: Column, whole: str) -> Column:
+def _count_markers(markers: tuple[str, ...]) -> Column:
+    return F.size(F.array_intersect("vocabulary", F.array_remove(F.split(F.lit(" ".join(markers)), " "), "")))
+
+
+def _feature_values(n_markers: Column) -> list[Column]:
+    def share(part: Column, whole: Column | str) -> Column:
         return part / F.greatest(whole, F.lit(1))
 
     n_words, n_lines = F.col("n_words"), F.col("n_lines")
-    hits = F.size(F.array_intersect("vocabulary", F.lit(list(markers)).cast("array<string>")))
     return [
         F.pow(n_words + 1, -0.5),
         F.log1p(share(F.col("n_chars"), "n_words")),
@@ -94,13 +97,22 @@ def _feature_values(markers: tuple[str, ...]) -> list[Column]:
         share(n_words - F.col("n_pairs"), "n_words"),
         share(n_lines - F.col("n_distinct_lines"), "n_lines"),
         *(F.sqrt(share(F.col(count), "n_chars")) for count in ("n_upper", "n_digits", "n_symbols")),
-        F.log1p(hits),
+        F.log1p(n_markers),
+        F.sqrt(share(n_markers, F.size("vocabulary"))),
     ]
 
 
 def _fit(examples: DataFrame, max_rows: int) -> DefectModel:
-    markers = _find_markers(examples)
-    values = examples.select(F.array("target", *_feature_values(markers)).alias("values"))
+    candidates, enough = _marker_candidates(examples)
+
+    def markers_without(n_docs: int, n_defective: int) -> tuple[str, ...]:
+        counts = ((word, uses - n_docs, hits - n_defective) for word, uses, hits in candidates)
+        return tuple(word for word, uses, hits in counts if hits >= max(enough, MARKER_PRECISION * uses))
+
+    # Each example sees the markers that the others give, or chance markers would seem infallible.
+    unaided = F.when(F.col("target") > 0.5, _count_markers(markers_without(1, 1)))
+    counted = with_costly_columns(examples, {"n_markers": unaided.otherwise(_count_markers(markers_without(1, 0)))})
+    values = counted.select(F.array("target", *_feature_values(F.col("n_markers"))).alias("values"))
     rows = np.array([row[0] for row in values.orderBy(F.xxhash64("values")).limit(max_rows).collect()])
     if not len(rows):
         return DefectModel((), 0.0, (), 0.5)
@@ -109,15 +121,17 @@ def _fit(examples: DataFrame, max_rows: int) -> DefectModel:
     intercept, *weights = _logistic_regression((features - centre) / spread, targets)
     weights = weights / spread
     base_rate = (targets.sum() + 0.5) / (len(targets) + 1)
-    return DefectModel(markers, float(intercept - centre @ weights), tuple(weights.tolist()), float(base_rate))
+    offset = float(intercept - centre @ weights)
+    return DefectModel(markers_without(0, 0), offset, tuple(weights.tolist()), float(base_rate))
 
 
-def _find_markers(examples: DataFrame) -> tuple[str, ...]:
-    uses = examples.select(F.explode("vocabulary").alias("word"), "target")
-    words = uses.groupBy("word").agg(F.sum("target").alias("hits"), F.avg("target").alias("precision"))
-    enough = F.greatest(examples.agg(F.sum("target")).scalar() * MARKER_MIN_SHARE, F.lit(MARKER_MIN_DOCS))
-    markers = words.where((F.col("hits") >= enough) & (F.col("precision") >= MARKER_PRECISION))
-    return tuple(row.word for row in markers.orderBy(F.desc("hits"), "word").limit(MAX_MARKERS).collect())
+def _marker_candidates(examples: DataFrame) -> tuple[list[Row], float]:
+    """The words that may be markers with their `uses` and defective `hits`, and the hits that one needs."""
+    enough = max(MARKER_MIN_DOCS, MARKER_MIN_SHARE * (examples.agg(F.sum("target")).first()[0] or 0))
+    entries = examples.select(F.explode("vocabulary").alias("word"), "target")
+    words = entries.groupBy("word").agg(F.count("*").alias("uses"), F.sum("target").alias("hits"))
+    likely = words.where(F.col("hits") >= F.greatest(F.lit(enough), MARKER_PRECISION * (F.col("uses") - 1)))
+    return likely.orderBy(F.desc("hits"), "word").limit(MAX_MARKERS).collect(), enough
 
 
 def _logistic_regression(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
