@@ -99,6 +99,11 @@ def split_games(text: Column) -> Column:
     return F.when(text.contains(GAME_START), pieces).otherwise(F.array(text))
 
 
+def with_event_line(pgn: Column) -> Column:
+    """The game, after `[Event "?"]` if it opens with no Event line and would be read as part of another."""
+    return F.when(pgn.startswith(GAME_START), pgn).otherwise(F.concat(F.lit('[Event "?"]\n'), pgn))
+
+
 def _tag_line(name: str) -> Column:
     tag, data_type = TAG_COLUMNS[name]
     if data_type == "boolean":

@@ -29,13 +29,13 @@ def write_checked_games(texts: DataFrame, output: str) -> DataFrame:
     return write_table(checked, output, "status")
 
 
-def load_games(spark: SparkSession, source: str, output: str) -> DataFrame:
+def load_games(spark: SparkSession, source: str, output: str, parted: bool = False) -> DataFrame:
     """Parse PGN files into a Parquet table of games."""
     require_new(spark, output)
-    return write_games(scan_game_texts(spark, source), output)
+    return write_games(scan_game_texts(spark, source, parted), output)
 
 
-def check_games(spark: SparkSession, source: str, output: str) -> DataFrame:
+def check_games(spark: SparkSession, source: str, output: str, parted: bool = False) -> DataFrame:
     """Parse PGN files into a table of valid games and a quarantine of rejected ones."""
     require_new(spark, output)
-    return write_checked_games(scan_game_texts(spark, source), output)
+    return write_checked_games(scan_game_texts(spark, source, parted), output)

@@ -7,9 +7,8 @@ for one file stored in numbered parts, and they carry over from part to part as
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.jobs.reports import publish
-from rookery.operators.scan_order import with_splits
 from rookery.plans import legacy
-from rookery.sources.text import scan_lines, scan_records
+from rookery.sources.text import read_splits, scan_lines
 from rookery.storage.files import require_new
 
 
@@ -36,7 +35,7 @@ def player_rates_compat(
 ) -> DataFrame:
     """Report the legacy player rates, which credit unusual names to the previous player."""
     require_new(spark, output)
-    lines = with_splits(scan_lines(spark, source))
+    lines = read_splits(spark, source)
     return publish(legacy.player_rates_compat(lines, parted), "rates", output)
 
 
@@ -45,5 +44,5 @@ def player_rates_finished_compat(
 ) -> DataFrame:
     """Report the legacy finished-game rates, with doubled draws and shifting denominators."""
     require_new(spark, output)
-    records = with_splits(scan_records(spark, source, "}"))
+    records = read_splits(spark, source, "}")
     return publish(legacy.player_rates_finished_compat(records, parted), "rates_tabbed", output)

@@ -1,38 +1,44 @@
 """Jobs for a folder into which many small PGN files, plain or gzip, are uploaded."""
 
-import math
-import re
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import outcome_counts, outcome_of
-from rookery.functions.pgn import GAME_START, game_schema, tag_value
+from rookery.functions.pgn import GAME_START, game_schema, has_tag_line, tag_value
 from rookery.operators.aggregates import count_matches
+from rookery.operators.games import parse_games
+from rookery.operators.joins import broadcast_if_small
 from rookery.sinks.pgn import write_pgn
-from rookery.sources.pgn import scan_game_texts, scan_games
-from rookery.sources.text import list_files, read_text
+from rookery.sources.pgn import scan_game_texts
+from rookery.sources.text import read_text
+from rookery.sources.uploads import list_uploads, read_uploads
 from rookery.storage import files
-from rookery.storage.scratch import checkpoint
+from rookery.storage.scratch import Workspace, checkpoint
 from rookery.storage.tables import BatchTable
 
-FILES_PER_BATCH = 100_000
+_FILE_VERSION = ["file_name", "size", "modified_ns"]
 
 
 class UploadLoader:
     """Appends the games of new uploads to a table and keeps a ledger of what each file held.
 
-    A batch first records which files it takes, then stores their games, then enters them in the
-    ledger. After a stop, the recorded batch is completed before any other is begun.
+    A file that is damaged, forbidden or gone goes to the `quarantine` with the reason, and none of its
+    games is loaded. It is tried again once its size or date changes.
+
+    The ledger is written last and completes a run. After a stop, the next run sets aside what the
+    unfinished one left, and finds its files to be new still.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.claims = BatchTable(spark, f"{path}/claims", "file_name string, uri string, load_run int")
         self.games = BatchTable(
             spark, f"{path}/games", f"file_name string, first_line bigint, {game_schema()}"
         )
+        self.quarantine = BatchTable(
+            spark,
+            f"{path}/quarantine",
+            "file_name string, size bigint, modified_ns bigint, load_run int, reason string",
+        )
         self.ledger = BatchTable(
             spark,
             f"{path}/ledger",
@@ -40,39 +46,34 @@ class UploadLoader:
             "white_wins bigint, black_wins bigint, draws bigint",
         )
 
-    def load(self, source: str, run: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> None:
+    def load(self, source: str, run: int | None = None) -> None:
         """Load the files in `source` whose names are new, as `run` (by default the last plus one)."""
-        claimed = self.claims.batch_ids()
-        for batch_id in sorted(set(claimed) - set(self.ledger.batch_ids())):
-            self._complete(batch_id)
+        batch_id = len(self.ledger.batch_ids())
+        for table in (self.games, self.quarantine):
+            files.set_aside(self.spark, table.folder(batch_id))
         if run is None:
-            run = (self.claims.read().agg(F.max("load_run")).first()[0] or 0) + 1
-
-        listed = list_files(self.spark, source).groupBy("file_name").agg(F.min("uri").alias("uri"))
-        new = checkpoint(listed.join(self.claims.read(), "file_name", "left_anti"))
-        n_batches = math.ceil(new.count() / files_per_batch)
-        for index in range(n_batches):
-            batch_id = len(claimed) + index
-            batch = new.where(F.pmod(F.xxhash64("file_name"), n_batches) == index)
-            self.claims.write(batch_id, batch.withColumn("load_run", F.lit(run)))
-            self._complete(batch_id)
-
-    def _complete(self, batch_id: int) -> None:
-        claims = self.claims.read_batches([batch_id])
-        # Readers take their paths as a list. It is about `files_per_batch` long, however many are new.
-        paths = [_literal_path(row.uri) for row in claims.select("uri").collect()]
-        self.games.write(batch_id, scan_games(self.spark, paths))
+            run = (self.ledger.read().agg(F.max("load_run")).first()[0] or 0) + 1
+
+        with Workspace(self.spark, "uploads") as work:
+            unloaded = list_uploads(self.spark, source, work).join(self.ledger.read(), "file_name", "left_anti")
+            untried = unloaded.join(self.quarantine.read(), _FILE_VERSION, "left_anti")
+            new, measured = work.measure(untried.withColumn("load_run", F.lit(run)), "new", size=F.sum("size"))
+            if measured.rows:
+                pieces = read_uploads(source, new, measured.rows, measured.size)
+                kept = pieces.where(has_tag_line(F.col("pgn")) | F.col("reason").isNotNull())
+                self._enter(batch_id, new, work.store(parse_games(kept).drop("pgn"), "read"))
+
+    def _enter(self, batch_id: int, new: DataFrame, read: DataFrame) -> None:
+        self.quarantine.write(batch_id, new.join(read.where("reason IS NOT NULL"), "file_name"))
+        failed = broadcast_if_small(self.quarantine.read_batches([batch_id]).select("file_name"))
+        self.games.write(batch_id, read.join(failed, "file_name", "left_anti"))
         held = (
             self.games.read_batches([batch_id])
             .groupBy("file_name")
             .agg(F.count("*").alias("n_games"), *outcome_counts(F.col("result")))
         )
-        self.ledger.write(batch_id, claims.join(held, "file_name", "left").fillna(0))
-
-
-def _literal_path(uri: str) -> str:
-    """The path of exactly one file: Spark reads paths unencoded, and as wildcard patterns."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+        loaded = new.join(failed, "file_name", "left_anti")
+        self.ledger.write(batch_id, loaded.join(held, "file_name", "left").fillna(0))
 
 
 def load_uploads(spark: SparkSession, source: str, output: str, run: int | None = None) -> DataFrame:
@@ -95,17 +96,15 @@ def refile_uploads(spark: SparkSession, source: str, output: str) -> DataFrame:
         F.coalesce(outcome_of(tag_value(pgn, "Result")), F.lit("Other")).alias("outcome"),
         F.concat(pgn, F.lit("\n")).alias("pgn"),
     )
-    workspace = files.OwnedFolder(spark, output, ".refiling")
-    draft, current = f"{workspace.path}/draft", f"{output}/current"
-    write_pgn(games, draft, ["game_year", "outcome"])
-
-    counts = checkpoint(_count_refiled(spark, draft))
-    n_read, n_written = games.count(), counts.agg(F.sum("n_games")).first()[0] or 0
-    if n_written != n_read:
-        raise RuntimeError(f"{source} holds {n_read} games, but {draft} holds {n_written}")
-    files.set_aside(spark, current)
-    files.move(spark, draft, current)
-    workspace.remove()
+    with files.replacing(spark, output) as draft:
+        read = Observation()
+        write_pgn(games.observe(read, F.count("*").alias("games")), draft, ["game_year", "outcome"])
+        counts = checkpoint(_count_refiled(spark, draft))
+        n_written = counts.agg(F.sum("n_games")).first()[0] or 0
+        # Spark drops an empty input from the plan, and the observation with it.
+        n_read = read.get["games"] if n_written else games.count()
+        if n_written != n_read:
+            raise RuntimeError(f"{source} holds {n_read} games, but {n_written} were written")
     return counts
 
 

@@ -4,13 +4,15 @@ Lines are rows of `file_name`, `line_no` and `value`; `line_no` may have gaps. A
 every line that starts with `[Event `, and each piece that has a tag line is a game.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.pgn import GAME_START, has_tag_line
+from rookery.functions.pgn import GAME_START, TAG_COLUMNS, has_tag_line, tag_value
 from rookery.operators.columns import with_costly_columns
-from rookery.operators.joins import broadcast_if_small
-from rookery.operators.ordering import BLOCK_ROWS, carry_between_blocks, rows_so_far
+from rookery.operators.joins import for_joining, store_measured
+from rookery.operators.ordering import BLOCK_ROWS, carry_between_blocks, carry_forward, rows_so_far
 
 
 def _start_line() -> Column:
@@ -24,9 +26,9 @@ def with_sections(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     keys = ["file_name", "_block"]
     blocked = lines.withColumn("_block", F.floor(F.col("line_no") / block_rows))
-    blocks = blocked.groupBy(*keys).agg(F.min(_start_line()).alias("_own"))
-    blocks = blocks.withColumn("_earlier", F.col("_own"))
-    cuts = broadcast_if_small(carry_between_blocks(blocks, ["_earlier"], ["file_name"], "_block"))
+    first_start = F.min(_start_line())
+    blocks, size = store_measured(blocked.groupBy(*keys).agg(*map(first_start.alias, ("_own", "_earlier"))))
+    cuts = for_joining(carry_between_blocks(blocks, size.rows, ["_earlier"], ["file_name"], "_block"), size)
     section = F.when(F.col("line_no") >= F.col("_own"), F.col("_own")).otherwise(F.col("_earlier"))
     return blocked.join(cuts, keys).select(*lines.columns, section.alias("section"))
 
@@ -60,3 +62,13 @@ def keep_games(pieces: DataFrame) -> DataFrame:
 def assemble_games(lines: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`file_name`, `first_line` and `pgn` of every game."""
     return keep_games(assemble_pieces(lines, block_rows))
+
+
+def first_tags(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some tags of every game that has one of them, as text. No game's lines meet in one row or task."""
+    tags = {name: tag_value(F.col("value"), TAG_COLUMNS[name].tag) for name in columns}
+    marks = lines.where(F.col("value").startswith("[")).withColumns({"_start": _start_line(), **tags})
+    needed = marks.drop("value").dropna(how="all", subset=["_start", *columns])
+    firsts = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in columns]
+    placed = carry_forward(needed, ["_start"], ["file_name"], ["line_no"])
+    return placed.groupBy("file_name", "_start").agg(*firsts).select(*columns).dropna(how="all")

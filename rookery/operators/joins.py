@@ -3,10 +3,13 @@
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rookery.storage.scratch import store
+
 BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_KEYS = 1000
 HOT_ROWS = 10_000
@@ -15,16 +18,33 @@ ROWS_PER_SALT = 1000
 MAX_SALTS = 4096
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure `df`, and mark it for broadcast only if it fits `max_bytes`.
+class Size(NamedTuple):
+    """How large a table with flat columns is."""
 
-    Otherwise it is joined by shuffle. Measuring reads it once, so pass a stored or cached table.
-    Its columns must be flat.
-    """
+    rows: int
+    n_bytes: int
+
+
+def _size_measures(df: DataFrame) -> list[Column]:
     sized = [name for name, data_type in df.dtypes if data_type in ("string", "binary")]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in sized), F.lit(16 * len(df.columns)))
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return [F.count("*").alias("rows"), F.zeroifnull(F.sum(row_bytes)).alias("n_bytes")]
+
+
+def store_measured(df: DataFrame) -> tuple[DataFrame, Size]:
+    """Store `df`, and take its size in the same job."""
+    observation = Observation()
+    return store(df.observe(observation, *_size_measures(df)), "measured"), Size(**observation.get)
+
+
+def for_joining(df: DataFrame, size: Size, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `df` for broadcast only if its `size` fits `max_bytes`. Otherwise it is joined by shuffle."""
+    return F.broadcast(df) if size.n_bytes <= max_bytes else df
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure `df` and pass it to `for_joining`. That reads it once, so it should be stored or cached."""
+    return for_joining(df, Size(*df.agg(*_size_measures(df)).first()), max_bytes)
 
 
 def attach_total(df: DataFrame, total: DataFrame) -> DataFrame:
@@ -69,15 +89,19 @@ def find_hot_keys(df: DataFrame, cols: Sequence[str], n_rows: int | None = None)
     return [row.key for row in hot.collect()]
 
 
-def salted_join(df: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """Join distinct rows to a `lookup` with few rows per key, spreading each `hot` key over many tasks.
+def salted_join(
+    df: DataFrame, lookup: DataFrame, on: str | Sequence[str], hot: Sequence, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a `lookup` with few rows per key, spreading each `hot` key over many tasks.
 
-    This suits loops, which find their hot keys once and then join many times. `how` is `inner` or
-    one of the left joins.
+    This suits loops, which find their hot keys once and then join many times. `hot` holds values of the
+    first column of `on`, and may hold None. `how` is `inner` or one of the left joins.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if not hot:
-        return df.join(lookup, key, how)
-    n_salts = F.when(F.col(key).isin(list(hot)), SALTS).otherwise(1)
-    spread = df.withColumn("_salt", F.pmod(F.hash(*df.columns), n_salts))
+        return df.join(lookup, keys, how)
+    key = F.col(keys[0])
+    n_salts = F.when(key.isin(list(hot)) | (key.isNull() & (None in hot)), SALTS).otherwise(1)
+    spread = df.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *df.columns), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

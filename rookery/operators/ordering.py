@@ -4,13 +4,13 @@ A plain window sends a whole file or a whole player to one task. These operators
 consecutive rows instead, and pass only one summary row per block along the sequence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rookery.operators.joins import broadcast_if_small
-from rookery.storage.scratch import checkpoint
+from rookery.operators.joins import for_joining, store_measured
+from rookery.storage.scratch import checkpoint, store
 
 BLOCK_ROWS = 50_000
 MAX_WINDOW_ROWS = 50_000
@@ -52,20 +52,20 @@ def carry_forward(
         block = F.struct(*order_by[:-1], F.floor(F.col(order_by[-1]) / BLOCK_ROWS))
     rows = df.withColumn("_block", block)
     keys = [*partition_by, "_block"]
-    seeds = carry_between_blocks(_closing_values(rows, cols, keys, order_by), cols, partition_by, "_block")
+    blocks, size = store_measured(_closing_values(rows, cols, keys, order_by))
+    seeds = carry_between_blocks(blocks, size.rows, cols, partition_by, "_block")
     return _fill_from_seeds(rows, seeds, cols, keys, order_by, current).select(*df.columns)
 
 
 def carry_between_blocks(
-    blocks: DataFrame, cols: Sequence[str], partition_by: Sequence[str], order_by: str
+    blocks: DataFrame, n_blocks: int, cols: Sequence[str], partition_by: Sequence[str], order_by: str
 ) -> DataFrame:
-    """Given one row per block, replace `cols` by their latest values in the blocks before it.
+    """Given one stored row per block, replace `cols` by their latest values in the blocks before it.
 
     Huge or very sparsely numbered input has too many blocks for one window. They are then grouped
     into ranges, and the same is done once more between those.
     """
-    blocks = checkpoint(blocks)
-    if blocks.count() <= MAX_WINDOW_ROWS:
+    if n_blocks <= MAX_WINDOW_ROWS:
         return _fill(blocks, cols, rows_so_far(partition_by, [order_by], current=False))
     ranged = checkpoint(with_range_blocks(blocks, [*partition_by, order_by]))
     keys = [*partition_by, "block"]
@@ -100,6 +100,25 @@ def _fill(df: DataFrame, cols: Sequence[str], window: WindowSpec) -> DataFrame:
     return df.withColumns({name: F.last(name, ignorenulls=True).over(window) for name in cols})
 
 
+def accumulate(
+    df: DataFrame, order_by: Sequence[Column | str], aggregate: Callable[..., Column], col: str, output: str
+) -> DataFrame:
+    """Add the running `F.sum`, `F.min` or `F.max` of `col` over a whole table, in an order without ties."""
+    ranged = store(with_range_blocks(df, order_by), "ranged")
+    # One row per shuffle partition.
+    blocks = ranged.groupBy("block").agg(aggregate(col).alias(col))
+    seeds = blocks.withColumn(col, aggregate(col).over(rows_so_far([], ["block"], current=False)))
+    seeded = ranged.withColumn("_is_row", F.lit(True)).unionByName(seeds, allowMissingColumns=True)
+    running = aggregate(col).over(rows_so_far(["block"], [F.asc_nulls_first("_is_row"), *order_by]))
+    return seeded.withColumn(output, running).where("_is_row").select(*df.columns, output)
+
+
+def shifted(place: Column, n_places: Column, before: Column) -> Column:
+    """`before` plus a `place` from 1 in a block. It fails unless an earlier pass saw that many places."""
+    changed = F.raise_error(F.lit("the input changed while its rows were being numbered"))
+    return F.when(place.between(1, n_places), before + place).otherwise(changed)
+
+
 def number_rows(
     df: DataFrame, partition_by: Sequence[str], block_by: Sequence[str], counter: str, output: str
 ) -> DataFrame:
@@ -112,12 +131,9 @@ def number_rows(
     keys = [*partition_by, *block_by]
     blocks = df.groupBy(*keys).agg(F.min(counter).alias("_first"), F.count("*").alias("_rows"))
     before = F.sum("_rows").over(rows_so_far(partition_by, block_by)) - F.col("_rows")
-    offsets = broadcast_if_small(checkpoint(blocks.withColumn("_before", before)))
+    offsets = for_joining(*store_measured(blocks.withColumn("_before", before)))
 
-    place = F.col(counter) - F.col("_first") + 1
-    number = F.when(place.between(1, F.col("_rows")), F.col("_before") + place).otherwise(
-        F.raise_error(F.lit("the input changed while its rows were being numbered"))
-    )
+    number = shifted(F.col(counter) - F.col("_first") + 1, F.col("_rows"), F.col("_before"))
     return df.join(offsets, keys, "left").select(*df.columns, number.alias(output))
 
 

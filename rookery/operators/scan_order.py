@@ -1,6 +1,7 @@
 """Operators for the rows of a text scan, while they are still in the order of their file.
 
-Apply `with_splits` to the scan itself. Filters, projections and explodes may follow, but no shuffle.
+The rows come from `read_splits`. Filters, projections and explodes may follow it, but no shuffle. With
+`parted`, each folder stands for one file, stored in parts numbered as in `part-00007`.
 """
 
 from collections.abc import Iterator, Sequence
@@ -8,36 +9,34 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.ordering import carry_forward, number_rows
+from rookery.operators.ordering import carry_forward
 from rookery.storage.scratch import store
 
+_SPLIT = ("_file", "_part", "split_start")
 
-def with_splits(scanned: DataFrame) -> DataFrame:
-    """Add each row's `path` and the byte `split_start` of the split that it was read from."""
-    return scanned.withColumns(
-        {"path": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
-    )
 
+def part_number(path: Column | str) -> Column:
+    """The first number in a file's own name, or 0."""
+    return F.zeroifnull(F.regexp_extract(F.substring_index(path, "/", -1), "[0-9]+", 0).try_cast("bigint"))
 
-def number_scanned(scanned: DataFrame, output: str) -> DataFrame:
-    """Add as `output` each row's number within its file, counted from 1.
 
-    The files are read twice and their rows are not shuffled.
-    """
-    _pin_split_size(scanned.sparkSession)
-    counted = scanned.withColumn("_counter", F.monotonically_increasing_id())
-    return number_rows(counted, ["path"], ["split_start"], "_counter", output).drop("_counter")
+def sum_along_split(size: Column | str) -> Column:
+    """The sum of `size` over the earlier rows of the same split. Only numbers pass through Python."""
 
+    @F.arrow_udf("long")
+    def running_sum(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        last_split, reached = 0, 0
+        for splits, sizes in (map(np.asarray, batch) for batch in batches):
+            before = np.cumsum(sizes, dtype=np.int64) - sizes + reached
+            is_first = splits != np.append(last_split, splits[:-1])
+            before -= np.maximum.accumulate(np.where(is_first, before, 0))
+            last_split, reached = splits[-1], before[-1] + sizes[-1]
+            yield pa.array(before)
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Spark sizes splits by the cores alive at each read. Freeze that, so two reads cut alike."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        cores = str(spark.sparkContext.defaultParallelism)
-        spark.conf.set(setting, spark.conf.get("spark.sql.leafNodeDefaultParallelism", cores))
+    return running_sum.asNondeterministic()(F.xxhash64("path", "split_start"), size)
 
 
 def carry_forward_scanned(
@@ -45,29 +44,24 @@ def carry_forward_scanned(
 ) -> DataFrame:
     """The `wanted` rows, with each of `cols` replaced by its latest non-null value in the same file.
 
-    Each task fills its own rows as it reads them. Only the few at the edges of its batches go on to
-    `carry_forward`, so the files are read once and almost nothing is shuffled.
-
-    With `parted`, each folder stands for one file, stored in parts numbered as in `part-00007`.
+    Each task fills its own rows as it reads them. Only the few at the edges of its batches are stored
+    apart and go on to `carry_forward`, so the files are read once and almost nothing is shuffled.
     """
+    kept = scanned.drop("path", "split_start").columns
+    folder = F.left("path", F.length("path") - F.length(F.substring_index("path", "/", -1)))
     marks = {
+        "_file": F.xxhash64(folder if parted else "path"),
+        "_part": part_number("path") if parted else F.lit(0),
         "_counter": F.monotonically_increasing_id(),
         "_is_wanted": wanted.eqNullSafe(True),
         "_is_last": F.lit(False),
     }
-    filled = store(_fill_batches(scanned.withColumns(marks), cols), "filled")
-
-    name = F.substring_index("path", "/", -1)
-    place = {"_file": F.col("path"), "_part": F.lit(0)}
-    if parted:
-        place = {
-            "_file": F.left("path", F.length("path") - F.length(name)),
-            "_part": F.regexp_extract(name, "[0-9]+", 0).try_cast("bigint"),
-        }
-    is_edge = F.greatest("_is_last", *map(F.isnull, cols))
-    edges = filled.where(is_edge).withColumns(place)
-    carried = carry_forward(edges, cols, ["_file"], ["_part", "split_start", "_counter"]).drop(*place)
-    return filled.where(~is_edge).unionByName(carried).where("_is_wanted").select(scanned.columns)
+    filled = _fill_batches(scanned.withColumns(marks).drop("path"), cols)
+    kind = F.when(F.greatest("_is_last", *map(F.isnull, cols)), "edge").otherwise("inner")
+    stored = store(filled.withColumn("row_kind", kind), "filled", "row_kind")
+    edges = stored.where("row_kind = 'edge'")
+    carried = carry_forward(edges, cols, ["_file"], ["_part", "split_start", "_counter"])
+    return stored.where("row_kind = 'inner'").unionByName(carried).where("_is_wanted").select(kept)
 
 
 def _fill_batches(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -76,7 +70,7 @@ def _fill_batches(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_first = np.zeros(len(batch), dtype=bool)
-            for split in (batch["path"], batch["split_start"]):
+            for split in batch.select(_SPLIT).columns:
                 is_first[1:] |= np.asarray(pc.not_equal(split[1:], split[:-1]))
             is_last = np.append(is_first[1:], True)
             kept = np.flatnonzero(is_last | np.asarray(batch["_is_wanted"]))

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import BLACK_WIN, DRAW, UNFINISHED, WHITE_WIN
-from rookery.functions.pgn import GAME_START
 from rookery.functions.text import first_contained
 from rookery.operators.aggregates import count_by_key, tally_scores
-from rookery.operators.assembly import assemble_games
+from rookery.operators.assembly import first_tags
 from rookery.operators.filters import filter_contains, filter_equals
 from rookery.operators.games import parse_games
 from rookery.operators.ordering import carry_forward
@@ -77,7 +76,7 @@ def player_rates_compat(lines: DataFrame, parted: bool = False) -> DataFrame:
     """Rates per `key` in which a name that is not all letters and spaces is overlooked.
 
     Its games go to the last player of that colour in the same file, or to the empty key. `lines` is a
-    table of numbered lines or a scan `with_splits`; for `parted` see `carry_forward_scanned`.
+    table of numbered lines or a scan from `read_splits`; for `parted` see `rookery.operators.scan_order`.
     """
     white, black = F.col("white"), F.col("black")
     events = _legacy_tags(lines, ["White", "Black", "Result"]).withColumns(
@@ -92,7 +91,7 @@ def player_rates_compat(lines: DataFrame, parted: bool = False) -> DataFrame:
 
 
 def player_rates_finished_compat(records: DataFrame, parted: bool = False) -> DataFrame:
-    """Finished-game rates per `key`, from a scan `with_splits` of records that end at `}`.
+    """Finished-game rates per `key`, from a `read_splits` of records that end at `}`.
 
     They have three faults. Any line that contains `White ` or `Black ` is taken for a name. A draw counts
     twice for White and not for Black. And each rate replaces its count in the next one's denominator.
@@ -122,8 +121,7 @@ def player_rates_finished_compat(records: DataFrame, parted: bool = False) -> Da
 
 def reconcile_rates(lines: DataFrame) -> DataFrame:
     """Each key's corrected and legacy rates side by side, with a `status` that compares them."""
-    needed = filter_contains(lines, "value", [GAME_START, '[White "', '[Black "', '[Result "'])
-    games = parse_games(assemble_games(needed), columns=["white", "black", "result"])
+    games = first_tags(lines, ["white", "black", "result"])
     corrected = player_keys(reports.player_rates(games)).select("key", *RATES)
     legacy_rates = [f"legacy_{rate}" for rate in RATES]
     legacy = player_rates_compat(lines).toDF("key", *legacy_rates)

@@ -10,10 +10,10 @@ from rookery.functions.chess import STANDARD_RESULTS, is_player
 from rookery.functions.moves import closing_result, moves_of
 from rookery.functions.text import trim_blanks
 from rookery.operators.columns import with_costly_columns
-from rookery.operators.joins import attach_key_total, broadcast_if_small
-from rookery.storage.scratch import checkpoint
+from rookery.operators.joins import attach_key_total
+from rookery.storage.scratch import checkpoint, store
 
-_OCCASION = ("white", "black", "game_date", "game_time")
+OCCASION = ("white", "black", "game_date", "game_time")
 
 
 def game_consistency_audit(games: DataFrame) -> DataFrame:
@@ -40,11 +40,11 @@ def repeated_games(games: DataFrame) -> DataFrame:
     A first pass over four short columns finds the rows that can be copies. Only their moves are
     parsed and compared.
     """
-    complete = games.dropna(subset=_OCCASION).withColumn("occasion", F.xxhash64(*_OCCASION))
-    shared = complete.groupBy("occasion").count().where("count > 1").select("occasion")
-    candidates = complete.join(broadcast_if_small(checkpoint(shared)), "occasion", "left_semi")
+    complete = games.dropna(subset=OCCASION).withColumn("occasion", F.xxhash64(*OCCASION))
+    shared = store(complete.groupBy("occasion").count().where("count > 1"), "occasions")
+    candidates = attach_key_total(complete, shared, ["occasion"])
     played = with_costly_columns(candidates, {"moves": F.array_join(moves_of(F.col("movetext")), " ")})
-    copies = played.where(F.col("moves") != "").groupBy(*_OCCASION, "moves").agg(
+    copies = played.where(F.col("moves") != "").groupBy(*OCCASION, "moves").agg(
         F.count("*").alias("copies"),
         F.count_distinct("game_no").alias("n_numbers"),
         F.count_distinct("result").alias("n_results"),

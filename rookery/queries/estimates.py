@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.plans import estimates
-from rookery.sources.tables import read_table
+from rookery.sources.names import path_below
+from rookery.sources.tables import read_table, table_path
 
 
 def approx_active_players(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,5 +30,6 @@ def approx_frequent_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def sampled_result_share(spark: SparkSession, tables: str) -> DataFrame:
     """A poll of one game in ten: outcome shares with 95 percent margins, the same on every run."""
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    file = path_below(spark, table_path(tables, "games"), F.col("_metadata.file_path"))
+    place = F.struct(file, "_metadata.row_index")
     return estimates.sampled_result_share(read_table(spark, tables, "games"), row_id=place)

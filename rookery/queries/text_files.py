@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.sinks.unpack import unpack_files, unpack_lines, unpack_texts
+from rookery.sinks.unpack import unpack_files, unpack_in_order, unpack_texts, unpack_whole_games
 from rookery.sources.tables import read_table
 from rookery.storage.scratch import scratch_folder, scratch_path
 
@@ -20,9 +20,10 @@ def _run(job: Job, spark: SparkSession, unpack: Callable[[str], None], **options
 
 
 def run_on_archive(job: Job, spark: SparkSession, tables: str, **options) -> DataFrame:
-    """Run a report job on the files of `pgn_lines`."""
+    """Run a report job on the files of `pgn_lines`. A `parted` job follows their lines, not their games."""
     lines = read_table(spark, tables, "pgn_lines")
-    return _run(job, spark, lambda path: unpack_lines(lines, path), **options)
+    unpack = unpack_in_order if options.get("parted") else unpack_whole_games
+    return _run(job, spark, lambda path: unpack(lines, path), **options)
 
 
 def run_on_texts(job: Job, spark: SparkSession, tables: str, table: str, col: str) -> DataFrame:

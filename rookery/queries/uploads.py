@@ -11,7 +11,7 @@ from rookery.jobs.ingest import load_games
 from rookery.queries import sql_parts as sql
 from rookery.queries.archive import TYPED_COLUMNS
 from rookery.queries.text_files import upload_folder
-from rookery.sinks.unpack import original_name, unpack_files
+from rookery.sinks.unpack import unpack_files
 from rookery.sources import text
 from rookery.sources.tables import read_table
 from rookery.storage.scratch import scratch_path
@@ -19,13 +19,9 @@ from rookery.storage.scratch import scratch_path
 FIRST_LOAD = datetime(2023, 1, 1, tzinfo=UTC)
 
 
-def _under_original_names(df: DataFrame) -> DataFrame:
-    return df.withColumn("file_name", original_name(F.col("file_name")))
-
-
 def scan_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The numbered lines of all uploads, read from their plain and gzip files."""
-    return _under_original_names(text.scan_lines(spark, upload_folder(spark, tables), ordered=True))
+    return text.scan_lines(spark, upload_folder(spark, tables), ordered=True)
 
 
 SCAN_LINES_SQL = f"SELECT * FROM {sql.UPLOAD_LINES}"
@@ -34,7 +30,7 @@ SCAN_LINES_SQL = f"SELECT * FROM {sql.UPLOAD_LINES}"
 def scan_records(spark: SparkSession, tables: str) -> DataFrame:
     """The numbered records of all uploads, each ending at `}`, with its number of lines."""
     records = text.scan_records(spark, upload_folder(spark, tables), "}", ordered=True)
-    return _under_original_names(records).withColumn("n_lines", F.size(lines_of(F.col("value"))))
+    return records.withColumn("n_lines", F.size(lines_of(F.col("value"))))
 
 
 SCAN_RECORDS_SQL = f"""
@@ -48,8 +44,7 @@ WHERE record_no < len(cut) OR value <> ''"""
 
 def scan_upload_games(spark: SparkSession, tables: str) -> DataFrame:
     """Parse the folder of uploads into a typed table of games, write it and return it."""
-    games = load_games(spark, upload_folder(spark, tables), scratch_path(spark, "games"))
-    return _under_original_names(games)
+    return load_games(spark, upload_folder(spark, tables), scratch_path(spark, "games"))
 
 
 SCAN_UPLOAD_GAMES_SQL = f"SELECT {TYPED_COLUMNS} FROM {sql.UPLOAD_GAMES}"
@@ -66,7 +61,7 @@ def incremental_file_load(spark: SparkSession, tables: str) -> DataFrame:
     unpack_files(uploads.where(~is_early), folder)
     loader.load(folder, run=2)
     loader.load(folder, run=3)
-    return _under_original_names(loader.ledger.read())
+    return loader.ledger.read()
 
 
 INCREMENTAL_FILE_LOAD_SQL = f"""

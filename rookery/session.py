@@ -42,3 +42,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that check a long list of files with one task per core instead of one per file."""
     cores = spark.sparkContext.defaultParallelism
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, which stay with the files that are read through it."""
+    side = spark.newSession()
+    for key, value in (*(spark.conf.getAll.items() - side.conf.getAll.items()), *settings.items()):
+        if side.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
+    return side

@@ -5,19 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.pgn import GAME_START
+from rookery.functions.pgn import with_event_line
 
 
 def write_pgn(games: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the column `pgn`, whose lines all end in LF, with an empty line after each game.
 
-    A game that does not open with an Event line gets `[Event "?"]`, or it would be read back as
-    part of the game before it. With `partition_by`, each folder gets few files if it is small and
-    is written by many tasks if it is large.
+    With `partition_by`, each folder gets few files if it is small and is written by many tasks if it
+    is large.
     """
-    pgn = F.col("pgn")
-    whole = F.when(pgn.startswith(GAME_START), pgn).otherwise(F.concat(F.lit('[Event "?"]\n'), pgn))
-    texts = games.select(*partition_by, whole.alias("pgn"))
+    texts = games.select(*partition_by, with_event_line(F.col("pgn")).alias("pgn"))
     if partition_by:
         texts = texts.hint("rebalance", *partition_by)
     texts.write.partitionBy(*partition_by).text(path)

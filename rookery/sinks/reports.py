@@ -18,7 +18,12 @@ def write_report(
 
     A line break inside a key is written as a space, so that an entry never spans lines.
     """
-    sort_text_key(df, key, partitions).select(_line(key, value)).write.text(path)
+    write_sorted_report(sort_text_key(df, key, partitions), path, key, value)
+
+
+def write_sorted_report(ordered: DataFrame, path: str, key: str = "key", value: str = "value") -> None:
+    """Like `write_report`, for rows that are in order already."""
+    ordered.select(_line(key, value)).write.text(path)
 
 
 def write_reports_by(df: DataFrame, path: str, by: str, key: str, value: str) -> None:

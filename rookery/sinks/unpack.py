@@ -1,27 +1,31 @@
-"""Turn tables that hold raw text back into the text files that they stand for."""
+"""Turn tables that hold raw text back into the text files that they stand for.
+
+Archive lines are rows of `file_name`, `line_no` and `value`. Each of their files becomes a folder of
+parts, so that many tasks can write a large one.
+"""
 
 import gzip
-import re
 import uuid
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.text import BYTE_ORDER_MARK
 from rookery.operators.assembly import with_sections
 from rookery.operators.ordering import BLOCK_ROWS
-from rookery.sources.pgn import EVENT_OPENING
+from rookery.sources.names import record_names, stored_name
 from rookery.storage import files
 
-# The dot of a suffix, other than `.gz`, that means something special to Hadoop's readers.
-_MISLEADING_DOT = r"\.(?!gz\z)(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)\z)"
-
 
 def _shielded(text: Column) -> Column:
-    """Put an empty line before text whose start a reader would take for a mark and consume."""
-    at_risk = text.startswith(BYTE_ORDER_MARK) | text.startswith(EVENT_OPENING + "[")
-    return F.when(at_risk, F.concat(F.lit("\r"), text)).otherwise(text)
+    """Put an empty line before text that opens with a byte-order mark, which a reader would drop."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\r"), text)).otherwise(text)
+
+
+def _write_parts(lines: DataFrame, path: str) -> None:
+    named = lines.withColumn("file_name", stored_name(F.col("file_name")))
+    ordered = named.sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", _shielded(F.col("value")).alias("value")).write.partitionBy("file_name").text(path)
 
 
 def unpack_texts(df: DataFrame, col: str, path: str) -> None:
@@ -30,31 +34,19 @@ def unpack_texts(df: DataFrame, col: str, path: str) -> None:
 
 
 def unpack_lines(lines: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> None:
-    """Write rows of `file_name`, `line_no` and `value` as one folder per file.
-
-    A large file is written by many tasks, in numbered parts that are cut between games. A name
-    that is not ASCII is replaced by its `stored_name`.
-    """
-    sections = with_sections(lines, block_rows).repartitionByRange("file_name", "section")
-    name = F.col("file_name")
-    portable = F.when(F.length(name) == F.octet_length(name), name).otherwise(stored_name(name))
-    ordered = sections.withColumn("file_name", portable).sortWithinPartitions("file_name", "line_no")
-    texts = ordered.select("file_name", _shielded(F.col("value")).alias("value"))
-    texts.write.partitionBy("file_name").text(path)
+    """Write archive lines for any job: parts are cut between games and numbered in order."""
+    _write_parts(with_sections(lines, block_rows).repartitionByRange("file_name", "section"), path)
+    record_names(lines, path)
 
 
-def stored_name(file_name: Column) -> Column:
-    """An ASCII name that every file system accepts and no reader skips or takes for an archive.
-
-    It is the URL-encoded name, with `~` before one that would be hidden.
-    """
-    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(F.regexp_replace(encoded, _MISLEADING_DOT, "%2E"), r"\A(?![^_.])", "~")
+def unpack_whole_games(lines: DataFrame, path: str) -> None:
+    """Write archive lines for jobs that take each game by itself. That saves putting the parts in order."""
+    _write_parts(with_sections(lines).repartition("file_name", "section"), path)
 
 
-def original_name(stored: Column) -> Column:
-    """The inverse of `stored_name`."""
-    return F.url_decode(F.replace(stored, F.lit("~")))
+def unpack_in_order(lines: DataFrame, path: str) -> None:
+    """Write archive lines for jobs that know nothing of games, in numbered parts of about equal size."""
+    _write_parts(lines.repartitionByRange("file_name", "line_no"), path)
 
 
 def unpack_files(uploads: DataFrame, folder: str) -> None:
@@ -63,12 +55,10 @@ def unpack_files(uploads: DataFrame, folder: str) -> None:
     Names that end in `.gz` are compressed. Spark's writers cannot choose file names, so each task
     writes its files itself. A file gets its name only when complete, so a task can be retried.
     """
-    files.make_folder(uploads.sparkSession, folder)
-    # Arrow knows S3 under another scheme than Hadoop does.
-    uri = re.sub(r"\As3a:", "s3:", files.qualified(uploads.sparkSession, folder))
+    record_names(uploads, folder)
+    file_system, root = files.locate(uploads.sparkSession, folder)
 
     def write_files(rows):
-        file_system, root = FileSystem.from_uri(uri)
         for name, content in rows:
             draft = f"{root}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as stream:

@@ -7,7 +7,7 @@ shuffled. The rest (after a lone CR, or at an Event line without its quote) are
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.pgn import split_games
@@ -15,44 +15,71 @@ from rookery.functions.text import BYTE_ORDER_MARK, count_line_feeds, unify_line
 from rookery.operators.assembly import keep_games
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games
-from rookery.operators.scan_order import with_splits
+from rookery.operators.ordering import shifted
+from rookery.operators.scan_order import sum_along_split
+from rookery.sources.names import Paths
 from rookery.sources.tables import folder_watcher
-from rookery.sources.text import Paths, number_in_file, read_text
+from rookery.sources.text import SPLIT, place_splits, read_marking_starts, read_splits
 
-EVENT_OPENING = '[Event "'
-_SEPARATOR = "\n" + EVENT_OPENING
+_EVENT_OPENING = '[Event "'
+_SEPARATOR = "\n" + _EVENT_OPENING
 
 
-def scan_game_texts(spark: SparkSession, path: Paths) -> DataFrame:
-    """`file_name`, `first_line` and `pgn` of every game. `pgn` is its lines joined by LF."""
-    records = with_splits(read_text(spark, path, _SEPARATOR))
-    texts = records.withColumn("value", unify_line_ends(F.concat("value", F.lit("\n"))))
-    piece = F.posexplode(split_games(F.col("value"))).alias("piece", "pgn")
-    pieces = texts.select("path", "split_start", piece)
-    # Each piece stands in once for each of its lines, so that numbering rows numbers lines.
-    line = F.explode(F.sequence(F.lit(1), count_line_feeds(F.col("pgn")), F.lit(1)))
-    numbered = number_in_file(pieces.withColumn("line", line), "first_line").where("line = 1")
+def _restored(text: Column, follows_separator: Column) -> Column:
+    """`text` with the start of the Event line that the reader consumed."""
+    return F.when(follows_separator, F.concat(F.lit(_EVENT_OPENING), text)).otherwise(text)
+
+
+def scan_pieces(spark: SparkSession, path: Paths, parted: bool = False) -> DataFrame:
+    """`file_name`, `first_line` and `pgn` of every piece, game or not. Each line of `pgn` ends in LF.
 
-    follows_separator = (F.col("piece") == 0) & (F.col("first_line") > 1)
-    whole = F.when(follows_separator, F.concat(F.lit(EVENT_OPENING), "pgn")).otherwise(F.col("pgn"))
-    restored = with_costly_columns(numbered, {"pgn": whole})
-    return keep_games(restored.select("file_name", "first_line", "pgn"))
+    With `parted`, each folder is one file in numbered parts that were cut between games. A first pass
+    counts the lines of each split.
+    """
+    records = read_splits(spark, path, _SEPARATOR).withColumns(
+        {"ends_line": F.col("value").endswith("\n"), "value": unify_line_ends(F.concat("value", F.lit("\n")))}
+    )
+    pieces = records.select(*SPLIT, "ends_line", F.posexplode(split_games(F.col("value"))).alias("piece", "pgn"))
+    sized = pieces.withColumn("n_lines", count_line_feeds(F.col("pgn")))
+    summed = sized.withColumn("offset", sum_along_split("n_lines"))
+
+    # No separator follows the last record of a file, so the line feed that it was given may be one too many.
+    is_final = F.col("split_start") == F.max("split_start").over(Window.partitionBy("path"))
+    splits = (
+        summed.groupBy(SPLIT)
+        .agg(F.sum("n_lines").alias("n_counted"), F.max_by("ends_line", "offset").alias("is_padded"))
+        .withColumn("n", F.col("n_counted") - (is_final & F.col("is_padded")).cast("int"))
+    )
+    offset, pgn = F.col("offset"), F.col("pgn")
+    exact = F.when(offset + F.col("n_lines") > F.col("n"), F.left(pgn, F.length(pgn) - 1)).otherwise(pgn)
+    follows_separator = (F.col("piece") == 0) & (F.col("split_start") + offset > 0)
+    placed = {
+        "first_line": shifted(offset + 1, F.col("n_counted"), F.col("before")),
+        "pgn": _restored(exact, follows_separator),
+    }
+    joined = summed.join(place_splits(splits, path, parted), SPLIT, "left")
+    return with_costly_columns(joined, placed).select("file_name", *placed)
+
+
+def scan_game_texts(spark: SparkSession, path: Paths, parted: bool = False) -> DataFrame:
+    """`file_name`, `first_line` and `pgn` of every game. `pgn` is its lines joined by LF."""
+    return keep_games(scan_pieces(spark, path, parted))
 
 
-def scan_games(spark: SparkSession, path: Paths) -> DataFrame:
+def scan_games(spark: SparkSession, path: Paths, parted: bool = False) -> DataFrame:
     """The typed games table, with the `file_name` and `first_line` at which each game stands."""
-    return parse_games(scan_game_texts(spark, path)).drop("pgn")
+    return parse_games(scan_game_texts(spark, path, parted)).drop("pgn")
 
 
 def scan_game_tags(spark: SparkSession, path: Paths, columns: Sequence[str]) -> DataFrame:
     """Some tag columns of every game that has one of them, in a single pass over the files.
 
-    This is the fast way into the reports. It never sees the `[Event "` that it cuts at, so it
-    offers neither `event` nor `movetext`, and a tag glued directly onto those characters counts.
+    This is the fast way into the reports, as it does not number lines.
     """
-    if {"event", "movetext"} & set(columns):
-        raise ValueError("event and movetext need the whole text of a game: use scan_games")
-    return _tags(read_text(spark, path, _SEPARATOR), columns)
+    if "movetext" in columns:
+        raise ValueError("movetext is no tag: use scan_games")
+    records = read_marking_starts(spark, path, _SEPARATOR)
+    return _tags(records.select(_restored(F.col("value"), ~F.col("opens_file")).alias("value")), columns)
 
 
 def watch_game_tags(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

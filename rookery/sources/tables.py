@@ -14,6 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rookery.functions.pgn import game_schema
 
+BATCH_BYTES_SETTING = "rookery.stream.maxBatchBytes"
+BATCH_BYTES = 16 * 1024**3
+
 SCHEMAS = {
     "games": game_schema(),
     "pgn_lines": "file_name string, line_no bigint, value string",
@@ -43,8 +46,10 @@ def folder_watcher(spark: SparkSession) -> DataStreamReader:
     """A reader of every new file in a folder and its sub-folders, however old its date is.
 
     By default Spark skips a file that is a week older than the newest one, as a copied file may be.
+    A backlog is worked off in batches of at most the bytes that `BATCH_BYTES_SETTING` names.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    limit = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=limit)
 
 
 def watch_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -4,14 +4,18 @@ Folders are read with their sub-folders. A byte-order mark that opens a file is
 files are split between tasks, and no result depends on where.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.operators.scan_order import number_scanned, with_splits
-from rookery.session import default_settings, listing_settings
+from rookery.operators.joins import for_joining, store_measured
+from rookery.operators.ordering import rows_so_far, shifted
+from rookery.operators.scan_order import part_number
+from rookery.session import default_settings, listing_settings, side_session
+from rookery.sources.names import Paths, path_below, root_of, with_original_names
 
-Paths = str | list[str]
+SPLIT = ["path", "split_start"]
+# `monotonically_increasing_id` counts the rows of a task in this many of its lowest bits.
+_ROW_BITS = 33
 
 
 def read_text(spark: SparkSession, path: Paths, delimiter: str | None = None) -> DataFrame:
@@ -20,33 +24,62 @@ def read_text(spark: SparkSession, path: Paths, delimiter: str | None = None) ->
         return spark.read.text(path, lineSep=delimiter, recursiveFileLookup=True)
 
 
-def file_name_of(uri: Column) -> Column:
-    """The plain name of the file at `uri`, in which Spark has percent-encoded some characters."""
-    name = F.substring_index(uri, "/", -1)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
+def read_splits(spark: SparkSession, path: Paths, delimiter: str | None = None) -> DataFrame:
+    """Like `read_text`, with each row's `path` and the byte `split_start` of its split.
 
+    Spark would size splits by the cores alive at each read. These are the same in every read.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    n_splits = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return _read_with(spark, path, delimiter, {setting: n_splits})
+
+
+def read_marking_starts(spark: SparkSession, path: Paths, delimiter: str) -> DataFrame:
+    """Like `read_text`, with `opens_file` true for the first record of each file, in a single pass.
+
+    Opening a file is priced as high as a whole split, so that no task gets two. Then the first row of
+    a task is the first of its split.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    is_first = (F.monotonically_increasing_id() % 2**_ROW_BITS + F.col("split_start")) == 0
+    return _read_with(spark, path, delimiter, settings).select("value", is_first.alias("opens_file"))
 
-def list_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """`uri` and `file_name` of every file under `path`, empty ones too. None is opened."""
-    # Joined in the JVM, because `inputFiles()` would fetch the names with one call each.
-    listing = read_text(spark, path)._jdf.inputFiles()
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", listing)
-    files = spark.createDataFrame(pa.table({"uri": pa.array(filter(None, uris.split("\n")), pa.string())}))
-    return files.withColumn("file_name", file_name_of(F.col("uri")))
+
+def _read_with(spark: SparkSession, path: Paths, delimiter: str | None, settings: dict[str, str]) -> DataFrame:
+    """A scan that is split by `settings`, but belongs to `spark` and leaves its settings alone."""
+    scanned = read_text(side_session(spark, settings), path, delimiter)
+    nothing = spark.sql("SELECT '' AS value, '' AS path, 0L AS split_start LIMIT 0")
+    return nothing.union(scanned.select("value", "_metadata.file_path", "_metadata.file_block_start"))
+
+
+def place_splits(splits: DataFrame, path: Paths, parted: bool = False) -> DataFrame:
+    """Give each split of `read_splits(path)` a `file_name`, and the sum of `n` `before` it in that file.
+
+    With `parted`, each folder stands for one file. The result is ready to be joined to the rows.
+    """
+    root = root_of(splits.sparkSession, path)
+    name = path_below(splits.sparkSession, root, F.col("path"))
+    if parted:
+        name = F.regexp_replace(name, r"(?<![^/])file_name=|(?:\A|/)[^/]*\z", "")
+    named = with_original_names(splits.withColumn("file_name", name), root)
+    so_far = F.sum("n").over(rows_so_far(["file_name"], [part_number("path"), *SPLIT]))
+    return for_joining(*store_measured(named.withColumn("before", so_far - F.col("n"))))
 
 
-def number_in_file(rows: DataFrame, output: str) -> DataFrame:
-    """Replace the columns of `with_splits` by `file_name` and each row's number, as `output`."""
-    others = rows.drop("path", "split_start").columns
-    numbered = number_scanned(rows, output)
-    return numbered.select(file_name_of(F.col("path")).alias("file_name"), output, *others)
+def _numbered(spark: SparkSession, path: Paths, delimiter: str | None, output: str) -> DataFrame:
+    """`file_name`, a number from 1 in that file, and `value`. The files are read twice, and not shuffled."""
+    rows = read_splits(spark, path, delimiter).withColumn("counter", F.monotonically_increasing_id())
+    splits = rows.groupBy(SPLIT).agg(F.min("counter").alias("first"), F.count("*").alias("n"))
+    number = shifted(F.col("counter") - F.col("first") + 1, F.col("n"), F.col("before"))
+    return rows.join(place_splits(splits, path), SPLIT, "left").select("file_name", number.alias(output), "value")
 
 
 def scan_lines(spark: SparkSession, path: Paths, ordered: bool = False) -> DataFrame:
     """One `value` per line, which ends at LF, CRLF or CR. `ordered` adds `file_name`, `line_no`."""
-    lines = read_text(spark, path)
-    return number_in_file(with_splits(lines), "line_no") if ordered else lines
+    return _numbered(spark, path, None, "line_no") if ordered else read_text(spark, path)
 
 
 def scan_records(
@@ -56,5 +89,4 @@ def scan_records(
 
     The delimiter is removed. Text after the last one is a record only if there is any.
     """
-    records = read_text(spark, path, delimiter)
-    return number_in_file(with_splits(records), "record_no") if ordered else records
+    return _numbered(spark, path, delimiter, "record_no") if ordered else read_text(spark, path, delimiter)

@@ -1,56 +1,89 @@
-"""Folder handling through Hadoop's file system API, so every URI that Spark can read works."""
+"""Folder handling, through Arrow, on local disks, HDFS and object stores.
 
+Paths are written as for Spark: not percent-encoded, and on the cluster's default file system unless
+they name another.
+"""
+
+import os
 import posixpath
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# The scheme, authority and location of a path.
+PATH_PARTS = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/]*))?(.*)"
+# The schemes that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+@cache
+def _default_file_system(context: SparkContext) -> str:
+    return SparkSession.builder.getOrCreate().sql("SET fs.defaultFS").first().value
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def resolve(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute location that Spark takes `path` for. Nothing is opened."""
+    context = spark.sparkContext
+    scheme, authority, location = re.match(PATH_PARTS, path).groups("")
+    default_scheme, default_authority, _ = re.match(PATH_PARTS, _default_file_system(context)).groups("")
+    if scheme in ("", default_scheme):
+        scheme, authority = default_scheme, authority or default_authority
+    home = os.getcwd() if scheme == "file" else f"/user/{context.sparkUser()}"
+    return scheme, authority, posixpath.normpath(posixpath.join(home, location or "/"))
+
 
+@cache
+def _connect(scheme: str, authority: str) -> tuple[FileSystem, str]:
+    if scheme == "file":
+        return LocalFileSystem(), ""
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a wildcard path."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
 
+def locate(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system of `path`, which tasks can use too, and the location on it."""
+    scheme, authority, location = resolve(spark, path)
+    file_system, root = _connect(scheme, authority)
+    return file_system, root.rstrip("/") + location
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, resolved as Spark would resolve it."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.get_file_info(location).type != FileType.NotFound
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of what lies directly in `folder`; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    """The sorted names of what lies directly in `folder`; none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    if file_system.get_file_info(location).type != FileType.Directory:
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(entry.base_name for entry in file_system.get_file_info(FileSelector(location)))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and any missing parents."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    file_system, location = locate(spark, path)
+    file_system.create_dir(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+    """Rename a folder within one file system. On an object store that goes file by file."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    if file_system.type_name not in _OBJECT_STORES:
+        file_system.move(old, new)
+        return
+    for entry in file_system.get_file_info(FileSelector(old, recursive=True)):
+        if entry.is_file:
+            file_system.move(entry.path, new + entry.path.removeprefix(old))
 
 
 def require_new(spark: SparkSession, *paths: str | None) -> None:
@@ -61,7 +94,7 @@ def require_new(spark: SparkSession, *paths: str | None) -> None:
 
 
 def set_aside(spark: SparkSession, path: str) -> None:
-    """Rename `path`, if it exists, so that Spark and Hadoop readers skip it. Nothing is deleted."""
+    """Rename `path`, if it exists, so that readers skip it. Nothing is deleted."""
     if exists(spark, path):
         parent, name = posixpath.split(path.rstrip("/"))
         move(spark, path, f"{parent}/.replaced-{uuid.uuid4().hex}-{name}")
@@ -86,8 +119,8 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     write(folder)
     if not is_finished(spark, folder):
         # Some clusters turn Spark's own marker off.
-        file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-        file_system.create(marker).close()
+        file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
+        file_system.open_output_stream(marker).close()
 
 
 class OwnedFolder:
@@ -100,5 +133,28 @@ class OwnedFolder:
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""
-        file_system, location = _locate(self._spark, self.path)
-        file_system.delete(location, True)
+        file_system, location = locate(self._spark, self.path)
+        file_system.delete_dir(location)
+
+
+@contextmanager
+def replacing(spark: SparkSession, output: str) -> Iterator[str]:
+    """A path to write to, which becomes `<output>/current` if the block ends without an error.
+
+    What stood there is set aside. If a run stops between those two renames, the next completes them.
+    """
+    current, checked = f"{output}/current", f"{output}/.checked"
+
+    def promote() -> None:
+        if exists(spark, checked):
+            set_aside(spark, current)
+            move(spark, checked, current)
+
+    promote()
+    drafts = OwnedFolder(spark, output, ".drafts")
+    try:
+        yield f"{drafts.path}/draft"
+        move(spark, f"{drafts.path}/draft", checked)
+    finally:
+        drafts.remove()
+    promote()

@@ -48,8 +48,7 @@ class StreamingJob(ABC):
     def start(self, source: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint, and stop once caught up or else poll `every` interval."""
         checkpoint = f"{self.path}/_checkpoint"
-        batches = f"{self.path}/{{*,*/*}}/batch=[0-9]*"
-        if not files.exists(self.spark, checkpoint) and files.any_match(self.spark, batches):
+        if not files.exists(self.spark, checkpoint) and self._has_batches(self.path):
             # Batch ids would start again at 0, and new batches would pass for repeats of old ones.
             raise FileExistsError(f"{self.path} has stored batches but no checkpoint")
 
@@ -73,6 +72,12 @@ class StreamingJob(ABC):
         with default_settings(self.spark, listing_settings(self.spark)):
             self.start(source, every).awaitTermination()
 
+    def _has_batches(self, folder: str) -> bool:
+        names = [name for name in files.child_names(self.spark, folder) if not name.startswith(".")]
+        if any(name.startswith("batch=") for name in names):
+            return any(name.removeprefix("batch=").isdigit() for name in names)
+        return any(self._has_batches(f"{folder}/{name}") for name in names)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self.output_mode == "append":
             self.store(batch, batch_id)

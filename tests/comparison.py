@@ -23,7 +23,7 @@ def connect(tables: Path) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = tables / f"{name}.parquet"
         if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
+            files = path / "**" / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 

@@ -103,3 +103,9 @@ def test_the_sample_is_fair_and_does_not_depend_on_partitioning(spark, tables, s
 def test_copies_of_one_game_are_sampled_one_by_one(spark, tmp_path):
     write_rows(tmp_path / "games.parquet", "games", [{"game_no": 1, "result": "1-0"}] * 5000)
     assert_fair_sample(estimates.sampled_result_share(spark, str(tmp_path)).collect(), tmp_path)
+
+
+def test_partition_folders_that_share_a_file_name_are_sampled_apart(spark, tmp_path):
+    for day in range(300):
+        write_rows(tmp_path / f"games.parquet/day={day}/part-0.parquet", "games", [{"result": "1-0"}] * 2)
+    assert_fair_sample(estimates.sampled_result_share(spark, str(tmp_path)).collect(), tmp_path)

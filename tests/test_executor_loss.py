@@ -4,7 +4,7 @@ import pytest
 
 from rookery.graph.pools import player_pools
 from rookery.queries.catalog import QUERIES, sql_of
-from rookery.storage.scratch import LoopState
+from rookery.storage.scratch import Workspace
 from tests.builders import games_between
 from tests.comparison import assert_matches_sql
 from tests.faults import lose_executor_data
@@ -22,12 +22,12 @@ def test_ordered_results_are_recomputed_alike(spark, odd_tables, set_conf, name)
 
 
 def test_a_loop_goes_on_after_a_loss_before_every_step(spark, monkeypatch):
-    advance = LoopState.advance
+    store = Workspace.store
 
-    def lose_and_advance(state, df):
+    def lose_and_store(work, df, label):
         lose_executor_data(spark)
-        advance(state, df)
+        return store(work, df, label)
 
-    monkeypatch.setattr(LoopState, "advance", lose_and_advance)
+    monkeypatch.setattr(Workspace, "store", lose_and_store)
     pools = player_pools(games_between(spark, [(f"p{number}", f"p{number + 1}") for number in range(20)]))
     assert [row[1:] for row in pools.collect()] == [("p0", 21)] * 21

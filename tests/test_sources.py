@@ -1,15 +1,15 @@
 """The file readers give the same rows wherever files are split, packed or compressed."""
 
 import pytest
-from pyspark.sql import functions as F
 
+from rookery.cli import main
 from rookery.operators.games import REPORT_FIELDS
 from rookery.queries import sql_parts as sql
 from rookery.queries.uploads import SCAN_LINES_SQL, SCAN_RECORDS_SQL
-from rookery.sinks.unpack import original_name, unpack_files, unpack_lines
+from rookery.sinks.unpack import unpack_files, unpack_in_order, unpack_lines
 from rookery.sources import pgn, text
 from rookery.sources.tables import read_table
-from tests.builders import TELLING_GAMES, game_text, write_files
+from tests.builders import TELLING_GAMES, frame, game_text, line_rows, part_lines, write_files
 from tests.comparison import assert_same_rows, select
 
 
@@ -26,24 +26,20 @@ def split_bytes(request, set_conf):
     set_conf("spark.sql.files.openCostInBytes", 1)
 
 
-def named_rows(df) -> list:
-    return df.withColumn("file_name", original_name(F.col("file_name"))).collect()
-
-
 def test_numbered_lines(spark, odd_tables, uploads, split_bytes):
     lines = text.scan_lines(spark, uploads, ordered=True)
-    assert_same_rows(named_rows(lines), select(odd_tables, SCAN_LINES_SQL))
+    assert_same_rows(lines.collect(), select(odd_tables, SCAN_LINES_SQL))
 
 
 def test_numbered_records(spark, odd_tables, uploads, split_bytes):
     records = text.scan_records(spark, uploads, ordered=True)
-    assert_same_rows(named_rows(records), [row[:3] for row in select(odd_tables, SCAN_RECORDS_SQL)])
+    assert_same_rows(records.collect(), [row[:3] for row in select(odd_tables, SCAN_RECORDS_SQL)])
 
 
 def test_game_texts_and_their_first_lines(spark, odd_tables, uploads, split_bytes):
     whole_text = "rtrim(array_to_string(lines, chr(10)), chr(10))"
     expected = select(odd_tables, f"SELECT file_name, first_line, {whole_text} FROM {sql.UPLOAD_GAMES}")
-    assert_same_rows(named_rows(pgn.scan_game_texts(spark, uploads)), expected)
+    assert_same_rows(pgn.scan_game_texts(spark, uploads).collect(), expected)
 
 
 def test_game_tags_of_an_archive_in_many_parts(spark, odd_tables, tmp_path, set_conf, split_bytes):
@@ -69,9 +65,10 @@ def test_a_path_is_a_file_a_folder_or_a_wildcard(spark, tmp_path):
     def found(path):
         return sorted(row.file_name for row in text.scan_lines(spark, path, ordered=True).collect())
 
-    assert found(folder) == ["club night.pgn", "notes.txt", "tournée 50%+.pgn.gz"]
+    assert found(folder) == ["club night.pgn", "sub/notes.txt", "tournée 50%+.pgn.gz"]
     assert found(f"{folder}/*.pgn*") == names[:2]
     assert found(f"{folder}/club night.pgn") == names[:1]
+    assert found(f"file://{folder}/s*/*") == found([f"{folder}/sub", f"{folder}/club*"])[1:] == names[2:]
 
 
 def test_records_may_end_at_several_characters(spark, tmp_path):
@@ -86,7 +83,62 @@ def test_numbering_fails_if_a_file_changes_between_the_passes(spark, tmp_path):
         lines.collect()
 
 
-def test_the_single_pass_reader_refuses_what_it_cannot_see(spark, tmp_path):
+def test_the_single_pass_reader_refuses_what_is_no_tag(spark, tmp_path):
     folder = write_files(tmp_path, {"a.pgn": game_text(*TELLING_GAMES[0])})
     with pytest.raises(ValueError, match="scan_games"):
-        pgn.scan_game_tags(spark, folder, ["event"])
+        pgn.scan_game_tags(spark, folder, ["movetext"])
+
+
+# The first file starts inside a game. In the second, tags are glued onto Event lines that were cut short.
+GLUED_TAGS = {
+    "headless.pgn": '[Result "1-0"]\n[White "ann"]\n[PlyCount "2"]\n',
+    "glued.pgn": game_text(black=None)
+    + "".join(
+        f'[Event "{glued}\n[White "ann"]\n[PlyCount "2"]\n[Result "1-0"]\n'
+        for glued in ('[Result "0-1"]', '[White "eve"]', '[PlyCount "9"]')
+    ),
+}
+
+
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("result-counts", "White\t5"),
+        ("result-share", "White\t5 1"),
+        ("player-rates", "ann white\t1 0 0"),
+        ("player-rates-finished", "ann white\t1.0\t0.0\t0.0"),
+        ("ply-distribution", "2\t100%"),
+    ],
+)
+@pytest.mark.parametrize("max_bytes", [13, 2**27])
+def test_a_tag_inside_an_event_line_is_no_tag_line(spark, tmp_path, set_conf, command, expected, max_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", max_bytes)
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    assert main([command, write_files(tmp_path / "in", GLUED_TAGS), str(tmp_path / "out")]) == 0
+    assert part_lines(tmp_path / "out") == [expected]
+
+
+def test_reading_leaves_the_session_as_it_is(spark, tmp_path):
+    folder, before = write_files(tmp_path, {"a.pgn": game_text()}), spark.conf.getAll
+    scans = text.scan_lines(spark, folder, ordered=True), pgn.scan_game_tags(spark, folder, ["event"])
+    assert [scan.count() for scan in scans] == [8, 1]
+    assert spark.conf.getAll == before and all(scan.sparkSession is spark for scan in scans)
+
+
+def test_any_name_survives_unpacking(spark, tmp_path):
+    names = ["я" * 125, "я" * 124 + ".gz", "_club.pgn", ".hidden", "a/b", "x.bz2", "X.GZ", "50%", "~1", "plain.pgn"]
+    uploads = frame(spark, "pgn_files", [{"file_name": name, "content": game_text()} for name in names])
+    unpack_files(uploads, str(tmp_path / "uploads"))
+    lines = frame(spark, "pgn_lines", [row for name in names for row in line_rows(name, game_text())])
+    unpack_lines(lines, str(tmp_path / "archive"))
+    for folder, parted in (("uploads", False), ("archive", True)):
+        games = pgn.scan_games(spark, str(tmp_path / folder), parted)
+        assert sorted(row.file_name for row in games.collect()) == sorted(names)
+
+
+def test_a_file_without_event_lines_is_unpacked_in_several_parts(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbers = list(map(str, range(1000)))
+    unpack_in_order(frame(spark, "pgn_lines", line_rows("f", "\n".join(numbers))), str(tmp_path / "out"))
+    folder = tmp_path / "out/file_name=f"
+    assert len(list(folder.glob("part-*"))) == 8 and part_lines(folder) == numbers
