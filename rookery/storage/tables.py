@@ -5,32 +5,37 @@ a finished batch again changes nothing, and `before=<id>` shows a table as that
 So a job can repeat a batch after a crash at any point, and neither lose nor double a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rookery.operators.aggregates import top_per_group
-from rookery.operators.joins import broadcast_if_small
+from rookery.operators.joins import broadcast_if_small, salted_join
 from rookery.session import default_settings
 from rookery.storage import files
 from rookery.storage.scratch import cached
 
 # The id under which a table's starting rows are stored. Streams count their batches from 0.
 SEED_BATCH = -1
+FILE_ROWS = 250_000
 # Spark's default timestamp encoding has no statistics, so a filter on time could skip no file.
 _PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class BatchTable:
-    """A table that grows by one folder per batch."""
+    """A table that grows by one folder per batch. `file_rows`, unless 0, bounds the rows of a file."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_rows: int = 0):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._file_rows = file_rows
         self._finished: set[int] = set()
 
     def folder(self, batch_id: int) -> str:
@@ -50,15 +55,18 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is already finished."""
+        writer = rows.select(self.columns).write.option("maxRecordsPerFile", self._file_rows)
         with default_settings(rows.sparkSession, _PRUNABLE_TIMESTAMPS):
-            files.write_once(self.spark, self.folder(batch_id), rows.select(self.columns).write.parquet)
+            files.write_once(self.spark, self.folder(batch_id), writer.parquet)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some finished batches, with the column `batch`."""
+        return self.read_paths([*map(self.folder, batch_ids)])
+
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders or files, with the column `batch`."""
         reader = self.spark.read.schema(f"{self.schema}, batch bigint")
-        if batch_ids:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batch_ids))
+        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches."""
@@ -69,19 +77,92 @@ class BatchTable:
         return self.read_batches(self.batch_ids(before)[-1:]).drop("batch")
 
 
+class Snapshots:
+    """Versions of a table, in files that each hold one range of the column `key`.
+
+    A version is a list of files with their ranges, so a new one shares all files that it does not
+    rewrite. Like Spark's own file index, that list is held where the job runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, file_rows: int):
+        self._key, self._file_rows = key, file_rows
+        self._data = BatchTable(spark, f"{path}/snapshots", schema, file_rows)
+        key_type = StructType.fromDDL(schema)[key].dataType.simpleString()
+        ranges = f"written_in bigint, name string, n_rows bigint, low {key_type}, high {key_type}"
+        self._lists = BatchTable(spark, f"{path}/ranges", ranges)
+        self._listed = lru_cache(maxsize=2)(lambda version: self._lists.read_latest(version + 1).collect())
+
+    def batch_ids(self, before: int | None = None) -> list[int]:
+        """The batches after which there is a version."""
+        return self._lists.batch_ids(before)
+
+    def files(self, before: int | None = None) -> list[Row]:
+        """The files of the newest version."""
+        return [file for version in self.batch_ids(before)[-1:] for file in self._listed(version)]
+
+    def touched(self, listed: Sequence[Row], keys: DataFrame) -> list[Row]:
+        """Those of the files whose range holds one of `keys`."""
+        keyed = [file for file in listed if file.low is not None]
+        if len(listed) <= 1 or not keyed:
+            return keyed
+        bounds = keys.sparkSession.createDataFrame(keyed, self._lists.schema).select("low", "high").toArrow()
+        lows, highs = (column.to_numpy() for column in bounds.columns)
+
+        def hit_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values = np.sort(batch[0].drop_null().to_numpy(zero_copy_only=False))
+                is_hit = np.searchsorted(values, lows) < np.searchsorted(values, highs, side="right")
+                yield pa.record_batch({"file": np.flatnonzero(is_hit)})
+
+        hits = keys.select(self._key).mapInArrow(hit_files, "file long").distinct()
+        return [keyed[hit.file] for hit in hits.collect()]
+
+    def read(self, listed: Sequence[Row]) -> DataFrame:
+        """The rows of some files, with the column `batch`."""
+        return self._data.read_paths([f"{self._data.folder(file.written_in)}/{file.name}" for file in listed])
+
+    def hot_keys(self, listed: Sequence[Row]) -> list:
+        """The keys, null included, that fill a whole file."""
+        return list({file.low for file in listed if file.low == file.high and file.n_rows == self._file_rows})
+
+    def write(self, batch_id: int, rows: DataFrame, kept: Sequence[Row] = ()) -> None:
+        """Store a version that has `rows` and the `kept` files of the one before."""
+        # The last sort key lets the rows of a hot key span several partitions.
+        self._data.write(batch_id, rows.withColumn("_origin", F.spark_partition_id()).orderBy(self._key, "_origin"))
+        written = self._data.read_batches([batch_id]).groupBy("batch", "_metadata.file_name")
+        ranges = written.agg(F.count("*"), F.min(self._key), F.max(self._key)).toDF(*self._lists.columns)
+        if kept:
+            ranges = ranges.union(ranges.sparkSession.createDataFrame(kept, self._lists.schema))
+        self._lists.write(batch_id, ranges)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the two newest versions do not need."""
+        versions = self.batch_ids()
+        needed = {file.written_in for version in versions[-2:] for file in self._listed(version)}
+        unread = [version for version in self._data.batch_ids(before=versions[-2]) if version not in needed]
+        return [*map(self._lists.folder, versions[:-2]), *map(self._data.folder, unread)]
+
+
 class KeyedTable:
     """A table in which a batch's row for a key replaces all older rows with that key.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. Readers lay
-    these changes over the newest snapshot. Every `compact_every` batches they are folded into a new
-    snapshot, provided that rereading them in each batch has come to cost as much as that rewrite.
+    An upsert writes only the changed rows, and readers lay these over the newest snapshot. That is
+    sorted by the first key, so a lookup reads only the files whose range holds one of its keys. Every
+    `compact_every` batches the changes are folded into the files that they touch, provided that
+    rereading them in each batch has come to cost as much as that rewrite.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        file_rows: int = FILE_ROWS,
     ):
         self.keys = list(keys)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self.snapshots = Snapshots(spark, path, schema, self.keys[0], file_rows)
         self.changes = BatchTable(spark, f"{path}/changes", schema)
         self._compact_every = compact_every
 
@@ -96,11 +177,12 @@ class KeyedTable:
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch of changed rows: one per key, and no key null."""
         self.changes.write(batch_id, rows)
-        snapshot_ids, change_ids = self._live_batches(batch_id + 1)
+        change_ids = self._unfolded_batches(batch_id + 1)
         if change_ids and len(change_ids) % self._compact_every == 0:
-            reread = self.changes.read_batches(change_ids).count() * len(change_ids)
-            if reread >= self.snapshots.read_batches(snapshot_ids).count():
-                self.snapshots.write(batch_id, self.read(batch_id + 1).hint("rebalance"))
+            changes, listed = self.changes.read_batches(change_ids), self.snapshots.files(batch_id)
+            touched = self.snapshots.touched(listed, changes)
+            if changes.count() * len(change_ids) >= sum(file.n_rows for file in touched):
+                self.snapshots.write(batch_id, self._merged(touched, change_ids), list(set(listed) - set(touched)))
 
     def add(self, batch_id: int, counts: DataFrame) -> None:
         """Add a batch of counts to a table whose columns, other than the keys, are running sums."""
@@ -120,14 +202,33 @@ class KeyedTable:
         `matching` keeps the keys that occur in it, and should be cheap to read. `where` must
         hold for a key's current row if it holds for any older one.
         """
-        snapshot_ids, change_ids = self._live_batches(before)
-        snapshot = self.snapshots.read_batches(snapshot_ids)
+        listed = self.snapshots.files(before)
+        if matching is not None:
+            listed = self.snapshots.touched(listed, matching)
+        return self._merged(listed, self._unfolded_batches(before), matching, where)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither a reader nor a repeated batch needs, for the operator to delete."""
+        snapshot_ids = self.snapshots.batch_ids()
+        if len(snapshot_ids) < 2:
+            return []
+        folded = self.changes.batch_ids(before=snapshot_ids[-2] + 1)
+        return [*self.snapshots.superseded_folders(), *map(self.changes.folder, folded)]
+
+    def _merged(
+        self,
+        listed: Sequence[Row],
+        change_ids: Sequence[int],
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        snapshot, hot = self.snapshots.read(listed), self.snapshots.hot_keys(listed)
         changes = self.changes.read_batches(change_ids)
         if where is not None:
             snapshot, changes = snapshot.where(where), changes.where(where)
-        if matching is not None and (snapshot_ids or change_ids):
+        if matching is not None and (listed or change_ids):
             wanted = broadcast_if_small(matching.select(self.keys))
-            snapshot = snapshot.join(wanted, self.keys, "left_semi")
+            snapshot = salted_join(snapshot, wanted.distinct() if hot else wanted, self.keys, hot, "left_semi")
             changes = changes.join(wanted, self.keys, "left_semi")
 
         columns = self.changes.columns
@@ -136,21 +237,11 @@ class KeyedTable:
         newest = changes
         if len(change_ids) > 1:
             newest = top_per_group(changes, self.keys, [F.desc("batch")], 1).drop("position")
-        if not snapshot_ids:
+        if not listed:
             return newest.select(columns)
         changed = broadcast_if_small(changes.select(self.keys))
-        return snapshot.join(changed, self.keys, "left_anti").unionByName(newest).select(columns)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a reader nor a repeated batch needs, for the operator to delete."""
-        snapshot_ids = self.snapshots.batch_ids()
-        if len(snapshot_ids) < 2:
-            return []
-        folded = self.changes.batch_ids(before=snapshot_ids[-2] + 1)
-        return [*map(self.snapshots.folder, snapshot_ids[:-2]), *map(self.changes.folder, folded)]
+        return salted_join(snapshot, changed, self.keys, hot, "left_anti").unionByName(newest).select(columns)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot_ids = self.snapshots.batch_ids(before)[-1:]
-        folded_up_to = max(snapshot_ids, default=SEED_BATCH)
-        change_ids = [found for found in self.changes.batch_ids(before) if found > folded_up_to]
-        return snapshot_ids, change_ids
+    def _unfolded_batches(self, before: int | None) -> list[int]:
+        folded_up_to = max(self.snapshots.batch_ids(before), default=SEED_BATCH)
+        return [found for found in self.changes.batch_ids(before) if found > folded_up_to]

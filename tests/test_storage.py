@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.session import default_settings
-from rookery.storage import scratch
+from rookery.storage import files, scratch, tables
 from rookery.storage.tables import BatchTable, KeyedTable
 from tests.comparison import assert_same_rows
 from tests.faults import Crash, crash_in_write
+from tests.metrics import input_metrics
 
 SCHEMA = "key string, n bigint"
 
@@ -106,3 +107,44 @@ def test_a_large_snapshot_is_not_rewritten_for_a_few_changes(spark, tmp_path, ro
     table.seed(rows(*((str(key), 0) for key in range(100))))
     table.upsert(0, rows(("1", 1)))
     assert len(table.snapshots.batch_ids()) == 1
+
+
+def test_a_batch_reads_and_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], compact_every=2, file_rows=500)
+    table.seed(spark.range(20_000).selectExpr("id * 7919 % 20000 AS key", "0L AS n"))
+    seeded = table.snapshots.files()
+    with input_metrics(spark) as read:
+        table.add(0, spark.sql("SELECT 12345L AS key, 1L AS n"))
+    assert read["Records Read"] < 1000
+
+    table.add(1, spark.range(12_000, 13_000).selectExpr("id AS key", "1L AS n"))
+    assert table.snapshots.batch_ids() == [-1, 1]
+    assert 2 <= len(set(seeded) - set(table.snapshots.files())) <= 4
+    assert dict(table.read().groupBy("n").count().collect()) == {0: 19_000, 1: 999, 2: 1}
+    assert table.superseded_folders() == []
+
+
+def test_null_and_hot_keys_stay_balanced_without_broadcasts(spark, tmp_path, set_conf, monkeypatch):
+    monkeypatch.setattr(tables, "broadcast_if_small", lambda df: df)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", 64)
+    set_conf("spark.sql.files.minPartitionNum", 64)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], file_rows=500)
+    table.seed(spark.range(12_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "0L AS n"))
+    table.upsert(0, spark.sql("SELECT 3L AS key, 1L AS n"))
+    sizes = [size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 4000
+    hot = spark.sql("SELECT 7L AS key, 1L AS n")
+    assert table.read(matching=hot).count() == 4000
+    table.upsert(1, hot)
+    assert table.read().count() == 8001
+
+
+def test_paths_resolve_as_in_spark(spark, tmp_path, monkeypatch):
+    assert files.resolve(spark, "s3a://bucket/a%20b/") == ("s3a", "bucket", "/a%20b")
+    files.make_folder(spark, f"file://{tmp_path}/50% é")
+    assert files.child_names(spark, f"file:{tmp_path}") == ["50% é"]
+    monkeypatch.setattr(files, "_default_file_system", lambda _: "hdfs://namenode:8020")
+    assert files.resolve(spark, "/a") == files.resolve(spark, "hdfs:///a") == ("hdfs", "namenode:8020", "/a")
+    assert files.resolve(spark, "file:/a") == ("file", "", "/a")
