@@ -5,22 +5,37 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.operators.aggregates import count_by_key, tally_scores
 from rookery.operators.ordering import sort_text_key
+from rookery.operators.rates import RATES
 from rookery.operators.reports import render_report
+from rookery.operators.sides import player_outcomes
 from rookery.plans import reports
-from rookery.sinks.reports import write_report
-from rookery.storage.files import write_once
+from rookery.plans.reports import SIDE
+from rookery.sinks.reports import write_sorted_report
+from rookery.storage.files import is_finished, write_once
 from rookery.storage.ordered import read_ordered, write_ordered
+from rookery.storage.scratch import cached, store
 
-# Each report's folder name, plan and layout.
+# The three aggregates of the games from which all reports follow.
+TALLIES = {
+    "results": lambda games: count_by_key(games, ["result"]),
+    "sides": lambda games: reports.with_finished_game(tally_scores(player_outcomes(games), SIDE)),
+    "lengths": reports.ply_counts,
+}
+# Each report's folder name, tally, plan and layout.
 SUITE = {
-    "result_counts": (reports.result_counts, "count"),
-    "result_tally": (reports.result_tally, "count"),
-    "result_share": (reports.result_share, "share"),
-    "player_rates": (reports.player_rates, "rates"),
-    "player_rates_finished": (reports.player_rates_finished, "rates_tabbed"),
-    "ply_counts": (reports.ply_counts, "count"),
-    "ply_distribution": (reports.ply_distribution, "percent"),
+    "result_counts": ("results", lambda n: reports.result_counts(n, "n"), "count"),
+    "result_tally": ("results", lambda n: reports.result_tally(n, "n"), "count"),
+    "result_share": ("results", lambda n: reports.with_rounded_share(reports.result_tally(n, "n")), "share"),
+    "player_rates": ("sides", lambda n: reports.rates_over_all_games(n).select(*SIDE, *RATES), "rates"),
+    "player_rates_finished": (
+        "sides",
+        lambda n: reports.rates_over_finished_games(n).select(*SIDE, *RATES),
+        "rates_tabbed",
+    ),
+    "ply_counts": ("lengths", lambda n: n, "count"),
+    "ply_distribution": ("lengths", lambda n: reports.with_percent(n).drop("n"), "percent"),
 }
 
 
@@ -32,17 +47,23 @@ def report_suite(spark: SparkSession, games: str, output: str) -> DataFrame:
     name from the one after it. Returns them with their `position` in their report.
     """
     table = spark.read.parquet(games)
+    folders = {name: f"{output}/_entries/{name}" for name in SUITE}
+    unlisted = [name for name in SUITE if not is_finished(spark, folders[name])]
+
+    def produce(name: str) -> None:
+        tally, plan, layout = SUITE[name]
+        if name in unlisted:
+            entries = render_report(plan(tallies[tally].result()), layout)
+        else:
+            entries = spark.read.parquet(folders[name])
+        with cached(sort_text_key(entries, "key")) as ordered:
+            write_once(spark, folders[name], lambda path: write_ordered(ordered, path))
+            write_once(spark, f"{output}/{name}", lambda path: write_sorted_report(ordered, path))
 
-    def produce(name: str) -> str:
-        plan, layout = SUITE[name]
-        entries = f"{output}/_entries/{name}"
-        ordered = sort_text_key(render_report(plan(table), layout), "key")
-        write_once(spark, entries, lambda path: write_ordered(ordered, path))
-        stored = spark.read.schema(ordered.schema).parquet(entries)
-        write_once(spark, f"{output}/{name}", lambda path: write_report(stored, path))
-        return entries
-
-    with ThreadPoolExecutor(len(SUITE)) as pool:
-        folders = list(pool.map(inheritable_thread_target(spark)(produce), SUITE))
-    listing = read_ordered(spark, *folders).select("folder", "key", "value", "position")
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(TALLIES) + len(SUITE)) as pool:
+        needed = {SUITE[name][0] for name in unlisted}
+        tallies = {tally: pool.submit(in_thread(store), TALLIES[tally](table), tally) for tally in needed}
+        list(pool.map(in_thread(produce), SUITE))
+    listing = read_ordered(spark, *folders.values()).select("folder", "key", "value", "position")
     return listing.toDF("report", "report_key", "report_value", "position")

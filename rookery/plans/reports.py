@@ -1,7 +1,7 @@
 """The standard reports: who wins, how each player does, how long games last, which words occur.
 
 The game reports need only the columns `white`, `black`, `ply_count` and `result`. Games have no
-identity here: one that is stored twice counts twice.
+identity here: one that is stored twice counts twice. With a `weight`, a row stands for that many games.
 """
 
 from pyspark.sql import DataFrame
@@ -21,14 +21,14 @@ def word_count(df: DataFrame, col: str = "value") -> DataFrame:
     return count_by_key(tokenize(df.select(col), col).toDF("word"), ["word"])
 
 
-def result_counts(games: DataFrame) -> DataFrame:
+def result_counts(games: DataFrame, weight: str | None = None) -> DataFrame:
     """`n` games per `outcome`, where `*` is a draw and any other unfinished game is left out."""
-    return count_by_key(classify_result(games, "star_as_draw"), ["outcome"])
+    return count_by_key(classify_result(games, "star_as_draw"), ["outcome"], weight)
 
 
-def result_tally(games: DataFrame) -> DataFrame:
+def result_tally(games: DataFrame, weight: str | None = None) -> DataFrame:
     """`n` games per `outcome`, where each unfinished result, such as `*`, is listed as it is."""
-    return count_by_key(classify_result(games), ["outcome"])
+    return count_by_key(classify_result(games), ["outcome"], weight)
 
 
 def with_rounded_share(tally: DataFrame) -> DataFrame:
@@ -41,10 +41,14 @@ def result_share(games: DataFrame) -> DataFrame:
     return with_rounded_share(result_tally(games))
 
 
+def with_finished_game(tally: DataFrame) -> DataFrame:
+    """The rows of a `tally_scores` result that count a win, loss or draw."""
+    return tally.where(F.col("wins") + F.col("losses") + F.col("draws") > 0)
+
+
 def rates_over_all_games(tally: DataFrame) -> DataFrame:
     """Add half-even rates to a `tally_scores` result, dropping keys without a finished game."""
-    finished = tally.where(F.col("wins") + F.col("losses") + F.col("draws") > 0)
-    return round_half_even(counts_to_rates(finished, denominator="n_games"), RATES)
+    return round_half_even(counts_to_rates(with_finished_game(tally), denominator="n_games"), RATES)
 
 
 def rates_over_finished_games(tally: DataFrame) -> DataFrame:

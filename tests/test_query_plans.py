@@ -2,10 +2,14 @@
 
 import pytest
 
+from rookery.jobs.suite import report_suite
 from rookery.plans import openings, players, reports, timelines
+from rookery.sinks.unpack import unpack_in_order, unpack_whole_games
 from rookery.sources.pgn import scan_game_tags, scan_games
 from rookery.sources.tables import read_table
+from rookery.storage.files import write_table
 from tests.builders import TELLING_GAMES, game_text, write_files
+from tests.metrics import input_metrics
 
 
 def final_plan(df) -> str:
@@ -13,11 +17,6 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
-def bytes_read(spark) -> int:
-    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-    return sum(statistics.getBytesRead() for statistics in file_systems)
-
-
 @pytest.fixture
 def archive(tmp_path) -> str:
     return write_files(tmp_path, {"games.pgn": "".join(game_text(*game) for game in TELLING_GAMES) * 500})
@@ -42,9 +41,9 @@ def games(spark, data_dir, set_conf):
 def test_a_report_reads_text_once_and_only_its_columns_of_a_table(
     spark, archive, tmp_path, games, report, columns
 ):
-    before = bytes_read(spark)
-    plan = final_plan(report(scan_game_tags(spark, archive, columns)))
-    assert bytes_read(spark) - before == (tmp_path / "games.pgn").stat().st_size
+    with input_metrics(spark) as read:
+        plan = final_plan(report(scan_game_tags(spark, archive, columns)))
+    assert read["Bytes Read"] == (tmp_path / "games.pgn").stat().st_size
     assert "partial_count" in plan and "Python" not in plan
     assert f"ReadSchema: {games.select(columns).schema.simpleString()}" in final_plan(report(games))
 
@@ -71,3 +70,24 @@ def test_a_leaderboard_is_cut_down_before_it_shuffles(games):
 def test_no_self_join_and_no_single_partition(games, plan):
     text = final_plan(plan(games))
     assert text.count("FileScan") == 1 and "SinglePartition" not in text
+
+
+N_ROWS = 20_000
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (unpack_whole_games, 2),
+        (unpack_in_order, 2),
+        (lambda table, _: players.outcomes_with_totals(table).collect(), 2),
+        (lambda table, output: report_suite(table.sparkSession, table.inputFiles()[0], output), 3),
+    ],
+)
+def test_how_often_a_table_is_scanned(spark, tmp_path, job, scans):
+    lines = ["'f' AS file_name", "id AS line_no", "'[Event ' AS value"]
+    game = ["id AS game_no", "'ann' AS white", "'bob' AS black", "'1-0' AS result", "40 AS ply_count"]
+    table = write_table(spark.range(N_ROWS, numPartitions=1).selectExpr(*lines, *game), str(tmp_path / "in"))
+    with input_metrics(spark) as read:
+        job(table, str(tmp_path / "out"))
+    assert read["Records Read"] // N_ROWS == scans
