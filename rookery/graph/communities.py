@@ -4,121 +4,108 @@ Nodes move to the neighbouring group that raises modularity most; then each grou
 the same is done again. Links are rows of `node`, `other` and `weight`, in both directions.
 """
 
-import math
+import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import are_two_players
+from rookery.graph.components import regroup
 from rookery.graph.pools import name_groups
 from rookery.operators.joins import find_hot_keys, salted_join
 from rookery.operators.sides import player_sides
-from rookery.storage.scratch import LoopState, store
+from rookery.storage.scratch import Workspace
 
+# Sums in another order differ by less than this.
+_NOISE = 1e-12
 
-def player_communities(games: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
-    """Each player's `community`, named after its first member, with `community_size` and `is_hub`.
 
-    A hub has met more opponents than the square root of all link ends. Such a player meets every
-    circle by chance and would glue circles together, so circles are formed without hubs. Each hub
-    then forms one of its own, with the players who met only hubs and met that one most.
+def player_communities(games: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """Each player's `community`, named after its first member, and its `community_size`.
 
-    `levels` is how often groups are merged into nodes, and `sweeps` how often nodes move per level.
+    A link weighs its games over the geometric mean of the two players' numbers of opponents, so a hub
+    who meets everyone does not glue circles together. The search ends when all moves that are still
+    open would together raise modularity by less than `tolerance`.
     """
     sides = player_sides(games)
     met = sides.where(are_two_players(F.col("player"), F.col("opponent"))).groupBy("player", "opponent")
-    links = store(met.count().toDF("node", "other", "weight"), "links")
-
-    # Fewer than sqrt(ends) nodes can each hold more than sqrt(ends) ends, which bounds the broadcast.
-    is_hub = F.col("count") > math.sqrt(links.count())
-    hubs = F.broadcast(store(links.groupBy("node").count().where(is_hub).select("node"), "hubs"))
-    from_others = links.join(hubs, "node", "left_anti")
-    circles = _louvain(from_others.join(hubs.toDF("other"), "other", "left_anti"), levels, sweeps)
-    favourites = (
-        from_others.join(hubs.toDF("other"), "other", "left_semi")
-        .groupBy("node")
-        .agg(F.min_by("other", F.struct(-F.col("weight"), "other")).alias("favourite_hub"))
-    )
-
-    players = sides.select(F.col("player").alias("node")).distinct()
-    members = players.join(circles, "node", "left").join(favourites, "node", "left")
-    group = F.coalesce("group", "favourite_hub", "node")
-    named = name_groups(members.select(F.col("node").alias("player"), group.alias("group")), "community")
-    flags = hubs.select(F.col("node").alias("player"), F.lit(True).alias("is_hub"))
-    return named.join(flags, "player", "left").fillna(False, ["is_hub"])
-
-
-def _louvain(links: DataFrame, levels: int, sweeps: int) -> DataFrame:
-    """The `group` of every linked `node`, after up to `levels` levels."""
-    level = _Level(store(links.select("node", "other", "weight"), "level"))
-    for sweep in range(sweeps):
-        if not level.move_nodes(upwards=sweep % 2 == 0):
-            break
-    groups = level.nodes.select("node", "group")
-    if levels == 1 or not level.has_moved:
-        return groups
-    above = _louvain(level.links_between_groups(), levels - 1, sweeps).toDF("group", "top")
-    return salted_join(groups, above, "group", level.hot_groups()).select("node", F.col("top").alias("group"))
+    with Workspace(games.sparkSession, "communities") as work:
+        meetings = _Level(met.count().toDF("node", "other", "weight"), work)
+        ends = meetings.with_both_ends(meetings.links.groupBy("node").count())
+        weight = F.col("weight") / F.sqrt(F.col("of_node") * F.col("of_other"))
+        level = _Level(ends.select("node", "other", weight.alias("weight")), work)
 
+        players = sides.select("player").distinct()
+        members = work.store(players.withColumn("group", F.col("player")), "members")
+        while groups := level.best_groups(tolerance):
+            members = work.store(regroup(members, groups), "members")
+            between = level.with_both_ends(groups).groupBy("of_node", "of_other").sum("weight")
+            level = _Level(between.toDF("node", "other", "weight"), work)
+        return name_groups(members, "community")
 
-class _Level:
-    """One graph, and its `nodes` with their `volume` (the weight of their links) and `group`."""
 
-    def __init__(self, links: DataFrame):
-        volumes = links.groupBy("node").agg(F.sum("weight").alias("volume"))
-        alone = volumes.withColumns({"group": F.col("node"), "is_content": F.lit(False)})
-        self._state = LoopState(alone, "groups", total=F.sum("volume"), is_settled=F.bool_and("is_content"))
-        self._links = links
-        self._hot_nodes = find_hot_keys(links, ["node"])
-        self.has_moved = False
+class _Level:
+    """One graph. Links inside a group of the level below are loops, and a node's `volume` is their weight."""
 
-    @property
-    def nodes(self) -> DataFrame:
-        return self._state.table.drop("is_content")
+    def __init__(self, links: DataFrame, work: Workspace):
+        self.links, measured = work.measure(links, "links", total=F.sum("weight"))
+        self._hot_nodes = find_hot_keys(self.links, ["node"], measured.rows)
+        self._total, self._work = measured.total, work
 
-    def hot_groups(self) -> list[str]:
-        return find_hot_keys(self.nodes, ["group"], self._state.measured["rows"])
+    def with_both_ends(self, values: DataFrame) -> DataFrame:
+        """The links, with the value that a table of nodes has for each end as `of_node` and `of_other`."""
+        links = self.links
+        for end in ("node", "other"):
+            links = salted_join(links, values.toDF(end, f"of_{end}"), end, self._hot_nodes)
+        return links
 
-    def move_nodes(self, upwards: bool) -> bool:
-        """Let all nodes move at once to their best group. Returns whether any has a better one.
+    def best_groups(self, tolerance: float) -> DataFrame | None:
+        """Each `node`'s `group` once modularity has stopped rising; None if no node gains by moving.
 
-        Only moves up, or only down, the order of the groups' hashes are made. Otherwise neighbours
-        would swap places for ever.
+        Nodes move at once, but only up a random order of the groups, or neighbours would swap places.
+        A sweep that lowers modularity all the same is undone, and fewer nodes move in the next.
         """
-        if not self._state.measured["rows"]:
-            return False
-        own, best = F.col("own"), F.col("best")
-        group = F.when((F.xxhash64(best) > F.xxhash64(own)) == upwards, best).otherwise(own)
-        choices = self._best_groups().withColumns({"group": group, "is_content": best == own})
-        self._state.advance(choices.drop("own", "best"))
-        self.has_moved |= not self._state.measured["is_settled"]
-        return not self._state.measured["is_settled"]
-
-    def _best_groups(self) -> DataFrame:
-        """Each node's `own` group and the `best` one: that to which its ties most exceed chance."""
-        volumes = self.nodes.groupBy("group").agg(F.sum("volume").alias("group_volume"))
-        nodes = salted_join(self.nodes, volumes, "group", self.hot_groups())
-        others = nodes.select(F.col("node").alias("other"), "group", "group_volume")
-        outward = self._links.where(F.col("node") != F.col("other"))
-        outward = salted_join(outward, self.nodes.drop("group"), "node", self._hot_nodes)
-        ties = (
-            salted_join(outward, others, "other", self._hot_nodes)
-            .select(*nodes.columns, "weight", F.lit(0).alias("own_volume"))
-            .unionByName(nodes.withColumns({"weight": F.lit(0), "own_volume": F.col("volume")}))
-            .groupBy(*nodes.columns)
-            .agg(F.sum("weight").alias("weight"), F.sum("own_volume").alias("own_volume"))
+        if not self._total:
+            return None
+        alone = self.links.groupBy("node").agg(F.sum("weight").alias("volume")).withColumn("group", F.col("node"))
+        nodes, measured = self._assess(alone, hot_groups=[])
+        start, share = measured.modularity, 1.0
+        for sweep in itertools.count():
+            if share * measured.open_gain < tolerance:
+                return nodes.select("node", "group") if measured.modularity > start else None
+            best_rank, own_rank, lot = (F.xxhash64(F.lit(sweep), *cols) for cols in (["best"], ["group"], ["node", "best"]))
+            moves = (best_rank > own_rank) & (F.pmod(lot, F.lit(2**32)) < share * 2**32)
+            moved = nodes.select("node", "volume", F.when(moves, F.col("best")).otherwise(F.col("group")).alias("group"))
+            trial, tried = self._assess(moved, find_hot_keys(moved, ["group"], measured.rows))
+            if tried.modularity < measured.modularity - _NOISE:
+                share /= 2
+            else:
+                nodes, measured = trial, tried
+
+    def _assess(self, nodes: DataFrame, hot_groups: list[str]) -> tuple[DataFrame, Row]:
+        """Add each node's `best` group, that to which its ties most exceed chance, and measure the split."""
+        volumes = nodes.groupBy("group").agg(F.sum("volume").alias("group_volume"))
+        placed = salted_join(nodes, volumes, "group", hot_groups)
+        ends = self.with_both_ends(placed.select("node", F.struct("volume", "group", "group_volume")))
+        is_loop = F.col("node") == F.col("other")
+        ties = ends.groupBy("node", "of_node", "of_other.group", "of_other.group_volume").agg(
+            F.sum("weight").alias("weight"), F.sum(F.when(is_loop, 0.0).otherwise(F.col("weight"))).alias("pull")
         )
-        others_volume = F.col("group_volume") - F.col("own_volume")
-        by_chance = F.col("volume") / self._state.measured["total"] * others_volume
-        is_own = F.col("own_volume") > 0
-        merit = F.struct(F.col("weight") - by_chance, is_own, F.xxhash64("group"))
-        return ties.groupBy("node", "volume").agg(
-            F.max_by("group", is_own).alias("own"), F.max_by("group", merit).alias("best")
+        is_own = F.col("group") == F.col("of_node.group")
+        reach = F.col("of_node.volume") / self._total
+        elsewhere = F.when(~is_own, F.struct((F.col("pull") - reach * F.col("group_volume")).alias("merit"), "group"))
+        weighed = ties.groupBy("node", "of_node").agg(
+            F.max(elsewhere).alias("offer"),
+            *(F.zeroifnull(F.sum(F.when(is_own, F.col(name)))).alias(name) for name in ("weight", "pull")),
         )
-
-    def links_between_groups(self) -> DataFrame:
-        """The graph of the next level, in which links inside a group have become loops."""
-        links, groups = self._links, self.nodes.select("node", "group")
-        for end in ("node", "other"):
-            links = salted_join(links, groups.toDF(end, f"{end}_group"), end, self._hot_nodes)
-        return links.groupBy("node_group", "other_group").sum("weight").toDF("node", "other", "weight")
+        staying = F.col("pull") - reach * (F.col("of_node.group_volume") - F.col("of_node.volume"))
+        gain = F.greatest(2 * (F.col("offer.merit") - staying) / self._total, F.lit(0.0))
+        assessed = weighed.select(
+            "node",
+            "of_node.volume",
+            "of_node.group",
+            F.when(gain > 0, F.col("offer.group")).otherwise(F.col("of_node.group")).alias("best"),
+            gain.alias("gain"),
+            ((F.col("weight") - reach * F.col("of_node.group_volume")) / self._total).alias("modularity"),
+        )
+        return self._work.measure(assessed, "nodes", modularity=F.sum("modularity"), open_gain=F.sum("gain"))

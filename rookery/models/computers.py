@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.moves import closing_reason
 from rookery.models.features import TYPICAL_RATING, as_vector, examples, rating_units
-from rookery.models.length import MAX_PLY, TYPICAL_PLY
+from rookery.models.length import TYPICAL_PLY
 from rookery.operators.aggregates import score_counts
 from rookery.operators.sides import player_sides
 
@@ -26,7 +26,7 @@ def summarize_players(games: DataFrame) -> DataFrame:
             F.min("game_date").alias("first_date"),
             F.bool_or(F.col("is_comp").eqNullSafe(True)).alias("is_comp"),
             F.avg(F.when(F.col("elo") > 0, F.col("elo"))).alias("mean_elo"),
-            F.avg(F.when(F.col("ply_count").between(0, MAX_PLY), F.col("ply_count"))).alias("mean_ply"),
+            F.expm1(F.avg(F.log1p("ply_count"))).alias("usual_ply"),
             *score_counts(),
             F.count_if(lost_on_time).alias("time_losses"),
         )
@@ -39,7 +39,7 @@ def _features() -> list[Column]:
         rating_units(F.col("mean_elo") - TYPICAL_RATING),
         F.col("mean_elo").isNull(),
         (wins - losses) / (wins + losses + 4),
-        F.col("mean_ply") / TYPICAL_PLY - 1,
+        F.tanh(F.col("usual_ply") / TYPICAL_PLY - 1),
         time_losses / (losses + 1),
         F.when(time_losses == 0, F.log1p(losses)),
     ]

@@ -15,9 +15,8 @@ _RATING_REACH = 1600
 
 
 def rating_units(difference: Column) -> Column:
-    """A rating difference in units of 400 points, limited so that a typing error cannot rule a fit."""
-    limited = F.greatest(F.lit(-_RATING_REACH), F.least(F.lit(_RATING_REACH), F.zeroifnull(difference)))
-    return limited / _RATING_UNIT
+    """A rating difference in units of 400 points. It levels off, so that a typing error cannot rule a fit."""
+    return F.tanh(F.zeroifnull(difference) / _RATING_REACH) * (_RATING_REACH / _RATING_UNIT)
 
 
 def pairing_features() -> list[Column]:

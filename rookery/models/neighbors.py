@@ -1,8 +1,9 @@
 """Players with similar repertoires, by the cosine of their counts per opening code.
 
-Comparing everyone with everyone is quadratic. Instead the players are clustered into cells, and
-each looks only in the cells nearest to them. How many that must be is measured, not guessed: a
-sample of players is searched exactly, and the number is set so that they reach the wanted recall.
+Comparing everyone with everyone is quadratic. Instead players are compared in small circles: first with
+others who have the same heaviest codes, then with the neighbours of their neighbours (Dong, Charikar
+and Li, 2011). A player is in a bounded number of circles of bounded size, however popular a code or a
+player is. A sample of players is searched exactly, and the search goes on until they reach the wanted recall.
 """
 
 import math
@@ -10,44 +11,55 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import N_OPENING_CODES, opening_index
 from rookery.operators.aggregates import count_by_key, top_per_group
 from rookery.operators.games import coded_games
+from rookery.operators.joins import attach_key_total
 from rookery.operators.sides import player_sides
-from rookery.storage.scratch import checkpoint
-
-MAX_CELLS = 4096
-CELL_REFINEMENTS = 2
-SAMPLE_PLAYERS = 256
-# A cell of any size is searched in tiles of about this many searchers by this many members.
-TILE_PLAYERS = 2048
+from rookery.storage.scratch import Workspace, store
 
 # Tasks get this module's few helpers with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAIRS = "player string, neighbor string, similarity double, cell int"
+_PAIRS = "player string, neighbor string, similarity double"
+_TIE = 1e-9
+_SORT_CODES = 5
 
 
 def similar_repertoires(
-    games: DataFrame, top: int = 5, min_games: int = 20, recall: float = 0.97, tile: int = TILE_PLAYERS
+    games: DataFrame, top: int = 5, min_games: int = 20, recall: float = 0.9, margin: float = 0.04
 ) -> DataFrame:
     """Up to `top` most similar others, by `position`, for each player with `min_games` coded games.
 
-    Similarities are exact and above 0. About `recall` of the true neighbours are found.
+    Similarities are exact and above 0. At least `recall` of the true neighbours are found: the sample
+    has to exceed that by `margin`, and is so large that this is three standard errors.
     """
-    vectors = checkpoint(_unit_vectors(games, min_games))
-    n_cells = min(MAX_CELLS, math.isqrt(vectors.count()))
-    pairs = games.sparkSession.createDataFrame([], _PAIRS)
-    if n_cells:
-        centres = _cell_centres(vectors, n_cells)
-        probes = _probes_needed(vectors, centres, top, recall)
-        pairs = _search_cells(checkpoint(_with_cells(vectors, centres, probes)), top, tile)
-    return _best(pairs, top).select("player", "position", "neighbor", "similarity")
+    with Workspace(games.sparkSession, "neighbors") as work:
+        vectors = work.store(_unit_vectors(games, min_games), "vectors")
+        sample_size = max(math.ceil(9 * recall * (1 - recall) / margin**2), 1)
+        truth, measured = work.measure(_exact_sample(vectors, sample_size, top), "truth", n=F.sum("n_true"))
+        missed, allowed = math.inf, (measured.n or 0) * max(1 - recall - margin, 0)
+
+        graph, width = games.sparkSession.createDataFrame([], _PAIRS), 3 * top
+        circles = _circles_by_code(vectors, width)
+        while True:
+            found = _compare(work.store(circles, "circles"), vectors, 2 * top).union(graph)
+            distinct = found.groupBy("player", "neighbor").agg(F.max("similarity").alias("similarity"))
+            graph = work.store(_best(distinct, width).drop("position"), "graph")
+            missed_before, missed = missed, _count_missed(graph, truth)
+            if missed <= allowed:
+                return store(_best(graph, top).select("player", "position", "neighbor", "similarity"), "similar")
+            circles = _circles_around(graph, width)
+            if missed > 0.9 * missed_before:
+                # The lists are too short to lead any further.
+                width *= 2
+                circles = circles.union(_circles_by_code(vectors, width))
 
 
 def _unit_vectors(games: DataFrame, min_games: int) -> DataFrame:
@@ -65,108 +77,77 @@ def _unit_vectors(games: DataFrame, min_games: int) -> DataFrame:
     )
 
 
-def _matrix(codes: pd.Series, weights: pd.Series) -> np.ndarray:
-    matrix = np.zeros((len(codes), N_OPENING_CODES))
-    if len(codes):
-        rows = np.repeat(np.arange(len(codes)), codes.map(len))
-        matrix[rows, np.concatenate(codes.to_list())] = np.concatenate(weights.to_list())
-    return matrix
+def _closest(searchers: pa.StructArray, members: pa.StructArray, top: int) -> pa.RecordBatch:
+    """Each searcher's `top` most similar members, other than itself."""
+    names, others = searchers.field("player"), members.field("player")
+    cosines = _matrix(searchers) @ _matrix(members).T
+    own = pc.index_in(names, others).fill_null(-1).to_numpy()
+    cosines[own >= 0, own[own >= 0]] = 0
+    best = np.argsort(-cosines, axis=1)[:, :top]
+    rows, ranks = np.nonzero(np.take_along_axis(cosines, best, axis=1))
+    pairs = [names.take(rows), others.take(best[rows, ranks]), cosines[rows, best[rows, ranks]]]
+    return pa.record_batch(pairs, names=["player", "neighbor", "similarity"])
 
 
-def _sample(vectors: DataFrame, size: int, seed: str) -> pd.DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "player")).limit(size).toPandas()
+def _matrix(players: pa.StructArray) -> np.ndarray:
+    codes, weights = players.field("codes"), players.field("weights")
+    matrix = np.zeros((len(players), N_OPENING_CODES))
+    rows = np.repeat(np.arange(len(players)), codes.value_lengths())
+    matrix[rows, codes.flatten().to_numpy()] = weights.flatten().to_numpy()
+    return matrix
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add `cells`: the `count` nearest of the at most `MAX_CELLS` centres, nearest first."""
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs, ["player"], [F.desc("similarity"), F.xxhash64("player", "neighbor")], count)
 
-    @F.pandas_udf("array<int>")
-    def nearest_cells(codes: pd.Series, weights: pd.Series) -> pd.Series:
-        nearest = []
-        for block in np.array_split(_matrix(codes, weights), len(codes) // TILE_PLAYERS + 1):
-            nearest.extend(np.argsort(-block @ centres.T, axis=1, kind="stable")[:, :count].astype(np.int32))
-        return pd.Series(nearest, dtype=object)
 
-    return vectors.withColumn("cells", nearest_cells("codes", "weights"))
+def _exact_sample(vectors: DataFrame, size: int, top: int) -> DataFrame:
+    """For `size` players, how many true neighbours each has, and the similarity of the `weakest`."""
+    sample = vectors.orderBy(F.xxhash64("player")).limit(size).select(F.struct("*")).toArrow()[0].combine_chunks()
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_closest(sample, batch.to_struct_array(), top) for batch in batches)
 
-def _cell_centres(vectors: DataFrame, n_cells: int) -> np.ndarray:
-    """Spherical k-means, started from random players. Only sums per cell and code leave the cluster."""
-    seeds = _sample(vectors, n_cells, "centres")
-    centres = _matrix(seeds.codes, seeds.weights)
-    for _ in range(CELL_REFINEMENTS):
-        entries = _with_cells(vectors, centres, 1).select(
-            F.get("cells", 0).alias("cell"), F.inline(F.arrays_zip("codes", "weights"))
-        )
-        sums = entries.groupBy("cell", "codes").agg(F.sum("weights").alias("weight")).toPandas()
-        centres = np.zeros_like(centres)
-        centres[sums.cell, sums.codes] = sums.weight
-        centres = centres[centres.any(axis=1)]
-        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres
+    truth = _best(vectors.mapInArrow(search, _PAIRS), top).groupBy("player")
+    return truth.agg(F.count("*").alias("n_true"), F.min("similarity").alias("weakest"))
 
 
-def _closest(searchers: pd.DataFrame, members: pd.DataFrame, top: int) -> pd.DataFrame:
-    """Each searcher's `top` most similar members, other than itself."""
-    cosines = _matrix(searchers.codes, searchers.weights) @ _matrix(members.codes, members.weights).T
-    own = pd.Index(members.player).get_indexer(searchers.player)
-    cosines[own >= 0, own[own >= 0]] = 0
-    kept = min(top, len(members))
-    columns = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-    rows = np.repeat(np.arange(len(searchers)), kept)
-    pairs = pd.DataFrame(
-        {
-            "player": searchers.player.to_numpy()[rows],
-            "neighbor": members.player.to_numpy()[columns],
-            "similarity": cosines[rows, columns],
-            "cell": members.cell.to_numpy()[columns],
-        }
-    )
-    return pairs[pairs.similarity > 0]
+def _count_missed(graph: DataFrame, truth: DataFrame) -> int:
+    hits = graph.join(F.broadcast(truth), "player").where(F.col("similarity") > F.col("weakest") - _TIE)
+    counted = truth.join(hits.groupBy("player").count(), "player", "left")
+    return counted.agg(F.sum(F.greatest(F.col("n_true") - F.zeroifnull("count"), F.lit(0)))).first()[0] or 0
 
 
-def _best(pairs: DataFrame, top: int) -> DataFrame:
-    return top_per_group(pairs, ["player"], [F.desc("similarity"), "neighbor"], top)
+def _circles_by_code(vectors: DataFrame, width: int) -> DataFrame:
+    """Circles of twice `width` players who stand together when sorted by their heaviest codes.
 
+    There are several such orders, each of which favours some codes at random.
+    """
 
-def _probes_needed(vectors: DataFrame, centres: np.ndarray, top: int, recall: float) -> int:
-    """How many of their nearest cells hold `recall` of the sampled players' true neighbours."""
-    sample = _sample(vectors, SAMPLE_PLAYERS, "recall")
+    def favoured(weight: Column, code: Column) -> Column:
+        return F.struct(weight * F.pow(2, F.hash("seed", code) / 2**31), code.alias("code"))
 
-    def search_exactly(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_closest(sample, members, top) for members in batches)
+    heaviest = F.slice(F.sort_array(F.zip_with("weights", "codes", favoured), asc=False)["code"], 1, _SORT_CODES)
+    seeded = vectors.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(width // 3))))
+    ordered = seeded.select("seed", heaviest.alias("codes"), "player").orderBy("seed", "codes", F.hash("seed", "player"))
+    return ordered.select(F.xxhash64("seed", F.floor(F.monotonically_increasing_id() / (2 * width))).alias("circle"), "player")
 
-    members = _with_cells(vectors, centres, 1).withColumn("cell", F.get("cells", 0))
-    truth = _best(members.mapInPandas(search_exactly, _PAIRS), top).toPandas()
-    if truth.empty:
-        return 1
-    searchers = sample.set_index("player").loc[truth.player]
-    nearness = _matrix(searchers.codes, searchers.weights) @ centres.T
-    of_true_cell = nearness[np.arange(len(truth)), truth.cell]
-    ranks = (nearness >= of_true_cell[:, None]).sum(axis=1)
-    return int(np.quantile(ranks, recall, method="higher"))
 
+def _circles_around(graph: DataFrame, width: int) -> DataFrame:
+    """A circle per player: their neighbours, and the `width` closest of those who list them."""
+    listers = _best(graph.toDF("neighbor", "player", "similarity"), width).select(graph.columns)
+    members = F.explode(F.array("player", "neighbor")).alias("member")
+    circles = graph.union(listers).select(F.xxhash64("player"), members)
+    return circles.distinct().toDF("circle", "player")
 
-def _search_cells(vectors: DataFrame, top: int, tile: int) -> DataFrame:
-    """Each player's best matches in each tile of the cells that they look in."""
-    searchers = vectors.select("player", "codes", "weights", F.explode("cells").alias("cell"))
-    # Players with the same vector are interchangeable, so nobody needs more than `top` others of them.
-    members = top_per_group(vectors, ["codes", "weights"], ["player"], top + 1)
-    members = checkpoint(members.select("player", "codes", "weights", F.get("cells", 0).alias("cell")))
-    n_tiles = F.ceil(F.count("*") / tile)
-    n_rows = searchers.groupBy("cell").agg(n_tiles.alias("n_rows"))
-    # One row per cell, so at most MAX_CELLS.
-    tiling = F.broadcast(n_rows.join(members.groupBy("cell").agg(n_tiles.alias("n_columns")), "cell"))
 
-    tiles = _spread(searchers.join(tiling, "cell"), "row", "column").cogroup(
-        _spread(members.join(tiling, "cell"), "column", "row")
-    )
-    return tiles.applyInPandas(lambda left, right: _closest(left, right, top), _PAIRS)
+def _compare(circles: DataFrame, vectors: DataFrame, top: int) -> DataFrame:
+    """Each player's best matches in each of their circles."""
+    members = attach_key_total(circles, circles.groupBy("player").count().join(vectors, "player"), ["player"])
+    gathered = members.groupBy("circle").agg(F.collect_list(F.struct(*vectors.columns)).alias("members"))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.concat_batches([_closest(circle.values, circle.values, top) for circle in batch["members"]])
 
-def _spread(players: DataFrame, into_one: str, into_all: str) -> GroupedData:
-    """Group by tile, putting each player into one row and all its columns, or the reverse."""
-    placed = players.withColumn(into_one, F.pmod(F.xxhash64("player"), F.col(f"n_{into_one}s")))
-    copies = placed.withColumn(into_all, F.explode(F.sequence(F.lit(0), F.col(f"n_{into_all}s") - 1)))
-    # Searchers and members come from one table; `toDF` gives each side columns of its own.
-    return copies.toDF(*copies.columns).groupBy("cell", "row", "column")
+    return gathered.mapInArrow(compare, _PAIRS)

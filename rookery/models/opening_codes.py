@@ -1,59 +1,49 @@
 """Opening codes from moves.
 
 The model is an opening book: a table of lines of first moves, each with the code that its games
-most often carry. A game gets the code of the longest line of the book that it starts with.
+most often carry. A line is followed for as long as its games disagree on the code. A game gets the code
+of the longest line of the book that it starts with.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.moves import opening_line, opening_moves
+from rookery.functions.moves import opening_line
 from rookery.operators.aggregates import count_by_key
-from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import coded_games
 from rookery.operators.joins import attach_key_total
-from rookery.storage.scratch import store
-
-BOOK_DEPTH = 12
-
-
-def _with_opening(games: DataFrame) -> DataFrame:
-    """The games that have a move, with their first moves as `opening`."""
-    opening = F.array_join(opening_moves(F.col("movetext"), BOOK_DEPTH), " ")
-    return with_costly_columns(games, {"opening": opening}).where(F.col("opening") != "")
-
-
-def _with_lines(openings: DataFrame) -> DataFrame:
-    """One row for each `line` that an opening starts with, from the empty one to the whole."""
-    moves = F.split("opening", " ")
-    depths = openings.withColumn("moves", moves).withColumn(
-        "depth", F.explode(F.sequence(F.lit(0), F.size("moves")))
-    )
-    return depths.withColumn("line", opening_line(F.col("moves"), F.col("depth"))).drop("moves")
+from rookery.operators.move_tree import grow_tree, with_lines, with_moves
+from rookery.storage.scratch import Workspace, store
 
 
 def fit(games: DataFrame, path: str) -> None:
     """Learn the book from the games with a valid code, leaving out lines that change nothing."""
-    openings = count_by_key(_with_opening(coded_games(games)), ["opening", "eco"])
-    votes = count_by_key(_with_lines(openings), ["line", "depth", "eco"], weight="n")
-    lines = votes.groupBy("line", "depth").agg(
-        F.sum("n").alias("n_games"), F.min_by("eco", F.struct(-F.col("n"), "eco")).alias("eco")
-    )
-    lines = store(lines, "lines")
-    parent = opening_line(F.split("line", " "), F.col("depth") - 1)
-    children = lines.withColumn("parent", F.when(F.col("depth") > 0, parent))
-    parents = lines.select(F.col("line").alias("parent"), "eco")
-    book = children.join(parents, ["parent", "eco"], "left_anti")
-    book.select("line", "n_games", "eco").write.parquet(path)
+    with Workspace(games.sparkSession, "book") as work:
+        layers = grow_tree(with_moves(coded_games(games)).select("moves", "eco"), "eco", work)
+        votes = reduce(DataFrame.union, (layer.votes for layer in layers))
+        lines = votes.groupBy("line", "depth").agg(
+            F.sum("n").alias("n_games"), F.min_by("eco", F.struct(-F.col("n"), "eco")).alias("eco")
+        )
+        lines = work.store(lines, "lines")
+        parent = opening_line(F.split("line", " "), F.col("depth") - 1)
+        children = lines.withColumn("parent", F.when(F.col("depth") > 0, parent))
+        parents = lines.select(F.col("line").alias("parent"), "eco")
+        book = children.join(parents, ["parent", "eco"], "left_anti")
+        book.select("line", "depth", "n_games", "eco").write.parquet(path)
 
 
 def predict(games: DataFrame, path: str) -> DataFrame:
     """The games that have a move, with `predicted_eco`. It is null only if the book is empty."""
     book = games.sparkSession.read.parquet(path)
-    opened = _with_opening(games)
-    if book.isEmpty():
-        return opened.select(*games.columns, F.lit(None).cast("string").alias("predicted_eco"))
-    matches = attach_key_total(_with_lines(count_by_key(opened, ["opening"])), book, ["line"])
-    codes = matches.groupBy("opening", "n").agg(F.max_by("eco", "depth").alias("predicted_eco"))
-    coded = attach_key_total(opened, store(codes, "codes"), ["opening"])
-    return coded.select(*games.columns, "predicted_eco")
+    longest = book.agg(F.max("depth")).first()[0]
+    if longest is None:
+        return with_moves(games).select(*games.columns, F.lit(None).cast("string").alias("predicted_eco"))
+    # Moves beyond the book's longest line cannot change the match.
+    opened = with_moves(games).withColumn("moves", F.slice("moves", 1, longest))
+    opened = store(opened, "opened")
+    visits = with_lines(count_by_key(opened, ["moves"]), 0, longest)
+    matches = attach_key_total(visits, book.drop("depth"), ["line"])
+    codes = matches.groupBy("moves", "n").agg(F.max_by("eco", "depth").alias("predicted_eco"))
+    return attach_key_total(opened, store(codes, "codes"), ["moves"]).select(*games.columns, "predicted_eco")

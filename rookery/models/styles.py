@@ -37,13 +37,13 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.transform(F.lit(centres), ranked)).getField("cluster")
 
 
-def fit(shares: DataFrame, path: str, tolerance: float = 0.002, max_iterations: int = 30) -> None:
+def fit(shares: DataFrame, path: str, tolerance: float = 0.002) -> None:
     """Learn from stored `family_shares`, until no centre moves by more than `tolerance`.
 
     Each cluster is saved with the `centre` that selects its players and with their `mean`.
     """
     means = [[float(row == column) for column in SHARES] for row in SHARES]
-    for _ in range(max_iterations):
+    while True:
         centres = means
         clusters = shares.groupBy(_nearest(centres)).agg(F.array(*map(F.avg, SHARES)))
         found = dict(clusters.collect())

@@ -1,4 +1,7 @@
-"""The learned models, each fitted on the earlier games, saved, loaded and applied to the rest."""
+"""The learned models, each fitted on the earlier games, saved, loaded and applied to the rest.
+
+A model is kept at the new path `save_model`, for `apply-model` to use, or else in the scratch folder.
+"""
 
 from datetime import date
 
@@ -9,6 +12,7 @@ from rookery.functions.chess import is_opening_code
 from rookery.models import computers, forecast, length, neighbors, opening_codes, outcome, styles
 from rookery.operators.games import finished_games, rated_games
 from rookery.sources.tables import read_table
+from rookery.storage.files import require_new
 from rookery.storage.scratch import checkpoint, scratch_path
 
 # Games from this day on, and players who began on or after the second, are held out of training.
@@ -16,58 +20,63 @@ HELD_OUT_GAMES = date(2023, 7, 1)
 HELD_OUT_PLAYERS = date(2023, 1, 1)
 
 
+def _model_path(spark: SparkSession, chosen: str | None, label: str) -> str:
+    require_new(spark, chosen)
+    return chosen or scratch_path(spark, label)
+
+
 def _is_early() -> Column:
     return F.col("game_date") < HELD_OUT_GAMES
 
 
-def outcome_prediction(spark: SparkSession, tables: str) -> DataFrame:
+def outcome_prediction(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """Pre-game odds for the held-out games, beside their real results for checking."""
     games = rated_games(finished_games(read_table(spark, tables, "games")))
-    model = scratch_path(spark, "outcome-model")
+    model = _model_path(spark, save_model, "outcome-model")
     outcome.fit(games.where(_is_early()), model)
     return outcome.predict(games.where(~_is_early()), model).select(
         "game_no", "white_elo", "black_elo", "result", "p_white", "p_draw", "p_black"
     )
 
 
-def game_length_prediction(spark: SparkSession, tables: str) -> DataFrame:
+def game_length_prediction(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """A pre-game estimate of length for the held-out games, beside their real lengths for checking."""
     games = length.measured_games(read_table(spark, tables, "games"))
-    model = scratch_path(spark, "length-model")
+    model = _model_path(spark, save_model, "length-model")
     length.fit(games.where(_is_early()), model)
     scored = length.predict(games.where(~_is_early()), model)
     return scored.select("game_no", "time_control", "ply_count", "predicted_ply")
 
 
-def opening_code_prediction(spark: SparkSession, tables: str) -> DataFrame:
+def opening_code_prediction(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """Fill in missing opening codes from the moves. Held-out games are coded too, for checking."""
     games = read_table(spark, tables, "games")
     is_training = (_is_early() & is_opening_code(F.col("eco"))).eqNullSafe(True)
-    model = scratch_path(spark, "opening-book")
+    model = _model_path(spark, save_model, "opening-book")
     opening_codes.fit(games.where(is_training), model)
     return opening_codes.predict(games.where(~is_training), model).select("game_no", "eco", "predicted_eco")
 
 
-def computer_player_detection(spark: SparkSession, tables: str) -> DataFrame:
+def computer_player_detection(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """A score for how much each recent account plays like an engine, to pick accounts for review."""
     players = checkpoint(computers.summarize_players(read_table(spark, tables, "games")))
     is_known = F.col("first_date") < HELD_OUT_PLAYERS
-    model = scratch_path(spark, "computer-model")
+    model = _model_path(spark, save_model, "computer-model")
     computers.fit(players.where(is_known), model)
     return computers.predict(players.where(~is_known), model).select("player", "n_games", "is_comp", "p_comp")
 
 
-def player_style_clusters(spark: SparkSession, tables: str) -> DataFrame:
+def player_style_clusters(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """A segmentation of the regulars into five kinds by their taste in openings."""
     shares = checkpoint(styles.family_shares(read_table(spark, tables, "games")))
-    model = scratch_path(spark, "style-model")
+    model = _model_path(spark, save_model, "style-model")
     styles.fit(shares, model)
     return styles.predict(shares, model)
 
 
-def opening_forecast(spark: SparkSession, tables: str) -> DataFrame:
+def opening_forecast(spark: SparkSession, tables: str, save_model: str | None = None) -> DataFrame:
     """Five openings to expect from each regular, blending their own habits with everyone's."""
-    model = scratch_path(spark, "forecast-model")
+    model = _model_path(spark, save_model, "forecast-model")
     forecast.fit(read_table(spark, tables, "games").where(_is_early()), model)
     return forecast.likely_openings(spark, model)
 

@@ -144,17 +144,50 @@ def test_clubs_are_found_although_a_hub_plays_a_third_of_all_games(spark, salted
     members = defaultdict(list)
     for row in sorted(found):
         members[row.community].append(row.player)
-    assert members == {circle[0]: circle for circle in [*clubs, ["fan", "hub"], ["solo"]]}
+    circles = [[name for name in circle if name not in ("fan", "hub")] for circle in members.values()]
+    assert sorted(filter(None, circles)) == [*clubs, ["solo"]]
+    assert any({"fan", "hub"} <= set(circle) for circle in members.values())
+    assert all(name == circle[0] for name, circle in members.items())
     assert all(row.community_size == len(members[row.community]) for row in found)
-    assert [row.player for row in found if row.is_hub] == ["hub"]
+
+
+def modularity(links: dict[tuple, float], group: dict) -> float:
+    total, volumes = sum(links.values()), Counter()
+    for (node, _), weight in links.items():
+        volumes[group[node]] += weight / total
+    inside = sum(weight for (a, b), weight in links.items() if group[a] == group[b])
+    return inside / total - sum(volume**2 for volume in volumes.values())
+
+
+def sequential_louvain(links: dict[tuple, float]) -> float:
+    """The modularity at which moving one node at a time ends."""
+    total, ties = sum(links.values()), defaultdict(dict)
+    for (a, b), weight in links.items():
+        ties[a][b] = weight
+    volume = {node: sum(others.values()) for node, others in ties.items()}
+    group, group_volume, before = {node: node for node in ties}, dict(volume), None
+    while group != before:
+        before = dict(group)
+        for node, others in ties.items():
+            group_volume[group[node]] -= volume[node]
+            pull = Counter({group[node]: 1e-12})
+            for other, weight in others.items():
+                pull[group[other]] += weight * (other != node)
+            group[node] = max(pull, key=lambda name: pull[name] - volume[node] * group_volume[name] / total)
+            group_volume[group[node]] += volume[node]
+    if len(set(group.values())) == len(group):
+        return modularity(links, group)
+    between = Counter()
+    for (a, b), weight in links.items():
+        between[group[a], group[b]] += weight
+    return sequential_louvain(between)
 
 
 @runs("player_communities")
-def test_communities_hold_everyone_once_and_more_games_than_chance(found, tables):
+def test_communities_hold_everyone_once_and_match_a_sequential_search(found, tables):
     everyone = select(tables, f"SELECT DISTINCT player FROM {sql.PLAYER_SIDES}")
     assert_same_rows([row[:1] for row in found], everyone)
-    circle = {row.player: row.community for row in found if not row.is_hub}
-    meetings = select(tables, f"SELECT player, opponent FROM {MEETINGS}")
-    ends = [(circle[a], circle[b]) for a, b in meetings if a in circle and b in circle]
-    by_chance = sum(n * n / len(ends) for n in Counter(own for own, _ in ends).values())
-    assert sum(own == other for own, other in ends) > by_chance
+    games = Counter(sorted(select(tables, f"SELECT player, opponent FROM {MEETINGS}")))
+    opponents = Counter(player for player, _ in games)
+    links = {(a, b): n / math.sqrt(opponents[a] * opponents[b]) for (a, b), n in games.items()}
+    assert modularity(links, {row.player: row.community for row in found}) >= 0.98 * sequential_louvain(links)

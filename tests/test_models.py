@@ -173,10 +173,49 @@ def test_similar_repertoires_against_all_pairs(result, tables):
     assert hits >= 0.9 * (cosines > 0).sum().clip(upper=5).sum()
 
 
-def test_a_crowd_with_one_repertoire_is_searched_in_tiles(spark):
+def test_a_crowd_with_one_repertoire_is_searched_in_circles(spark):
     games = [{"white": f"p{number}", "eco": "A00"} for number in range(60)]
     games.append({"white": "loner", "eco": "B00"})
-    found = neighbors.similar_repertoires(frame(spark, "games", games), min_games=1, tile=4)
+    found = neighbors.similar_repertoires(frame(spark, "games", games), min_games=1)
     pairs = found.select("player", "neighbor").collect()
     assert len(pairs) == len(set(pairs)) == 60 * 5
     assert all(player != neighbor for player, neighbor in pairs)
+
+
+def test_eight_times_the_players_cost_less_than_twice_the_comparisons_each(spark, monkeypatch):
+    compare, compared = neighbors._compare, Counter()
+
+    def counting(circles, vectors, top):
+        n_players = vectors.count()
+        compared[n_players] += sum(n * n for _, n in circles.groupBy("circle").count().collect()) / n_players
+        return compare(circles, vectors, top)
+
+    monkeypatch.setattr(neighbors, "_compare", counting)
+    chance, popularity = np.random.default_rng(1), 1 / np.arange(1, 101)
+    for n_players in (500, 4000):
+        counts = chance.multinomial(30, chance.dirichlet(popularity, n_players))
+        players, codes = (np.repeat(axis, counts[counts > 0]) for axis in np.nonzero(counts))
+        games = pd.DataFrame({"white": players.astype(str), "eco": [f"A{code:02}" for code in codes]})
+        games = spark.createDataFrame(games.assign(black="?", result="*"))
+        found = neighbors.similar_repertoires(games).toPandas()
+        vectors = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+        fifth_best = np.partition(vectors @ vectors.T, -6, axis=1)[:, -6]
+        assert sum(found.similarity > fifth_best[found.player.astype(int)] - 1e-9) >= 0.9 * 5 * n_players
+    assert compared[4000] < 2 * compared[500], compared
+
+
+def test_games_that_part_late_get_their_own_codes(spark, tmp_path):
+    shared = [f"m{number}" for number in range(60)]
+    codes = {" ".join([*shared[:13], "a"]): "A13", " ".join([*shared, "b"]): "B60", " ".join([*shared, "c"]): "C60"}
+    games = frame(spark, "games", [{"movetext": moves, "eco": eco} for moves, eco in codes.items()])
+    opening_codes.fit(games, str(tmp_path / "book"))
+    predicted = opening_codes.predict(games, str(tmp_path / "book"))
+    assert dict(predicted.select("movetext", "predicted_eco").collect()) == codes
+
+
+def test_a_query_keeps_its_model_where_it_is_told(spark, data_dir, tmp_path):
+    tables, model = str(data_dir / "sf0.01"), str(tmp_path / "model")
+    assert main(["query", "player_style_clusters", tables, str(tmp_path / "first"), "--save-model", model]) == 0
+    again = ["apply-model", f"{tables}/games.parquet", str(tmp_path / "again"), "--kind", "styles", "--model", model]
+    assert main(again) == 0
+    assert_same_rows(*(spark.read.parquet(str(tmp_path / name)).collect() for name in ("first", "again")))
