@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from rookery.jobs import exports, ingest, legacy, models, reports, suite, uploads
+from rookery.jobs import exports, ingest, legacy, master, models, reports, shards, suite, uploads
 from rookery.queries.catalog import QUERIES
 from rookery.session import build_session
 from rookery.storage.files import require_new
@@ -34,6 +34,8 @@ BATCH_JOBS = {
     "check-games": ingest.check_games,
     "load-uploads": uploads.load_uploads,
     "refile-uploads": uploads.refile_uploads,
+    "reshard-archive": shards.reshard_archive,
+    "consolidate-games": master.consolidate_games,
     "report-suite": suite.report_suite,
     "merge-reports": exports.merge_reports,
     "export-pgn": exports.export_pgn,
@@ -58,7 +60,7 @@ STREAMING_JOBS = {
     "stream-game-assembly": assembly.GameAssembly,
 }
 
-# A batch job gets the flag for each of these that is among its parameters.
+# A job or query gets the flag for each of these that is among its parameters.
 _OPTIONS = {
     "tally": {"metavar": "PATH", "help": "also write the counts alone to this folder"},
     "histogram": {"metavar": "PATH", "help": "also write the games per length to this folder"},
@@ -66,6 +68,8 @@ _OPTIONS = {
     "run": {"type": int, "help": "the number under which the ledger records this run"},
     "kind": {"choices": list(models.KINDS), "required": True, "help": "what the model predicts"},
     "model": {"metavar": "PATH", "required": True, "help": "where fit-model saved the model"},
+    "save_model": {"metavar": "PATH", "help": "keep the learned model in this new folder"},
+    "shards": {"type": int, "required": True, "help": "how many files of equal size to make"},
 }
 
 
@@ -87,16 +91,18 @@ def _run_stream(
         job.result().write.parquet(export)
 
 
-def _run_query(name: str, spark: SparkSession, tables: str, output: str) -> None:
+def _run_query(name: str, spark: SparkSession, tables: str, output: str, **options) -> None:
     require_new(spark, output)
-    QUERIES[name](spark, tables).write.parquet(output)
+    QUERIES[name](spark, tables, **options).write.parquet(output)
 
 
-def _add_command(commands, name: str, described: object, action: Callable) -> argparse.ArgumentParser:
+def _add_command(commands, name: str, described: Callable, action: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(described)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.add_argument("input", help="file, folder or wildcard to read")
     parser.add_argument("output", help="folder to write")
+    for option in sorted(_OPTIONS.keys() & inspect.signature(described).parameters):
+        parser.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
     parser.set_defaults(action=action)
     return parser
 
@@ -106,9 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rookery", description="Analytics for chess game archives.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in BATCH_JOBS.items():
-        command = _add_command(commands, name, job, job)
-        for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+        _add_command(commands, name, job, job)
     for name, job_type in STREAMING_JOBS.items():
         command = _add_command(commands, name, job_type, partial(_run_stream, job_type))
         ending = command.add_mutually_exclusive_group()
@@ -140,7 +144,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with _session() as spark:
             action(spark, source, output, **options)
-    except (FileExistsError, AnalysisException) as error:
+    except (FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(f"rookery: {error}", file=sys.stderr)
         return 1
     return 0

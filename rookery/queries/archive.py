@@ -1,14 +1,17 @@
 """Parsing, checking and searching the raw archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookery.jobs.ingest import write_checked_games, write_games
-from rookery.operators.assembly import assemble_games
+from rookery.jobs.shards import write_shards
+from rookery.operators.assembly import assemble_games, assemble_pieces
 from rookery.plans import archive
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table
 from rookery.storage.scratch import scratch_path
 
+N_SHARDS = 32
 PROMOTION = "[a-h][18]=[QRBN]"
 KEYWORDS = ("White ", "Black ", "Result")
 PLAIN_RESULT_LINES = ('[Result "1-0"]', '[Result "0-1"]', '[Result "*"]')
@@ -28,8 +31,7 @@ TYPED_COLUMNS = rf"""
     coalesce(tags['WhiteIsComp'] = 'Yes', false) AS white_is_comp,
     coalesce(tags['BlackIsComp'] = 'Yes', false) AS black_is_comp,
     tags['TimeControl'] AS time_control,
-    CASE WHEN regexp_full_match(tags['Date'], '\d\d\d\d\.\d\d\.\d\d') AND tags['Date'] > '0001'
-        THEN try_strptime(tags['Date'], '%Y.%m.%d')::DATE END AS game_date,
+    {sql.pgn_date("tags['Date']")} AS game_date,
     tags['Time'] AS game_time, tags['WhiteClock'] AS white_clock, tags['BlackClock'] AS black_clock,
     tags['ECO'] AS eco, ply_count, result, movetext"""
 SCAN_GAMES_SQL = f"SELECT {TYPED_COLUMNS} FROM {sql.ARCHIVE_GAMES}"
@@ -108,3 +110,25 @@ SELECT file_name, line_no,
 FROM (SELECT *, {sql.tag("value", "Result")} AS result FROM pgn_lines)
 WINDOW so_far AS (PARTITION BY file_name ORDER BY line_no)
 QUALIFY result IS NOT NULL"""
+
+
+def reshard_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Repack the archive into 32 PGN files of equal size, and return the index of where each game lies."""
+    pieces = assemble_pieces(read_table(spark, tables, "pgn_lines"))
+    ended = pieces.withColumn("pgn", F.concat("pgn", F.lit("\n")))
+    return write_shards(ended, scratch_path(spark, "shards"), N_SHARDS)
+
+
+RESHARD_ARCHIVE_SQL = f"""
+WITH sized AS (
+    SELECT file_name, first_line, strlen(array_to_string(lines, chr(10))) + 1
+        + if(starts_with(lines[1], '[Event '), 0, strlen('[Event "?"]') + 1) AS n_bytes
+    FROM {sql.ARCHIVE_GAMES}
+), placed AS (
+    SELECT *, sum(n_bytes) OVER (ORDER BY file_name, first_line) - n_bytes AS start,
+        ({N_SHARDS} * start // sum(n_bytes) OVER ())::INT AS shard
+    FROM sized
+)
+SELECT file_name, first_line, shard, (start - min(start) OVER (PARTITION BY shard))::BIGINT AS byte_offset,
+    n_bytes
+FROM placed"""

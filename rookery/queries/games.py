@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.plans import lengths, moves, openings, outcomes
+from rookery.plans import lengths, moves, novelties, openings, outcomes
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table
 
@@ -155,3 +155,24 @@ WITH played AS (
 SELECT sequence, count(*) AS n, count(DISTINCT game) AS n_games, min(ply)::INT AS first_ply
 FROM (SELECT game, unnest(found) AS sequence, generate_subscripts(found, 1) AS ply FROM listed)
 GROUP BY 1 HAVING count(*) >= 5"""
+
+
+def opening_novelties(spark: SparkSession, tables: str) -> DataFrame:
+    """Who is first: the move with which each game leaves all earlier play, and how many followed it."""
+    return novelties.opening_novelties(read_table(spark, tables, "games"))
+
+
+OPENING_NOVELTIES_SQL = f"""
+WITH played AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, *, {sql.MOVES} AS moves FROM games
+    WHERE game_date IS NOT NULL AND len(moves) > 0
+), visits AS (
+    SELECT row_id, game_date, depth, md5(array_to_string(moves[:depth], ' ')) AS line
+    FROM (SELECT *, generate_subscripts(moves, 1) AS depth FROM played)
+), debuts AS (
+    SELECT *, count(*) OVER (PARTITION BY line) - count(*) OVER (PARTITION BY line, game_date) AS n_later
+    FROM visits QUALIFY game_date = min(game_date) OVER (PARTITION BY line)
+), firsts AS (SELECT row_id, min(depth) AS depth, min_by(n_later, depth) AS n_later FROM debuts GROUP BY 1)
+SELECT game_no, game_date, coalesce(depth - 1, len(moves))::INT AS known_plies, moves[depth] AS novelty,
+    CASE depth % 2 WHEN 1 THEN white WHEN 0 THEN black END AS player, n_later AS n_followers
+FROM played LEFT JOIN firsts USING (row_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.plans import players, timelines
+from rookery.plans import players, significance, timelines
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table
 
@@ -146,3 +146,8 @@ FROM (
         SELECT *, date_trunc('month', min(game_date) OVER (PARTITION BY player))::DATE AS cohort
         FROM {sql.PLAYER_SIDES} WHERE game_date IS NOT NULL)
     GROUP BY 1, 2)"""
+
+
+def color_advantage_tests(spark: SparkSession, tables: str) -> DataFrame:
+    """Whose results really differ between White and Black, corrected for testing many players at once."""
+    return significance.color_advantage_tests(read_table(spark, tables, "games"))

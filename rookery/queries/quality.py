@@ -1,10 +1,14 @@
-"""Audits of the games table."""
+"""Audits of the games table, and the master table without copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.jobs import master
 from rookery.plans import quality
 from rookery.queries import sql_parts as sql
+from rookery.queries.archive import SCAN_GAMES_SQL
+from rookery.queries.uploads import SCAN_UPLOAD_GAMES_SQL
 from rookery.sources.tables import read_table
+from rookery.storage.scratch import scratch_path
 
 
 def game_consistency_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,3 +66,36 @@ WITH spellings AS (
 SELECT name, first(name) OVER (PARTITION BY folded ORDER BY n_sides DESC, name) AS main_name,
     n_sides, (sum(n_sides) OVER (PARTITION BY folded))::BIGINT AS group_sides
 FROM spellings WHERE folded NOT IN ('', '?') QUALIFY count(*) OVER (PARTITION BY folded) > 1"""
+
+
+def consolidate_games(spark: SparkSession, tables: str) -> DataFrame:
+    """Each game of the feed, uploads, archive and games table once, with how often and widely it is stored."""
+    games = master.consolidate_games(spark, tables, scratch_path(spark, "master"))
+    return games.select("source", *master.PREFERENCE, "copies", "n_sources")
+
+
+_CANDIDATE = "game_no, game_date, white, black, result, ply_count, game_time, movetext"
+CONSOLIDATE_GAMES_SQL = rf"""
+WITH RECURSIVE feed AS (
+    SELECT *, {sql.pgn_date(sql.tag("pgn", "Date"))} AS game_date, {sql.tag("pgn", "Time")} AS game_time,
+        array_to_string([l FOR l IN regexp_split_to_array(pgn, '\r\n|\r|\n')
+            IF NOT regexp_matches(l, {sql.TAG_LINE})], ' ') AS movetext
+    FROM {sql.DELIVERIES} WHERE game_no || sent_at::TEXT || white || black || result IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY game_no ORDER BY sent_at DESC, delivery_id DESC) = 1
+), accepted AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, *, nullif(array_to_string({sql.MOVES}, ' '), '') AS moves FROM (
+        SELECT 1 AS rank, 'feed' AS source, {_CANDIDATE} FROM feed
+        UNION ALL SELECT 2, 'upload', {_CANDIDATE} FROM ({SCAN_UPLOAD_GAMES_SQL})
+        UNION ALL SELECT 3, 'archive', {_CANDIDATE} FROM ({SCAN_GAMES_SQL})
+        UNION ALL SELECT 4, 'table', {_CANDIDATE} FROM games
+    ) WHERE white || black || result IS NOT NULL
+), links AS (
+    SELECT a.id AS a, b.id AS b FROM accepted a JOIN accepted b USING (game_no)
+    UNION SELECT a.id, b.id FROM accepted a JOIN accepted b USING (white, black, game_date, game_time, moves)
+), reached(id, other) AS (
+    SELECT id, id FROM accepted UNION SELECT id, links.b FROM reached JOIN links ON links.a = other
+), grouped AS (SELECT * FROM accepted JOIN (SELECT id, min(other) AS master FROM reached GROUP BY 1) USING (id))
+SELECT source, game_no, game_date, white, black, result, ply_count, count(*) OVER same AS copies,
+    (count(DISTINCT source) OVER same)::INT AS n_sources
+FROM grouped WINDOW same AS (PARTITION BY master)
+QUALIFY row_number() OVER (same ORDER BY rank, game_no, game_date, white, black, result, ply_count) = 1"""

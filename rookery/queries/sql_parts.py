@@ -40,6 +40,12 @@ def whole_number(text: str, data_type: str = "INT") -> str:
     return f"try_cast(regexp_extract({text}, '^[0-9]+$') AS {data_type})"
 
 
+def pgn_date(text: str) -> str:
+    """A text as a date if it is a real day written `yyyy.MM.dd`."""
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d\d\d\.\d\d\.\d\d') AND {text} > '0001'
+        THEN try_strptime({text}, '%Y.%m.%d')::DATE END"""
+
+
 def half_even(value: str, places: int = 2) -> str:
     """A double's binary value rounded half-even."""
     return f"printf('%.{places}f', {value})::DOUBLE"

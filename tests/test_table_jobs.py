@@ -1,5 +1,6 @@
 """The jobs that write tables, PGN and sets of reports: what lands on disk, and what a rerun does."""
 
+import gzip
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from rookery.cli import main
 from rookery.functions.pgn import GAME_COLUMNS
-from rookery.jobs import exports, ingest, suite, uploads
+from rookery.jobs import exports, ingest, shards, suite, uploads
+from rookery.queries.archive import RESHARD_ARCHIVE_SQL, SCAN_GAMES_SQL
 from rookery.queries.reports import REPORT_SUITE_RUN_SQL
 from rookery.sources.tables import table_path
-from tests.builders import game_text, part_lines, write_files
+from rookery.storage import files
+from tests.builders import game_text, part_lines, write_files, write_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import Crash, crash_in_write
 
@@ -61,7 +64,7 @@ def test_merged_reports_are_written_per_subject_in_key_order(spark, data_dir, tm
 
 def test_a_restarted_suite_redoes_only_the_half_written_report(spark, odd_tables, tmp_path):
     table, output = table_path(str(odd_tables), "games"), tmp_path / "out"
-    write_report = suite.write_report
+    write_report = suite.write_sorted_report
 
     def fail_on_one(entries, path):
         if path.endswith("/result_share"):
@@ -69,11 +72,11 @@ def test_a_restarted_suite_redoes_only_the_half_written_report(spark, odd_tables
             raise Crash
         write_report(entries, path)
 
-    with mock.patch.object(suite, "write_report", fail_on_one), pytest.raises(Crash):
+    with mock.patch.object(suite, "write_sorted_report", fail_on_one), pytest.raises(Crash):
         suite.report_suite(spark, table, str(output))
     assert {marker.parent.name for marker in output.glob("*/_SUCCESS")} == set(suite.SUITE) - {"result_share"}
 
-    with mock.patch.object(suite, "write_report", wraps=write_report) as second_run:
+    with mock.patch.object(suite, "write_sorted_report", wraps=write_report) as second_run:
         entries = suite.report_suite(spark, table, str(output))
     assert second_run.call_count == 1
     assert_matches_sql(entries.toArrow(), REPORT_SUITE_RUN_SQL, odd_tables)
@@ -106,7 +109,7 @@ def test_a_load_resumes_after_a_crash_in_any_write(spark, tmp_path, write):
         uploads.UploadLoader(spark, str(tmp_path / "out")).load(folder)
     write_files(tmp_path / "in", {"c.pgn": game_text()})
     loader = uploads.UploadLoader(spark, str(tmp_path / "out"))
-    loader.load(folder, files_per_batch=1)
+    loader.load(folder)
     for table in (loader.games, loader.ledger):
         assert sorted(row.file_name for row in table.read().collect()) == ["a.pgn", "b.pgn", "c.pgn"]
 
@@ -135,3 +138,88 @@ def test_refiling_keeps_the_old_output_if_games_go_missing(spark, tmp_path):
     ):
         uploads.refile_uploads(spark, folder, str(tmp_path / "out"))
     assert part_lines(tmp_path / "out/current") == ["earlier"]
+
+
+def test_a_swap_that_stopped_halfway_is_completed_by_the_next_run(spark, tmp_path):
+    write_files(tmp_path, {"current/part-0": "earlier\n"})
+    move = files.move
+
+    def fail_before_the_last(spark, source, target):
+        if target.endswith("/current"):
+            raise Crash
+        move(spark, source, target)
+
+    with mock.patch.object(files, "move", fail_before_the_last), pytest.raises(Crash):
+        uploads.refile_uploads(spark, write_files(tmp_path / "in", {"a.pgn": game_text()}), str(tmp_path))
+    assert not (tmp_path / "current").exists()
+    with pytest.raises(Crash), files.replacing(spark, str(tmp_path)):
+        raise Crash
+    assert part_lines(tmp_path / "current/game_year=unknown/outcome=White") == game_text().splitlines()
+
+
+def test_uploads_with_equal_or_hidden_names_all_load(spark, tmp_path):
+    names = ["_club.pgn", "feb/games.pgn", "jan/deep/games.pgn", "jan/games.pgn"]
+    folder = write_files(tmp_path / "in", dict.fromkeys([*names, ".unfinished", "_SUCCESS"], game_text()))
+    ledger = uploads.load_uploads(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(ledger.collect(), [(name, 1, 1, 1, 0, 0) for name in names])
+
+
+def test_damaged_and_vanished_uploads_are_quarantined_while_the_others_load(spark, tmp_path):
+    folder = tmp_path / "in"
+    write_files(folder, {"good.pgn": game_text(), "gone.pgn": game_text()})
+    # A deliberately truncated archive, whose first games are readable.
+    (folder / "cut.gz").write_bytes(gzip.compress(game_text().encode() * 5000)[:-20])
+    loader, read_uploads = uploads.UploadLoader(spark, str(tmp_path / "out")), uploads.read_uploads
+
+    def lose_a_file_first(*arguments):
+        (folder / "gone.pgn").unlink()
+        return read_uploads(*arguments)
+
+    with mock.patch.object(uploads, "read_uploads", lose_a_file_first):
+        loader.load(str(folder))
+    loader.load(str(folder))
+    faults = [(row.file_name, row.reason.partition(":")[0]) for row in loader.quarantine.read().collect()]
+    assert_same_rows(faults, [("cut.gz", "EOFError"), ("gone.pgn", "FileNotFoundError")])
+
+    write_files(folder, {"cut.gz": game_text() * 2})
+    loader.load(str(folder))
+    assert_same_rows(loader.ledger.read().collect(), [("good.pgn", 1, 1, 1, 0, 0), ("cut.gz", 2, 2, 2, 0, 0)])
+    assert loader.games.read().count() == 3
+
+
+def test_an_unpacked_archive_loads_and_reshards_under_its_own_names(spark, data_dir, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables, unpacked = data_dir / "sf0.001", str(tmp_path / "pgn")
+    exports.unpack_lines(spark.read.parquet(table_path(str(tables), "pgn_lines")), unpacked, block_rows=100)
+    assert main(["load-games", unpacked, str(tmp_path / "games"), "--parted"]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "games")).toArrow(), SCAN_GAMES_SQL, tables)
+    index = shards.reshard_archive(spark, unpacked, str(tmp_path / "shards"), 32, parted=True)
+    assert_matches_sql(index.toArrow(), RESHARD_ARCHIVE_SQL, tables)
+
+
+def test_shards_hold_exactly_the_games_that_the_index_lists(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"a": 'no game\n[Event "é"]\r\n\r\n[Event "2"]\n\n', "b.gz": '[White "w"]'})
+    arguments = ["reshard-archive", folder, str(tmp_path / "out"), "--shards", "3"]
+    assert main(arguments) == 0 and main(arguments) == 1
+    written = {part.parent.name: part.read_text() for part in (tmp_path / "out/pgn").glob("*/part-*")}
+    assert written == {"shard=0": '[Event "é"]\n\n[Event "2"]\n\n', "shard=1": '[Event "?"]\n[White "w"]\n'}
+    index = spark.read.parquet(str(tmp_path / "out/index"))
+    assert_same_rows(index.collect(), [("a", 2, 0, 0, 14), ("a", 4, 0, 14, 13), ("b.gz", 1, 1, 0, 24)])
+    with pytest.raises(RuntimeError, match="shard 0"):
+        shards._check(index.where("first_line <> 4"), str(tmp_path / "out/pgn"))
+
+
+def test_a_master_table_accounts_for_every_candidate_also_after_a_rerun(spark, tmp_path):
+    stored = [{"game_no": 1, "white": white, "black": "bob", "result": "*"} for white in ("ann", "cy", None)]
+    rows = {"games": stored, "game_feed": [{"delivery_id": 5, "game_no": 2, "pgn": game_text()}]}
+    for name in ("games", "game_feed", "pgn_lines", "pgn_files"):
+        write_rows(tmp_path / f"{name}.parquet", name, rows.get(name, []))
+    for _ in range(2):
+        assert main(["consolidate-games", str(tmp_path), str(tmp_path / "out")]) == 0
+    [game], lineage, quarantine = (
+        spark.read.parquet(str(tmp_path / "out/current" / name)).collect()
+        for name in ("master", "lineage", "quarantine")
+    )
+    assert (game.white, game.copies) == ("ann", 2) and set(GAME_COLUMNS) < set(game.asDict())
+    assert sorted((row.white, row.master_id) for row in lineage) == [("ann", game.master_id), ("cy", game.master_id)]
+    assert sorted((row.source, row.reason) for row in quarantine) == [("feed", "sent_at"), ("table", "white")]
