@@ -67,15 +67,16 @@ class _Level:
         """
         if not self._total:
             return None
-        alone = self.links.groupBy("node").agg(F.sum("weight").alias("volume")).withColumn("group", F.col("node"))
-        nodes, measured = self._assess(alone, hot_groups=[])
+        volumes = self.links.groupBy("node").agg(F.sum("weight").alias("volume"))
+        nodes, measured = self._assess(volumes.withColumn("group", F.col("node")), hot_groups=[])
         start, share = measured.modularity, 1.0
         for sweep in itertools.count():
             if share * measured.open_gain < tolerance:
                 return nodes.select("node", "group") if measured.modularity > start else None
-            best_rank, own_rank, lot = (F.xxhash64(F.lit(sweep), *cols) for cols in (["best"], ["group"], ["node", "best"]))
-            moves = (best_rank > own_rank) & (F.pmod(lot, F.lit(2**32)) < share * 2**32)
-            moved = nodes.select("node", "volume", F.when(moves, F.col("best")).otherwise(F.col("group")).alias("group"))
+            is_upwards = F.xxhash64(F.lit(sweep), "best") > F.xxhash64(F.lit(sweep), "group")
+            is_drawn = F.pmod(F.hash(F.lit(sweep), "node"), F.lit(2**32)) < share * 2**32
+            group = F.when(is_upwards & is_drawn, F.col("best")).otherwise(F.col("group"))
+            moved = nodes.select("node", "volume", group.alias("group"))
             trial, tried = self._assess(moved, find_hot_keys(moved, ["group"], measured.rows))
             if tried.modularity < measured.modularity - _NOISE:
                 share /= 2
@@ -87,13 +88,14 @@ class _Level:
         volumes = nodes.groupBy("group").agg(F.sum("volume").alias("group_volume"))
         placed = salted_join(nodes, volumes, "group", hot_groups)
         ends = self.with_both_ends(placed.select("node", F.struct("volume", "group", "group_volume")))
-        is_loop = F.col("node") == F.col("other")
+        outward = F.when(F.col("node") == F.col("other"), 0.0).otherwise(F.col("weight"))
         ties = ends.groupBy("node", "of_node", "of_other.group", "of_other.group_volume").agg(
-            F.sum("weight").alias("weight"), F.sum(F.when(is_loop, 0.0).otherwise(F.col("weight"))).alias("pull")
+            F.sum("weight").alias("weight"), F.sum(outward).alias("pull")
         )
         is_own = F.col("group") == F.col("of_node.group")
         reach = F.col("of_node.volume") / self._total
-        elsewhere = F.when(~is_own, F.struct((F.col("pull") - reach * F.col("group_volume")).alias("merit"), "group"))
+        merit = F.col("pull") - reach * F.col("group_volume")
+        elsewhere = F.when(~is_own, F.struct(merit.alias("merit"), "group"))
         weighed = ties.groupBy("node", "of_node").agg(
             F.max(elsewhere).alias("offer"),
             *(F.zeroifnull(F.sum(F.when(is_own, F.col(name)))).alias(name) for name in ("weight", "pull")),

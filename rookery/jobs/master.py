@@ -1,4 +1,4 @@
-"""One master table that holds each game once, out of the feed, the uploads, the archive and the stored games."""
+"""One master table that holds each game of the feed, the uploads, the archive and the stored games once."""
 
 from collections.abc import Mapping
 from functools import partial, reduce
@@ -68,19 +68,21 @@ def write_master(sources: Mapping[str, DataFrame], unusable: DataFrame, output:
         grouped = accepted.join(_master_ids(accepted, work), "row_id")
         master = write_table(_survivors(grouped), f"{draft}/master")
         working = ("rank", "row_id", "number_key", "content_key")
-        grouped.drop(*working, *set(GAME_COLUMNS) - {*PREFERENCE, *OCCASION}).write.parquet(f"{draft}/lineage")
+        lineage = grouped.drop(*working, *set(GAME_COLUMNS) - {*PREFERENCE, *OCCASION})
+        lineage.write.parquet(f"{draft}/lineage")
         rejected = candidates.where("reason IS NOT NULL").drop(*working)
         _union(rejected, unusable).write.parquet(f"{draft}/quarantine")
 
         n_placed = (master.agg(F.sum("copies")).first()[0] or 0) + rejected.count()
         if n_placed != measured.rows:
-            raise RuntimeError(f"{n_placed} copies and rejected games do not add up to {measured.rows} candidates")
+            raise RuntimeError(f"{measured.rows} candidates, but {n_placed} copies and rejected games")
     return spark.read.schema(master.schema).parquet(f"{output}/current/master")
 
 
 def _with_keys(candidates: DataFrame) -> DataFrame:
     """Add a `row_id`, the `reason` to reject a game, and the two keys under which copies meet."""
-    played = with_costly_columns(with_rejection_reason(candidates, REQUIRED), {"moves": moves_of(F.col("movetext"))})
+    checked = with_rejection_reason(candidates, REQUIRED)
+    played = with_costly_columns(checked, {"moves": moves_of(F.col("movetext"))})
     is_comparable = ~F.greatest(*map(F.isnull, OCCASION)) & (F.size("moves") > 0)
     keys = {
         "row_id": F.monotonically_increasing_id(),
@@ -94,13 +96,16 @@ def _master_ids(accepted: DataFrame, work: Workspace) -> DataFrame:
     """Each row's `master_id`. The graph's nodes are keys, so a mass of copies is a single link."""
     own_key = F.coalesce("number_key", "content_key", F.concat(F.lit("row:"), "row_id"))
     links = accepted.select("number_key", "content_key").dropna().distinct()
-    return merge_groups(accepted.select("row_id", own_key.alias("group")), links, work).toDF("row_id", "master_id")
+    members = accepted.select("row_id", own_key.alias("group"))
+    return merge_groups(members, links, work).toDF("row_id", "master_id")
 
 
 def _survivors(grouped: DataFrame) -> DataFrame:
     nulls_last = (part for name in PREFERENCE for part in (F.isnull(name), F.col(name)))
     best = F.min(F.struct("rank", *nulls_last, F.struct("source", *GAME_COLUMNS).alias("game")))
     groups = grouped.groupBy("master_id").agg(
-        best["game"].alias("game"), F.count("*").alias("copies"), F.size(F.collect_set("rank")).alias("n_sources")
+        best["game"].alias("game"), F.count("*").alias("copies"), F.size(
+            F.collect_set("rank")
+        ).alias("n_sources")
     )
     return groups.select("master_id", "game.*", "copies", "n_sources")

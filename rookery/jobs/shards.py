@@ -14,7 +14,9 @@ from rookery.storage.scratch import Workspace
 _PLACE = ["file_name", "first_line"]
 
 
-def reshard_archive(spark: SparkSession, source: str, output: str, shards: int, parted: bool = False) -> DataFrame:
+def reshard_archive(
+    spark: SparkSession, source: str, output: str, shards: int, parted: bool = False
+) -> DataFrame:
     """Repack PGN files into files of equal size that cut no game, with an index of where each game lies."""
     require_new(spark, output)
     return write_shards(scan_pieces(spark, source, parted), output, shards)
@@ -51,9 +53,10 @@ def _index(sized: DataFrame, total: int | None, n_shards: int) -> DataFrame:
 
 
 def _check(index: DataFrame, folder: str) -> None:
-    lines = read_text(index.sparkSession, folder).select("value", "_metadata.file_path", "_metadata.file_size")
+    lines = read_text(index.sparkSession, folder).select("value", "_metadata.*")
     files = lines.groupBy("file_path", "file_size").agg(F.count_if(F.col("value").startswith(GAME_START)))
-    written = files.withColumn("file_path", F.regexp_extract("file_path", r"=([0-9]+)/[^/]+\z", 1).cast("int"))
+    shard = F.regexp_extract("file_path", r"=([0-9]+)/[^/]+\z", 1).cast("int")
+    written = files.withColumn("file_path", shard)
     listed = index.groupBy("shard").agg(F.sum("n_bytes"), F.count("*"))
     both = written.union(listed).toDF("shard", "n_bytes", "n_games")
     if faulty := both.groupBy(both.columns).count().where("count <> 2").first():

@@ -55,9 +55,10 @@ class UploadLoader:
             run = (self.ledger.read().agg(F.max("load_run")).first()[0] or 0) + 1
 
         with Workspace(self.spark, "uploads") as work:
-            unloaded = list_uploads(self.spark, source, work).join(self.ledger.read(), "file_name", "left_anti")
+            listed = list_uploads(self.spark, source, work).withColumn("load_run", F.lit(run))
+            unloaded = listed.join(self.ledger.read(), "file_name", "left_anti")
             untried = unloaded.join(self.quarantine.read(), _FILE_VERSION, "left_anti")
-            new, measured = work.measure(untried.withColumn("load_run", F.lit(run)), "new", size=F.sum("size"))
+            new, measured = work.measure(untried, "new", size=F.sum("size"))
             if measured.rows:
                 pieces = read_uploads(source, new, measured.rows, measured.size)
                 kept = pieces.where(has_tag_line(F.col("pgn")) | F.col("reason").isNotNull())

@@ -54,7 +54,8 @@ def similar_repertoires(
             graph = work.store(_best(distinct, width).drop("position"), "graph")
             missed_before, missed = missed, _count_missed(graph, truth)
             if missed <= allowed:
-                return store(_best(graph, top).select("player", "position", "neighbor", "similarity"), "similar")
+                ranked = _best(graph, top).select("player", "position", "neighbor", "similarity")
+                return store(ranked, "similar")
             circles = _circles_around(graph, width)
             if missed > 0.9 * missed_before:
                 # The lists are too short to lead any further.
@@ -103,7 +104,8 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 def _exact_sample(vectors: DataFrame, size: int, top: int) -> DataFrame:
     """For `size` players, how many true neighbours each has, and the similarity of the `weakest`."""
-    sample = vectors.orderBy(F.xxhash64("player")).limit(size).select(F.struct("*")).toArrow()[0].combine_chunks()
+    drawn = vectors.orderBy(F.xxhash64("player")).limit(size)
+    sample = drawn.select(F.struct("*")).toArrow()[0].combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_closest(sample, batch.to_struct_array(), top) for batch in batches)
@@ -127,10 +129,11 @@ def _circles_by_code(vectors: DataFrame, width: int) -> DataFrame:
     def favoured(weight: Column, code: Column) -> Column:
         return F.struct(weight * F.pow(2, F.hash("seed", code) / 2**31), code.alias("code"))
 
-    heaviest = F.slice(F.sort_array(F.zip_with("weights", "codes", favoured), asc=False)["code"], 1, _SORT_CODES)
+    by_weight = F.sort_array(F.zip_with("weights", "codes", favoured), asc=False)["code"]
     seeded = vectors.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(width // 3))))
-    ordered = seeded.select("seed", heaviest.alias("codes"), "player").orderBy("seed", "codes", F.hash("seed", "player"))
-    return ordered.select(F.xxhash64("seed", F.floor(F.monotonically_increasing_id() / (2 * width))).alias("circle"), "player")
+    keyed = seeded.select("seed", F.slice(by_weight, 1, _SORT_CODES).alias("codes"), "player")
+    circle = F.xxhash64("seed", F.call_function("div", F.monotonically_increasing_id(), F.lit(2 * width)))
+    return keyed.orderBy("seed", "codes", F.hash("seed", "player")).select(circle.alias("circle"), "player")
 
 
 def _circles_around(graph: DataFrame, width: int) -> DataFrame:
@@ -148,6 +151,7 @@ def _compare(circles: DataFrame, vectors: DataFrame, top: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.concat_batches([_closest(circle.values, circle.values, top) for circle in batch["members"]])
+            gatherings = (circle.values for circle in batch["members"])
+            yield pa.concat_batches([_closest(players, players, top) for players in gatherings])
 
     return gathered.mapInArrow(compare, _PAIRS)

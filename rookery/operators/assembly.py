@@ -69,6 +69,8 @@ def first_tags(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     tags = {name: tag_value(F.col("value"), TAG_COLUMNS[name].tag) for name in columns}
     marks = lines.where(F.col("value").startswith("[")).withColumns({"_start": _start_line(), **tags})
     needed = marks.drop("value").dropna(how="all", subset=["_start", *columns])
-    firsts = [F.min_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in columns]
+    firsts = [
+        F.min_by(name, F.when(F.col(name).isNotNull(), F.col("line_no"))).alias(name) for name in columns
+    ]
     placed = carry_forward(needed, ["_start"], ["file_name"], ["line_no"])
     return placed.groupBy("file_name", "_start").agg(*firsts).select(*columns).dropna(how="all")

@@ -44,7 +44,8 @@ def grow_tree(games: DataFrame, label: str, work: Workspace) -> Iterator[Layer]:
     while True:
         visits = with_lines(games, low, high)
         courses = F.min("_course").alias("_low"), F.max("_course").alias("_high")
-        votes = work.store(visits.groupBy("line", "depth", label).agg(F.count("*").alias("n"), *courses), "votes")
+        counted = visits.groupBy("line", "depth", label).agg(F.count("*").alias("n"), *courses)
+        votes = work.store(counted, "votes")
         yield Layer(visits, votes.drop("_low", "_high"))
 
         is_open = ((F.count("*") > 1) & (F.min("_low") < F.max("_high"))).alias("is_open")

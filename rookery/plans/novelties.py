@@ -16,12 +16,15 @@ def opening_novelties(games: DataFrame) -> DataFrame:
     `known_plies` counts the moves before that `novelty`, `player` made it, and `n_followers` games of
     later days start alike up to and including it. The last three are null if the game has no new move.
     """
-    played = with_moves(games.dropna(subset="game_date")).select("game_no", "game_date", "white", "black", "moves")
+    dated = games.dropna(subset="game_date")
+    played = with_moves(dated).select("game_no", "game_date", "white", "black", "moves")
     with Workspace(games.sparkSession, "novelties") as work:
         played = work.store(played.withColumn("row_id", F.monotonically_increasing_id()), "played")
         layers = grow_tree(played.select("row_id", "game_date", "moves"), "game_date", work)
         firsts = reduce(DataFrame.union, map(_first_day_visits, layers)).groupBy("row_id")
-        novelties = firsts.agg(F.min("depth").alias("depth"), F.min_by("n_later", "depth").alias("n_followers"))
+        novelties = firsts.agg(
+            F.min("depth").alias("depth"), F.min_by("n_later", "depth").alias("n_followers")
+        )
         depth = F.col("depth")
         found = played.join(novelties, "row_id", "left").select(
             "game_no",
@@ -39,7 +42,9 @@ def _first_day_visits(layer: Layer) -> DataFrame:
     n_first = F.min_by("n", "game_date")
     lines = layer.votes.where("depth > 0").groupBy("line")
     debuts = lines.agg(
-        n_first.alias("n_first"), F.min("game_date").alias("game_date"), (F.sum("n") - n_first).alias("n_later")
+        n_first.alias("n_first"), F.min("game_date").alias("game_date"), (
+            F.sum("n") - n_first
+        ).alias("n_later")
     )
     visits = layer.visits.select("row_id", "depth", "line", "game_date")
     return attach_key_total(visits, debuts, ["line", "game_date"]).select("row_id", "depth", "n_later")

@@ -69,7 +69,7 @@ FROM spellings WHERE folded NOT IN ('', '?') QUALIFY count(*) OVER (PARTITION BY
 
 
 def consolidate_games(spark: SparkSession, tables: str) -> DataFrame:
-    """Each game of the feed, uploads, archive and games table once, with how often and widely it is stored."""
+    """Each game of the feed, uploads, archive and games table once, with its number of copies."""
     games = master.consolidate_games(spark, tables, scratch_path(spark, "master"))
     return games.select("source", *master.PREFERENCE, "copies", "n_sources")
 
@@ -94,7 +94,9 @@ WITH RECURSIVE feed AS (
     UNION SELECT a.id, b.id FROM accepted a JOIN accepted b USING (white, black, game_date, game_time, moves)
 ), reached(id, other) AS (
     SELECT id, id FROM accepted UNION SELECT id, links.b FROM reached JOIN links ON links.a = other
-), grouped AS (SELECT * FROM accepted JOIN (SELECT id, min(other) AS master FROM reached GROUP BY 1) USING (id))
+), grouped AS (
+    SELECT * FROM accepted JOIN (SELECT id, min(other) AS master FROM reached GROUP BY 1) USING (id)
+)
 SELECT source, game_no, game_date, white, black, result, ply_count, count(*) OVER same AS copies,
     (count(DISTINCT source) OVER same)::INT AS n_sources
 FROM grouped WINDOW same AS (PARTITION BY master)

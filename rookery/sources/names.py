@@ -63,5 +63,6 @@ def with_original_names(named: DataFrame, root: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return named
-    both = named.join(broadcast_if_small(recorded.toDF("file_name", "_original").distinct()), "file_name", "left")
+    originals = broadcast_if_small(recorded.toDF("file_name", "_original").distinct())
+    both = named.join(originals, "file_name", "left")
     return both.withColumn("file_name", F.coalesce("_original", "file_name")).select(named.columns)

@@ -39,7 +39,8 @@ def scan_pieces(spark: SparkSession, path: Paths, parted: bool = False) -> DataF
     records = read_splits(spark, path, _SEPARATOR).withColumns(
         {"ends_line": F.col("value").endswith("\n"), "value": unify_line_ends(F.concat("value", F.lit("\n")))}
     )
-    pieces = records.select(*SPLIT, "ends_line", F.posexplode(split_games(F.col("value"))).alias("piece", "pgn"))
+    piece = F.posexplode(split_games(F.col("value"))).alias("piece", "pgn")
+    pieces = records.select(*SPLIT, "ends_line", piece)
     sized = pieces.withColumn("n_lines", count_line_feeds(F.col("pgn")))
     summed = sized.withColumn("offset", sum_along_split("n_lines"))
 

@@ -48,7 +48,9 @@ def read_marking_starts(spark: SparkSession, path: Paths, delimiter: str) -> Dat
     return _read_with(spark, path, delimiter, settings).select("value", is_first.alias("opens_file"))
 
 
-def _read_with(spark: SparkSession, path: Paths, delimiter: str | None, settings: dict[str, str]) -> DataFrame:
+def _read_with(
+    spark: SparkSession, path: Paths, delimiter: str | None, settings: dict[str, str]
+) -> DataFrame:
     """A scan that is split by `settings`, but belongs to `spark` and leaves its settings alone."""
     scanned = read_text(side_session(spark, settings), path, delimiter)
     nothing = spark.sql("SELECT '' AS value, '' AS path, 0L AS split_start LIMIT 0")
@@ -74,7 +76,8 @@ def _numbered(spark: SparkSession, path: Paths, delimiter: str | None, output: s
     rows = read_splits(spark, path, delimiter).withColumn("counter", F.monotonically_increasing_id())
     splits = rows.groupBy(SPLIT).agg(F.min("counter").alias("first"), F.count("*").alias("n"))
     number = shifted(F.col("counter") - F.col("first") + 1, F.col("n"), F.col("before"))
-    return rows.join(place_splits(splits, path), SPLIT, "left").select("file_name", number.alias(output), "value")
+    placed = rows.join(place_splits(splits, path), SPLIT, "left")
+    return placed.select("file_name", number.alias(output), "value")
 
 
 def scan_lines(spark: SparkSession, path: Paths, ordered: bool = False) -> DataFrame:

@@ -34,7 +34,9 @@ _BATCH_ROWS = 2000
 _ENTRIES = pa.schema(
     {"location": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()}
 )
-_PIECES = pa.schema({"file_name": pa.string(), "first_line": pa.int64(), "pgn": pa.string(), "reason": pa.string()})
+_PIECES = pa.schema(
+    {"file_name": pa.string(), "first_line": pa.int64(), "pgn": pa.string(), "reason": pa.string()}
+)
 # Faults of the file itself. Any other, such as a lost connection, fails the task, which Spark retries.
 _FILE_FAULTS = (FileNotFoundError, PermissionError, EOFError, gzip.BadGzipFile, zlib.error)
 _DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
@@ -54,9 +56,8 @@ def list_uploads(spark: SparkSession, folder: str, work: Workspace) -> DataFrame
         raise FileNotFoundError(f"no such upload folder: {folder}")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        selectors = (FileSelector(path, allow_not_found=True) for batch in batches for path in batch[0].to_pylist())
-        entries = filter(_is_upload, (entry for each in selectors for entry in file_system.get_file_info(each)))
-        return _in_batches(((entry.path, entry.is_file, entry.size, entry.mtime_ns or 0) for entry in entries), _ENTRIES)
+        folders = (path for batch in batches for path in batch[0].to_pylist())
+        return _in_batches((entry for path in folders for entry in _entries(file_system, path)), _ENTRIES)
 
     levels, folders, n_folders = [], spark.range(1, numPartitions=1).select(F.lit(root)), 1
     while n_folders:
@@ -80,7 +81,8 @@ def read_uploads(folder: str, uploads: DataFrame, n_files: int, n_bytes: int) ->
         wanted = (upload for batch in batches for upload in batch.to_pylist())
         return _in_batches((piece for upload in wanted for piece in _pieces(file_system, **upload)), _PIECES)
 
-    dealt = uploads.select("file_name", "location").repartition(_n_tasks(uploads.sparkSession, n_files, n_bytes))
+    n_tasks = _n_tasks(uploads.sparkSession, n_files, n_bytes)
+    dealt = uploads.select("file_name", "location").repartition(n_tasks)
     return dealt.mapInArrow(read_files, from_arrow_schema(_PIECES))
 
 
@@ -89,6 +91,11 @@ def _n_tasks(spark: SparkSession, n_files: int, n_bytes: int) -> int:
     return max(min(n_files, max(by_size, spark.sparkContext.defaultParallelism)), 1)
 
 
+def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple]:
+    listed = filter(_is_upload, file_system.get_file_info(FileSelector(folder, allow_not_found=True)))
+    return ((entry.path, entry.is_file, entry.size, entry.mtime_ns or 0) for entry in listed)
+
+
 def _is_upload(entry: FileInfo) -> bool:
     name = entry.base_name
     if not entry.is_file:

@@ -128,7 +128,8 @@ class Snapshots:
     def write(self, batch_id: int, rows: DataFrame, kept: Sequence[Row] = ()) -> None:
         """Store a version that has `rows` and the `kept` files of the one before."""
         # The last sort key lets the rows of a hot key span several partitions.
-        self._data.write(batch_id, rows.withColumn("_origin", F.spark_partition_id()).orderBy(self._key, "_origin"))
+        traced = rows.withColumn("_origin", F.spark_partition_id())
+        self._data.write(batch_id, traced.orderBy(self._key, "_origin"))
         written = self._data.read_batches([batch_id]).groupBy("batch", "_metadata.file_name")
         ranges = written.agg(F.count("*"), F.min(self._key), F.max(self._key)).toDF(*self._lists.columns)
         if kept:
@@ -182,7 +183,8 @@ class KeyedTable:
             changes, listed = self.changes.read_batches(change_ids), self.snapshots.files(batch_id)
             touched = self.snapshots.touched(listed, changes)
             if changes.count() * len(change_ids) >= sum(file.n_rows for file in touched):
-                self.snapshots.write(batch_id, self._merged(touched, change_ids), list(set(listed) - set(touched)))
+                kept = list(set(listed) - set(touched))
+                self.snapshots.write(batch_id, self._merged(touched, change_ids), kept)
 
     def add(self, batch_id: int, counts: DataFrame) -> None:
         """Add a batch of counts to a table whose columns, other than the keys, are running sums."""
@@ -227,8 +229,9 @@ class KeyedTable:
         if where is not None:
             snapshot, changes = snapshot.where(where), changes.where(where)
         if matching is not None and (listed or change_ids):
-            wanted = broadcast_if_small(matching.select(self.keys))
-            snapshot = salted_join(snapshot, wanted.distinct() if hot else wanted, self.keys, hot, "left_semi")
+            keys = matching.select(self.keys)
+            wanted = broadcast_if_small(keys.distinct() if hot else keys)
+            snapshot = salted_join(snapshot, wanted, self.keys, hot, "left_semi")
             changes = changes.join(wanted, self.keys, "left_semi")
 
         columns = self.changes.columns

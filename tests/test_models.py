@@ -206,7 +206,9 @@ def test_eight_times_the_players_cost_less_than_twice_the_comparisons_each(spark
 
 def test_games_that_part_late_get_their_own_codes(spark, tmp_path):
     shared = [f"m{number}" for number in range(60)]
-    codes = {" ".join([*shared[:13], "a"]): "A13", " ".join([*shared, "b"]): "B60", " ".join([*shared, "c"]): "C60"}
+    codes = {
+        " ".join([*shared[:13], "a"]): "A13", " ".join([*shared, "b"]): "B60", " ".join([*shared, "c"]): "C60"
+    }
     games = frame(spark, "games", [{"movetext": moves, "eco": eco} for moves, eco in codes.items()])
     opening_codes.fit(games, str(tmp_path / "book"))
     predicted = opening_codes.predict(games, str(tmp_path / "book"))
@@ -215,7 +217,17 @@ def test_games_that_part_late_get_their_own_codes(spark, tmp_path):
 
 def test_a_query_keeps_its_model_where_it_is_told(spark, data_dir, tmp_path):
     tables, model = str(data_dir / "sf0.01"), str(tmp_path / "model")
-    assert main(["query", "player_style_clusters", tables, str(tmp_path / "first"), "--save-model", model]) == 0
-    again = ["apply-model", f"{tables}/games.parquet", str(tmp_path / "again"), "--kind", "styles", "--model", model]
+    assert main(
+        ["query", "player_style_clusters", tables, str(tmp_path / "first"), "--save-model", model]
+    ) == 0
+    again = [
+        "apply-model",
+        f"{tables}/games.parquet",
+        str(tmp_path / "again"),
+        "--kind",
+        "styles",
+        "--model",
+        model,
+    ]
     assert main(again) == 0
     assert_same_rows(*(spark.read.parquet(str(tmp_path / name)).collect() for name in ("first", "again")))

@@ -126,7 +126,9 @@ def test_reading_leaves_the_session_as_it_is(spark, tmp_path):
 
 
 def test_any_name_survives_unpacking(spark, tmp_path):
-    names = ["я" * 125, "я" * 124 + ".gz", "_club.pgn", ".hidden", "a/b", "x.bz2", "X.GZ", "50%", "~1", "plain.pgn"]
+    names = [
+        "я" * 125, "я" * 124 + ".gz", "_club.pgn", ".hidden", "a/b", "x.bz2", "X.GZ", "50%", "~1", "plain.pgn"
+    ]
     uploads = frame(spark, "pgn_files", [{"file_name": name, "content": game_text()} for name in names])
     unpack_files(uploads, str(tmp_path / "uploads"))
     lines = frame(spark, "pgn_lines", [row for name in names for row in line_rows(name, game_text())])

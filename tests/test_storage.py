@@ -131,7 +131,9 @@ def test_null_and_hot_keys_stay_balanced_without_broadcasts(spark, tmp_path, set
     set_conf("spark.sql.shuffle.partitions", 64)
     set_conf("spark.sql.files.minPartitionNum", 64)
     table = KeyedTable(spark, str(tmp_path), "key bigint, n bigint", ["key"], file_rows=500)
-    table.seed(spark.range(12_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "0L AS n"))
+    table.seed(
+        spark.range(12_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS key", "0L AS n")
+    )
     table.upsert(0, spark.sql("SELECT 3L AS key, 1L AS n"))
     sizes = [size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 12_000 and max(sizes) < 4000

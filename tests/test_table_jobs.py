@@ -198,7 +198,9 @@ def test_an_unpacked_archive_loads_and_reshards_under_its_own_names(spark, data_
 
 
 def test_shards_hold_exactly_the_games_that_the_index_lists(spark, tmp_path):
-    folder = write_files(tmp_path / "in", {"a": 'no game\n[Event "é"]\r\n\r\n[Event "2"]\n\n', "b.gz": '[White "w"]'})
+    folder = write_files(
+        tmp_path / "in", {"a": 'no game\n[Event "é"]\r\n\r\n[Event "2"]\n\n', "b.gz": '[White "w"]'}
+    )
     arguments = ["reshard-archive", folder, str(tmp_path / "out"), "--shards", "3"]
     assert main(arguments) == 0 and main(arguments) == 1
     written = {part.parent.name: part.read_text() for part in (tmp_path / "out/pgn").glob("*/part-*")}
@@ -221,5 +223,7 @@ def test_a_master_table_accounts_for_every_candidate_also_after_a_rerun(spark, t
         for name in ("master", "lineage", "quarantine")
     )
     assert (game.white, game.copies) == ("ann", 2) and set(GAME_COLUMNS) < set(game.asDict())
-    assert sorted((row.white, row.master_id) for row in lineage) == [("ann", game.master_id), ("cy", game.master_id)]
+    assert sorted((row.white, row.master_id) for row in lineage) == [
+        ("ann", game.master_id), ("cy", game.master_id)
+    ]
     assert sorted((row.source, row.reason) for row in quarantine) == [("feed", "sent_at"), ("table", "white")]

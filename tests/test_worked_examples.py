@@ -45,7 +45,9 @@ def test_outcome_share_cube(check):
 def test_rating_gap_outcomes(check):
     used = [(WIN, 1500, 1501), (DRAW, 1500, 1500), (LOSS, 1500, 1500), (WIN, 1900, 1500)]
     games = table("result white_elo black_elo", *used, (WIN, 0, 1500), (WIN, 1500, None), ("*", 1500, 1500))
-    expected = [(-50, 1, 1.0, 0.0, 1 / (1 + 10 ** (1 / 400))), (0, 2, 0.25, 0.5, 0.5), (400, 1, 1.0, 0.0, 10 / 11)]
+    expected = [
+        (-50, 1, 1.0, 0.0, 1 / (1 + 10 ** (1 / 400))), (0, 2, 0.25, 0.5, 0.5), (400, 1, 1.0, 0.0, 10 / 11)
+    ]
     check("rating_gap_outcomes", expected, games=games)
 
 
@@ -57,13 +59,17 @@ def test_ending_reasons(check):
 
 
 def test_length_by_time_control(check):
-    games = table("time_control ply_count", *(("60", n) for n in range(1, 11)), (None, 0), ("-", -1), ("?", None))
+    games = table(
+        "time_control ply_count", *(("60", n) for n in range(1, 11)), (None, 0), ("-", -1), ("?", None)
+    )
     expected = [("60", 10, 5.5, math.sqrt(82.5 / 9), 5, 9, 10, 10), (None, 1, 0.0, None, 0, 0, 0, 0)]
     check("length_by_time_control", expected, games=games)
 
 
 def test_ply_survival(check):
-    games = table("result ply_count", (WIN, 9), (WIN, 100), (WIN, 9), (WIN, 0), (DRAW, 9), ("*", 9), (LOSS, -1))
+    games = table(
+        "result ply_count", (WIN, 9), (WIN, 100), (WIN, 9), (WIN, 0), (DRAW, 9), ("*", 9), (LOSS, -1)
+    )
     white = [("White", 100, 1, 1, 1, 0.25), ("White", 9, 2, 2, 3, 0.75), ("White", 0, 1, 3, 4, 1.0)]
     check("ply_survival", [*white, ("Draw", 9, 1, 1, 1, 1.0)], games=games)
 
@@ -77,21 +83,29 @@ def test_opening_outcomes(check):
 
 def test_opening_trends(check):
     january = [(f"A{number:02}", date(2023, 1, 31)) for number in range(11)]
-    games = table("eco game_date", *january, ("B00", FEB), ("A10", FEB), ("A10", APR), ("?", MAR), ("A00", None))
+    games = table(
+        "eco game_date", *january, ("B00", FEB), ("A10", FEB), ("A10", APR), ("?", MAR), ("A00", None)
+    )
     expected = [(JAN, number + 1, f"A{number:02}", 1, 1 / 11, None) for number in range(10)]
     expected += [(FEB, 1, "A10", 1, 0.5, 1 / 11), (FEB, 2, "B00", 1, 0.5, 0.0), (APR, 1, "A10", 1, 1.0, None)]
     check("opening_trends", expected, games=games)
 
 
 def test_opening_tree(check):
-    short = [("1. e4!? {x} e5", WIN), ("e4{x}e5", LOSS), ("e4 {open e5", DRAW), ("e4 e5", "*"), ("{none} 1-0", WIN)]
+    short = [
+        ("1. e4!? {x} e5", WIN), ("e4{x}e5", LOSS), ("e4 {open e5", DRAW), ("e4 e5", "*"), ("{none} 1-0", WIN)
+    ]
     games = table("movetext result", *short, *[("a3 " * 13, WIN)] * 3)
-    deep = [(" ".join(["a3"] * depth), depth, 3, 3, 0, 0, 0.5 if depth == 1 else 1.0) for depth in range(1, 13)]
+    deep = [
+        (" ".join(["a3"] * depth), depth, 3, 3, 0, 0, 0.5 if depth == 1 else 1.0) for depth in range(1, 13)
+    ]
     check("opening_tree", [("e4", 1, 3, 1, 1, 1, 0.5), *deep], games=games)
 
 
 def test_move_sequence_counts(check):
-    games = table("movetext", ("x a a a a a a",), ("y z a! {a} a 3. a?",), *[("b b b",)] * 4, (None,), ("a a",))
+    games = table(
+        "movetext", ("x a a a a a a",), ("y z a! {a} a 3. a?",), *[("b b b",)] * 4, (None,), ("a a",)
+    )
     check("move_sequence_counts", [("a a a", 5, 2, 2)], games=games)
 
 
@@ -120,7 +134,13 @@ def test_game_moves(check):
 
 
 def test_player_outcomes(check):
-    games = table("game_no white black result", (1, "a", "a", WIN), (2, "a", None, "*"), (3, None, "", DRAW), (4, "a", "b", "x"))
+    games = table(
+        "game_no white black result",
+        (1, "a", "a", WIN),
+        (2, "a", None, "*"),
+        (3, None, "", DRAW),
+        (4, "a", "b", "x"),
+    )
     expected = [(1, "a", "white", 1, 0, 0, 1.0, 2), (1, "a", "black", 0, 1, 0, 0.0, 1)]
     expected += [(2, "a", "white", 0, 0, 0, None, 2), (3, "", "black", 0, 0, 1, 0.5, 1)]
     check("player_outcomes", expected, games=games)
@@ -128,14 +148,20 @@ def test_player_outcomes(check):
 
 def test_player_profiles(check):
     columns = "white black result white_elo black_elo game_date"
-    games = table(columns, ("a", "a", WIN, 1500, 1600, FEB), ("a", "?", DRAW, 0, 2000, JAN), ("b", "a", "*", 0))
-    expected = [("a", 4, 1, 1, 1, 0.75, 0.0, 1, 1600, JAN, FEB), ("b", 1, 0, 0, 0, None, None, 1, None, None, None)]
+    games = table(
+        columns, ("a", "a", WIN, 1500, 1600, FEB), ("a", "?", DRAW, 0, 2000, JAN), ("b", "a", "*", 0)
+    )
+    expected = [
+        ("a", 4, 1, 1, 1, 0.75, 0.0, 1, 1600, JAN, FEB), ("b", 1, 0, 0, 0, None, None, 1, None, None, None)
+    ]
     check("player_profiles", expected, games=games)
 
 
 def test_monthly_leaderboard(check):
     played = {"z": 6, "few": 4, "?": 9, **dict.fromkeys("abcdefghiJ", 5)}
-    games = table("white result game_date", *((name, WIN, JAN) for name, n in played.items() for _ in range(n)))
+    games = table(
+        "white result game_date", *((name, WIN, JAN) for name, n in played.items() for _ in range(n))
+    )
     expected = [(JAN, position, name, played[name], 1.0) for position, name in enumerate("zJabcdefgh", 1)]
     check("monthly_leaderboard", expected, games=games + table("white result game_date", ("few", "*", JAN)))
 
@@ -147,7 +173,9 @@ def test_head_to_head(check):
 
 
 def test_player_repertoire(check):
-    played = [("D00", LOSS), ("D00", DRAW), ("C00", WIN), ("B00", WIN), ("A00", LOSS), ("E00", "*"), ("?", WIN)]
+    played = [
+        ("D00", LOSS), ("D00", DRAW), ("C00", WIN), ("B00", WIN), ("A00", LOSS), ("E00", "*"), ("?", WIN)
+    ]
     games = table("black eco result", *(("a", *game) for game in played))
     ranked = [(1, "D00", 2, 0.4, 0.75), (2, "A00", 1, 0.2, 1.0), (3, "B00", 1, 0.2, 0.0)]
     check("player_repertoire", [("a", "black", *row) for row in ranked], games=games)
@@ -163,13 +191,20 @@ def test_player_streaks(check):
 
 def test_rolling_player_rates(check):
     day_30, day_31 = date(2023, 1, 30), date(2023, 1, 31)
-    games = table("white black result game_date", ("a", "a", WIN, JAN), ("a", "", DRAW, day_30), ("?", "a", LOSS, day_31))
+    games = table(
+        "white black result game_date",
+        ("a", "a", WIN, JAN),
+        ("a", "", DRAW, day_30),
+        ("?", "a", LOSS, day_31),
+    )
     expected = [("a", JAN, 2, 2, 0.5, 0.5, 0.0), ("a", day_30, 1, 3, 1 / 3, 1 / 3, 1 / 3)]
     check("rolling_player_rates", [*expected, ("a", day_31, 1, 2, 0.5, 0.0, 0.5)], games=games)
 
 
 def test_month_end_ratings(check):
-    rated = [(1700, JAN, "09:00:00"), (1500, JAN, "10:00:00"), (1510, JAN, "10:00:00"), (1400, MAR, "00:00:00")]
+    rated = [
+        (1700, JAN, "09:00:00"), (1500, JAN, "10:00:00"), (1510, JAN, "10:00:00"), (1400, MAR, "00:00:00")
+    ]
     unused = [(0, FEB, "10:00:00"), (1900, APR, "24:00:00")]
     games = table("white white_elo game_date game_time", *(("a", *game) for game in rated + unused))
     expected = [("a", JAN, 3, 1510, None), ("a", FEB, 0, 1510, 0), ("a", MAR, 1, 1400, -110)]
@@ -178,7 +213,9 @@ def test_month_end_ratings(check):
 
 def test_cohort_retention(check):
     december = date(2022, 12, 1)
-    games = table("white black game_date", ("a", "b", date(2022, 12, 31)), ("a", "a", JAN), ("c", "b", MAR), ("d", "?"))
+    games = table(
+        "white black game_date", ("a", "b", date(2022, 12, 31)), ("a", "a", JAN), ("c", "b", MAR), ("d", "?")
+    )
     expected = [(december, 0, 2, 1.0), (december, 1, 1, 0.5), (december, 3, 1, 0.5), (MAR, 0, 1, 1.0)]
     check("cohort_retention", expected, games=games)
 
@@ -204,12 +241,16 @@ def test_game_consistency_audit(check):
         (4, "1-0 ", "e4 {x}0-1"),
     )
     expected = [(2, "a", "a", fault) for fault in ("result_mismatch", "ply_mismatch", "self_play")]
-    expected += [(number, None, None, fault) for number in (3, 4) for fault in ("bad_result", "no_closing_result")]
+    expected += [
+        (number, None, None, fault) for number in (3, 4) for fault in ("bad_result", "no_closing_result")
+    ]
     check("game_consistency_audit", expected, games=games)
 
 
 def test_repeated_games(check):
-    copies = [("x", "1. e4 e5", 7, WIN), ("x", "e4! {hm} e5", 5, LOSS), ("x", "e4 e5", None, None), ("x", "e4", 1)]
+    copies = [
+        ("x", "1. e4 e5", 7, WIN), ("x", "e4! {hm} e5", 5, LOSS), ("x", "e4 e5", None, None), ("x", "e4", 1)
+    ]
     uncomparable = [(None, "e4"), ("y", "{no moves}")] * 2
     columns = "white black game_date game_time movetext game_no result"
     games = table(columns, *(("a", "b", JAN, *game) for game in copies + uncomparable))
@@ -218,8 +259,15 @@ def test_repeated_games(check):
 
 def test_player_name_variants(check):
     composed, decomposed = "Zo\u00e9", "zoe\u0301"
-    games = table("white black", ("ann", "ann"), ("\tAnn ", None), (composed, decomposed), ("?", " ?"), ("bob", ""))
-    expected = [("ann", "ann", 2, 3), ("\tAnn ", "ann", 1, 3), (composed, composed, 1, 2), (decomposed, composed, 1, 2)]
+    games = table(
+        "white black", ("ann", "ann"), ("\tAnn ", None), (composed, decomposed), ("?", " ?"), ("bob", "")
+    )
+    expected = [
+        ("ann", "ann", 2, 3),
+        ("\tAnn ", "ann", 1, 3),
+        (composed, composed, 1, 2),
+        (decomposed, composed, 1, 2),
+    ]
     check("player_name_variants", expected, games=games)
 
 
@@ -229,8 +277,12 @@ def test_consolidate_games(check):
         return "".join(f'[{tag} "{value}"]\n' for tag, value in {**tags, "Result": result}.items()) + moves
 
     early, late = (datetime(2024, 1, day, tzinfo=UTC) for day in (1, 2))
-    # The feed shares a number with the upload, that its moves with the archive, and that a number with the table.
-    deliveries = [(9, 1, early, pgn(1, WIN, "c4")), (8, 1, late, pgn(77, DRAW, "d4")), (7, None, late, pgn(1, WIN, "e4"))]
+    # One chain: feed and upload share a number, upload and archive the moves, archive and table a number.
+    deliveries = [
+        (9, 1, early, pgn(1, WIN, "c4")),
+        (8, 1, late, pgn(77, DRAW, "d4")),
+        (7, None, late, pgn(1, WIN, "e4")),
+    ]
     stored = [(2, "x", "y", WIN), (2, None, "y", WIN), (3, "x", "y", WIN, None), (3, "z", "y", WIN, FEB)]
     expected = [("feed", 1, JAN, "a", "b", DRAW, None, 4, 4), ("table", 3, FEB, "z", "y", WIN, None, 2, 1)]
     check(
@@ -244,13 +296,25 @@ def test_consolidate_games(check):
 
 
 def test_scan_report(check):
-    lines = [("share", " a\t5 0.62"), ("percent", "\t12%"), ("rates_tabbed", "k\t1\t0.0\t0.5"), ("count", "no tab")]
-    lines += [("count", "k\t-5"), ("count", "k\t12345678901"), ("share", "k\t5 0,6"), ("rates", "k\t1 0 0 "), ("x", "k\t5")]
+    lines = [
+        ("share", " a\t5 0.62"), ("percent", "\t12%"), ("rates_tabbed", "k\t1\t0.0\t0.5"), ("count", "no tab")
+    ]
+    lines += [
+        ("count", "k\t-5"),
+        ("count", "k\t12345678901"),
+        ("share", "k\t5 0,6"),
+        ("rates", "k\t1 0 0 "),
+        ("x", "k\t5"),
+    ]
     rows = table("report_id line_no layout value", *((1, number, *line) for number, line in enumerate(lines)))
     none = (None,) * 6
     expected = [(1, 0, " a", True, 5, 0.62, *none[:4]), (1, 1, "", True, *none[:5], 12.0)]
     expected += [(1, 2, "k", True, None, None, 1.0, 0.0, 0.5, None), (1, 3, None, False, *none)]
-    check("scan_report", expected + [(1, number, "k", False, *none) for number in range(4, 9)], report_lines=rows)
+    check(
+        "scan_report",
+        expected + [(1, number, "k", False, *none) for number in range(4, 9)],
+        report_lines=rows,
+    )
 
 
 def test_merge_count_reports(check):
@@ -274,23 +338,34 @@ def test_report_rate_history(check):
         (4, late, 1, "rates_tabbed", "a black\t1\t0\t0"),
     )
     history = [(9, "rates", 0.1, None, None), (2, "rates", 0.2, 9, 0.1), (3, "rates", 0.3, 2, 0.2)]
-    expected = [(*row[:2], "a", "black", *row[2:]) for row in [*history, (4, "rates_tabbed", 1.0, None, None)]]
+    expected = [
+        (*row[:2], "a", "black", *row[2:]) for row in [*history, (4, "rates_tabbed", 1.0, None, None)]
+    ]
     check("report_rate_history", expected, report_lines=rows)
 
 
 def test_archive_search(check):
     lines = line_rows("f", 'Result Black White e7=Q h1=N a8=Q\n[Result "*"]\n[Result "*"] \nwhite White')
-    expected = [("f", 1, "pattern", "h1=N"), ("f", 1, "contains", "White "), ("f", 2, "equals", '[Result "*"]')]
-    check("archive_search", expected + [("f", number, "contains", "Result") for number in (2, 3)], pgn_lines=lines)
+    expected = [
+        ("f", 1, "pattern", "h1=N"), ("f", 1, "contains", "White "), ("f", 2, "equals", '[Result "*"]')
+    ]
+    check(
+        "archive_search",
+        expected + [("f", number, "contains", "Result") for number in (2, 3)],
+        pgn_lines=lines,
+    )
 
 
 def test_tag_census(check):
-    lines = line_rows("f", '[A "b"][C "x"]\n[A "B"]\n [A "b"]\n[A "cut\n[a ""]') + line_rows("g", r'[A "x\"]"]')
+    lines = line_rows(
+        "f", '[A "b"][C "x"]\n[A "B"]\n [A "b"]\n[A "cut\n[a ""]'
+    ) + line_rows("g", r'[A "x\"]"]')
     check("tag_census", [("A", 3, 2, 3, 0, "B"), ("a", 1, 1, 1, 1, "")], pgn_lines=lines)
 
 
 def test_count_matches(check):
-    text = ' [White ""][Black "A b"][White "x"]\n[White "a1"]\n[Result "?"]\n[Result "x"]\n[PlyCount ""]\n[PlyCount "-1"]'
+    text = ' [White ""][Black "A b"][White "x"]\n[White "a1"]\n'
+    text += '[Result "?"]\n[Result "x"]\n[PlyCount ""]\n[PlyCount "-1"]'
     lines = line_rows("f", text) + line_rows("g", "\n")
     check("count_matches", [("f", 6, 1, 1, 1, 1), ("g", 1, 0, 0, 0, 0)], pgn_lines=lines)
 
@@ -305,4 +380,8 @@ def test_legacy_rates_reconciliation(check):
         ("cy white", "same", 1.0, 0.0, 0.0, 1.0, 0.0, 0.0),
         ("cy black", "same", 0.0, 1.0, 0.0, 0.0, 1.0, 0.0),
     ]
-    check("legacy_rates_reconciliation", expected, pgn_lines=line_rows("f", text) + line_rows("g", game_text("cy", "cy")))
+    check(
+        "legacy_rates_reconciliation",
+        expected,
+        pgn_lines=line_rows("f", text) + line_rows("g", game_text("cy", "cy")),
+    )
