@@ -35,7 +35,9 @@ class DefectModel:
         return sum((weight * value for weight, value in zip(self.weights, features)), F.lit(self.intercept))
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> dict[str, DefectModel]:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS
+) -> dict[str, DefectModel]:
     """A model for each column of `labels` besides `doc_id`, in which true or 1 marks that defect.
 
     The models are fitted on the features of at most `max_labels` distinct labelled texts, drawn by a
@@ -110,8 +112,9 @@ def _fit(examples: DataFrame, max_rows: int) -> DefectModel:
         return tuple(word for word, uses, hits in counts if hits >= max(enough, MARKER_PRECISION * uses))
 
     # Each example sees the markers that the others give, or chance markers would seem infallible.
-    unaided = F.when(F.col("target") > 0.5, _count_markers(markers_without(1, 1)))
-    counted = with_costly_columns(examples, {"n_markers": unaided.otherwise(_count_markers(markers_without(1, 0)))})
+    if_defective, if_sound = (_count_markers(markers_without(1, own)) for own in (1, 0))
+    unaided = F.when(F.col("target") > 0.5, if_defective).otherwise(if_sound)
+    counted = with_costly_columns(examples, {"n_markers": unaided})
     values = counted.select(F.array("target", *_feature_values(F.col("n_markers"))).alias("values"))
     rows = np.array([row[0] for row in values.orderBy(F.xxhash64("values")).limit(max_rows).collect()])
     if not len(rows):

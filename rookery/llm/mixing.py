@@ -29,7 +29,8 @@ def mixing_rates(
     if temperature <= 0 or epochs < 0 or min((weights or {}).values(), default=0) < 0:
         raise ValueError("temperature must be positive, and weights and epochs must not be negative")
     size = F.zeroifnull(F.octet_length("text") if size is None else size)
-    sources = store(docs.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum(size).alias("size")), "mix")
+    sizes = docs.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum(size).alias("size"))
+    sources = store(sizes, "sources")
     weight = F.pow("size", 1 / temperature) if weights is None else _weight_of(F.col("source"), weights)
     weight = F.when(F.col("size") > 0, weight)
     all_weight, all_size = (sources.agg(F.sum(measure)).scalar() for measure in (weight, "size"))
@@ -56,7 +57,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     copies = counted.select("doc", F.posexplode("copies").alias("copy_no", "draw"))
     keyed = copies.withColumns({"key": F.xxhash64("draw", "copy_no"), "origin": F.spark_partition_id()})
     # The last sort key lets a mass of equal rows span several partitions.
-    return document_columns(keyed.orderBy("key", "origin"), copy_no=F.col("copy_no"), shuffle_key=F.col("key"))
+    return document_columns(
+        keyed.orderBy("key", "origin"), copy_no=F.col("copy_no"), shuffle_key=F.col("key")
+    )
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:
@@ -80,6 +83,7 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
 
 def _weight_of(source: Column, weights: Mapping[str | None, float]) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
-    names, values = F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
+    names = F.lit(list(named)).cast("array<string>")
+    values = F.lit(list(named.values())).cast("array<double>")
     known = F.try_element_at(F.map_from_arrays(names, values), source)
     return F.when(source.isNull(), F.lit(weights.get(None))).otherwise(known)

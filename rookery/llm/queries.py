@@ -50,7 +50,9 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to keep each document, with the probabilities behind that."""
     judged = judge_quality(read_corpus_table(spark, tables), read_corpus_table(spark, tables, "labels"))
     steps = ("evidence", "prior", "posterior")
-    return judged.select("doc_id", "keep", *(f"{defect}_{step}" for defect in ("junk", "toxic") for step in steps))
+    return judged.select(
+        "doc_id", "keep", *(f"{defect}_{step}" for defect in ("junk", "toxic") for step in steps)
+    )
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +79,8 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     Both learn from all documents but one fold in seven, which is marked `held_out`.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
-    docs = read_corpus_table(spark, tables).select("doc_id", "text", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"))
+    held_out = fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
+    docs = read_corpus_table(spark, tables).select("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
     unigrams = fit_unigrams(training)
     return score_documents(docs, words=unigrams, tree=fit_context_tree(training)).select(
@@ -170,7 +173,8 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
 sets AS (
     SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
+        [array_to_string(words[i:i + 4], ' ')
+         FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]
     ) AS shingles FROM docs
 ), entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (

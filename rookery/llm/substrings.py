@@ -63,13 +63,17 @@ def dedup_substrings(docs: DataFrame, window: int = 50, hot_anchor_runs: int = H
         numbered.joined(removals),
         text=F.when(F.col("removed").isNull(), text).otherwise(shortened),
         removed=removed,
-        n_removed=F.aggregate(removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
+        n_removed=F.aggregate(
+            removed, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+        ),
     )
 
 
 def _suspect_runs(texts: DataFrame, window: int, hot_anchor_runs: int, work: Workspace) -> DataFrame:
     """Per document, the `runs` of windows whose anchor occurs in another document too."""
-    all_runs = texts.mapInArrow(lambda rows: (anchor_runs(part, window) for part in row_slices(rows)), RUNS_SCHEMA)
+    all_runs = texts.mapInArrow(
+        lambda rows: (anchor_runs(part, window) for part in row_slices(rows)), RUNS_SCHEMA
+    )
     with Workspace(texts.sparkSession, "anchors") as inner:
         runs = inner.store(all_runs, "runs")
         is_shared = F.min("doc_id") < F.max("doc_id")
@@ -121,6 +125,8 @@ def _later_spans(stretches: DataFrame, hits: DataFrame) -> DataFrame:
         starts, ends = borders[0], borders[1]
         opening = F.filter(starts, lambda at, i: F.coalesce(F.get(ends, i - 1) < at, F.lit(True)))
         closing = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
-        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+        return F.zip_with(
+            opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        )
 
     return later.groupBy("row_id").agg(let(borders, union).alias("removed"))
