@@ -14,8 +14,8 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 HOT_KEYS = 1000
 HOT_ROWS = 10_000
 SALTS = 256
-ROWS_PER_SALT = 1000
-MAX_SALTS = 4096
+MIN_SALT_ROWS = 32
+ALL_SALTS = 16_384
 
 
 class Size(NamedTuple):
@@ -64,12 +64,15 @@ def attach_key_total(
     measures = [name for name in totals.columns if name not in keys]
     twins = {key: f"_total_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in twins.items()))
-    n_salts = F.least(F.greatest(F.ceil(F.col(measures[0]) / ROWS_PER_SALT), F.lit(1)), F.lit(MAX_SALTS))
+    # Keys get salts by their share of the rows, so `totals` grows by at most ALL_SALTS rows.
+    salt_rows = F.greatest(totals.agg(F.sum(measures[0])).scalar() / ALL_SALTS, F.lit(MIN_SALT_ROWS))
+    n_salts = F.greatest(F.ceil(F.col(measures[0]) / salt_rows), F.lit(1))
     totals = totals.withColumnsRenamed(twins).withColumn("_salts", n_salts)
     heavy = totals.where("_salts > 1").select("_salts", *twins.values())
     heaviest = F.broadcast(heavy.orderBy(F.desc("_salts"), *twins.values()).limit(hot_keys))
-    # Unlike a hash of the row, the partition spreads equal rows; unlike rand(), it is the same in a retry.
-    salt = F.pmod(F.spark_partition_id(), F.coalesce("_salts", F.lit(1)))
+    # The partition spreads even equal rows, and unlike rand() it is the same in a retry.
+    numbers = (name for name, data_type in df.dtypes if data_type in ("int", "bigint"))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.coalesce("_salts", F.lit(1)))
     spread = df.join(heaviest, same_key, "left").select(*df.columns, salt.alias("_salt"))
     copies = totals.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     joined = spread.join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
