@@ -69,7 +69,7 @@ def signed_lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = with_costly_columns(lines, {"words": folded_words("line")})
     digested = worded.withColumn("digest", F.xxhash64("words"))
-    features = digested.select("row_id", "line_no", "digest", F.explode(F.array_distinct("words")).alias("word"))
+    features = digested.withColumn("word", F.explode(F.array_distinct("words")))
     half = BITS // 2
     both = 1 << half | 1
     votes = [F.expr(f"sum(hash >>> {bit} & {both})") for bit in range(half)]
@@ -78,11 +78,13 @@ def signed_lines(texts: DataFrame) -> DataFrame:
     tallies = features.withColumn("hash", F.xxhash64("word")).groupBy("row_id", "line_no", "digest")
 
     def append(signature: Column, tally: Column) -> Column:
-        return F.shiftleft(signature, 1).bitwiseOR(F.shiftright(tally + F.col("head_start"), 30).bitwiseAND(both))
+        majorities = F.shiftright(tally + F.col("head_start"), 30).bitwiseAND(both)
+        return F.shiftleft(signature, 1).bitwiseOR(majorities)
 
     counted = tallies.agg(F.array(*reversed(votes)).alias("votes"), head_start.alias("head_start"))
-    signature = F.aggregate("votes", F.lit(0).cast("long"), append)
-    return counted.select(F.struct("row_id", "line_no").alias("place"), "digest", signature.alias("signature"))
+    # Merged into the aggregation, the lambda would keep all of that from being compiled.
+    signed = with_costly_columns(counted, {"signature": F.aggregate("votes", F.lit(0).cast("long"), append)})
+    return signed.select(F.struct("row_id", "line_no").alias("place"), *VARIANT)
 
 
 def pigeonhole_masks(max_distance: int, n_signatures: int) -> list[int]:
@@ -108,14 +110,16 @@ def _close_signatures(variants: DataFrame, n_variants: int, max_distance: int) -
     keyed = signatures.select("signature", F.explode(masks).alias("mask"))
     low_key, high_key = (F.expr(f"xxhash64({end}_mask, {end} & {end}_mask)") for end in ("low", "high"))
     is_close = F.expr(f"low < high AND bit_count(low ^ high) <= {max_distance:d}")
-    pairs = keyed.toDF("low", "low_mask").join(keyed.toDF("high", "high_mask"), (low_key == high_key) & is_close)
-    return pairs.select("low", "high").distinct().union(signatures.where("count > 1").select(["signature"] * 2))
+    low, high = (keyed.toDF(end, f"{end}_mask") for end in ("low", "high"))
+    pairs = low.join(high, (low_key == high_key) & is_close).select("low", "high").distinct()
+    return pairs.union(signatures.where("count > 1").select("signature", "signature"))
 
 
 def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame) -> DataFrame:
     """The variants that have a close one, `spelled` with one character per word for `levenshtein`."""
-    involved = variants.join(close.select(F.explode(F.array("low", "high")).alias("signature")), "signature", "semi")
-    wanted = involved.groupBy("first.row_id").agg(F.collect_list(F.struct("first", "signature")).alias("wanted"))
+    ends = close.select(F.explode(F.array("low", "high")).alias("signature"))
+    involved = variants.join(ends, "signature", "semi").groupBy("first.row_id")
+    wanted = involved.agg(F.collect_list(F.struct("first", "signature")).alias("wanted"))
 
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["first"]["line_no"]]))
@@ -140,7 +144,8 @@ def _connect(candidates: DataFrame, close: DataFrame, min_similarity: float, wor
     low, high = (leaders.drop("n_led").toDF(end, f"{end}_leader") for end in ("low", "high"))
     across = close.where("low < high").join(low, "low").join(high, "high")
     pairs = led.select("place", "spelled", "leader.*").union(across.select("low_leader.*", "high_leader.*"))
-    members = merge_groups(candidates.withColumn("group", F.col("place")), _verified(pairs, min_similarity), work)
+    alone = candidates.withColumn("group", F.col("place"))
+    members = merge_groups(alone, _verified(pairs, min_similarity), work)
 
     apart = close
     for end in ("low", "high"):
