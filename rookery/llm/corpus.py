@@ -6,8 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.storage.scratch import store
+from rookery.storage.scratch import Workspace, store
 
+BROADCAST_IDS = 2_000_000
 STANDARD_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -43,7 +44,9 @@ class NumberedDocuments:
     """
 
     def __init__(self, docs: DataFrame, **derived: Column):
-        rows = docs.select(F.struct("*").alias("doc"), *(value.alias(name) for name, value in derived.items()))
+        rows = docs.select(
+            F.struct("*").alias("doc"), *(value.alias(name) for name, value in derived.items())
+        )
         if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
             self._rows = rows.withColumn("row_id", F.col("doc.doc_id").cast("long"))
         else:
@@ -59,10 +62,18 @@ class NumberedDocuments:
 
 
 def join_by_row(texts: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Join narrow results to texts on `row_id`. The texts stream past a hash table, unsorted and unspilled."""
+    """Join narrow results to texts on `row_id`. The texts stream past a hash table, with no sort."""
     return texts.join(results.hint("shuffle_hash"), "row_id", how)
 
 
+def fetch_texts(texts: DataFrame, requests: DataFrame, work: Workspace) -> DataFrame:
+    """The texts that have a row in `requests`, beside it. If their ids are few, no other text is shuffled."""
+    requests, measured = work.measure(requests, "requests")
+    if measured.rows <= BROADCAST_IDS:
+        texts = texts.join(F.broadcast(requests.select("row_id")), "row_id", "semi")
+    return join_by_row(texts, requests)
+
+
 def document_columns(rows: DataFrame, **added: Column) -> DataFrame:
     """The input row that travelled as the struct `doc`, with `added` in place of columns of those names.
 
@@ -81,4 +92,5 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     standard = [name for name in docs.columns if name in STANDARD_COLUMNS]
     extras = [F.col(f"`{name}`") for name in docs.columns if name not in standard]
     result = step(docs.select(*standard, *([F.struct(*extras).alias("extras")] if extras else [])))
-    return result.select(*(name if name in standard else F.col("extras")[name].alias(name) for name in docs.columns))
+    columns = (F.col(name) if name in standard else F.col("extras")[name] for name in docs.columns)
+    return result.select(*columns).toDF(*docs.columns)

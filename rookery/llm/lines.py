@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.graph.components import merge_groups
-from rookery.llm.corpus import NumberedDocuments, document_columns, folded_words, join_by_row, let
+from rookery.llm.corpus import NumberedDocuments, document_columns, fetch_texts, folded_words, let
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace, store
@@ -39,7 +39,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
         counted = lines.groupBy(VARIANT).agg(F.count("*").alias("n_lines"), F.min("place").alias("first"))
         variants, measured = work.measure(counted, "variants")
         close = work.store(_close_signatures(variants, measured.rows, max_distance), "close")
-        candidates = work.store(_spell_candidates(variants, close, numbered.texts), "candidates")
+        candidates = work.store(_spell_candidates(variants, close, numbered.texts, work), "candidates")
         members = _connect(candidates, close, min_similarity, work)
 
         groups = members.groupBy("group").agg(F.count("*").alias("n_members"), F.min("place").alias("first"))
@@ -115,7 +115,7 @@ def _close_signatures(variants: DataFrame, n_variants: int, max_distance: int) -
     return pairs.union(signatures.where("count > 1").select("signature", "signature"))
 
 
-def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame) -> DataFrame:
+def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The variants that have a close one, `spelled` with one character per word for `levenshtein`."""
     ends = close.select(F.explode(F.array("low", "high")).alias("signature"))
     involved = variants.join(ends, "signature", "semi").groupBy("first.row_id")
@@ -127,7 +127,7 @@ def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame) -
     def code_point(word: Column) -> Column:
         return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), F.lit(0x100000))), 8, "0")
 
-    fetched = join_by_row(texts, wanted).select(F.inline(let(F.split("text", "\n"), fetch)))
+    fetched = fetch_texts(texts, wanted, work).select(F.inline(let(F.split("text", "\n"), fetch)))
     spelled = F.decode(F.unhex(F.array_join(F.transform(folded_words("line"), code_point), "")), "UTF-32")
     return fetched.select("signature", F.col("first").alias("place"), spelled.alias("spelled"))
 
