@@ -53,7 +53,9 @@ def top_k_search(
     n_terms = max(terms or 1 for _, terms in shapes)
     rows = min(shard_rows, math.ceil(SHARD_CELLS / n_terms))
     n_batches, n_shards = (max(math.ceil(n / rows), 1) for n, _ in shapes)
-    n_shards = max(n_shards, TILES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism // n_batches)
+    n_shards = max(
+        n_shards, TILES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism // n_batches
+    )
 
     def tiles(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
         dealt = side.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(n_own)))
