@@ -102,9 +102,9 @@ def refile_uploads(spark: SparkSession, source: str, output: str) -> DataFrame:
         write_pgn(games.observe(read, F.count("*").alias("games")), draft, ["game_year", "outcome"])
         counts = checkpoint(_count_refiled(spark, draft))
         n_written = counts.agg(F.sum("n_games")).first()[0] or 0
-        # Spark drops an empty input from the plan, and the observation with it.
-        n_read = read.get["games"] if n_written else games.count()
-        if n_written != n_read:
+        # An observation misses an empty input and counts retried tasks twice, so doubt means a recount.
+        is_confirmed = n_written > 0 and n_written == read.get["games"]
+        if not is_confirmed and (n_read := games.count()) != n_written:
             raise RuntimeError(f"{source} holds {n_read} games, but {n_written} were written")
     return counts
 

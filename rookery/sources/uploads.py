@@ -4,11 +4,9 @@ Spark's own readers list all files in one process, skip names that start with `_
 in silence on a damaged file. Here the listing is a table, and every file gives its games or a reason.
 """
 
-import bz2
 import gzip
 import io
 import math
-import posixpath
 import sys
 import zlib
 from collections.abc import Iterator
@@ -39,7 +37,7 @@ _PIECES = pa.schema(
 )
 # Faults of the file itself. Any other, such as a lost connection, fails the task, which Spark retries.
 _FILE_FAULTS = (FileNotFoundError, PermissionError, EOFError, gzip.BadGzipFile, zlib.error)
-_DECOMPRESSORS = {".gz": gzip.open, ".bz2": bz2.open}
+_OTHER_ARCHIVES = (".7z", ".bz2", ".deflate", ".lz4", ".snappy", ".xz", ".zip", ".zst")
 
 # Tasks get this module's few helpers with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -104,9 +102,12 @@ def _is_upload(entry: FileInfo) -> bool:
 
 
 def _pieces(file_system: FileSystem, file_name: str, location: str) -> Iterator[tuple]:
+    if location.endswith(_OTHER_ARCHIVES):
+        yield file_name, None, None, "neither plain nor gzip"
+        return
     try:
         with file_system.open_input_stream(location, compression=None) as stream:
-            unpacked = _DECOMPRESSORS.get(posixpath.splitext(location)[1], io.BufferedReader)(stream)
+            unpacked = gzip.open(stream) if location.endswith(".gz") else io.BufferedReader(stream)
             first_line, lines = 1, []
             for line in io.TextIOWrapper(unpacked, encoding="utf-8-sig", errors="replace"):
                 if lines and line.startswith(GAME_START):

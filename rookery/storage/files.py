@@ -10,10 +10,9 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, lru_cache
 
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -24,19 +23,18 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs")
 
 
-@cache
-def _default_file_system(context: SparkContext) -> str:
-    return SparkSession.builder.getOrCreate().sql("SET fs.defaultFS").first().value
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[str, str, str]:
     """The scheme, authority and absolute location that Spark takes `path` for. Nothing is opened."""
-    context = spark.sparkContext
     scheme, authority, location = re.match(PATH_PARTS, path).groups("")
-    default_scheme, default_authority, _ = re.match(PATH_PARTS, _default_file_system(context)).groups("")
+    default_scheme, default_authority, _ = re.match(PATH_PARTS, _default_file_system(spark)).groups("")
     if scheme in ("", default_scheme):
         scheme, authority = default_scheme, authority or default_authority
-    home = os.getcwd() if scheme == "file" else f"/user/{context.sparkUser()}"
+    home = os.getcwd() if scheme == "file" else f"/user/{spark.sparkContext.sparkUser()}"
     return scheme, authority, posixpath.normpath(posixpath.join(home, location or "/"))
 
 
