@@ -5,22 +5,25 @@ Every job refuses an output folder that exists, before it reads anything.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.operators.joins import store_measured
 from rookery.operators.reports import render_report
 from rookery.plans import reports
 from rookery.sinks.reports import write_report
 from rookery.sources.pgn import scan_game_tags
 from rookery.sources.text import scan_lines
 from rookery.storage.files import require_new
-from rookery.storage.scratch import checkpoint
 
+ONE_PART_BYTES = 4 * 1024 * 1024
 _PLAYER_TAGS = ("white", "black", "result")
 
 
 def publish(result: DataFrame, layout: str, path: str | None) -> DataFrame:
     """Write `result` as a report, if there is a path for it, and return it ready for further use."""
     if path is not None:
-        result = checkpoint(result)
-        write_report(render_report(result, layout), path)
+        result, size = store_measured(result)
+        # One task sorts a small report without sampling and shuffling it.
+        entries = result.coalesce(1) if size.n_bytes <= ONE_PART_BYTES else result
+        write_report(render_report(entries, layout), path)
     return result
 
 

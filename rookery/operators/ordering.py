@@ -66,7 +66,7 @@ def carry_between_blocks(
     into ranges, and the same is done once more between those.
     """
     if n_blocks <= MAX_WINDOW_ROWS:
-        return _fill(blocks, cols, rows_so_far(partition_by, [order_by], current=False))
+        return _fill(blocks.coalesce(1), cols, rows_so_far(partition_by, [order_by], current=False))
     ranged = checkpoint(with_range_blocks(blocks, [*partition_by, order_by]))
     keys = [*partition_by, "block"]
     closing = _closing_values(ranged, cols, keys, [order_by])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -46,8 +47,13 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for `settings`, which stay with the files that are read through it."""
+    return _session_with(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     side = spark.newSession()
-    for key, value in (*(spark.conf.getAll.items() - side.conf.getAll.items()), *settings.items()):
+    for key, value in settings - side.conf.getAll.items():
         if side.conf.isModifiable(key) or not key.startswith("spark."):
             side.conf.set(key, value)
     return side

@@ -22,10 +22,10 @@ def _shielded(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\r"), text)).otherwise(text)
 
 
-def _write_parts(lines: DataFrame, path: str) -> None:
-    named = lines.withColumn("file_name", stored_name(F.col("file_name")))
-    ordered = named.sortWithinPartitions("file_name", "line_no")
-    texts = ordered.select("file_name", _shielded(F.col("value")).alias("value"))
+def _write_parts(lines: DataFrame, path: str, folder: Column | None = None) -> None:
+    placed = lines.withColumn("folder", stored_name(F.col("file_name")) if folder is None else folder)
+    ordered = placed.sortWithinPartitions("folder", "file_name", "line_no")
+    texts = ordered.select("folder", _shielded(F.col("value"))).toDF("file_name", "value")
     texts.write.partitionBy("file_name").text(path)
 
 
@@ -41,8 +41,13 @@ def unpack_lines(lines: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> N
 
 
 def unpack_whole_games(lines: DataFrame, path: str) -> None:
-    """Write archive lines for jobs that take each game by itself. That saves putting the parts in order."""
-    _write_parts(with_sections(lines).repartition("file_name", "section"), path)
+    """Write archive lines for jobs that take each game by itself, into few files and in no order.
+
+    Only the lines before a file's first Event line get a file of their own, or they would join a game.
+    """
+    sections = with_sections(lines).repartition("file_name", "section")
+    folder = F.when(F.col("section").isNull(), stored_name(F.col("file_name"))).otherwise("~games")
+    _write_parts(sections, path, folder)
 
 
 def unpack_in_order(lines: DataFrame, path: str) -> None:
