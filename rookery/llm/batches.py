@@ -107,7 +107,7 @@ def hash_words(words: pa.StringArray) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive hashes."""
     for step in _doubling_steps(width):
-        hashes = _scramble(hashes[:-step]) + hashes[step:]
+        hashes = scramble(hashes[:-step]) + hashes[step:]
     return hashes
 
 
@@ -126,7 +126,7 @@ def _doubling_steps(width: int) -> Iterator[int]:
         covered += step
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)

@@ -7,20 +7,21 @@ import pyarrow as pa
 import xxhash
 
 from rookery.llm.batches import (
-    as_lists,
     expand,
     from_bytes,
     hash_words,
     list_lengths,
     offsets_of,
     run_starts,
+    scramble,
     slices,
     split_words,
     utf8_bytes,
     window_hashes,
 )
 
-PACKETS_SCHEMA = "shard long, lone binary, owners binary, repeated binary"
+PACKETS_SCHEMA = "shard int, lone binary, owners binary, repeated binary"
+COUNTS_SCHEMA = "shard int, owners binary, counts binary"
 PRIVATE_SCHEMA = "row_id long, n_private long"
 SETS_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
 LINKS_SCHEMA = "a long, b long"
@@ -50,27 +51,45 @@ def column_packets(batch: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBat
     counts = np.bincount(encoded.indices.to_numpy())
     is_lone = counts[encoded.indices.to_numpy()] == 1
     lone, repeated = shingles[is_lone], encoded.dictionary.to_numpy()[counts > 1]
-    shards = np.unique(encoded.dictionary.to_numpy() % n_shards)
+    shards = _shards_of(encoded.dictionary.to_numpy(), n_shards)
+    packets = [shards, *_pack(shards, n_shards, lone, owners[is_lone]), *_pack(shards, n_shards, repeated)]
+    return pa.record_batch(packets, names=["shard", "lone", "owners", "repeated"])
 
-    def pack(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        homes = (keys % n_shards).astype(np.min_scalar_type(n_shards))
-        order = np.argsort(homes, kind="stable")
-        offsets = np.append(np.searchsorted(homes[order], shards), len(order))
-        return [from_bytes(values[order], values.itemsize * offsets, pa.binary()) for values in columns]
 
-    packets = [pa.array(shards), *pack(lone, lone, owners[is_lone]), *pack(repeated, repeated)]
-    return pa.record_batch(packets, names=["shard", "lone", "owners", "repeated"])
+def private_packets(packets: pa.Table, n_shards: int) -> pa.Table:
+    """How many shingles of one shard each document has all to itself, packed by shard of the documents."""
+    lone, owners, repeated = _unpack(packets)
+    columns = pa.array(np.concatenate([lone, repeated])).dictionary_encode().indices.to_numpy()
+    owners, counts = np.unique(owners[np.bincount(columns)[columns[: len(lone)]] == 1], return_counts=True)
+    shards = _shards_of(owners, n_shards)
+    return pa.table([shards, *_pack(shards, n_shards, owners, counts)], names=["shard", "owners", "counts"])
 
 
 def private_counts(packets: pa.Table) -> pa.Table:
-    """How many shingles of one shard each document has all to itself."""
-    lone, owners, repeated = (
-        utf8_bytes(packets[name].combine_chunks().cast(pa.binary()))[0].view(np.int64)
-        for name in ("lone", "owners", "repeated")
-    )
-    columns = pa.array(np.concatenate([lone, repeated])).dictionary_encode().indices.to_numpy()
-    counts = pa.array(owners[np.bincount(columns)[columns[: len(lone)]] == 1]).value_counts()
-    return pa.table(counts.flatten(), names=["row_id", "n_private"])
+    """The sum of the packed counts of each document."""
+    counts = pa.table(_unpack(packets), names=["row_id", "n"]).group_by("row_id", use_threads=False)
+    return counts.aggregate([("n", "sum")]).rename_columns(["row_id", "n_private"])
+
+
+def _homes(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    return (scramble(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+
+
+def _shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    return np.flatnonzero(np.bincount(_homes(keys, n_shards))).astype(np.int32)
+
+
+def _pack(shards: np.ndarray, n_shards: int, keys: np.ndarray, *values: np.ndarray) -> list[pa.Array]:
+    """Columns of longs as one binary per shard, which shuffle without the overhead of a row each."""
+    homes = _homes(keys, n_shards)
+    order = np.argsort(homes, kind="stable")
+    offsets = np.append(np.searchsorted(homes[order], shards), len(order))
+    return [from_bytes(column[order], column.itemsize * offsets, pa.binary()) for column in (keys, *values)]
+
+
+def _unpack(packets: pa.Table) -> list[np.ndarray]:
+    packed = packets.drop_columns("shard").columns
+    return [utf8_bytes(column.combine_chunks().cast(pa.binary()))[0].view(np.int64) for column in packed]
 
 
 def linkable_sets(batch: pa.RecordBatch, n: int, threshold: Fraction) -> pa.RecordBatch:

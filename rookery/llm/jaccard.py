@@ -13,13 +13,14 @@ follow from the set sizes shrink that product without losing a link:
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rookery.graph.components import merge_groups
 from rookery.llm.batches import row_slices
-from rookery.llm.corpus import NumberedDocuments, document_columns, shard_count
+from rookery.llm.corpus import NumberedDocuments, document_columns, join_by_row, shard_count
 from rookery.llm.incidence import (
+    COUNTS_SCHEMA,
     LINKS_SCHEMA,
     PACKETS_SCHEMA,
     PRIVATE_SCHEMA,
@@ -28,6 +29,7 @@ from rookery.llm.incidence import (
     link_tile,
     linkable_sets,
     private_counts,
+    private_packets,
     reaches,
 )
 from rookery.operators.joins import attach_key_total
@@ -87,9 +89,13 @@ def _linkable_sets(texts: DataFrame, n: int, threshold: Fraction, work: Workspac
     packets = texts.mapInArrow(
         lambda rows: (column_packets(part, n, n_shards) for part in row_slices(rows)), PACKETS_SCHEMA
     )
-    by_shard = packets.groupBy("shard").applyInArrow(private_counts, PRIVATE_SCHEMA)
-    private = work.store(by_shard.groupBy("row_id").agg(F.sum("n_private").alias("n_private")), "private")
-    return texts.join(private, "row_id", "left").mapInArrow(
+
+    def by_shard(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(n_shards, "shard").groupBy("shard")
+
+    counts = by_shard(packets).applyInArrow(lambda shard: private_packets(shard, n_shards), COUNTS_SCHEMA)
+    private = work.store(by_shard(counts).applyInArrow(private_counts, PRIVATE_SCHEMA), "private")
+    return join_by_row(texts, private, "left").mapInArrow(
         lambda rows: (linkable_sets(part, n, threshold) for part in row_slices(rows)), SETS_SCHEMA
     )
 
