@@ -25,6 +25,7 @@ COUNTS_SCHEMA = "shard int, owners binary, counts binary"
 PRIVATE_SCHEMA = "row_id long, n_private long"
 SETS_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
 LINKS_SCHEMA = "a long, b long"
+PAIRS_SCHEMA = "a long, b long, similarity double"
 
 # A column that touches more than this share of a tile's cells is multiplied in dense form.
 DENSE_SHARE = 0.02
@@ -115,8 +116,8 @@ def reaches(part, whole, threshold: Fraction):
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """A spanning forest of the links that one tile finds between the groups of its two sides."""
+def tile_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The groups and the similarity of each linked pair of a left and a right row in different groups."""
     is_left = tile["is_left"].to_numpy()
     sizes, groups = tile["size"].to_numpy(), tile["group"].to_numpy()
     shingles = tile["shingles"].combine_chunks()
@@ -129,8 +130,10 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     possible = would_link(np.minimum(entries[left, None], entries[right]), left, right)
     left, right = left[possible.any(axis=1)], right[possible.any(axis=0)]
-    rows, columns = np.nonzero(would_link(overlap_counts(shingles.take(left), shingles.take(right)), left, right))
-    return pa.table(list(_spanning_forest(groups[left[rows]], groups[right[columns]])), names=["a", "b"])
+    overlaps = overlap_counts(shingles.take(left), shingles.take(right))
+    rows, columns = np.nonzero(would_link(overlaps, left, right))
+    a, b, shared = left[rows], right[columns], overlaps[rows, columns]
+    return pa.table({"a": groups[a], "b": groups[b], "similarity": shared / (sizes[a] + sizes[b] - shared)})
 
 
 def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -138,7 +141,8 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     left_rows, right_rows = (expand(list_lengths(side))[0] for side in (left, right))
     encoded = pa.concat_arrays([left.flatten(), right.flatten()]).dictionary_encode()
     left_columns, right_columns = np.split(encoded.indices.to_numpy(), [len(left_rows)])
-    left_fill, right_fill = (np.bincount(side, minlength=len(encoded.dictionary)) for side in (left_columns, right_columns))
+    width = len(encoded.dictionary)
+    left_fill, right_fill = (np.bincount(side, minlength=width) for side in (left_columns, right_columns))
     is_dense = left_fill * right_fill > DENSE_SHARE * len(left) * len(right)
 
     def dense_part(rows: np.ndarray, columns: np.ndarray, height: int) -> np.ndarray:
@@ -146,8 +150,8 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
         block[rows[inside], (np.cumsum(is_dense) - 1)[columns[inside]]] = 1
         return block
 
-    product = dense_part(left_rows, left_columns, len(left)) @ dense_part(right_rows, right_columns, len(right)).T
-    counts = product.astype(np.int64).ravel()
+    dense_left = dense_part(left_rows, left_columns, len(left))
+    counts = (dense_left @ dense_part(right_rows, right_columns, len(right)).T).astype(np.int64).ravel()
 
     postings, posting_starts = right_rows[np.argsort(right_columns)], offsets_of(right_fill)
     partners = np.where(is_dense, 0, right_fill)[left_columns]
@@ -158,9 +162,9 @@ def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return counts.reshape(len(left), len(right))
 
 
-def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what the given ones do: from each node to the least of its component."""
-    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
+def spanning_forest(pairs: pa.Table) -> pa.Table:
+    """Links that connect what `pairs` do: from each node to the least of its component."""
+    nodes, ends = np.unique([pairs[end].to_numpy() for end in "ab"], return_inverse=True)
     ends, labels = ends.reshape(2, -1), np.arange(len(nodes))
     while np.any(labels[ends[0]] != labels[ends[1]]):
         roots = labels[ends]
@@ -168,4 +172,4 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
         while np.any(labels != labels[labels]):
             labels = labels[labels]
     is_child = labels != np.arange(len(nodes))
-    return nodes[is_child], nodes[labels[is_child]]
+    return pa.table({"a": nodes[is_child], "b": nodes[labels[is_child]]})

@@ -12,6 +12,7 @@ follow from the set sizes shrink that product without losing a link:
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ from rookery.llm.incidence import (
     COUNTS_SCHEMA,
     LINKS_SCHEMA,
     PACKETS_SCHEMA,
+    PAIRS_SCHEMA,
     PRIVATE_SCHEMA,
     SETS_SCHEMA,
     column_packets,
-    link_tile,
     linkable_sets,
     private_counts,
     private_packets,
     reaches,
+    spanning_forest,
+    tile_pairs,
 )
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace, store
@@ -41,6 +44,16 @@ TILE_ENTRIES = 1 << 18
 TILE_ROWS = 512
 
 
+class Incidence(NamedTuple):
+    """The stored steps to the product: all `sets`, their `classes` of equal ones, and a row per class."""
+
+    threshold: Fraction
+    sets: DataFrame
+    classes: DataFrame
+    matrix: DataFrame
+    blocks: DataFrame
+
+
 def jaccard_components(
     docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -55,22 +68,15 @@ def jaccard_components(
     any others. A null id comes last, so a `component_id` is null only in a group without ids. An empty
     table gives an empty one. Other columns pass through; those named like the results are replaced.
     """
-    if n < 1 or not 0 < threshold <= 1:
-        raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
     numbered = NumberedDocuments(docs)
     with Workspace(docs.sparkSession, "jaccard") as work:
-        sets = work.store(_linkable_sets(numbered.texts, n, exact, work), "sets")
-        linkable = sets.where(F.col("digest").isNotNull())
-        classes = work.store(_equal_sets(linkable), "classes")
-        distinct = linkable.join(classes.select("row_id"), "row_id", "semi")
-        matrix = work.store(_shared_columns(distinct, exact, work), "matrix")
-        blocks = work.store(_blocks(matrix, exact, work), "blocks")
-
+        exact, sets, classes, matrix, blocks = _incidence(numbered.texts, n, threshold, work)
         members = classes.withColumn("group", F.col("row_id"))
         for choose_left in (_central_rows, _outside_rows):
             sides = work.store(choose_left(blocks.join(members.select("row_id", "group"), "row_id")), "sides")
-            members = merge_groups(members, _multiply(sides, matrix, exact, tile_rows), work)
+            tiles = _tiles(sides, matrix, tile_rows)
+            links = tiles.applyInArrow(lambda tile: spanning_forest(tile_pairs(tile, exact)), LINKS_SCHEMA)
+            members = merge_groups(members, links, work)
         results = store(_name_groups(sets, members), "components")
 
     return document_columns(
@@ -82,6 +88,43 @@ def jaccard_components(
     )
 
 
+def jaccard_links(
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """The links behind `jaccard_components`, as `doc_id`, an earlier `other_id` and their `similarity`.
+
+    Documents with equal sets are listed only against the first of them, with similarity 1, and that one
+    stands for them in all other links. Every link between different sets is there, so a group of near
+    copies has quadratically many: where groups are enough, use `jaccard_components`. Odd rows are
+    treated as there, and other columns are ignored.
+    """
+    with Workspace(docs.sparkSession, "jaccard") as work:
+        exact, sets, classes, matrix, blocks = _incidence(NumberedDocuments(docs).texts, n, threshold, work)
+        sides = blocks.withColumns({"group": F.col("row_id"), "is_left": F.lit(True)})
+        pairs = _tiles(sides, matrix, tile_rows).applyInArrow(lambda t: tile_pairs(t, exact), PAIRS_SCHEMA)
+        near = pairs.where("a > b").distinct()
+        for end, name in (("a", "doc_id"), ("b", "other_id")):
+            near = near.join(classes.select("row_id", "doc_id").toDF(end, name), end)
+        firsts = classes.withColumnsRenamed({"row_id": "first_row", "doc_id": "other_id"})
+        copies = attach_key_total(
+            sets.dropna(subset="digest"), firsts, ["digest"]
+        ).where("row_id > first_row")
+        equal = copies.select("doc_id", "other_id", F.lit(1.0))
+        return store(near.select("doc_id", "other_id", "similarity").union(equal), "links")
+
+
+def _incidence(texts: DataFrame, n: int, threshold: float, work: Workspace) -> Incidence:
+    if n < 1 or not 0 < threshold <= 1:
+        raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
+    exact = Fraction(threshold).limit_denominator(1_000_000)
+    sets = work.store(_linkable_sets(texts, n, exact, work), "sets")
+    linkable = sets.dropna(subset="digest")
+    classes = work.store(_equal_sets(linkable), "classes")
+    distinct = linkable.join(classes.select("row_id"), "row_id", "semi")
+    matrix = work.store(_shared_columns(distinct, exact, work), "matrix")
+    return Incidence(exact, sets, classes, matrix, work.store(_blocks(matrix, exact, work), "blocks"))
+
+
 def _linkable_sets(texts: DataFrame, n: int, threshold: Fraction, work: Workspace) -> DataFrame:
     """Every document's set size, and the sets of those that share enough of theirs with any other."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
@@ -145,8 +188,8 @@ def _outside_rows(blocks: DataFrame) -> DataFrame:
     return marked.select(*blocks.columns, (F.col("group") != F.col("largest")).alias("is_left"))
 
 
-def _multiply(sides: DataFrame, matrix: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
-    """Links between groups, from the product of each block's `is_left` rows with all of its rows."""
+def _tiles(sides: DataFrame, matrix: DataFrame, tile_rows: int) -> GroupedData:
+    """The tiles of the product of each block's `is_left` rows with all of its rows."""
     load = F.least(F.greatest(F.col("n_shared"), F.lit(TILE_ENTRIES // tile_rows)), F.lit(TILE_ENTRIES))
     shapes = sides.groupBy("block").agg(
         F.count("*").alias("n_rows"),
@@ -164,8 +207,7 @@ def _multiply(sides: DataFrame, matrix: DataFrame, threshold: Fraction, tile_row
     as_right = F.transform(all_down, lambda down: tile(down, own_across, False))
     as_left = F.transform(all_across, lambda across: tile(own_down, across, True))
     places = F.when(F.col("is_left"), F.concat(as_left, as_right)).otherwise(as_right)
-    tiles = rows.select("block", "group", "size", "shingles", F.inline(places)).groupBy("block", "tile")
-    return tiles.applyInArrow(lambda rows: link_tile(rows, threshold), LINKS_SCHEMA)
+    return rows.select("block", "group", "size", "shingles", F.inline(places)).groupBy("block", "tile")
 
 
 def _name_groups(sets: DataFrame, members: DataFrame) -> DataFrame:
@@ -178,5 +220,7 @@ def _name_groups(sets: DataFrame, members: DataFrame) -> DataFrame:
     )
     named = attach_key_total(members.select("digest", "n_docs", "group"), groups, ["group"])
     sizes = sets.select("row_id", "size", "digest")
-    grouped = attach_key_total(sizes.where("digest IS NOT NULL"), named.drop("group", "n_classes"), ["digest"])
+    grouped = attach_key_total(
+        sizes.where("digest IS NOT NULL"), named.drop("group", "n_classes"), ["digest"]
+    )
     return grouped.unionByName(sizes.where("digest IS NULL"), allowMissingColumns=True).drop("digest")
