@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 * 1024 * 1024
+TEXT_SLICE_BYTES = 4 * 1024 * 1024
+ROW_SLICE_BYTES = 8 * 1024 * 1024
 
 
-def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes sum to about `limit`. No row is cut."""
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     borders = np.flatnonzero(np.diff(starts // limit, prepend=-1)).tolist()
@@ -22,17 +23,18 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def text_slices(batches: Iterable[pa.Array], limit: int = TEXT_SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in slices of bounded size, with null made empty."""
     for texts in batches:
         for rows in slices(byte_lengths(texts), limit):
             yield texts[rows].cast(pa.string()).fill_null("")
+            pa.default_memory_pool().release_unused()
 
 
 def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in slices with a bounded amount of `text`."""
     for batch in batches:
-        for rows in slices(byte_lengths(batch["text"])):
+        for rows in slices(byte_lengths(batch["text"]), ROW_SLICE_BYTES):
             yield batch[rows]
 
 

@@ -19,6 +19,7 @@ from rookery.llm.batches import (
 from rookery.llm.vocabulary import Vocabulary
 
 PACKED_ID = np.dtype("<i4")
+DECODE_SLICE_BYTES = 1024 * 1024
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for ids in batches:
             is_array = pa.types.is_list(ids.type)
             sizes = PACKED_ID.itemsize * list_lengths(ids) if is_array else byte_lengths(ids)
-            for rows in slices(sizes):
+            for rows in slices(sizes, DECODE_SLICE_BYTES):
                 yield vocabulary.decode(ids[rows] if is_array else _unpack(ids[rows]))
 
     return encoded.withColumn("decoded", decode("token_ids"))

@@ -31,8 +31,8 @@ from rookery.llm.corpus import document_columns, shard_count
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace, store
 
-SLICE_BYTES = 4 * 1024 * 1024
 BROADCAST_BYTES = 24 * 1024 * 1024
+SCORE_AND_OFFSET_BYTES = 12
 SHARD_GRAMS = 250_000
 # A branch is one task's work and holds at most 256 ** (depth - 1) grams.
 MAX_DEPTH = 4
@@ -72,12 +72,15 @@ def fit_context_tree(docs: DataFrame, depth: int = MAX_DEPTH) -> LanguageModel:
 
     def branch_roots(trained: pa.Table) -> pa.Table:
         grams, uses = trained["key"].to_numpy(), trained["n"].to_numpy()
-        roots = Level(*map(np.concatenate, zip(*(branch_levels(grams, uses, depth, bit)[-1] for bit in range(8)))))
+        by_bit = (branch_levels(grams, uses, depth, bit)[-1] for bit in range(8))
+        roots = Level(*map(np.concatenate, zip(*by_bit)))
         columns = [roots.nodes >> 8, *roots.counts.T, roots.log_weighted]
         return pa.table(columns, names=["parent", "zeros", "ones", "log_weighted"])
 
     # The crown has at most 255 decisions times 256 bytes, and 255 roots.
-    roots = in_shards(counts).applyInArrow(branch_roots, "parent long, zeros double, ones double, log_weighted double")
+    roots = in_shards(counts).applyInArrow(
+        branch_roots, "parent long, zeros double, ones double, log_weighted double"
+    )
     parents = roots.groupBy("parent").sum("zeros", "ones", "log_weighted").toArrow().sort_by("parent")
     nodes, zeros, ones, log_children = (column.to_numpy() for column in parents.columns)
     below_roots = weighted_level(nodes, np.column_stack([zeros, ones]), log_children)
@@ -114,7 +117,9 @@ def fit_unigrams(docs: DataFrame) -> LanguageModel:
     return LanguageModel(_words_and_end, counts, n_trained, price)
 
 
-def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, **models: LanguageModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, **models: LanguageModel
+) -> DataFrame:
     """Replace `text` by a struct per model, under the model's name. No text is shuffled.
 
     A struct has the `score` (log10 probability) of the whole text, its `n_keys`, the `n_known` of them
@@ -126,7 +131,9 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, **m
     like a model is replaced.
     """
     rest = F.struct(*(F.col(f"`{name}`") for name in docs.drop("text").columns)).alias("doc")
-    sums = [_frequent_sums(model, broadcast_bytes).alias(f"sums_{n}") for n, model in enumerate(models.values())]
+    sums = [
+        _frequent_sums(model, broadcast_bytes).alias(f"sums_{n}") for n, model in enumerate(models.values())
+    ]
     with Workspace(docs.sparkSession, "scoring") as work:
         numbered = docs.select(rest, *sums).withColumn("row_id", F.monotonically_increasing_id())
         rows = joined = work.store(numbered, "frequent")
@@ -134,7 +141,8 @@ def score_documents(docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, **m
         for number, (name, model) in enumerate(models.items()):
             frequent, rare = F.col(f"sums_{number}"), F.col(f"rare_{number}")
             uses = rows.select("row_id", F.explode(frequent["rare"]).alias("key"))
-            joined = joined.join(_rare_sums(uses, model, work).toDF("row_id", f"rare_{number}"), "row_id", "left")
+            rare_sums = _rare_sums(uses, model, work)
+            joined = joined.join(rare_sums.toDF("row_id", f"rare_{number}"), "row_id", "left")
             score, n_known = (frequent[field] + F.zeroifnull(rare[field]) for field in ("score", "n_known"))
             bits = -score * math.log2(10) / frequent["n_keys"]
             fields = {"score": score, "n_keys": frequent["n_keys"], "n_known": n_known, "bits_per_key": bits}
@@ -146,7 +154,8 @@ def _words_and_end(texts: pa.Array) -> pa.ListArray:
     words = split_words(texts, lower=True)
     offsets, n_words = words.offsets.to_numpy(), len(words.values)
     order = np.insert(np.arange(n_words), offsets[1:], n_words)
-    return as_lists(offsets + np.arange(len(offsets)), pa.concat_arrays([words.values, pa.array([END])]).take(order))
+    tokens = pa.concat_arrays([words.values, pa.array([END])]).take(order)
+    return as_lists(offsets + np.arange(len(offsets)), tokens)
 
 
 def _count_keys(docs: DataFrame, keys: Callable, key_type: str) -> tuple[DataFrame, int, int]:
@@ -154,7 +163,7 @@ def _count_keys(docs: DataFrame, keys: Callable, key_type: str) -> tuple[DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [keys(texts).values.value_counts() for texts in text_slices([batch["text"]], SLICE_BYTES)]
+            parts = [keys(texts).values.value_counts() for texts in text_slices([batch["text"]])]
             if parts:
                 counted = pa.Table.from_struct_array(pa.chunked_array(parts))
                 summed = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
@@ -167,7 +176,8 @@ def _count_keys(docs: DataFrame, keys: Callable, key_type: str) -> tuple[DataFra
 
 def _frequent_keys(counts: DataFrame, max_bytes: int) -> DataFrame:
     """The keys from the lowest power-of-two count on at which they fit `max_bytes`."""
-    sized = counts.withColumns({"tier": F.floor(F.log2("n")), "bytes": F.octet_length(F.col("key").cast("string")) + 12})
+    entry_bytes = F.octet_length(F.col("key").cast("string")) + SCORE_AND_OFFSET_BYTES
+    sized = counts.withColumns({"tier": F.floor(F.log2("n")), "bytes": entry_bytes})
     tiers = sized.groupBy("tier").sum("bytes").collect()
     fitting = [tier for tier, _ in tiers if sum(size for other, size in tiers if other >= tier) <= max_bytes]
     return sized.where(F.col("tier").isin(fitting)).select("key", "n")
@@ -198,7 +208,7 @@ def _frequent_sums(model: LanguageModel, max_bytes: int) -> Column:
 
     @F.arrow_udf(f"struct<n_keys: long, n_known: long, score: double, rare: array<{key_type}>>")
     def frequent_sums(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sums(part) for part in text_slices([texts], SLICE_BYTES)])
+        return pa.concat_arrays([sums(part) for part in text_slices([texts])])
 
     return frequent_sums("text")
 
@@ -207,4 +217,5 @@ def _rare_sums(uses: DataFrame, model: LanguageModel, work: Workspace) -> DataFr
     """Per `row_id`, a struct of the sums over its uses of rare keys."""
     prices = work.store(model.price(uses.groupBy("key").agg(F.count("*").alias("n"))), "prices")
     sums = F.struct(F.sum("score").alias("score"), F.count_if("known").alias("n_known"))
-    return work.store(attach_key_total(uses, prices, ["key"]).groupBy("row_id").agg(sums.alias("sums")), "rare")
+    priced = attach_key_total(uses, prices, ["key"])
+    return work.store(priced.groupBy("row_id").agg(sums.alias("sums")), "rare")

@@ -40,7 +40,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next from U+0100 on."""
     substitutes = map(chr, range(256, 512))
-    return [char if char.isprintable() and char != " " else next(substitutes) for char in map(chr, range(256))]
+    return [
+        char if char.isprintable() and char != " " else next(substitutes) for char in map(chr, range(256))
+    ]
 
 
 class PreTokens(NamedTuple):
@@ -156,13 +158,15 @@ class Vocabulary:
         """Chunks that tokenise alone as they do in their text.
 
         A cut is made before a space or line feed, unless it ends its text, or white space or an added
-        token may follow it.
+        token may follow it; and between a letter and a stop or comma, so that more chunks are equal.
         """
         data, offsets = utf8_bytes(texts)
         opens_word = np.ones(256, bool)
         opens_word[[*WHITE_SPACE_LEADS, *(token.encode()[0] for token in self._added)]] = False
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & opens_word[data[1:]]
+        is_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        is_cut[1:-1] |= is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -205,7 +209,7 @@ def _require_supported(spec: dict) -> None:
         "pre_tokenizer": _splits_at_words(_steps(spec["pre_tokenizer"], "pretokenizers")),
         "decoder": spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel",
         "added_tokens": not any(
-            any(map(token.get, token_options)) or re.search(r"\s", token["content"]) for token in added
+            any(map(token.get, token_options)) or re.search(r"[\s.,]", token["content"]) for token in added
         ),
     }
     if unsupported := [part for part, is_supported in supported.items() if not is_supported]:
