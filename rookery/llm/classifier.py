@@ -1,21 +1,17 @@
-"""Document classifiers: a logistic model per defect, on the shape of a text and on learned marker words."""
+"""Document classifiers: a logistic model per defect, on the shape of a text and on its marked words."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.corpus import folded_words
+from rookery.llm.markers import learn_markers, marked_words
 from rookery.operators.columns import with_costly_columns
 from rookery.storage.scratch import Workspace
 
 MAX_LABELS = 20_000
-MAX_MARKERS = 500
-# A marker occurs in this many and this share of the defective examples, and mostly in those.
-MARKER_MIN_DOCS = 3
-MARKER_MIN_SHARE = 0.005
-MARKER_PRECISION = 0.75
 RIDGE = 0.3
 TOLERANCE = 1e-8
 
@@ -31,7 +27,7 @@ class DefectModel:
 
     def log_odds(self) -> Column:
         """The log-odds of the defect, on a row from `with_features`."""
-        features = _feature_values(_count_markers(self.markers))
+        features = _feature_values(F.size(marked_words(self.markers)))
         return sum((weight * value for weight, value in zip(self.weights, features)), F.lit(self.intercept))
 
 
@@ -50,11 +46,12 @@ def fit_classifier(
     known = labels.select("doc_id", *defects).toDF("doc_id", *targets).dropna("all", subset=targets)
     drawn = known.groupBy("doc_id").agg(*averages).orderBy(F.xxhash64("doc_id")).limit(max_labels)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    distinct = labelled.groupBy("text").agg(*averages).withColumn("example_id", F.xxhash64("text"))
 
     with Workspace(docs.sparkSession, "classifier") as work:
-        examples = work.store(with_features(labelled.groupBy("text").agg(*averages)), "examples")
+        examples = work.store(with_features(distinct), "examples")
         return {
-            defect: _fit(examples.withColumn("target", F.col(target)).dropna(subset="target"), max_labels)
+            defect: _fit(examples.dropna(subset=target).withColumn("target", F.col(target)), max_labels, work)
             for defect, target in zip(defects, targets)
         }
 
@@ -83,10 +80,6 @@ def _count_chars(text: Column, char_class: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{char_class}+", ""))
 
 
-def _count_markers(markers: tuple[str, ...]) -> Column:
-    return F.size(F.array_intersect("vocabulary", F.array_remove(F.split(F.lit(" ".join(markers)), " "), "")))
-
-
 def _feature_values(n_markers: Column) -> list[Column]:
     def share(part: Column, whole: Column | str) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -104,17 +97,8 @@ def _feature_values(n_markers: Column) -> list[Column]:
     ]
 
 
-def _fit(examples: DataFrame, max_rows: int) -> DefectModel:
-    candidates, enough = _marker_candidates(examples)
-
-    def markers_without(n_docs: int, n_defective: int) -> tuple[str, ...]:
-        counts = ((word, uses - n_docs, hits - n_defective) for word, uses, hits in candidates)
-        return tuple(word for word, uses, hits in counts if hits >= max(enough, MARKER_PRECISION * uses))
-
-    # Each example sees the markers that the others give, or chance markers would seem infallible.
-    if_defective, if_sound = (_count_markers(markers_without(1, own)) for own in (1, 0))
-    unaided = F.when(F.col("target") > 0.5, if_defective).otherwise(if_sound)
-    counted = with_costly_columns(examples, {"n_markers": unaided})
+def _fit(examples: DataFrame, max_rows: int, work: Workspace) -> DefectModel:
+    markers, counted = learn_markers(examples, work)
     values = counted.select(F.array("target", *_feature_values(F.col("n_markers"))).alias("values"))
     rows = np.array([row[0] for row in values.orderBy(F.xxhash64("values")).limit(max_rows).collect()])
     if not len(rows):
@@ -125,16 +109,7 @@ def _fit(examples: DataFrame, max_rows: int) -> DefectModel:
     weights = weights / spread
     base_rate = (targets.sum() + 0.5) / (len(targets) + 1)
     offset = float(intercept - centre @ weights)
-    return DefectModel(markers_without(0, 0), offset, tuple(weights.tolist()), float(base_rate))
-
-
-def _marker_candidates(examples: DataFrame) -> tuple[list[Row], float]:
-    """The words that may be markers with their `uses` and defective `hits`, and the hits that one needs."""
-    enough = max(MARKER_MIN_DOCS, MARKER_MIN_SHARE * (examples.agg(F.sum("target")).first()[0] or 0))
-    entries = examples.select(F.explode("vocabulary").alias("word"), "target")
-    words = entries.groupBy("word").agg(F.count("*").alias("uses"), F.sum("target").alias("hits"))
-    likely = words.where(F.col("hits") >= F.greatest(F.lit(enough), MARKER_PRECISION * (F.col("uses") - 1)))
-    return likely.orderBy(F.desc("hits"), "word").limit(MAX_MARKERS).collect(), enough
+    return DefectModel(markers, offset, tuple(weights.tolist()), float(base_rate))
 
 
 def _logistic_regression(features: np.ndarray, targets: np.ndarray) -> np.ndarray:

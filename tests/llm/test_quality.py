@@ -28,8 +28,8 @@ def classified(spark, rows) -> list:
     return sorted(quality.classify_documents(docs, models, F.col(HOST), F.col(PATH)).collect())
 
 
-# The smaller sample leaves about 35 toxic examples in four languages, too few to show every insult.
-@pytest.mark.parametrize(("folder", "clean", "toxic"), [("sf0.01", 0.97, 0.8), ("sf0.1", 0.99, 0.97)])
+# The smaller sample leaves about 35 toxic examples in four languages.
+@pytest.mark.parametrize(("folder", "clean", "toxic"), [("sf0.01", 0.99, 0.9), ("sf0.1", 0.99, 0.97)])
 def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, data_dir, folder, clean, toxic):
     docs, labels = (
         read_corpus_table(spark, str(data_dir / folder), name) for name in ("documents", "labels")
