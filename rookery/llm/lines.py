@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame functions only.
 
-Lines are compared as their `folded_words`. Two are linked if their SimHashes differ in few bits and
-their word sequences are close in edit distance. Until that check a line travels as two hashes and its
-`place`, a struct of row and line number; only the text of candidates is fetched again.
+Lines are compared as their `folded_words`, and linked if those are close in edit distance. Candidates
+come from the exact search in `segments`, or on request from SimHashes that differ in few bits. A line's
+`place` is a struct of row and line number.
 """
 
 import itertools
@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.graph.components import merge_groups
-from rookery.llm.corpus import NumberedDocuments, document_columns, fetch_texts, folded_words, let
+from rookery.llm.corpus import (
+    BROADCAST_IDS,
+    NumberedDocuments,
+    document_columns,
+    fetch_texts,
+    folded_words,
+    let,
+)
+from rookery.llm.segments import search_columns, similar_groups, spelling, verified
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.joins import attach_key_total
 from rookery.storage.scratch import Workspace, store
@@ -21,12 +29,15 @@ BITS = 64
 VARIANT = ["digest", "signature"]
 
 
-def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = 0.8) -> DataFrame:
     """Keep, of each connected group of linked lines, only the first by `doc_id` and position.
 
-    Linked lines have SimHashes at most `max_distance` bits apart, and an edit similarity (1 minus the
-    edit distance in words over the longer length) of at least `min_similarity`. No such link is lost.
-    The result has every input row with its remaining `text`, and `n_removed_lines`.
+    Linked lines have an edit similarity (1 minus the edit distance in words over the longer length) of
+    at least `min_similarity`. No such link is lost. The result has every input row with its remaining
+    `text`, and `n_removed_lines`.
+
+    With a `max_distance`, linked lines must also have SimHashes at most that many bits apart. A few
+    bits make for a cheaper search, but one that misses most lines with changed words.
 
     Lines end at line feeds and are compared whole, however long. Those without a letter or digit
     always stay, so null and empty texts are unchanged. Null ids come last and rows that share an id
@@ -35,16 +46,12 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     """
     numbered = NumberedDocuments(docs)
     with Workspace(docs.sparkSession, "lines") as work:
-        lines = work.store(signed_lines(numbered.texts), "lines")
-        counted = lines.groupBy(VARIANT).agg(F.count("*").alias("n_lines"), F.min("place").alias("first"))
-        variants, measured = work.measure(counted, "variants")
-        close = work.store(_close_signatures(variants, measured.rows, max_distance), "close")
-        candidates = work.store(_spell_candidates(variants, close, numbered.texts, work), "candidates")
-        members = _connect(candidates, close, min_similarity, work)
-
+        if max_distance is None:
+            exact, members = _link_by_segments(numbered.texts, min_similarity, work)
+        else:
+            exact, members = _link_by_signatures(numbered.texts, max_distance, min_similarity, work)
         groups = members.groupBy("group").agg(F.count("*").alias("n_members"), F.min("place").alias("first"))
         near = attach_key_total(members, groups, ["group"]).select("place", "first")
-        exact = attach_key_total(lines, variants.where("n_lines > 1"), VARIANT).select("place", "first")
         later = near.union(exact).where("place <> first").select("place.*")
         removals = store(later.groupBy("row_id").agg(F.collect_list("line_no").alias("removed")), "removals")
 
@@ -60,16 +67,49 @@ def dedup_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float =
     )
 
 
+def _link_by_segments(
+    texts: DataFrame, min_similarity: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The `place`s of equal lines with their `first`, and of those firsts with their `group`."""
+    words, place = F.col("words"), F.struct("row_id", "line_no").alias("place")
+    worded = _worded_lines(texts).where(F.size(words) > 0)
+    coded = worded.select(place, "digest", *search_columns(words, min_similarity))
+    lines, total = work.measure(coded, "lines", words=F.zeroifnull(F.sum(F.size("codes"))))
+    counted = lines.groupBy("digest").agg(F.count("*").alias("n_lines"), F.min("place").alias("first"))
+    repeated = work.store(counted.where("n_lines > 1"), "repeated")
+    equal = attach_key_total(lines.select("line", "place", "digest"), repeated, ["digest"])
+    exact, measured = work.measure(equal.where("place <> first").select("line", "place", "first"), "exact")
+    copies = exact.select("line")
+    firsts = lines.join(F.broadcast(copies) if measured.rows <= BROADCAST_IDS else copies, "line", "anti")
+    return exact.drop("line"), similar_groups(firsts, total.words, min_similarity, work)
+
+
+def _link_by_signatures(
+    texts: DataFrame, max_distance: int, min_similarity: float, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Like `_link_by_segments`. A line travels as two hashes; only candidates' texts are fetched again."""
+    lines = work.store(signed_lines(texts), "lines")
+    counted = lines.groupBy(VARIANT).agg(F.count("*").alias("n_lines"), F.min("place").alias("first"))
+    variants, measured = work.measure(counted, "variants")
+    close = work.store(_close_signatures(variants, measured.rows, max_distance), "close")
+    candidates = work.store(_spell_candidates(variants, close, texts, work), "candidates")
+    exact = attach_key_total(lines, variants.where("n_lines > 1"), VARIANT).select("place", "first")
+    return exact, _connect(candidates, close, min_similarity, work)
+
+
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    worded = with_costly_columns(lines, {"words": folded_words("line")})
+    return worded.withColumn("digest", F.xxhash64("words"))
+
+
 def signed_lines(texts: DataFrame) -> DataFrame:
     """Each line that has words: its `place`, a `digest` of its words, and their SimHash `signature`.
 
     Each distinct word has one vote; weighted by frequency, all long lines of a language would look
     alike. The votes on two bits share one sum, in its lower and upper half.
     """
-    lines = texts.select("row_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = with_costly_columns(lines, {"words": folded_words("line")})
-    digested = worded.withColumn("digest", F.xxhash64("words"))
-    features = digested.withColumn("word", F.explode(F.array_distinct("words")))
+    features = _worded_lines(texts).withColumn("word", F.explode(F.array_distinct("words")))
     half = BITS // 2
     both = 1 << half | 1
     votes = [F.expr(f"sum(hash >>> {bit} & {both})") for bit in range(half)]
@@ -124,11 +164,8 @@ def _spell_candidates(variants: DataFrame, close: DataFrame, texts: DataFrame, w
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("line", lines[entry["first"]["line_no"]]))
 
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), F.lit(0x100000))), 8, "0")
-
     fetched = fetch_texts(texts, wanted, work).select(F.inline(let(F.split("text", "\n"), fetch)))
-    spelled = F.decode(F.unhex(F.array_join(F.transform(folded_words("line"), code_point), "")), "UTF-32")
+    spelled = spelling(F.transform(folded_words("line"), lambda word: F.xxhash64(word)))
     return fetched.select("signature", F.col("first").alias("place"), spelled.alias("spelled"))
 
 
@@ -145,7 +182,7 @@ def _connect(candidates: DataFrame, close: DataFrame, min_similarity: float, wor
     across = close.where("low < high").join(low, "low").join(high, "high")
     pairs = led.select("place", "spelled", "leader.*").union(across.select("low_leader.*", "high_leader.*"))
     alone = candidates.withColumn("group", F.col("place"))
-    members = merge_groups(alone, _verified(pairs, min_similarity), work)
+    members = merge_groups(alone, verified(pairs, min_similarity), work)
 
     apart = close
     for end in ("low", "high"):
@@ -155,12 +192,4 @@ def _connect(candidates: DataFrame, close: DataFrame, min_similarity: float, wor
         lines = members.select("signature", "group", "spelled").toDF(end, f"{end}_group", f"{end}_spelled")
         apart = apart.join(lines, [end, f"{end}_group"])
     pairs = apart.select("low_group", "low_spelled", "high_group", "high_spelled")
-    return merge_groups(members.select("place", "group"), _verified(pairs, min_similarity), work)
-
-
-def _verified(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Of rows with two nodes, each followed by its spelling, the nodes whose lines are similar enough."""
-    longer = F.greatest(F.length("a_spelled"), F.length("b_spelled"))
-    allowed = F.floor(F.round((1 - min_similarity) * longer, 6)).cast("int")
-    distance = F.call_function("levenshtein", F.col("a_spelled"), F.col("b_spelled"), allowed)
-    return pairs.toDF("a", "a_spelled", "b", "b_spelled").where(distance >= 0).select("a", "b")
+    return merge_groups(members.select("place", "group"), verified(pairs, min_similarity), work)

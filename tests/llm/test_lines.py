@@ -8,7 +8,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rookery.llm.lines import dedup_lines, pigeonhole_masks, signed_lines
+from rookery.llm import segments
+from rookery.llm.lines import BITS, dedup_lines, pigeonhole_masks, signed_lines
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     assert_passed_through,
@@ -86,6 +87,41 @@ def test_no_link_is_lost_and_none_made_up(spark, max_distance, min_similarity):
     )
 
 
+def borderline_rows() -> list[tuple]:
+    """Pairs of all short lengths with evenly spread edits of each kind, and lines of few distinct words."""
+    chance, lines = random.Random(2), []
+    for length, kind, step in itertools.product(range(1, 27), ("replace", "insert", "delete"), (4, 5)):
+        words, changed = prose((length, kind, step), length), []
+        for at, word in enumerate(words):
+            edit = {"replace": ["new"], "insert": [word, "new"], "delete": []}[kind]
+            changed += edit if at % step == 2 else [word]
+        lines += [words, changed]
+    lines += [chance.choices("abc", k=chance.randint(3, 11)) for _ in range(100)]
+    for family in range(12):
+        stutter = [word for word in chance.choices("abcde", k=6) for _ in range(chance.randint(4, 12))]
+        lines += [stutter, edited(stutter, ("stutter", family), len(stutter) // 5)]
+    chance.shuffle(lines)
+    return [(start, "\n".join(map(" ".join, lines[start::30]))) for start in range(30)]
+
+
+@pytest.mark.parametrize(("min_similarity", "pass_words"), [(0.8, 4000), (0.6, segments.PASS_WORDS)])
+def test_by_default_edit_similarity_alone_decides(spark, monkeypatch, min_similarity, pass_words):
+    monkeypatch.setattr(segments, "PASS_WORDS", pass_words)
+    rows = borderline_rows()
+    found = dedup_lines(documents(spark, rows), min_similarity=min_similarity)
+    expected = deduplicated_plainly(rows, BITS, min_similarity)
+    assert_same_rows(found.select("doc_id", "text", "n_removed_lines").collect(), expected)
+    assert expected != deduplicated_plainly(rows, 12, min_similarity)
+
+
+def test_no_link_depends_on_the_leaders(spark, monkeypatch):
+    links, share = segments._links, iter(["false", "true"])
+    monkeypatch.setattr(segments, "_links", lambda pairs, *others: links(pairs.where(next(share)), *others))
+    rows = borderline_rows()
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
+    assert_same_rows(found.collect(), deduplicated_plainly(rows, BITS, 0.8))
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(1, 8000), "\n".join(f"line {n}" for n in range(20_000))
     cases = [
