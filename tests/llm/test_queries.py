@@ -23,6 +23,7 @@ from tests.llm.corpora import (
     SCHEMA,
     assert_passed_through,
     documents,
+    edited,
     plain_words,
     prose,
     with_clashing_columns,
@@ -149,6 +150,18 @@ def test_every_stage_of_the_pipeline_takes_effect_and_keeps_the_columns(spark, t
     assert_passed_through(outputs[4])
 
 
+def test_a_near_copy_with_scattered_edits_leaves_none_of_its_similar_lines(spark, tmp_path):
+    original = [prose(n, 10 + 10 * n) for n in range(12)]
+    copy = [edited(line, ("copy", n), (0, 1, len(line) // 5)[n % 3]) for n, line in enumerate(original)]
+    rewritten = edited(original[1], "rewritten", 5)
+    extended = [*(edited(line, ("extended", n), 2) for n, line in enumerate(original)), rewritten]
+    pages = ["\n".join(map(" ".join, lines)) for lines in (original, copy, extended)]
+    docs, stages = documents(spark, enumerate(pages)), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "jaccard_join"):
+        docs = write_table(stages[name](spark, docs, str(tmp_path)), str(tmp_path / name))
+    assert_same_rows(docs.select("doc_id", "text").collect(), [(0, pages[0]), (2, " ".join(rewritten))])
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     pq.write_table(SCHEMA.empty_table(), tmp_path / "documents.parquet")
     pq.write_table(LABELS.empty_table(), tmp_path / "labels.parquet")
