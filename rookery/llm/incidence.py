@@ -26,6 +26,7 @@ PRIVATE_SCHEMA = "row_id long, n_private long"
 SETS_SCHEMA = "row_id long, doc_id long, size long, digest binary, shingles array<long>"
 LINKS_SCHEMA = "a long, b long"
 PAIRS_SCHEMA = "a long, b long, similarity double"
+LINK_COUNTS_SCHEMA = "row_id long, n_links long"
 
 # A column that touches more than this share of a tile's cells is multiplied in dense form.
 DENSE_SHARE = 0.02
@@ -118,6 +119,29 @@ def reaches(part, whole, threshold: Fraction):
 
 def tile_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """The groups and the similarity of each linked pair of a left and a right row in different groups."""
+    sizes, groups = tile["size"].to_numpy(), tile["group"].to_numpy()
+    a, b, shared = _linked_rows(tile, threshold)
+    return pa.table({"a": groups[a], "b": groups[b], "similarity": shared / (sizes[a] + sizes[b] - shared)})
+
+
+def tile_link_counts(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """How many links the `n_docs` documents of each left row have with those of earlier right rows.
+
+    Each row is its own `group`. A pair that also meets in one of its `earlier_blocks` is counted there.
+    """
+    row_ids, n_docs = tile["group"].to_numpy(), tile["n_docs"].to_numpy()
+    a, b, _ = _linked_rows(tile, threshold)
+    is_later = row_ids[a] > row_ids[b]
+    (left, rows), (right, columns) = (np.unique(end[is_later], return_inverse=True) for end in (a, b))
+    earlier = tile["earlier_blocks"].combine_chunks()
+    is_linked = np.zeros((len(left), len(right)), bool)
+    is_linked[rows, columns] = True
+    is_counted = is_linked & (overlap_counts(earlier.take(left), earlier.take(right)) == 0)
+    return pa.table({"row_id": row_ids[left], "n_links": n_docs[left] * (is_counted @ n_docs[right])})
+
+
+def _linked_rows(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions and the overlap of each linked pair of a left and a right row in different groups."""
     is_left = tile["is_left"].to_numpy()
     sizes, groups = tile["size"].to_numpy(), tile["group"].to_numpy()
     shingles = tile["shingles"].combine_chunks()
@@ -132,8 +156,7 @@ def tile_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
     left, right = left[possible.any(axis=1)], right[possible.any(axis=0)]
     overlaps = overlap_counts(shingles.take(left), shingles.take(right))
     rows, columns = np.nonzero(would_link(overlaps, left, right))
-    a, b, shared = left[rows], right[columns], overlaps[rows, columns]
-    return pa.table({"a": groups[a], "b": groups[b], "similarity": shared / (sizes[a] + sizes[b] - shared)})
+    return left[rows], right[columns], overlaps[rows, columns]
 
 
 def overlap_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

@@ -22,6 +22,7 @@ from rookery.llm.batches import row_slices
 from rookery.llm.corpus import NumberedDocuments, document_columns, join_by_row, shard_count
 from rookery.llm.incidence import (
     COUNTS_SCHEMA,
+    LINK_COUNTS_SCHEMA,
     LINKS_SCHEMA,
     PACKETS_SCHEMA,
     PAIRS_SCHEMA,
@@ -33,6 +34,7 @@ from rookery.llm.incidence import (
     private_packets,
     reaches,
     spanning_forest,
+    tile_link_counts,
     tile_pairs,
 )
 from rookery.operators.joins import attach_key_total
@@ -55,7 +57,7 @@ class Incidence(NamedTuple):
 
 
 def jaccard_components(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
+    docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS, count_links: bool = False
 ) -> DataFrame:
     """Group the documents that chains of links connect, a link being a Jaccard similarity of `threshold`.
 
@@ -64,6 +66,9 @@ def jaccard_components(
     `n_shingles`, `component_id` (the smallest `doc_id` of its group), `component_size` and `is_first`,
     which is true for one row of each group. `tile_rows` only affects how the work is cut.
 
+    `count_links` adds `n_links`, the number of linked pairs of rows in the group. That multiplies all
+    pairs of different sets in a block, which is quadratic in a mass of near copies.
+
     Null, empty and blank texts have no shingles and link with nothing. Repeated rows are copies like
     any others. A null id comes last, so a `component_id` is null only in a group without ids. An empty
     table gives an empty one. Other columns pass through; those named like the results are replaced.
@@ -77,7 +82,10 @@ def jaccard_components(
             tiles = _tiles(sides, matrix, tile_rows)
             links = tiles.applyInArrow(lambda tile: spanning_forest(tile_pairs(tile, exact)), LINKS_SCHEMA)
             members = merge_groups(members, links, work)
-        results = store(_name_groups(sets, members), "components")
+        if count_links:
+            members = _with_link_counts(members, matrix, blocks, exact, tile_rows, work)
+        sums = ["n_links"] if count_links else []
+        results = store(_name_groups(sets, members, *sums), "components")
 
     return document_columns(
         numbered.joined(results),
@@ -85,6 +93,7 @@ def jaccard_components(
         component_id=F.coalesce("component_id", "doc.doc_id"),
         component_size=F.coalesce("component_size", F.lit(1)),
         is_first=F.coalesce("first_row", "row_id") == F.col("row_id"),
+        **{name: F.zeroifnull(name) for name in sums},
     )
 
 
@@ -188,7 +197,28 @@ def _outside_rows(blocks: DataFrame) -> DataFrame:
     return marked.select(*blocks.columns, (F.col("group") != F.col("largest")).alias("is_left"))
 
 
-def _tiles(sides: DataFrame, matrix: DataFrame, tile_rows: int) -> GroupedData:
+def _with_link_counts(
+    classes: DataFrame,
+    matrix: DataFrame,
+    blocks: DataFrame,
+    threshold: Fraction,
+    tile_rows: int,
+    work: Workspace,
+) -> DataFrame:
+    """Each class with `n_links`: the links among its documents, and from them to those of earlier classes."""
+    homes = blocks.groupBy("row_id").agg(F.collect_list("block").alias("blocks"))
+    weighted = blocks.join(homes, "row_id").join(classes.select("row_id", "n_docs"), "row_id")
+    earlier = F.filter("blocks", lambda block: block < F.col("block"))
+    marks = {"group": F.col("row_id"), "is_left": F.lit(True), "earlier_blocks": earlier}
+    sides = work.store(weighted.withColumns(marks).drop("blocks"), "sides")
+    tiles = _tiles(sides, matrix, tile_rows, "n_docs", "earlier_blocks")
+    counts = tiles.applyInArrow(lambda tile: tile_link_counts(tile, threshold), LINK_COUNTS_SCHEMA)
+    across = counts.groupBy("row_id").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.zeroifnull("n_links") + F.expr("n_docs * (n_docs - 1) div 2")
+    return work.store(classes.join(across, "row_id", "left").withColumn("n_links", n_links), "counted")
+
+
+def _tiles(sides: DataFrame, matrix: DataFrame, tile_rows: int, *carried: str) -> GroupedData:
     """The tiles of the product of each block's `is_left` rows with all of its rows."""
     load = F.least(F.greatest(F.col("n_shared"), F.lit(TILE_ENTRIES // tile_rows)), F.lit(TILE_ENTRIES))
     shapes = sides.groupBy("block").agg(
@@ -207,16 +237,18 @@ def _tiles(sides: DataFrame, matrix: DataFrame, tile_rows: int) -> GroupedData:
     as_right = F.transform(all_down, lambda down: tile(down, own_across, False))
     as_left = F.transform(all_across, lambda across: tile(own_down, across, True))
     places = F.when(F.col("is_left"), F.concat(as_left, as_right)).otherwise(as_right)
-    return rows.select("block", "group", "size", "shingles", F.inline(places)).groupBy("block", "tile")
+    placed = rows.select("block", "group", "size", "shingles", *carried, F.inline(places))
+    return placed.groupBy("block", "tile")
 
 
-def _name_groups(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Each document's `size`, with the first document and the size of its group if it may have one."""
+def _name_groups(sets: DataFrame, members: DataFrame, *sums: str) -> DataFrame:
+    """Each document's `size`, with the first document, size and `sums` of its group if it may have one."""
     groups = members.groupBy("group").agg(
         F.count("*").alias("n_classes"),
         F.min("row_id").alias("first_row"),
         F.min("doc_id").alias("component_id"),
         F.sum("n_docs").alias("component_size"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     named = attach_key_total(members.select("digest", "n_docs", "group"), groups, ["group"])
     sizes = sets.select("row_id", "size", "digest")

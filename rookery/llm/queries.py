@@ -128,9 +128,12 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's group of near copies, by a Jaccard similarity of 0.8 on five-word shingles."""
-    grouped = jaccard_components(read_corpus_table(spark, tables).select("doc_id", "text"))
-    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+    """Each document's group of near copies, by a Jaccard similarity of 0.8 on five-word shingles.
+
+    `n_links` is the number of pairs in the group that reach this similarity.
+    """
+    grouped = jaccard_components(read_corpus_table(spark, tables).select("doc_id", "text"), count_links=True)
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
@@ -183,7 +186,13 @@ links AS (
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.b FROM reached JOIN links ON links.a = other
+), grouped AS (
+    SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+           count(*) AS component_size
+    FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+), counted AS (
+    SELECT component_id, count(*) AS n FROM links JOIN grouped ON a = doc_id WHERE a < b GROUP BY component_id
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, count(*) AS component_size
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, n_shingles, component_id, component_size, coalesce(n, 0) AS n_links
+FROM grouped LEFT JOIN counted USING (component_id)
 """

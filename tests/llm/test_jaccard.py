@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pyarrow as pa
@@ -79,6 +80,17 @@ def test_no_link_is_lost_and_none_made_up(spark, n, threshold, tile_rows):
     assert_same_rows(found.select("doc_id", *RESULTS).collect(), joined_plainly(rows, n, threshold))
 
 
+def test_every_linked_pair_of_documents_is_counted_once(spark):
+    rows = varied_rows()
+    rows = in_document_order([*rows, *rows[::3], *rows[::7], (None, None), (1000, "")])
+    links = linked_plainly([shingles_of(text, 2) for _, text in rows], 0.55)
+    firsts = components(len(rows), links)
+    counts = Counter(firsts[a] for a, _ in links)
+    found = jaccard.jaccard_components(documents(spark, rows), 2, 0.55, tile_rows=16, count_links=True)
+    expected = [(row[0], counts[first]) for row, first in zip(rows, firsts)]
+    assert_same_rows(found.select("doc_id", "n_links").collect(), expected)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000)
     texts = [
