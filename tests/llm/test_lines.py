@@ -139,6 +139,19 @@ def test_lines_that_only_share_a_phrase_are_not_paired(spark, monkeypatch):
     assert sum(n_pairs) < 10
 
 
+def test_the_words_of_equal_lines_are_stored_once(spark, monkeypatch):
+    n_stored = []
+
+    def counting(lines, *others):
+        n_stored.append(spark.read.parquet(*lines.inputFiles()).count())
+        return segments.similar_groups(lines, *others)
+
+    monkeypatch.setattr("rookery.llm.lines.similar_groups", counting)
+    found = dedup_lines(documents(spark, [(n, f"Accept all cookies\n--\npage {n}") for n in range(50)]))
+    assert_same_rows(found.select("doc_id", "n_removed_lines").collect(), [(n, min(n, 1)) for n in range(50)])
+    assert n_stored == [51]
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(1, 8000), "\n".join(f"line {n}" for n in range(20_000))
     cases = [
