@@ -6,6 +6,7 @@ and Li, 2011). A player is in a bounded number of circles of bounded size, howev
 player is. A sample of players is searched exactly, and the search goes on until they reach the wanted recall.
 """
 
+import itertools
 import math
 import sys
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PAIRS = "player string, neighbor string, similarity double"
 _TIE = 1e-9
 _SORT_CODES = 5
+# So many players are held as dense vectors at a time, whatever the size of Spark's batches.
+_SLICE_PLAYERS = 1000
 
 
 def similar_repertoires(
@@ -98,6 +101,26 @@ def _matrix(players: pa.StructArray) -> np.ndarray:
     return matrix
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_PLAYERS):
+            yield batch.slice(start, _SLICE_PLAYERS)
+
+
+def _whole_circles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.StructArray]]:
+    """The members of a few circles at a time, from rows in order of `circle`."""
+    unfinished = []
+    for players in _slices(batches):
+        rows = pa.concat_arrays([*unfinished, players.to_struct_array()])
+        circle = rows.field("circle").to_numpy()
+        borders = [0, *(np.flatnonzero(circle[1:] != circle[:-1]) + 1)]
+        unfinished = [rows[borders[-1] :]]
+        if len(borders) > 1:
+            yield [rows[start:end] for start, end in itertools.pairwise(borders)]
+    if unfinished:
+        yield unfinished
+
+
 def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["player"], [F.desc("similarity"), F.xxhash64("player", "neighbor")], count)
 
@@ -108,7 +131,7 @@ def _exact_sample(vectors: DataFrame, size: int, top: int) -> DataFrame:
     sample = drawn.select(F.struct("*")).toArrow()[0].combine_chunks()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_closest(sample, batch.to_struct_array(), top) for batch in batches)
+        return (_closest(sample, players.to_struct_array(), top) for players in _slices(batches))
 
     truth = _best(vectors.mapInArrow(search, _PAIRS), top).groupBy("player")
     return truth.agg(F.count("*").alias("n_true"), F.min("similarity").alias("weakest"))
@@ -145,13 +168,15 @@ def _circles_around(graph: DataFrame, width: int) -> DataFrame:
 
 
 def _compare(circles: DataFrame, vectors: DataFrame, top: int) -> DataFrame:
-    """Each player's best matches in each of their circles."""
+    """Each player's best matches in each of their circles.
+
+    Members reach Python one per row. Spark bounds a batch by rows, so one of whole circles would be huge.
+    """
     members = attach_key_total(circles, circles.groupBy("player").count().join(vectors, "player"), ["player"])
-    gathered = members.groupBy("circle").agg(F.collect_list(F.struct(*vectors.columns)).alias("members"))
+    ordered = members.select("circle", *vectors.columns).repartition("circle").sortWithinPartitions("circle")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gatherings = (circle.values for circle in batch["members"])
+        for gatherings in _whole_circles(batches):
             yield pa.concat_batches([_closest(players, players, top) for players in gatherings])
 
-    return gathered.mapInArrow(compare, _PAIRS)
+    return ordered.mapInArrow(compare, _PAIRS)

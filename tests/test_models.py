@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from rookery.cli import main
@@ -182,6 +183,26 @@ def test_a_crowd_with_one_repertoire_is_searched_in_circles(spark):
     assert all(player != neighbor for player, neighbor in pairs)
 
 
+def test_circles_reach_python_as_single_members_and_are_compared_whole(spark, monkeypatch, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    games = frame(spark, "games", [{"white": f"p{number}", "eco": "A00"} for number in range(60)])
+    circles = spark.range(60).selectExpr("id % 3 AS circle", "concat('p', id) AS player")
+    map_in_arrow, batch_bytes = type(circles).mapInArrow, []
+
+    def sizes(batches):
+        return (pa.record_batch({"n": [batch.nbytes]}) for batch in batches)
+
+    def measuring(df, *arguments):
+        batch_bytes.extend(row.n for row in map_in_arrow(df, sizes, "n long").collect())
+        return map_in_arrow(df, *arguments)
+
+    monkeypatch.setattr(type(circles), "mapInArrow", measuring)
+    found = neighbors._compare(circles, neighbors._unit_vectors(games, 1), 60).collect()
+    expected = [(f"p{a}", f"p{b}", 1.0) for a in range(60) for b in range(a % 3, 60, 3) if a != b]
+    assert_same_rows(found, expected)
+    assert max(batch_bytes) < 7 * 50
+
+
 def test_eight_times_the_players_cost_less_than_twice_the_comparisons_each(spark, monkeypatch):
     compare, compared = neighbors._compare, Counter()
 
