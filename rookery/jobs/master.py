@@ -3,16 +3,17 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.moves import moves_of
 from rookery.functions.pgn import GAME_COLUMNS
-from rookery.graph.components import merge_groups
+from rookery.graph.components import connected_components, regroup
 from rookery.operators.aggregates import top_per_group
 from rookery.operators.assembly import assemble_games
 from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games, split_malformed, with_rejection_reason
+from rookery.operators.joins import attach_key_total
 from rookery.plans.quality import OCCASION
 from rookery.sinks.unpack import unpack_files
 from rookery.sources.pgn import scan_games
@@ -64,12 +65,12 @@ def write_master(sources: Mapping[str, DataFrame], unusable: DataFrame, output:
     )
     with Workspace(spark, "master") as work, replacing(spark, output) as draft:
         candidates, measured = work.measure(_with_keys(reduce(_union, ranked)), "candidates")
-        accepted = candidates.where("reason IS NULL").drop("reason")
-        grouped = accepted.join(_master_ids(accepted, work), "row_id")
-        master = write_table(_survivors(grouped), f"{draft}/master")
-        working = ("rank", "row_id", "number_key", "content_key")
-        lineage = grouped.drop(*working, *set(GAME_COLUMNS) - {*PREFERENCE, *OCCASION})
-        lineage.write.parquet(f"{draft}/lineage")
+        accepted = candidates.where("reason IS NULL").drop("reason").withColumn("group", _own_key())
+        merged = connected_components(_links(accepted, work), work)
+        master = write_table(_survivors(accepted, merged), f"{draft}/master")
+        working = ("rank", "row_id", "content_key")
+        origins = accepted.drop(*working, *set(GAME_COLUMNS) - {*PREFERENCE, *OCCASION})
+        regroup(origins, merged).withColumnRenamed("group", "master_id").write.parquet(f"{draft}/lineage")
         rejected = candidates.where("reason IS NOT NULL").drop(*working)
         _union(rejected, unusable).write.parquet(f"{draft}/quarantine")
 
@@ -80,32 +81,55 @@ def write_master(sources: Mapping[str, DataFrame], unusable: DataFrame, output:
 
 
 def _with_keys(candidates: DataFrame) -> DataFrame:
-    """Add a `row_id`, the `reason` to reject a game, and the two keys under which copies meet."""
+    """Add a `row_id`, the `reason` to reject a game, and a `content_key` of its players, start and moves."""
     checked = with_rejection_reason(candidates, REQUIRED)
     played = with_costly_columns(checked, {"moves": moves_of(F.col("movetext"))})
     is_comparable = ~F.greatest(*map(F.isnull, OCCASION)) & (F.size("moves") > 0)
     keys = {
         "row_id": F.monotonically_increasing_id(),
-        "number_key": F.concat(F.lit("no:"), "game_no"),
-        "content_key": F.when(is_comparable, F.sha2(F.to_json(F.struct(*OCCASION, "moves")), 256)),
+        "content_key": F.when(is_comparable, F.unhex(F.sha2(F.to_json(F.struct(*OCCASION, "moves")), 256))),
     }
     return played.withColumns(keys).drop("moves")
 
 
-def _master_ids(accepted: DataFrame, work: Workspace) -> DataFrame:
-    """Each row's `master_id`. The graph's nodes are keys, so a mass of copies is a single link."""
-    own_key = F.coalesce("number_key", "content_key", F.concat(F.lit("row:"), "row_id"))
-    links = accepted.select("number_key", "content_key").dropna().distinct()
-    members = accepted.select("row_id", own_key.alias("group"))
-    return merge_groups(members, links, work).toDF("row_id", "master_id")
+def _number_key(game_no: str) -> Column:
+    return F.concat(F.lit("no:"), game_no)
 
 
-def _survivors(grouped: DataFrame) -> DataFrame:
-    nulls_last = (part for name in PREFERENCE for part in (F.isnull(name), F.col(name)))
-    best = F.min(F.struct("rank", *nulls_last, F.struct("source", *GAME_COLUMNS).alias("game")))
-    groups = grouped.groupBy("master_id").agg(
-        best["game"].alias("game"), F.count("*").alias("copies"), F.size(
-            F.collect_set("rank")
-        ).alias("n_sources")
+def _own_key() -> Column:
+    """What a game is known by before any link: its number, or else its content, or else its row."""
+    row_key = F.concat_ws(":", F.lit("row"), "row_id")
+    return F.coalesce(_number_key("game_no"), F.lower(F.hex("content_key")), row_key)
+
+
+def _links(accepted: DataFrame, work: Workspace) -> DataFrame:
+    """Links from each `group` to the lowest number that its content has.
+
+    Copies that agree in their number are one group already, so most games never enter the graph.
+    """
+    keyed = accepted.where("content_key IS NOT NULL").select("content_key", "game_no", "group")
+    contents = keyed.groupBy("content_key").agg(
+        F.count("*").alias("n_copies"),
+        F.min("game_no").alias("lowest"),
+        F.expr("min(game_no) < max(game_no) OR count(game_no) BETWEEN 1 AND count(*) - 1").alias("is_split"),
+    )
+    split = work.store(contents.where("is_split").drop("is_split"), "split")
+    return attach_key_total(keyed, split, ["content_key"]).select("group", _number_key("lowest")).distinct()
+
+
+def _survivors(accepted: DataFrame, merged: DataFrame) -> DataFrame:
+    """The best game of each group. Only those of the groups that are `merged` are shuffled a second time."""
+    nulls_last = (part for name in PREFERENCE for part in (F.isnull(f"game.{name}"), F.col(f"game.{name}")))
+    best = F.min(F.struct("game.rank", *nulls_last, "game"))["game"].alias("game")
+    games = accepted.select("group", F.struct("rank", "source", *GAME_COLUMNS).alias("game"))
+    groups = games.groupBy("group").agg(
+        best, F.count("*").alias("copies"), F.collect_set("game.rank").alias("ranks")
+    )
+    new_ids = merged.toDF("group", "master_id").hint("shuffle_hash")
+    # Both joins read one shuffle of the games, as long as Spark knows that `group` is never null.
+    alone = groups.join(new_ids, "group", "anti")
+    ranks = F.array_distinct(F.flatten(F.collect_set("ranks")))
+    joined = groups.join(new_ids, "group").groupBy("master_id").agg(
+        best, F.sum("copies").alias("copies"), ranks.alias("ranks")
     )
-    return groups.select("master_id", "game.*", "copies", "n_sources")
+    return joined.union(alone).select("master_id", "game.*", "copies", F.size("ranks").alias("n_sources"))

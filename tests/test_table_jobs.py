@@ -1,5 +1,6 @@
 """The jobs that write tables, PGN and sets of reports: what lands on disk, and what a rerun does."""
 
+import datetime
 import gzip
 from unittest import mock
 
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from rookery.cli import main
 from rookery.functions.pgn import GAME_COLUMNS
-from rookery.jobs import exports, ingest, shards, suite, uploads
+from rookery.jobs import exports, ingest, master, shards, suite, uploads
 from rookery.queries.archive import RESHARD_ARCHIVE_SQL, SCAN_GAMES_SQL
 from rookery.queries.reports import REPORT_SUITE_RUN_SQL
 from rookery.sources.tables import table_path
 from rookery.storage import files
-from tests.builders import game_text, part_lines, write_files, write_rows
+from tests.builders import frame, game_text, part_lines, write_files, write_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import Crash, crash_in_write
 
@@ -227,3 +228,28 @@ def test_a_master_table_accounts_for_every_candidate_also_after_a_rerun(spark, t
         ("ann", game.master_id), ("cy", game.master_id)
     ]
     assert sorted((row.source, row.reason) for row in quarantine) == [("feed", "sent_at"), ("table", "white")]
+
+
+def test_only_copies_that_differ_in_their_number_enter_the_graph(spark, tmp_path):
+    def game(game_no, white):
+        play = {"game_date": datetime.date(2020, 1, 1), "game_time": "10:00:00", "movetext": "1. e4 *"}
+        return {"game_no": game_no, "white": white, "black": "bob", "result": "*", **play}
+
+    plain = [game(number, f"p{number}") for number in range(10, 40)]
+    chained = [game(1, "ann"), game(2, "ann"), game(2, "cy"), game(None, "dee"), game(None, "dee")]
+    rows = {"new": [*plain, game(None, "cy")], "old": plain + chained}
+    sources = {source: frame(spark, "games", games) for source, games in rows.items()}
+    components, links = master.connected_components, []
+
+    def recording(pairs, work):
+        links.extend((a, b) for a, b in pairs.collect() if a != b)
+        return components(pairs, work)
+
+    with mock.patch.object(master, "connected_components", recording):
+        games = master.write_master(sources, frame(spark, "games", []), str(tmp_path / "out"))
+    expected = [("new", None, "cy", 4, 2), ("old", None, "dee", 2, 1)]
+    expected += [("new", row["game_no"], row["white"], 2, 2) for row in plain]
+    assert_same_rows(games.select("source", "game_no", "white", "copies", "n_sources").collect(), expected)
+    assert len(links) == 2
+    lineage = spark.read.parquet(str(tmp_path / "out/current/lineage")).groupBy("master_id").count()
+    assert_same_rows(lineage.collect(), games.select("master_id", "copies").collect())
