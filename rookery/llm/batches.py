@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 import xxhash
 
 TEXT_SLICE_BYTES = 4 * 1024 * 1024
-ROW_SLICE_BYTES = 8 * 1024 * 1024
+# Splitting and hashing the words of a slice takes many times the size of its text.
+ROW_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -36,6 +37,7 @@ def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(byte_lengths(batch["text"]), ROW_SLICE_BYTES):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -49,11 +49,10 @@ def column_packets(batch: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBat
     sets = shingle_sets(batch["text"], n)
     shingles = np.concatenate(sets)
     owners = np.repeat(batch["row_id"].to_numpy(), list(map(len, sets)))
-    encoded = pa.array(shingles).dictionary_encode()
-    counts = np.bincount(encoded.indices.to_numpy())
-    is_lone = counts[encoded.indices.to_numpy()] == 1
-    lone, repeated = shingles[is_lone], encoded.dictionary.to_numpy()[counts > 1]
-    shards = _shards_of(encoded.dictionary.to_numpy(), n_shards)
+    is_lone = _occurs_once(shingles)
+    lone, others = shingles[is_lone], np.sort(shingles[~is_lone])
+    repeated = others[run_starts(others)]
+    shards = _shards_of(shingles, n_shards)
     packets = [shards, *_pack(shards, n_shards, lone, owners[is_lone]), *_pack(shards, n_shards, repeated)]
     return pa.record_batch(packets, names=["shard", "lone", "owners", "repeated"])
 
@@ -61,8 +60,8 @@ def column_packets(batch: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBat
 def private_packets(packets: pa.Table, n_shards: int) -> pa.Table:
     """How many shingles of one shard each document has all to itself, packed by shard of the documents."""
     lone, owners, repeated = _unpack(packets)
-    columns = pa.array(np.concatenate([lone, repeated])).dictionary_encode().indices.to_numpy()
-    owners, counts = np.unique(owners[np.bincount(columns)[columns[: len(lone)]] == 1], return_counts=True)
+    is_private = _occurs_once(np.concatenate([lone, repeated]))[: len(lone)]
+    owners, counts = np.unique(owners[is_private], return_counts=True)
     shards = _shards_of(owners, n_shards)
     return pa.table([shards, *_pack(shards, n_shards, owners, counts)], names=["shard", "owners", "counts"])
 
@@ -73,6 +72,16 @@ def private_counts(packets: pa.Table) -> pa.Table:
     return counts.aggregate([("n", "sum")]).rename_columns(["row_id", "n_private"])
 
 
+def _occurs_once(keys: np.ndarray) -> np.ndarray:
+    """Which keys have no equal. Most have none, so a hash table would be many times larger than a sort."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    once = np.ones(len(keys), bool)
+    once[order[twins]] = once[order[twins + 1]] = False
+    return once
+
+
 def _homes(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (scramble(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
 

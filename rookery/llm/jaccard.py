@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rookery.graph.components import merge_groups
-from rookery.llm.batches import row_slices
+from rookery.llm.batches import ROW_SLICE_BYTES, row_slices
 from rookery.llm.corpus import NumberedDocuments, document_columns, join_by_row, shard_count
 from rookery.llm.incidence import (
     COUNTS_SCHEMA,
@@ -38,12 +38,15 @@ from rookery.llm.incidence import (
     tile_pairs,
 )
 from rookery.operators.joins import attach_key_total
+from rookery.session import default_settings
 from rookery.storage.scratch import Workspace, store
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 # One side of a tile holds about this many entries, and at most about this many rows.
 TILE_ENTRIES = 1 << 18
 TILE_ROWS = 512
+# Whole batches lie outside the heap, several at a time, both in the executor and in its Python workers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ROW_SLICE_BYTES)}
 
 
 class Incidence(NamedTuple):
@@ -126,7 +129,8 @@ def _incidence(texts: DataFrame, n: int, threshold: float, work: Workspace) -> I
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    sets = work.store(_linkable_sets(texts, n, exact, work), "sets")
+    with default_settings(texts.sparkSession, _SMALL_BATCHES):
+        sets = work.store(_linkable_sets(texts, n, exact, work), "sets")
     linkable = sets.dropna(subset="digest")
     classes = work.store(_equal_sets(linkable), "classes")
     distinct = linkable.join(classes.select("row_id"), "row_id", "semi")

@@ -2,15 +2,19 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
+from concurrent.futures import ProcessPoolExecutor
 from fractions import Fraction
+from multiprocessing import get_context
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rookery.llm import jaccard
-from rookery.llm.incidence import overlap_counts
+from rookery.llm.batches import row_slices
+from rookery.llm.incidence import column_packets, overlap_counts, private_counts, private_packets
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     assert_passed_through,
@@ -147,3 +151,21 @@ def test_the_product_is_right_for_dense_and_sparse_columns():
     rows = [{*chance.sample(range(10), 5), *chance.sample(range(10, 900), 30)} for _ in range(130)] + [set()]
     left, right = (pa.array(map(list, side), pa.list_(pa.int64())) for side in (rows[:70], rows[60:]))
     assert overlap_counts(left, right).tolist() == [[len(a & b) for b in rows[60:]] for a in rows[:70]]
+
+
+def count_private_shingles(n_docs: int, n_words: int) -> tuple[list[int], int]:
+    """The counts for random texts, and the most bytes that Arrow and NumPy held on the way."""
+    chance, words = random.Random(1), [f"{number:04}" for number in range(10_000)]
+    texts = [" ".join(chance.choices(words, k=n_words)) for _ in range(n_docs)]
+    batch = pa.record_batch({"row_id": range(n_docs), "text": texts})
+    tracemalloc.start()
+    shard = pa.Table.from_batches(column_packets(part, 5, 1) for part in row_slices([batch]))
+    counts = private_counts(private_packets(shard, 1))["n_private"].to_pylist()
+    return counts, pa.default_memory_pool().max_memory() + tracemalloc.get_traced_memory()[1]
+
+
+def test_a_full_shard_of_shingles_is_counted_in_little_memory():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        counts, peak = fresh.submit(count_private_shingles, 1600, 1000).result()
+    assert counts == [996] * 1600
+    assert peak < 20 * jaccard.SHARD_TEXT_BYTES
