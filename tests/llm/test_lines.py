@@ -139,6 +139,32 @@ def test_lines_that_only_share_a_phrase_are_not_paired(spark, monkeypatch):
     assert sum(n_pairs) < 10
 
 
+def test_lines_meet_once_for_a_passage_and_not_for_each_of_its_segments(spark, monkeypatch):
+    links, n_pairs = segments._links, []
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(segments, "_links", counting)
+    passage = [f"common{at}" for at in range(60)]
+    own_lengths = [12] * 200 + [16] * 10
+    lines = [[*(f"own{number}x{at}" for at in range(n)), *passage] for number, n in enumerate(own_lengths)]
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert {row.doc_id for row in found.where("n_removed_lines > 0").collect()} == set(range(1, 200))
+    assert sum(n_pairs) <= (10 + 2) * len(lines)
+
+
+def test_no_link_is_lost_between_tiles_or_late_in_a_long_line(spark, monkeypatch):
+    monkeypatch.setattr(segments, "TILE_LINES", 3)
+    words, new = [f"long{at}" for at in range(2600)], [f"new{at}" for at in range(651)]
+    long_rows = [(100, words), (101, new[:650] + words), (102, words + new)]
+    rows = [*borderline_rows(), *((doc_id, " ".join(line)) for doc_id, line in long_rows)]
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "n_removed_lines")
+    expected = [(doc_id, n) for doc_id, _, n in deduplicated_plainly(borderline_rows(), BITS, 0.8)]
+    assert_same_rows(found.collect(), [*expected, (100, 0), (101, 1), (102, 0)])
+
+
 def test_the_words_of_equal_lines_are_stored_once(spark, monkeypatch):
     n_stored = []
 
