@@ -9,7 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rookery.llm import segments
-from rookery.llm.lines import BITS, dedup_lines, pigeonhole_masks, signed_lines
+from rookery.llm.corpus import folded_words
+from rookery.llm.lines import BITS, _folded_lines, dedup_lines, pigeonhole_masks, signed_lines
+from rookery.storage.scratch import Workspace
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
     assert_passed_through,
@@ -20,6 +22,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.metrics import input_metrics
 
 SPARK_HASH_SEED = 42
 
@@ -178,6 +181,50 @@ def test_the_words_of_equal_lines_are_stored_once(spark, monkeypatch):
     assert n_stored == [51]
 
 
+def test_a_pass_reads_each_line_once(spark, monkeypatch):
+    store, n_read = Workspace.store, []
+    with input_metrics(spark) as idle:
+        pass
+
+    def counting(work, df, label):
+        if label != "pass":
+            return store(work, df, label)
+        with input_metrics(spark) as read:
+            stored = store(work, df, label)
+        n_read.append((read - idle)["Records Read"])
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    lines = [prose(number, 30) for number in range(50)]
+    found = dedup_lines(documents(spark, enumerate(map(" ".join, [*lines, ["more", *lines[0]]]))))
+    assert [row.doc_id for row in found.where("n_removed_lines > 0").collect()] == [50]
+    assert n_read == [51]
+
+
+def test_the_comparing_joins_are_short_enough_to_be_compiled(spark, monkeypatch, capsys):
+    links, longest_compiled_method = segments._links, 8000
+
+    def explaining(*arguments):
+        found = links(*arguments)
+        found.collect()
+        found.explain("codegen")
+        return found
+
+    monkeypatch.setattr(segments, "_links", explaining)
+    dedup_lines(documents(spark, varied_rows()))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= longest_compiled_method
+
+
+def test_folded_lines_hold_the_folded_words(spark):
+    marks = [chr(point) for point in (*range(10), *range(11, 0x400), 0x2028, 0x3000, 0x10400, 0x1F600)]
+    lines = [line for mark in marks for line in (mark, f"  {mark}A{mark}b {mark} c{mark}{mark}   d {mark} ")]
+    texts = documents(spark, enumerate([*lines, "", None, "a1 " * 100_000]))
+    found = _folded_lines(texts.withColumn("row_id", F.col("doc_id"))).select("row_id", "folded")
+    expected = texts.select("doc_id", F.array_join(folded_words("text"), " ").alias("folded"))
+    assert_same_rows(found.collect(), expected.where("folded <> ''").collect())
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose(1, 8000), "\n".join(f"line {n}" for n in range(20_000))
     cases = [
