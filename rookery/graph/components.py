@@ -52,14 +52,19 @@ def merge_groups(members: DataFrame, links: DataFrame, work: Workspace) -> DataF
     return work.store(regroup(members, connected_components(links, work)), "members")
 
 
-def regroup(members: DataFrame, new_groups: DataFrame, is_small: bool = False) -> DataFrame:
+def regroup(
+    members: DataFrame, new_groups: DataFrame, is_small: bool = False, is_final: bool = False
+) -> DataFrame:
     """Replace the `group` of stored `members` where a table of old and new groups lists it.
 
-    `is_small` says that both tables are known to fit one task.
+    `is_small` says that both tables are known to fit one task. `is_final` says that the result is written
+    as it is. Spark then splits a large group between tasks itself, which saves a pass to count the groups.
     """
     moves = new_groups.toDF("group", "new_group")
     if is_small:
         both = _join_small(members, moves, "group", "left")
+    elif is_final:
+        both = members.join(moves.hint("shuffle_hash"), "group", "left")
     else:
         moved = members.groupBy("group").count().join(moves, "group")
         both = attach_key_total(members, moved, ["group"], "left")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.moves import moves_of
@@ -15,6 +15,7 @@ from rookery.operators.columns import with_costly_columns
 from rookery.operators.games import parse_games, split_malformed, with_rejection_reason
 from rookery.operators.joins import attach_key_total
 from rookery.plans.quality import OCCASION
+from rookery.session import default_settings
 from rookery.sinks.unpack import unpack_files
 from rookery.sources.pgn import scan_games
 from rookery.sources.tables import read_table
@@ -25,6 +26,7 @@ REQUIRED = ("white", "black", "result")
 # Among copies from equally good sources, the least by these columns survives.
 PREFERENCE = ("game_no", "game_date", "white", "black", "result", "ply_count")
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -67,14 +69,18 @@ def write_master(sources: Mapping[str, DataFrame], unusable: DataFrame, output:
         candidates, measured = work.measure(_with_keys(reduce(_union, ranked)), "candidates")
         accepted = candidates.where("reason IS NULL").drop("reason").withColumn("group", _own_key())
         merged = connected_components(_links(accepted, work), work)
-        master = write_table(_survivors(accepted, merged), f"{draft}/master")
+        copies, rejections = Observation(), Observation()
+        survivors = _survivors(accepted, merged).observe(copies, F.sum("copies").alias("n"))
+        with default_settings(spark, _FREE_SHUFFLE_FILES):
+            master = write_table(survivors, f"{draft}/master")
         working = ("rank", "row_id", "content_key")
         origins = accepted.drop(*working, *set(GAME_COLUMNS) - {*PREFERENCE, *OCCASION})
-        regroup(origins, merged).withColumnRenamed("group", "master_id").write.parquet(f"{draft}/lineage")
-        rejected = candidates.where("reason IS NOT NULL").drop(*working)
-        _union(rejected, unusable).write.parquet(f"{draft}/quarantine")
+        lineage = regroup(origins, merged, is_final=True).withColumnRenamed("group", "master_id")
+        lineage.write.parquet(f"{draft}/lineage")
+        rejected = candidates.where("reason IS NOT NULL").observe(rejections, F.count("*").alias("n"))
+        _union(rejected.drop(*working), unusable).write.parquet(f"{draft}/quarantine")
 
-        n_placed = (master.agg(F.sum("copies")).first()[0] or 0) + rejected.count()
+        n_placed = (copies.get["n"] or 0) + rejections.get["n"]
         if n_placed != measured.rows:
             raise RuntimeError(f"{measured.rows} candidates, but {n_placed} copies and rejected games")
     return spark.read.schema(master.schema).parquet(f"{output}/current/master")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rookery.graph.components import regroup
 from rookery.jobs.suite import report_suite
 from rookery.plans import openings, players, reports, timelines
 from rookery.sinks.unpack import unpack_in_order, unpack_whole_games
@@ -75,6 +76,16 @@ def test_no_self_join_and_no_single_partition(games, plan):
 N_ROWS = 20_000
 
 
+def test_a_final_regrouping_splits_a_large_group_without_counting_it(spark, set_conf):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    members = spark.range(N_ROWS, numPartitions=8).selectExpr("id", "if(id % 10 = 0, id, 1) AS group")
+    regrouped = regroup(members, spark.createDataFrame([(1, -1)]), is_final=True)
+    plan = final_plan(regrouped)
+    assert "skew=true" in plan and "Aggregate" not in plan
+    assert dict(regrouped.collect()) == {row: -1 if row % 10 else row for row in range(N_ROWS)}
+
+
 @pytest.mark.parametrize(
     ("job", "scans"),
     [

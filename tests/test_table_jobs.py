@@ -18,6 +18,7 @@ from rookery.storage import files
 from tests.builders import frame, game_text, part_lines, write_files, write_rows
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import Crash, crash_in_write
+from tests.metrics import input_metrics
 
 
 def test_games_survive_a_round_trip_through_pgn(spark, data_dir, tmp_path):
@@ -253,3 +254,40 @@ def test_only_copies_that_differ_in_their_number_enter_the_graph(spark, tmp_path
     assert len(links) == 2
     lineage = spark.read.parquet(str(tmp_path / "out/current/lineage")).groupBy("master_id").count()
     assert_same_rows(lineage.collect(), games.select("master_id", "copies").collect())
+
+
+def test_no_pass_over_candidates_or_master_games_only_counts_them(spark, tmp_path):
+    play = {"game_date": datetime.date(2020, 1, 1), "movetext": "1. e4 *", "black": "bob", "result": "*"}
+    rows = [{"game_no": number, "game_time": str(number), "white": "ann", **play} for number in range(1000)]
+    rows += [{**rows[0], "game_no": -1}, {**rows[0], "white": None}]
+    sources = {"table": spark.read.parquet(write_rows(tmp_path / "games.parquet", "games", rows))}
+    with input_metrics(spark) as read:
+        master.write_master(sources, frame(spark, "games", []), str(tmp_path / "out"))
+    # The source once; the candidates twice for the links and once for each of the three tables.
+    assert read["Records Read"] // len(rows) == 6
+
+
+def test_repeated_and_unnumbered_candidates_keep_their_lineage_or_quarantine_row(spark, tmp_path):
+    bare = {"white": "", "black": "bob", "result": "*"}
+    rows = [bare, {**bare, "game_no": 1}, {"game_no": 1, "white": "ann"}, {}] * 2
+    sources = {"table": frame(spark, "games", rows)}
+    games = master.write_master(sources, frame(spark, "games", []), str(tmp_path))
+    assert_same_rows(games.select("game_no", "copies").collect(), [(None, 1), (None, 1), (1, 2)])
+    lineage, quarantine = (
+        spark.read.parquet(str(tmp_path / "current" / name)) for name in ("lineage", "quarantine")
+    )
+    placed = lineage.groupBy("master_id", "game_no").count()
+    assert_same_rows(placed.collect(), games.select("master_id", "game_no", "copies").collect())
+    assert set(lineage.columns) == {*master.PREFERENCE, "game_time", "source", "master_id"}
+    reasons = [(1, "black,result"), (None, "white,black,result")] * 2
+    assert_same_rows(quarantine.select("game_no", "reason").collect(), reasons)
+    assert quarantine.columns == [*GAME_COLUMNS, "source", "reason"]
+
+
+def test_a_master_table_that_lost_a_game_is_not_published(spark, tmp_path, monkeypatch):
+    rows = [{"game_no": number, "white": "ann", "black": "bob", "result": "*"} for number in (1, 2)]
+    sources, survivors = {"table": frame(spark, "games", [*rows, {}])}, master._survivors
+    monkeypatch.setattr(master, "_survivors", lambda *tables: survivors(*tables).where("game_no = 1"))
+    with pytest.raises(RuntimeError, match="3 candidates, but 2"):
+        master.write_master(sources, frame(spark, "games", []), str(tmp_path))
+    assert not (tmp_path / "current").exists()
