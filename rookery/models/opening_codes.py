@@ -21,7 +21,8 @@ from rookery.storage.scratch import Workspace, store
 def fit(games: DataFrame, path: str) -> None:
     """Learn the book from the games with a valid code, leaving out lines that change nothing."""
     with Workspace(games.sparkSession, "book") as work:
-        layers = grow_tree(with_moves(coded_games(games)).select("moves", "eco"), "eco", work)
+        coded = work.store(with_moves(coded_games(games)).select("moves", "eco"), "games")
+        layers = grow_tree(coded, "eco", work)
         votes = reduce(DataFrame.union, (layer.votes for layer in layers))
         lines = votes.groupBy("line", "depth").agg(
             F.sum("n").alias("n_games"), F.min_by("eco", F.struct(-F.col("n"), "eco")).alias("eco")

opening_novelties: work out each line's first day once

Symptom: The query read 49 rows for every game and shuffled 15 times its input.
Evidence: On 0.04 GB, stored counts per line and day were scanned eight times (8,816,328 rows), and first days were aggregated three times per layer.
Fix: Aggregate the counts once without storing them, and store at most one new line per game; it supplies the novelty, so the moves are neither stored twice nor shuffled for the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 620 s, shuffle 6.14 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.71 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4700 -> 2427 s, shuffle 45.21 -> 22.39 GB, spill 1.25 -> 0.00 GB, read 21.21 -> 10.46 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 1075 -> 726 s, shuffle 6.13 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 1.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.moves import moves_of, opening_line
@@ -33,26 +33,32 @@ def with_lines(games: DataFrame, low: int, high: int) -> DataFrame:
     return visits.withColumn("line", opening_line(F.col("moves"), F.col("depth")))
 
 
-def grow_tree(games: DataFrame, label: str, work: Workspace) -> Iterator[Layer]:
+def grow_tree(games: DataFrame, label: str, work: Workspace, *measures: Column) -> Iterator[Layer]:
     """The layers of the tree from the empty line on, each reaching twice as deep as the one before.
 
     A line is followed into the next layer only if its games differ both in `label` and in their moves.
     Most games are alone after a dozen moves, so deep layers are small.
+
+    `games` is read several times, so it should be stored. The votes, with any further aggregates in
+    `measures`, are counted whenever they are read.
     """
     low, high = 0, FIRST_LAYER_DEPTH
-    games = work.store(games.withColumn("_course", F.xxhash64("moves")), "games")
     while True:
         visits = with_lines(games, low, high)
-        courses = F.min("_course").alias("_low"), F.max("_course").alias("_high")
-        counted = visits.groupBy("line", "depth", label).agg(F.count("*").alias("n"), *courses)
-        votes = work.store(counted, "votes")
-        yield Layer(visits, votes.drop("_low", "_high"))
-
-        is_open = ((F.count("*") > 1) & (F.min("_low") < F.max("_high"))).alias("is_open")
-        tips = votes.where(F.col("depth") == high).groupBy("line").agg(F.sum("n").alias("_games"), is_open)
-        longer = games.where(F.size("moves") > high).withColumn("line", opening_line(F.col("moves"), high))
-        following = attach_key_total(longer, tips.where("is_open"), ["line"]).select(games.columns)
-        games, measured = work.measure(following, "games")
+        yield Layer(visits, visits.groupBy("line", "depth", label).agg(F.count("*").alias("n"), *measures))
+
+        at_tip = games.where(F.size("moves") >= high).withColumn("line", opening_line(F.col("moves"), high))
+        tips, measured = work.measure(_open_lines(at_tip, label), "tips")
         if not measured.rows:
             return
+        following = attach_key_total(at_tip.where(F.size("moves") > high), tips, ["line"])
+        games = work.store(following.select(games.columns), "games")
         low, high = high + 1, 2 * high
+
+
+def _open_lines(games: DataFrame, label: str) -> DataFrame:
+    """Each `line` whose games differ both in `label` and in their moves, with the number of those games."""
+    hashed = games.select("line", F.xxhash64(label).alias("_label"), F.xxhash64("moves").alias("_course"))
+    is_open = (F.min("_label") < F.max("_label")) & (F.min("_course") < F.max("_course"))
+    lines = hashed.groupBy("line").agg(F.count("*").alias("_games"), is_open.alias("is_open"))
+    return lines.where("is_open").drop("is_open")

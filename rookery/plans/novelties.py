@@ -1,10 +1,12 @@
 """Where each game leaves all earlier play."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.aggregates import top_per_group
 from rookery.operators.joins import attach_key_total
 from rookery.operators.move_tree import Layer, grow_tree, with_moves
 from rookery.storage.scratch import Workspace, store
@@ -19,32 +21,49 @@ def opening_novelties(games: DataFrame) -> DataFrame:
     dated = games.dropna(subset="game_date")
     played = with_moves(dated).select("game_no", "game_date", "white", "black", "moves")
     with Workspace(games.sparkSession, "novelties") as work:
-        played = work.store(played.withColumn("row_id", F.monotonically_increasing_id()), "played")
-        layers = grow_tree(played.select("row_id", "game_date", "moves"), "game_date", work)
-        firsts = reduce(DataFrame.union, map(_first_day_visits, layers)).groupBy("row_id")
+        numbered = played.withColumns({"row_id": F.monotonically_increasing_id(), "n_plies": F.size("moves")})
+        played = work.store(numbered, "played")
+        witness = F.min("row_id").alias("witness")
+        layers = list(grow_tree(played.select("row_id", "game_date", "moves"), "game_date", work, witness))
+        # A game has about one row here, so aggregating before the shuffle would only take memory.
+        firsts = _first_day_visits(layers, work).repartition("row_id").groupBy("row_id")
         novelties = firsts.agg(
-            F.min("depth").alias("depth"), F.min_by("n_later", "depth").alias("n_followers")
+            F.min("depth").alias("depth"),
+            F.min_by("move", "depth").alias("novelty"),
+            F.min_by("n_later", "depth").alias("n_followers"),
         )
         depth = F.col("depth")
         found = played.join(novelties, "row_id", "left").select(
             "game_no",
             "game_date",
-            F.coalesce(depth - 1, F.size("moves")).alias("known_plies"),
-            F.get("moves", depth - 1).alias("novelty"),
+            F.coalesce(depth - 1, "n_plies").alias("known_plies"),
+            "novelty",
             F.when(depth % 2 == 1, F.col("white")).when(depth % 2 == 0, F.col("black")).alias("player"),
             "n_followers",
         )
         return store(found, "novelties")
 
 
-def _first_day_visits(layer: Layer) -> DataFrame:
-    """The games that reach a line on the first day that any does, with the number that do so later."""
+def _first_day_visits(layers: Sequence[Layer], work: Workspace) -> DataFrame:
+    """Moves with which games reach a line on the first day that any does, each game's earliest included.
+
+    A line that ends in a novelty is the shortest new line of every game that plays it on its first day,
+    and so of its `witness`. It is therefore enough to keep the shortest line of each witness.
+    """
+    debuts = reduce(DataFrame.union, map(_debuts, layers))
+    shortest = top_per_group(debuts, ["witness"], ["depth"], 1)
+    lines = work.store(shortest.select("game_date", "line", "n_first", "depth", "n_later"), "debuts")
+    visits = reduce(DataFrame.union, (layer.visits for layer in layers)).where("depth > 0")
+    firsts = attach_key_total(visits.select("row_id", "game_date", "line"), lines, ["game_date", "line"])
+    return firsts.select("row_id", "depth", F.substring_index("line", " ", -1).alias("move"), "n_later")
+
+
+def _debuts(layer: Layer) -> DataFrame:
+    """Each line's first day, the number of its games on and after that day, and a `witness` from that day."""
     n_first = F.min_by("n", "game_date")
-    lines = layer.votes.where("depth > 0").groupBy("line")
-    debuts = lines.agg(
-        n_first.alias("n_first"), F.min("game_date").alias("game_date"), (
-            F.sum("n") - n_first
-        ).alias("n_later")
+    return layer.votes.where("depth > 0").groupBy("line", "depth").agg(
+        F.min("game_date").alias("game_date"),
+        n_first.alias("n_first"),
+        (F.sum("n") - n_first).alias("n_later"),
+        F.min_by("witness", "game_date").alias("witness"),
     )
-    visits = layer.visits.select("row_id", "depth", "line", "game_date")
-    return attach_key_total(visits, debuts, ["line", "game_date"]).select("row_id", "depth", "n_later")

@@ -4,7 +4,7 @@ import pytest
 
 from rookery.graph.components import regroup
 from rookery.jobs.suite import report_suite
-from rookery.plans import openings, players, reports, timelines
+from rookery.plans import novelties, openings, players, reports, timelines
 from rookery.sinks.unpack import unpack_in_order, unpack_whole_games
 from rookery.sources.pgn import scan_game_tags, scan_games
 from rookery.sources.tables import read_table
@@ -102,3 +102,13 @@ def test_how_often_a_table_is_scanned(spark, tmp_path, job, scans):
     with input_metrics(spark) as read:
         job(table, str(tmp_path / "out"))
     assert read["Records Read"] // N_ROWS == scans
+
+
+def test_novelties_read_back_a_row_per_game_and_not_per_move(spark, tmp_path):
+    game = ["id AS game_no", "DATE '2023-01-01' AS game_date", "'ann' AS white", "'bob' AS black"]
+    rows = spark.range(N_ROWS).selectExpr(*game, "repeat(concat('m', id, ' '), 20) AS movetext")
+    table = write_table(rows, str(tmp_path / "in"))
+    with input_metrics(spark) as read:
+        found = novelties.opening_novelties(table)
+    assert read["Records Read"] // N_ROWS <= 8
+    assert found.where("novelty = concat('m', game_no) AND n_followers = 0").count() == N_ROWS

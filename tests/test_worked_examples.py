@@ -127,6 +127,31 @@ def test_opening_novelties(check):
     check("opening_novelties", expected, games=games)
 
 
+def test_opening_novelties_of_one_day_in_repeated_and_unnumbered_games(check):
+    line = " ".join(f"m{number}" for number in range(12))
+    games = table(
+        "game_no game_date movetext white black",
+        (1, JAN, line, "ann", "bob"),
+        (1, FEB, f"{line} a b", "", "bob"),
+        *[(None, FEB, f"{line} a c", None, "bob")] * 2,
+        (2, FEB, f"{line} a", "cy", "bob"),
+        (3, MAR, f"{line} a c d", "dee", "bob"),
+        (4, MAR, line),
+        (5, MAR, None),
+        (6, MAR, ""),
+        (None, None, None),
+    )
+    expected = [(1, JAN, 0, "m0", "ann", 6), (1, FEB, 12, "a", "", 1), (2, FEB, 12, "a", "cy", 1)]
+    expected += [(3, MAR, 14, "d", "dee", 0), (4, MAR, 12, None, None, None)]
+    check("opening_novelties", expected + [(None, FEB, 12, "a", None, 1)] * 2, games=games)
+
+
+def test_opening_novelties_when_no_game_goes_on_from_a_shared_line(check):
+    line = " ".join(f"m{number}" for number in range(12))
+    games = table("game_no game_date movetext", (1, JAN, line), (2, FEB, line))
+    check("opening_novelties", [(1, JAN, 0, "m0", None, 1), (2, FEB, 12, None, None, None)], games=games)
+
+
 def test_game_moves(check):
     games = table("game_no movetext", (1, "1. O-O+! {Qh5} $2 bxa8=Q# 2. Nf3 {open e4"), (2, None))
     expected = [(1, 1, "white", "O-O+", "K", False, True), (1, 2, "black", "bxa8=Q#", "P", True, True)]
