move_sequence_counts: count about a million moves per task

Symptom: The counts of a whole input split outgrew a task's memory on large tables and spilled to disk.
Evidence: Most sequences are rare: on 0.04 GB, 8 tasks held 11,754,833 partial counts, up to 185 MB each for a 5 MB file.
Fix: Deal the games out to one task per 6 MB of movetext before counting, and add the counts up in at least as many partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 651 s, shuffle 1.98 -> 2.92 GB, spill 1.82 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 68 -> 7 s, peak JVM execution memory of a task 940 -> 101 MB; at 6 GB of input CPU 4694 -> 3378 s, shuffle 10.90 -> 17.77 GB, spill 11.21 -> 0.00 GB, read 2.31 -> 4.98 GB, longest task 129 -> 14 s, peak JVM execution memory of a task 1805 -> 185 MB; with hot keys, at 1 GB of input CPU 860 -> 670 s, shuffle 1.98 -> 2.92 GB, spill 1.82 -> 0.00 GB, read 0.38 -> 0.81 GB, longest task 64 -> 7 s, peak JVM execution memory of a task 940 -> 101 MB.

@@ -1,10 +1,17 @@
 """Analyses of single moves and of move sequences."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.moves import moves_of, piece_of
 from rookery.operators.columns import with_costly_columns
+from rookery.session import default_settings
+from rookery.storage.scratch import store
+
+# The movetext that one task counts sequences in: about a million moves.
+TASK_BYTES = 6_000_000
 
 
 def game_moves(games: DataFrame) -> DataFrame:
@@ -22,15 +29,39 @@ def game_moves(games: DataFrame) -> DataFrame:
     )
 
 
-def move_sequence_counts(games: DataFrame, length: int = 3, min_count: int = 5) -> DataFrame:
+def move_sequence_counts(
+    games: DataFrame, length: int = 3, min_count: int = 5, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Sequences of `length` moves that occur `min_count` times, anywhere in any game.
 
     `n` counts occurrences, `n_games` the games that have one, and `first_ply` is the earliest start.
+
+    Most sequences are rare, so their counts take many times the memory of the games. There is therefore
+    a task for every `task_bytes` of movetext, both for counting and for adding up the counts.
     """
+    spark = games.sparkSession
+    n_bytes = games.agg(F.sum(F.octet_length("movetext"))).first()[0] or 0
+    n_tasks = max(math.ceil(n_bytes / task_bytes), spark.sparkContext.defaultParallelism)
+    n_partitions = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small_partitions = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+
     played = with_costly_columns(games, {"moves": moves_of(F.col("movetext"))})
+    lines = played.where(F.size("moves") >= length).select(F.array_join("moves", " ").alias("line"))
+    # Text shuffles smaller than an array, and the partition spreads even copies of one game.
+    dealt = lines.repartition(n_tasks, "line", F.spark_partition_id())
+    counts = _count_sequences(with_costly_columns(dealt, {"moves": F.split("line", " ")}), length)
+    with default_settings(spark, small_partitions):
+        return store(counts.where(F.col("n") >= min_count), "sequences")
+
+
+def _count_sequences(played: DataFrame, length: int) -> DataFrame:
+    """`n`, `n_games` and `first_ply` of every `sequence` in games that have at least `length` `moves`."""
     starts = F.sequence(F.lit(1), F.size("moves") - (length - 1))
     sequences = F.transform(starts, lambda ply: F.array_join(F.slice("moves", ply, length), " "))
-    listed = with_costly_columns(played.where(F.size("moves") >= length), {"sequences": sequences})
+    listed = with_costly_columns(played, {"sequences": sequences})
 
     # Each game lists all its sequences and then each distinct one again. Games are thus counted by
     # a plain sum, without shuffling a game id along with every occurrence.
@@ -39,9 +70,8 @@ def move_sequence_counts(games: DataFrame, length: int = 3, min_count: int = 5)
         F.posexplode(F.concat("sequences", F.array_distinct("sequences"))).alias("index", "sequence"),
     )
     is_occurrence = F.col("index") < F.col("n_sequences")
-    counts = entries.groupBy("sequence").agg(
+    return entries.groupBy("sequence").agg(
         F.count_if(is_occurrence).alias("n"),
         F.count_if(~is_occurrence).alias("n_games"),
         (F.min("index") + 1).alias("first_ply"),
     )
-    return counts.where(F.col("n") >= min_count)

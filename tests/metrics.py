@@ -1,4 +1,4 @@
-"""What Spark's tasks really read, from the session's event log."""
+"""What Spark's tasks really read and wrote, from the session's event log."""
 
 import json
 import time
@@ -14,15 +14,25 @@ from pyspark.sql import SparkSession
 @contextmanager
 def input_metrics(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the counter holds the `Bytes Read` and `Records Read` of all its tasks."""
+    read = Counter()
+    with task_metrics(spark) as tasks:
+        yield read
+    for task in tasks:
+        read.update(task["Input Metrics"])
+
+
+@contextmanager
+def task_metrics(spark: SparkSession) -> Iterator[list[dict]]:
+    """After the block, the list holds the metrics of each of its tasks."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    start, read = _logged_up_to_now(spark, log), Counter()
-    yield read
+    start, tasks = _logged_up_to_now(spark, log), []
+    yield tasks
     end = _logged_up_to_now(spark, log)
     with log.open("rb") as events:
         events.seek(start)
         for line in events.read(end - start).splitlines():
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                read.update(json.loads(line)["Task Metrics"]["Input Metrics"])
+                tasks.append(json.loads(line)["Task Metrics"])
 
 
 def _logged_up_to_now(spark: SparkSession, log: Path) -> int:

@@ -4,13 +4,13 @@ import pytest
 
 from rookery.graph.components import regroup
 from rookery.jobs.suite import report_suite
-from rookery.plans import novelties, openings, players, reports, timelines
+from rookery.plans import moves, novelties, openings, players, reports, timelines
 from rookery.sinks.unpack import unpack_in_order, unpack_whole_games
 from rookery.sources.pgn import scan_game_tags, scan_games
 from rookery.sources.tables import read_table
 from rookery.storage.files import write_table
 from tests.builders import TELLING_GAMES, game_text, write_files
-from tests.metrics import input_metrics
+from tests.metrics import input_metrics, task_metrics
 
 
 def final_plan(df) -> str:
@@ -112,3 +112,22 @@ def test_novelties_read_back_a_row_per_game_and_not_per_move(spark, tmp_path):
         found = novelties.opening_novelties(table)
     assert read["Records Read"] // N_ROWS <= 8
     assert found.where("novelty = concat('m', game_no) AND n_followers = 0").count() == N_ROWS
+
+
+@pytest.mark.parametrize("move", ["concat('m', id, ' ')", "'e4 '"])
+def test_sequences_are_counted_in_more_tasks_as_the_movetext_grows(spark, set_conf, move):
+    set_conf("spark.sql.shuffle.partitions", 1)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    padded = f"rpad(repeat({move}, 7), {n_tasks * 100}) AS movetext"
+    games = spark.range(N_ROWS, numPartitions=1).selectExpr(padded)
+    with task_metrics(spark) as tasks:
+        counts = moves.move_sequence_counts(games, task_bytes=N_ROWS * 100)
+    made = [
+        task["Shuffle Write Metrics"]["Shuffle Records Written"] + task["Output Metrics"]["Records Written"]
+        for task in tasks
+        if task["Shuffle Read Metrics"]["Total Records Read"]
+    ]
+    assert max(made) < 1.5 * N_ROWS / n_tasks
+    assert counts.groupBy().sum("n", "n_games").first() == (5 * N_ROWS, N_ROWS)

@@ -109,6 +109,12 @@ def test_move_sequence_counts(check):
     check("move_sequence_counts", [("a a a", 5, 2, 2)], games=games)
 
 
+def test_move_sequence_counts_in_repeated_and_odd_games(check):
+    odd = [(None, "a\u00a0b\tcé\nd {open e f")] * 5
+    games = table("game_no movetext", *[(1, "x y z")] * 6, *odd, *[(1, ""), (None, None), (2, "1. *")] * 5)
+    check("move_sequence_counts", [("x y z", 6, 6, 1), ("a\u00a0b cé d", 5, 5, 1)], games=games)
+
+
 def test_opening_novelties(check):
     long_line = " ".join(f"m{number}" for number in range(40))
     games = table(
